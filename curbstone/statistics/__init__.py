@@ -1,0 +1 @@
+"""How the columns of a ticket go together."""

@@ -1,0 +1,50 @@
+"""Raw tickets as numbers, and the correlations between them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from curbstone.cleaning.prepare import with_issue_month
+from curbstone.operators.correlation import pearson_matrix
+from curbstone.operators.ranking import frequency_ranks, mean_ranks
+from curbstone.schema import INTEGER_TYPES, SOURCE_COLUMNS
+
+_DESCRIBING = tuple(name for name in SOURCE_COLUMNS if name not in ("issue_date", "violation_description"))
+
+# The 24 features of a ticket. The law section is written as a number but is a category.
+FEATURES = (*_DESCRIBING, "month", "year")
+CATEGORIES = tuple(name for name in _DESCRIBING if name not in INTEGER_TYPES or name == "law_section")
+NUMBERS = tuple(name for name in FEATURES if name not in CATEGORIES)
+
+
+def category_index(raw: DataFrame, columns: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Every non-null ``category`` of each column, with its ``n`` rows and its number by frequency from 0."""
+    ranks = frequency_ranks(raw, columns).table
+    return ranks.withColumnsRenamed({"value": "category", "rank": "category_index"})
+
+
+def feature_vectors(raw: DataFrame) -> DataFrame:
+    """``summons_number``, ``fiscal_year`` and the array of ``FEATURES`` of each ticket that has them all."""
+    features = F.array(*[F.col(name).cast("double") for name in FEATURES])
+    return _encoded(raw).select("summons_number", "fiscal_year", features.alias("features"))
+
+
+def feature_correlations(raw: DataFrame) -> DataFrame:
+    """Pearson's correlation of every two ``FEATURES``, over the tickets that have them all.
+
+    A category enters as its rank by frequency, so its correlations say whether common values go with
+    common values. For how strongly two categories are tied, see ``operators.association``.
+    """
+    return pearson_matrix(_encoded(raw), FEATURES)
+
+
+def rank_correlations(raw: DataFrame, columns: Sequence[str] = NUMBERS) -> DataFrame:
+    """Spearman's correlation of every two integer features, which fillers such as 88888888 cannot sway."""
+    complete = with_issue_month(raw).select(*columns).dropna()
+    return pearson_matrix(mean_ranks(complete, columns).encode(complete), columns)
+
+
+def _encoded(raw: DataFrame) -> DataFrame:
+    complete = with_issue_month(raw).select("fiscal_year", *FEATURES).dropna(subset=FEATURES)
+    return frequency_ranks(complete, CATEGORIES).encode(complete)

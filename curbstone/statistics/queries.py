@@ -1,0 +1,44 @@
+"""Statistics over the tables of a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from curbstone.cleaning.prepare import read_prepared
+from curbstone.operators.association import cramers_v
+from curbstone.sources.tables import read_tickets
+from curbstone.statistics import features
+
+ASSOCIATED_COLUMNS = (
+    "issuing_agency",
+    "plate_type",
+    "registration_state",
+    "street_name",
+    "vehicle_body_type",
+    "vehicle_make",
+    "violation_code",
+    "violation_county",
+)
+
+
+def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of eleven category columns, plates and streets among them, numbered by frequency."""
+    return features.category_index(read_tickets(spark, data_dir))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete raw ticket as the 24 numbers that the correlation matrix is computed from."""
+    return features.feature_vectors(read_tickets(spark, data_dir))
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson's correlation of 24 encoded columns of the raw tickets, one row per cell of the heat map."""
+    return features.feature_correlations(read_tickets(spark, data_dir))
+
+
+def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman's correlation of the 13 numeric columns of the raw tickets."""
+    return features.rank_correlations(read_tickets(spark, data_dir))
+
+
+def category_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square and Cramér's V for every two of eight category columns of the prepared tickets."""
+    return cramers_v(read_prepared(spark, data_dir), ASSOCIATED_COLUMNS)

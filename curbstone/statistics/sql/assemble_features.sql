@@ -1,0 +1,2 @@
+SELECT summons_number, fiscal_year, features
+FROM encoded
