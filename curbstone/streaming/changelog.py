@@ -1,0 +1,44 @@
+"""State that a stream keeps in a stored table, for jobs that must see what they are about to replace."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from curbstone.operators.lookup import broadcast_if_small
+from curbstone.sources.store import StoredTable
+
+
+class Changelog:
+    """Rows by key. A batch records the new rows of just the keys that it changes.
+
+    A key's current rows are those of the last batch that recorded any. A batch that is run again finds
+    what it found the first time and overwrites its own record, so nothing counts twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], columns: str) -> None:
+        self._table = StoredTable(spark, path, partition_by="batch_id")
+        self._keys = list(keys)
+        self._schema = f"{columns}, batch_id bigint"
+
+    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the new rows of some keys, and return them as stored."""
+        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        return self._entries().where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def before(self, batch_id: int, touched: DataFrame) -> DataFrame:
+        """The rows that the keys in ``touched`` had before a batch."""
+        wanted = broadcast_if_small(touched.select(*self._keys))
+        earlier = self._entries().where(F.col("batch_id") < batch_id)
+        return self._newest(earlier.join(wanted, self._keys, "left_semi"))
+
+    def current(self) -> DataFrame:
+        """The current rows of all keys."""
+        return self._newest(self._entries())
+
+    def _entries(self) -> DataFrame:
+        return self._table.read(or_empty=self._schema)
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch_id")))
+        return entries.withColumn("age", age).where(F.col("age") == 1).drop("age", "batch_id")
