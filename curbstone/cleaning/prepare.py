@@ -5,11 +5,18 @@ Preparing turns ``issue_date`` and ``vehicle_expiration_date`` into dates and ad
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbstone.functions.dates import leading_date_text, parse_expiry_date, parse_hour, parse_issue_date
+from curbstone.functions.dates import (
+    leading_date_text,
+    parse_expiry_date,
+    parse_hour,
+    parse_issue_date,
+    weekday_name,
+)
 from curbstone.sources.calendars import issue_day_calendar
 from curbstone.sources.tables import read_tickets
 
@@ -21,7 +28,7 @@ _PREVIEW_ORDER = ("issue_date", "summons_number", "plate_id", "violation_code",
 
 def parse_tickets(raw: DataFrame) -> DataFrame:
     """Prepare every row of a table or a stream. What cannot be parsed becomes null."""
-    return _with_derived_columns(raw.withColumn("issue_date", parse_issue_date(F.col("issue_date"))))
+    return raw.withColumn("issue_date", _parsed_once("issue_date")).withColumns(_derived_columns())
 
 
 def prepare(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
@@ -32,7 +39,7 @@ def prepare(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """
     calendar = issue_day_calendar(raw.sparkSession, years).toDF("_day", "_spelling")
     dated = raw.join(F.broadcast(calendar), leading_date_text(F.col("issue_date")) == F.col("_spelling"))
-    return _with_derived_columns(dated.withColumn("issue_date", F.col("_day")).drop(*calendar.columns))
+    return dated.withColumn("issue_date", F.col("_day")).drop("_day", "_spelling").withColumns(_derived_columns())
 
 
 def read_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +49,8 @@ def read_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_issue_month(raw: DataFrame) -> DataFrame:
     """Add the ``month`` and ``year`` of the issue day to raw tickets, and change nothing else."""
-    issue_day = parse_issue_date(F.col("issue_date"))
-    return raw.withColumns({"month": F.month(issue_day), "year": F.year(issue_day)})
+    dated = raw.withColumn("_day", _parsed_once("issue_date"))
+    return dated.withColumns({"month": F.month("_day"), "year": F.year("_day")}).drop("_day")
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
@@ -62,13 +69,18 @@ def preview(prepared: DataFrame, rows: int = 20) -> DataFrame:
     return earliest.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
-def _with_derived_columns(dated: DataFrame) -> DataFrame:
-    return dated.withColumns(
-        {
-            "vehicle_expiration_date": parse_expiry_date(F.col("vehicle_expiration_date")),
-            "year": F.year("issue_date"),
-            "month": F.month("issue_date"),
-            "day_of_week": F.dayname("issue_date"),
-            "violation_hour": parse_hour(F.col("violation_time")),
-        }
-    )
+def _parsed_once(name: str) -> Column:
+    """Filters are not pushed through a generator, so they reuse this date instead of parsing their own."""
+    return F.explode(F.array(parse_issue_date(F.col(name))))
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    """Built once, since every job needs them and building them takes hundreds of calls to the JVM."""
+    return {
+        "vehicle_expiration_date": parse_expiry_date(F.col("vehicle_expiration_date")),
+        "year": F.year("issue_date"),
+        "month": F.month("issue_date"),
+        "day_of_week": weekday_name(F.col("issue_date")),
+        "violation_hour": parse_hour(F.col("violation_time")),
+    }

@@ -7,7 +7,10 @@ down in the tasks that read it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.schema import SOURCE_COLUMNS
+from curbstone.operators.counting import count_by
+from curbstone.operators.lookup import lookup
+from curbstone.schema import SOURCE_COLUMNS, TICKETS
+from curbstone.sources.scratch import materialize
 
 _DETAILS = tuple(name for name in SOURCE_COLUMNS if name != "summons_number")
 
@@ -18,10 +21,20 @@ def latest_versions(tickets: DataFrame) -> DataFrame:
     If that extract disagrees with itself, the smallest row wins, column by column with null last.
     ``copies`` counts the number's rows in all extracts and ``versions`` the distinct ones among them.
     """
-    versions = (
-        tickets.dropna(subset="summons_number")
-        .groupBy(*SOURCE_COLUMNS)
-        .agg(F.max("fiscal_year").alias("fiscal_year"), F.count("*").alias("copies"))
+    numbered = tickets.where(F.isnotnull("summons_number")).select(*TICKETS.names)
+
+    # Nearly all numbers occur once. Those are found from the numbers alone and need no comparing.
+    repeated = materialize(count_by(numbered, ["summons_number"]).where(F.col("n") > 1))
+    counted = lookup(numbered, repeated, ["summons_number"], usage=repeated)
+    one = F.lit(1).cast("bigint")
+    single = counted.where(F.isnull("n")).drop("n").withColumns({"copies": one, "versions": one})
+    return single.unionByName(choose_versions(counted.where(F.isnotnull("n"))))
+
+
+def choose_versions(tickets: DataFrame) -> DataFrame:
+    """``latest_versions`` without its shortcut, for tickets of which many have several rows."""
+    versions = tickets.groupBy(*SOURCE_COLUMNS).agg(
+        F.max("fiscal_year").alias("fiscal_year"), F.count("*").alias("copies")
     )
     null_last = [part for name in _DETAILS for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
     precedence = F.struct(F.bitwise_not("fiscal_year").alias("latest_first"), *null_last)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+
 _MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TWELVE_HOUR_TIME = r"^(?:0[1-9]|1[0-2])[0-5][0-9][AaPp][Mm]?\z"
@@ -51,6 +53,11 @@ def parse_hour(text: Column) -> Column:
     return F.when(text.rlike(_TWELVE_HOUR_TIME), hour)
 
 
+def weekday_name(day: Column) -> Column:
+    """``Mon`` to ``Sun``. Spark's ``dayname`` gives the same, but builds a date formatter for every row."""
+    return F.get(F.lit(list(WEEKDAYS)), F.weekday(day))
+
+
 def weekday_index(day: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1

@@ -73,7 +73,7 @@ class Classifier:
         if self.model is None:
             nothing = F.lit(None)
             return rows.withColumns({"prediction": nothing.cast("int"), "scores": nothing.cast("array<double>")})
-        scored = self._with_scores(rows.withColumn("features", self.encoding.vector()))
+        scored = self._with_scores(rows.withColumn("features", self.encoding.vector))
         return scored.select(*rows.columns, self._best_target().alias("prediction"), "scores")
 
     def predict_county(self, rows: DataFrame) -> DataFrame:
@@ -119,10 +119,9 @@ class Classifier:
         return scored.withColumn("scores", F.slice("scores", 1, len(self.counties)))
 
     def _best_target(self) -> Column:
-        scores = {target: F.col("scores")[target] for target in self.targets}
-        best = F.array_max(F.array(*scores.values()))
-        leaders = F.filter(F.lit(list(scores)), lambda target: F.col("scores")[target] >= best - _TIE)
-        return F.get(leaders, 0)
+        targets = F.lit(list(self.targets))
+        best = F.array_max(F.transform(targets, lambda target: F.get("scores", target)))
+        return F.get(F.filter(targets, lambda target: F.get("scores", target) >= best - _TIE), 0)
 
 
 def random_forest(training: TrainingSet, trees: int = 10, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Classifier:
@@ -137,7 +136,7 @@ def decision_tree(training: TrainingSet, max_depth: int = MAX_DEPTH, seed: int =
 
 def naive_bayes(training: TrainingSet, smoothing: float = 1.0) -> Classifier:
     """Multinomial naive Bayes. It takes the numeric predictors for counts, and negative ones for 0."""
-    counts = replace(training, encoding=replace(training.encoding, as_counts=True))
+    counts = training.encoded_as(replace(training.encoding, as_counts=True))
     return _fit(NaiveBayes(smoothing=smoothing, weightCol="weight"), counts)
 
 
@@ -147,7 +146,7 @@ def boosted_trees(
     """Gradient-boosted trees that tell one ``target``, predicted as 1, from all others, predicted as 0."""
     binary = replace(
         training,
-        cells=training.cells.withColumn("target", (F.col("target") == target).cast("int")),
+        cells=training.cells.withColumn("label", (F.col("label") == target).cast("double")),
         counties=["other", *training.counties[target : target + 1]],
         targets=[0, 1] if training.targets else [],
     )
@@ -178,8 +177,15 @@ def fit_all(
     return run_concurrently(training.cells.sparkSession, lambda name: candidates[name](training), candidates)
 
 
+def predict_all(classifiers: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
+    """Add each classifier's prediction, under its name. They take turns on a row, so no join is needed."""
+    for name, classifier in classifiers.items():
+        rows = classifier.score(rows).withColumnRenamed("prediction", name).drop("scores")
+    return rows
+
+
 def _fit(estimator: Estimator, training: TrainingSet) -> Classifier:
-    model = estimator.fit(training.vectors()) if training.targets else None
+    model = estimator.fit(training.cells) if training.targets else None
     return Classifier(model, training.encoding, training.counties, training.targets)
 
 

@@ -8,28 +8,28 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbstone.models.classifiers import CANDIDATES, Classifier, decision_tree, fit_all
+from curbstone.models.classifiers import CANDIDATES, Classifier, decision_tree, fit_all, predict_all
 from curbstone.models.examples import Examples, TrainingSet, usable_tickets, with_folds, with_split
 from curbstone.models.features import PREDICTORS, text_array
+from curbstone.operators.lookup import lookup
 from curbstone.operators.stacking import small_table
 from curbstone.session import run_concurrently
+from curbstone.sources.scratch import materialize
 
 Fit = Callable[[TrainingSet], Classifier]
 
 
 def held_out_scores(split: DataFrame, fit: Fit) -> DataFrame:
     """Fit on the training rows of a stored split, and add ``prediction`` and ``scores`` to its test rows."""
-    with Examples.of(split, "is_test").where(~F.col("is_test")).for_training() as training:
-        classifier = fit(training)
-    return _on_test_rows(split, classifier.score)
+    examples = Examples.of(split, "is_test")
+    return _onto_test_rows(split, examples, fit(_training_side(examples)).score)
 
 
 def held_out_predictions(split: DataFrame, candidates: Mapping[str, Fit] = CANDIDATES) -> DataFrame:
-    """Fit on the training rows of a stored split, and add each candidate's prediction to its test rows.
-
-    The models are applied to a row one after the other, so their predictions line up without a join.
-    """
-    return _predict_test_rows(Examples.of(split, "is_test"), split, candidates)
+    """Fit on the training rows of a stored split, and add each candidate's prediction to its test rows."""
+    examples = Examples.of(split, "is_test")
+    classifiers = fit_all(_training_side(examples), candidates)
+    return _onto_test_rows(split, examples, partial(predict_all, classifiers))
 
 
 def accuracy_table(predictions: DataFrame, models: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -77,8 +77,7 @@ def confusion(usable: DataFrame, candidates: Mapping[str, Fit] = CANDIDATES) ->
     examples = Examples.of(with_split(usable), "is_test")
     cell = ["model", "target", "prediction"]
     counts = (
-        _predict_test_rows(examples, examples.cells, candidates)
-        .where("is_test")
+        _predicted_test_cells(examples, candidates)
         .unpivot(["target", "n"], list(candidates), "model", "prediction")
         .groupBy(*cell)
         .agg(F.sum("n").alias("n"))
@@ -106,7 +105,7 @@ def ablation(usable: DataFrame) -> DataFrame:
     """The county tree's accuracy with each predictor ``left_out`` in turn, and its drop from ``none``."""
 
     def tree_without(predictor: str, training: TrainingSet) -> Classifier:
-        return decision_tree(replace(training, encoding=training.encoding.without(predictor)))
+        return decision_tree(training.encoded_as(training.encoding.without(predictor)))
 
     trees = {"none": decision_tree, **{f"without_{name}": partial(tree_without, name) for name in PREDICTORS}}
     with_all = F.max(F.when(F.col("model") == "none", F.col("accuracy"))).over(Window.partitionBy("test_rows"))
@@ -147,24 +146,26 @@ def cross_validate_depth(usable: DataFrame, depths: Sequence[int] = (1, 3, 5, 7,
     )
 
 
-def _compare(examples: Examples, candidates: Mapping[str, Fit]) -> DataFrame:
-    """Tickets in one cell get the same prediction, so only cells are scored."""
-    predictions = _predict_test_rows(examples, examples.cells, candidates)
-    return accuracy_table(predictions, list(candidates), weight="n")
+def _training_side(examples: Examples) -> TrainingSet:
+    return examples.where(~F.col("is_test")).for_training()
 
 
-def _predict_test_rows(examples: Examples, rows: DataFrame, candidates: Mapping[str, Fit]) -> DataFrame:
-    with examples.where(~F.col("is_test")).for_training() as training:
-        classifiers = fit_all(training, candidates)
+def _predicted_test_cells(examples: Examples, candidates: Mapping[str, Fit]) -> DataFrame:
+    return predict_all(fit_all(_training_side(examples), candidates), examples.cells.where("is_test"))
 
-    def predict(test_rows: DataFrame) -> DataFrame:
-        for name, classifier in classifiers.items():
-            test_rows = classifier.score(test_rows).withColumnRenamed("prediction", name).drop("scores")
-        return test_rows
 
-    return _on_test_rows(rows, predict)
+def _compare(examples: Examples, candidates: Mapping[str, Fit]) -> DataFrame:
+    training_cells = examples.cells.where(~F.col("is_test"))
+    cells = _predicted_test_cells(examples, candidates).unionByName(training_cells, allowMissingColumns=True)
+    return accuracy_table(cells, list(candidates), weight="n")
+
 
+def _onto_test_rows(split: DataFrame, examples: Examples, apply: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply models once to each combination of predictors, which costs far less than once to each ticket.
 
-def _on_test_rows(rows: DataFrame, add_columns: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add columns to the test rows; the training rows get nulls in them."""
-    return add_columns(rows.where("is_test")).unionByName(rows.where(~F.col("is_test")), allowMissingColumns=True)
+    The test rows then look up their results; the training rows get nulls.
+    """
+    combinations = examples.cells.where("is_test").groupBy(*PREDICTORS).agg(F.sum("n").alias("n"))
+    results = materialize(apply(combinations))
+    tested = lookup(split.where("is_test"), results.drop("n"), PREDICTORS, usage=results)
+    return tested.unionByName(split.where(~F.col("is_test")), allowMissingColumns=True)

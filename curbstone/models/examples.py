@@ -1,8 +1,7 @@
 """The rows that the county models learn from and are tested on."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +18,7 @@ from curbstone.models.features import (
 )
 from curbstone.operators.counting import count_by
 from curbstone.operators.ranking import frequency_ranks
-from curbstone.sources.scratch import cached, materialize
+from curbstone.sources.scratch import checkpoint, materialize
 
 COUNTY = "violation_county"
 SEED = 42
@@ -65,11 +64,11 @@ def with_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples that are ready for fitting.
+    """Examples that are ready for MLlib.
 
     Attributes:
-        cells: the predictors, ``target`` and ``n``.
-        encoding: learned from these cells alone.
+        cells: the predictors, and ``features``, ``label`` and ``weight``.
+        encoding: what made the features. It was learned from these cells alone.
         counties: the county of each target, also of those that these cells lack.
         targets: the targets that these cells have, ascending.
     """
@@ -79,14 +78,9 @@ class TrainingSet:
     counties: Sequence[str]
     targets: Sequence[int]
 
-    def vectors(self) -> DataFrame:
-        """``features``, ``label`` and ``weight``, as MLlib takes them."""
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.counties), 2)}}
-        return self.cells.select(
-            self.encoding.vector().alias("features"),
-            F.col("target").cast("double").alias("label", metadata=classes),
-            F.col("n").cast("double").alias("weight"),
-        )
+    def encoded_as(self, encoding: Encoding) -> "TrainingSet":
+        """The same cells with other features."""
+        return replace(self, cells=self.cells.withColumn("features", encoding.vector), encoding=encoding)
 
 
 @dataclass(frozen=True)
@@ -115,13 +109,23 @@ class Examples:
         """Some of the cells, with the targets numbered as before."""
         return replace(self, cells=self.cells.where(condition))
 
-    @contextmanager
-    def for_training(self) -> Iterator[TrainingSet]:
-        """Learn the encoding and cache the cells, in a fixed order so that a seed fixes the model."""
+    def for_training(self) -> TrainingSet:
+        """Learn the encoding and apply it.
+
+        The cells are put in a fixed order, so that a seed fixes the model, and checkpointed, so that the
+        many small jobs of training do not each ship the plan that made them.
+        """
         levels = levels_by_frequency(self.cells, [*CATEGORICAL, COUNTY], weight="n")
         targets = sorted(self.counties.index(county) for county in levels.pop(COUNTY))
-        cells = self.cells.select(*PREDICTORS, "target", "n")
-        partitions = max(math.ceil(cells.count() / CELLS_PER_PARTITION), 1)
-        arranged = cells.repartition(partitions, *PREDICTORS).sortWithinPartitions(*cells.columns)
-        with cached(arranged):
-            yield TrainingSet(arranged, Encoding(levels), self.counties, targets)
+        encoding = Encoding(levels)
+        classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.counties), 2)}}
+
+        partitions = max(math.ceil(self.cells.count() / CELLS_PER_PARTITION), 1)
+        arranged = self.cells.repartition(partitions, *PREDICTORS).sortWithinPartitions(*self.cells.columns)
+        encoded = arranged.select(
+            *PREDICTORS,
+            encoding.vector.alias("features"),
+            F.col("target").cast("double").alias("label", metadata=classes),
+            F.col("n").cast("double").alias("weight"),
+        )
+        return TrainingSet(checkpoint(encoded), encoding, self.counties, targets)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -57,6 +58,7 @@ class Encoding:
         """The number of a row's level; an unknown value gets the one after the last."""
         return index_in(self.levels[predictor], F.col(predictor))
 
+    @cached_property
     def array(self) -> Column:
         """The features as ``array<double>``. A null predictor is encoded as zeros."""
         blocks = [_one_hot(self.index(name), len(levels)) for name, levels in self.levels.items()]
@@ -64,9 +66,10 @@ class Encoding:
         numbers = [at_least(F.col(name).cast("double"), F.lit(0.0)) for name in self.numeric]
         return F.concat(*blocks, F.array(*numbers))
 
+    @cached_property
     def vector(self) -> Column:
         """The features as an MLlib vector."""
-        return array_to_vector(self.array())
+        return array_to_vector(self.array)
 
     def without(self, predictor: str) -> "Encoding":
         """The same encoding with one predictor left out."""

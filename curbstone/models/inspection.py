@@ -22,12 +22,11 @@ def tree_rules(examples: Examples) -> DataFrame:
     ``leaf_rule`` is an SQL condition that ``n`` tickets meet. ``county`` is the commonest among them,
     and ``correct`` its count.
     """
-    with examples.for_training() as training:
-        tree = decision_tree(training)
+    tree = decision_tree(examples.for_training())
     if tree.model is None:
         return small_table(examples.cells.sparkSession, [], "leaf_rule string, county string, n bigint, correct bigint")
 
-    with_features = examples.cells.withColumn("features", tree.encoding.vector())
+    with_features = examples.cells.withColumn("features", tree.encoding.vector)
     leaf_rule = F.get(text_array(_leaf_conditions(tree)), F.col("leaf").cast("int"))
     return (
         tree.model.transform(with_features, {tree.model.leafCol: "leaf"})
@@ -43,8 +42,7 @@ def bayes_weights(examples: Examples) -> DataFrame:
 
     A ticket's score for a county is the prior plus the sum of its feature values times their weights.
     """
-    with examples.for_training() as training:
-        bayes = naive_bayes(training)
+    bayes = naive_bayes(examples.for_training())
     rows = []
     if bayes.model is not None:
         for target, prior, weights in zip(bayes.targets, bayes.model.pi, bayes.model.theta.toArray()):
@@ -56,8 +54,7 @@ def bayes_weights(examples: Examples) -> DataFrame:
 
 def forest_importance(examples: Examples) -> DataFrame:
     """Fit the county forest and give each ``predictor``'s share of the fall in impurity, over its ``slots``."""
-    with examples.for_training() as training:
-        forest = random_forest(training)
+    forest = random_forest(examples.for_training())
     slots = forest.encoding.slots
     importances = [0.0] * len(slots) if forest.model is None else forest.model.featureImportances.toArray()
     shares = {name: [] for name in PREDICTORS}

@@ -103,8 +103,7 @@ def encode_new_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the county tree, and predict the county of the feed's tickets with the saved copy."""
     folder = scratch_folder(spark, "county-tree")
-    with Examples.of(_usable(spark, data_dir)).for_training() as training:
-        classifiers.decision_tree(training).save(spark, folder)
+    classifiers.decision_tree(Examples.of(_usable(spark, data_dir)).for_training()).save(spark, folder)
     predictors = scoring.delivered_predictors(read_ticket_feed(spark, data_dir))
     return scoring.predict_counties(predictors, classifiers.Classifier.load(spark, folder))
 

@@ -21,7 +21,7 @@ def encode_deliveries(deliveries: DataFrame, encoding: Encoding) -> DataFrame:
         "delivery_id",
         encoding.index("day_of_week").alias("weekday_index"),
         encoding.index("issuing_agency").alias("agency_index"),
-        encoding.array().alias("features"),
+        encoding.array.alias("features"),
     )
 
 

@@ -15,7 +15,7 @@ from curbstone.session import run_concurrently
 from curbstone.sources.extracts import read_extracts
 from curbstone.sources.scratch import materialize
 from curbstone.sources.store import StoredTable
-from curbstone.statistics.features import feature_correlations
+from curbstone.stats.features import feature_correlations
 
 
 def run_analysis(spark: SparkSession, extracts_dir: str, output_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Comparisons between the yearly extracts."""
+"""Comparisons between the yearly extracts, and between them and the feed."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbstone.cleaning.versions import choose_versions, latest_deliveries
 from curbstone.operators.counting import count_by, value_counts
 from curbstone.operators.lookup import lookup
 from curbstone.schema import SOURCE_COLUMNS
+from curbstone.sources.scratch import materialize
 
 DRIFT_COLUMNS = (
     "violation_county",
@@ -75,6 +77,36 @@ def drift(tickets: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFra
     )
 
 
+def corrected_columns(tickets: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per column, what the feed's last word on a stored summons does to that summons's current row.
+
+    Of all such ``corrections``, some have ``filled`` a null, some have ``cleared`` a value and some have
+    ``changed`` one. Many cleared values mean that merging whole deliveries would lose data.
+    """
+    delivered = materialize(latest_deliveries(feed))
+    marks = delivered.select("summons_number", F.lit(True).alias("corrected"))
+    stored = choose_versions(lookup(tickets, marks, ["summons_number"]).where("corrected"))
+    columns = [name for name in SOURCE_COLUMNS if name != "summons_number"]
+
+    def effect(name: str) -> Column:
+        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            (old.isNull() & new.isNotNull()).alias("filled"),
+            (old.isNotNull() & new.isNull()).alias("cleared"),
+            (old != new).alias("changed"),
+        )
+
+    counts = [F.count_if(name).alias(name) for name in ("filled", "cleared", "changed")]
+    return (
+        stored.alias("old")
+        .join(delivered.alias("new"), "summons_number")
+        .select(F.inline(F.array(*map(effect, columns))))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("corrections"), *counts)
+    )
+
+
 def _beside_year_before(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``fiscal_year``, the keys, ``n`` and ``n_before``, with 0 where only one of the years has the key."""
 

@@ -7,17 +7,26 @@ from pyspark.sql import functions as F
 
 from curbstone.cleaning.prepare import YEARS, parse_tickets
 from curbstone.functions.counties import names_a_county
-from curbstone.functions.dates import fiscal_year_of, parse_issue_date
+from curbstone.functions.dates import fiscal_year_of, parse_expiry_date, parse_hour, parse_issue_date
 from curbstone.models.features import has_all_predictors
 from curbstone.operators.counting import commonest, count_by, value_counts, with_share
-from curbstone.schema import SOURCE_COLUMNS
+from curbstone.schema import INTEGER_TYPES, SOURCE_COLUMNS
 
+_PARSERS = {
+    "issue_date": parse_issue_date,
+    "violation_time": parse_hour,
+    "vehicle_expiration_date": parse_expiry_date,
+}
 
-def profile_columns(tickets: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+
+def profile_columns(tickets: DataFrame) -> DataFrame:
     """Per extract and column: its rows, nulls and distinct values, and its commonest value as text."""
+    text_columns = [name for name in SOURCE_COLUMNS if name not in INTEGER_TYPES]
+    texts = value_counts(tickets, text_columns, per=["fiscal_year"])
+    numbers = value_counts(tickets, list(INTEGER_TYPES), per=["fiscal_year"], value_type="bigint")
     filled = F.col("value").isNotNull()
     return (
-        value_counts(tickets, columns, per=["fiscal_year"])
+        texts.union(numbers.withColumn("value", F.col("value").cast("string")))
         .groupBy("fiscal_year", "column_name")
         .agg(
             F.sum("n").alias("n"),
@@ -55,3 +64,22 @@ def issue_years_by_extract(tickets: DataFrame) -> DataFrame:
     """How each extract's rows divide among the fiscal years in which they were really issued."""
     issue_fiscal_year = fiscal_year_of(parse_issue_date(F.col("issue_date"))).alias("issue_fiscal_year")
     return with_share(count_by(tickets, ["fiscal_year", issue_fiscal_year]), per=["fiscal_year"])
+
+
+def unparsed_shapes(tickets: DataFrame) -> DataFrame:
+    """The dates and times that are filled in but cannot be parsed, grouped by their ``shape``.
+
+    A shape has a 9 for each digit and an ``a`` for each letter, so ``2021-07-04`` is ``9999-99-99``.
+    ``n`` counts the tickets and ``example`` is the commonest value: together they show which further
+    parsing rule would save the most tickets.
+    """
+    failures = tickets.withColumns(
+        {name: F.when(parse(F.col(name)).isNull(), F.col(name)) for name, parse in _PARSERS.items()}
+    )
+    shape = F.regexp_replace(F.regexp_replace("value", "[A-Za-z]", "a"), "[0-9]", "9")
+    return (
+        value_counts(failures, list(_PARSERS))
+        .dropna(subset="value")
+        .groupBy("column_name", shape.alias("shape"))
+        .agg(F.sum("n").alias("n"), F.count("*").alias("distinct_n"), commonest("value").alias("example"))
+    )

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbstone.quality import comparison, extracts, profiles
+from curbstone.quality import comparison, extracts, profiles, rules
 from curbstone.sources.archive import ExtractArchive
 from curbstone.sources.scratch import scratch_folder
-from curbstone.sources.tables import read_extract_lines, read_tickets
+from curbstone.sources.tables import read_extract_lines, read_spelling_rules, read_ticket_feed, read_tickets
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,26 @@ def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.drift(read_tickets(spark, data_dir))
 
 
+def unparsed_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of the dates and times that cannot be parsed, and how many tickets each costs."""
+    return profiles.unparsed_shapes(read_tickets(spark, data_dir))
+
+
+def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the feed's corrections fill, clear or change in the stored tickets."""
+    return comparison.corrected_columns(read_tickets(spark, data_dir), read_ticket_feed(spark, data_dir))
+
+
+def spelling_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which spelling rules take effect, on how many tickets, and why the others do not."""
+    return rules.audit_spelling_rules(read_tickets(spark, data_dir), read_spelling_rules(spark, data_dir))
+
+
+def county_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the precincts in which each county spelling is used bear out what cleaning makes of it."""
+    return rules.audit_county_rules(read_tickets(spark, data_dir))
+
+
 def infer_extract_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV file's column types, and where stacking the files by position would mix up columns."""
     return extracts.infer_schemas(ExtractArchive.open(read_extract_lines(spark, data_dir)))

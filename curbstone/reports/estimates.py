@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.vehicles import days_overdue, is_expired
@@ -13,6 +13,9 @@ LOG_BUCKETS = 14
 # The ranks of the estimated quantiles are off by at most 1 in this many rows.
 QUANTILE_ACCURACY = 2000
 
+# A group's sketches are first merged in this many lots, so that no task gets one from every other task.
+MERGE_LOTS = 256
+
 OVERDUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -20,8 +23,13 @@ def monthly_plate_sketches(prepared: DataFrame) -> DataFrame:
     """Per ``year`` and ``month``: the ``n`` tickets with a plate and a ``sketch`` of the distinct plates."""
     # The sketch would ignore an empty plate, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("plate_id"), LOG_BUCKETS)
-    with_plate = prepared.dropna(subset="plate_id")
-    return with_plate.groupBy("year", "month").agg(F.count("*").alias("n"), sketch.alias("sketch"))
+    return (
+        prepared.dropna(subset="plate_id")
+        .groupBy("year", "month", _merge_lot())
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        .groupBy("year", "month")
+        .agg(F.sum("n").alias("n"), F.hll_union_agg("sketch").alias("sketch"))
+    )
 
 
 def distinct_plates(sketches: DataFrame) -> DataFrame:
@@ -43,11 +51,15 @@ def frequent_plates(prepared: DataFrame, share: float = 0.002) -> DataFrame:
     of them to be within a quarter of ``share``, and the line is drawn midway between the two bounds.
     """
     candidates, counters = math.ceil(2 / share), math.ceil(16 / share)
-    sketch = F.call_function("approx_top_k", F.col("plate_id"), F.lit(candidates), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("plate_id"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
         prepared.dropna(subset="plate_id")
+        .groupBy("year", _merge_lot())
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
         .groupBy("year")
-        .agg(sketch.alias("leaders"), F.count("*").alias("total"))
+        .agg(leaders.alias("leaders"), F.sum("n").alias("total"))
         .select("year", F.inline("leaders").alias("plate_id", "estimate"), "total")
         .where(F.col("estimate") >= 0.75 * share * F.col("total"))
     )
@@ -63,3 +75,7 @@ def overdue_quantiles(prepared: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
         .select("year", "plate_type", "n", *named)
     )
+
+
+def _merge_lot() -> Column:
+    return (F.spark_partition_id() % MERGE_LOTS).alias("lot")

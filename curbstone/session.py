@@ -16,7 +16,9 @@ CONCURRENT_JOBS = 8
 
 def build_session(app_name: str = "curbstone", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizing come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    quick_plans = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+    return SparkSession.builder.appName(app_name).config(map={**quick_plans, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -37,16 +39,6 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A copy of ``spark`` with some SQL settings changed, so that the caller's session stays as it is."""
-    derived = spark.newSession()
-    inherited = derived.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value and (spark.conf.isModifiable(key) or key.startswith("curbstone.")):
-            derived.conf.set(key, value)
-    return derived
-
-
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -1,15 +1,12 @@
 """Ticket extracts as CSV files."""
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone.functions.csv_text import fiscal_year_in, split_fields
 from curbstone.operators.lookup import lookup, row_bytes
-from curbstone.session import derived_session
 from curbstone.sources.layouts import layout_of, to_tickets
 from curbstone.sources.scratch import materialize
 
@@ -24,20 +21,13 @@ CSV_OPTIONS = {
 # Spark's CSV reader skips a line unless it has a character other than spaces and control characters.
 VISIBLE_CHARACTER = r"[^\x00-\x20]"
 
-_ONE_WHOLE_FILE_PER_TASK = {
-    "spark.sql.files.maxPartitionBytes": str(2**42),
-    "spark.sql.files.openCostInBytes": str(2**42),
-    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
-}
-
 
 def read_extracts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read CSV extracts, each by its own header: the source columns, ``fiscal_year`` and ``file_name``.
 
     ``paths`` are files, patterns or folders, which are searched at any depth. An extract is one file, or
-    a folder ``file_name=<name>`` of parts that each begin with the header. The data is scanned once,
-    and large files are split among tasks.
+    a folder ``file_name=<name>`` of parts that each begin with the header. Large files are split
+    among tasks, and one scan parses all files whatever their layouts.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     headers = _read_headers(spark, paths)
@@ -70,24 +60,16 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def _read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per file with its ``header`` fields. A task opens one file and stops at its first line."""
-
-    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.slice(0, 1) for batch in islice(batches, 1))
-
-    lines = (
-        derived_session(spark, _ONE_WHOLE_FILE_PER_TASK)
-        .read.text(paths, recursiveFileLookup=True)
-        .where(F.col("value").rlike(VISIBLE_CHARACTER))
-        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"), "value")
-    )
-    headers = lines.mapInArrow(first_line, lines.schema).select(
-        "path",
-        "bytes",
-        _extract_name(F.col("path")).alias("file_name"),
-        split_fields(F.col("value")).alias("header"),
+    """One row per file with its ``header`` fields, from a plain text scan that parses nothing else."""
+    opening_lines = (
+        spark.read.text(paths, recursiveFileLookup=True)
+        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(VISIBLE_CHARACTER))
+        .select("_metadata.file_path", "_metadata.file_size", "value", F.monotonically_increasing_id())
+        .toDF("path", "bytes", "line", "position")
     )
-    return materialize(headers, spark)
+    header = split_fields(F.min_by("line", "position")).alias("header")
+    headers = opening_lines.groupBy("path", "bytes").agg(header)
+    return materialize(headers.withColumn("file_name", _extract_name(F.col("path"))))
 
 
 def _extract_name(uri: Column) -> Column:

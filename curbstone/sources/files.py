@@ -54,6 +54,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not publish {path}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or a folder with all that is in it."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

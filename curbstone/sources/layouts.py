@@ -20,12 +20,10 @@ def layout_of(header: Column) -> Column:
 
 def with_source_text(lines: DataFrame) -> DataFrame:
     """Add the source columns, as text, from ``fields`` and ``layout``. Absent and empty ones are null."""
-    return lines.withColumns(
-        {
-            name: F.nullif(F.get("fields", F.get("layout", index)), F.lit(""))
-            for index, name in enumerate(SOURCE_COLUMNS)
-        }
-    )
+    # One loop rather than 24 expressions: together with the casts, those are too much code for the JIT.
+    picked = F.transform("layout", lambda index: F.nullif(F.get("fields", index), F.lit("")))
+    source_text = {name: F.col("picked")[index] for index, name in enumerate(SOURCE_COLUMNS)}
+    return lines.withColumn("picked", picked).withColumns(source_text)
 
 
 def typed(name: str) -> Column:

@@ -8,10 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstone.session import is_local
-from curbstone.sources.files import escape_glob
+from curbstone.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_handed_out: list[str] = []
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder inside the shared one. Nothing in it is needed once it has ended."""
@@ -27,23 +29,47 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under ``scratch_root`` that nothing else uses."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _handed_out.append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove the scratch folders that this process made during the block, and nothing else.
+
+    DataFrames built in the block may read those folders, so write or collect them inside it.
+    """
+    earlier = len(_handed_out)
+    try:
+        yield
+    finally:
+        while len(_handed_out) > earlier:
+            files.remove(spark, _handed_out.pop())
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return a scan of it (in ``spark``, if given).
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return a scan of it.
 
     This cuts the lineage and pins down random draws. Later steps read only the columns they need.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return spark.read.schema(rows.schema).parquet(files.escape_glob(path))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a reliable checkpoint. Unlike a table, it keeps their partitions and order."""
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_root(spark))
+    return rows.checkpoint()
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while an iterative algorithm reads them, then let them go."""
+    """Keep ``rows`` on the executors while a block reads them several times, then let them go."""
     rows.persist()
     try:
         yield rows

@@ -2,10 +2,20 @@
 
 from importlib.resources import files
 
+_ROOT = files("curbstone")
+
+
+def has_statement(package: str, name: str) -> bool:
+    """Whether SQL can state the result of this query."""
+    return (_ROOT / package / "sql" / f"{name}.sql").is_file()
+
 
 def load_statement(package: str, name: str) -> str:
-    """The text of ``<package>/sql/<name>.sql``, preceded by the definitions that all statements share."""
-    root = files("curbstone")
-    definitions = (root / "cleaning" / "sql" / "shared_definitions.sql").read_text(encoding="utf-8")
-    statement = (root / package / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    """The statement in ``<package>/sql/<name>.sql``, ready to run on views of the input tables."""
+    return with_definitions((_ROOT / package / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_definitions(statement: str) -> str:
+    """``statement`` preceded by the tables that all statements share, such as ``prepared``."""
+    definitions = (_ROOT / "cleaning" / "sql" / "shared_definitions.sql").read_text(encoding="utf-8")
     return f"{definitions}SELECT * FROM (\n{statement})"

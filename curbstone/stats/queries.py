@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbstone.cleaning.prepare import read_prepared
 from curbstone.operators.association import cramers_v
 from curbstone.sources.tables import read_tickets
-from curbstone.statistics import features
+from curbstone.stats import features
 
 ASSOCIATED_COLUMNS = (
     "issuing_agency",

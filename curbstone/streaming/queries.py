@@ -66,6 +66,5 @@ def stream_vehicle_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_county_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving ticket's county as predicted by naive Bayes, trained once on the stored tickets."""
-    with Examples.of(usable_tickets(read_prepared(spark, data_dir))).for_training() as training:
-        classifier = naive_bayes(training)
+    classifier = naive_bayes(Examples.of(usable_tickets(read_prepared(spark, data_dir))).for_training())
     return replay(read_ticket_feed(spark, data_dir), partial(tickets.county_predictions, classifier=classifier))
