@@ -1,6 +1,8 @@
 """Cleaning the county, showing what the cleaning does, and estimating counties that it cannot save."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.counties import clean_county, legacy_county, names_a_county
@@ -9,14 +11,9 @@ from curbstone.operators.lookup import lookup, measure
 from curbstone.sources.scratch import materialize
 
 
-def with_county(tickets: DataFrame) -> DataFrame:
+def with_county(tickets: DataFrame, clean: Callable[[Column], Column] = clean_county) -> DataFrame:
     """Add the cleaned ``county``; it is null where ``violation_county`` is null or junk."""
-    return tickets.withColumn("county", clean_county(F.col("violation_county")))
-
-
-def with_known_county(tickets: DataFrame) -> DataFrame:
-    """The tickets that name a county, with the cleaned ``county`` added."""
-    return with_county(tickets.where(names_a_county(F.col("violation_county"))))
+    return tickets.withColumn("county", clean(F.col("violation_county")))
 
 
 def county_spellings(tickets: DataFrame) -> DataFrame:
@@ -61,10 +58,11 @@ def estimate_missing_counties(tickets: DataFrame) -> DataFrame:
     size = measure(verdicts)
 
     carried = ["summons_number", "street_code1", "street_name", "violation_county"]
-    missing = tickets.where(~known).select(*carried)
+    estimated = missing = tickets.where(~known).select(*carried)
     for basis, street in streets.items():
         verdict = F.struct("county", "basis", "support").alias(f"by_{basis}")
         by_street = verdicts.where(F.col("basis") == basis).select("street", verdict)
-        missing = lookup(missing.withColumn("street", street), by_street, ["street"], size=size)
+        usage = count_by(missing, [street.alias("street")])
+        estimated = lookup(estimated.withColumn("street", street), by_street, ["street"], usage, size)
     best = F.coalesce(*[f"by_{basis}" for basis in streets])
-    return missing.withColumn("best", best).select(*carried, "best.*").fillna(0, "support")
+    return estimated.withColumn("best", best).select(*carried, "best.*").fillna(0, "support")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbstone.operators.counting import count_by
 from curbstone.operators.lookup import lookup, measure
 
 VEHICLE_CATEGORIES = ("registration_state", "plate_type", "vehicle_body_type", "vehicle_make")
@@ -25,7 +26,7 @@ def respell(tickets: DataFrame, rules: DataFrame, columns: Sequence[str] = VEHIC
     """
     size = measure(rules)
     effective = effective_rules(rules)
-    tickets = tickets.withColumn("rewrites", F.lit(0))
+    respelled = tickets.withColumn("rewrites", F.lit(0))
     for name in columns:
         of_column = effective.where(F.col("column_name") == name).select(
             F.col("spelling").alias(name), F.struct("replacement").alias("_rule")
@@ -35,5 +36,6 @@ def respell(tickets: DataFrame, rules: DataFrame, columns: Sequence[str] = VEHIC
             name: F.when(matched, F.col("_rule.replacement")).otherwise(F.col(name)),
             "rewrites": F.col("rewrites") + matched.cast("int"),
         }
-        tickets = lookup(tickets, of_column, [name], size=size).withColumns(changes).drop("_rule")
-    return tickets
+        with_rule = lookup(respelled, of_column, [name], usage=count_by(tickets, [name]), size=size)
+        respelled = with_rule.withColumns(changes).drop("_rule")
+    return respelled

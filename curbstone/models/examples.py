@@ -1,13 +1,14 @@
 """The rows that the county models learn from and are tested on."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.cleaning.counties import with_known_county
+from curbstone.cleaning.counties import with_county
+from curbstone.functions.counties import clean_county
 from curbstone.models.features import (
     CATEGORICAL,
     PREDICTORS,
@@ -27,9 +28,14 @@ TEST_SHARE = 0.2
 CELLS_PER_PARTITION = 50_000
 
 
-def usable_tickets(prepared: DataFrame, *carried: str | Column) -> DataFrame:
-    """The tickets with a county and all five predictors: their number, predictors and cleaned county."""
-    complete = with_known_county(prepared).dropna(subset=PREDICTORS)
+def usable_tickets(
+    prepared: DataFrame, *carried: str | Column, clean: Callable[[Column], Column] = clean_county
+) -> DataFrame:
+    """The tickets with a county and all five predictors: their number, predictors and cleaned county.
+
+    To train on other classes, pass another way to ``clean`` the county, such as ``legacy_county``.
+    """
+    complete = with_county(prepared, clean).dropna(subset=["county", *PREDICTORS])
     return complete.select("summons_number", *PREDICTORS, F.col("county").alias(COUNTY), *carried)
 
 

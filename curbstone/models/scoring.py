@@ -6,12 +6,12 @@ from curbstone.cleaning.counties import with_county
 from curbstone.cleaning.prepare import parse_tickets
 from curbstone.models.classifiers import Classifier
 from curbstone.models.features import PREDICTORS, Encoding
+from curbstone.sources.feed import each_delivery_once
 
 
 def delivered_predictors(deliveries: DataFrame) -> DataFrame:
     """Each delivery once, from a table or a stream: its numbers, its own ``county`` and its predictors."""
-    parsed = with_county(parse_tickets(deliveries))
-    return parsed.select("delivery_id", "summons_number", "county", *PREDICTORS).dropDuplicates(["delivery_id"])
+    return each_delivery_once(with_county(parse_tickets(deliveries)), "summons_number", "county", *PREDICTORS)
 
 
 def encode_deliveries(deliveries: DataFrame, encoding: Encoding) -> DataFrame:

@@ -33,12 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = edges.drop(end).withColumnRenamed("merged_into", end)
 
     # Going back from the last step, every node takes the component of the node that it merged into.
+    merges, size = steps.pop() if steps else (merges, size)
     components = merges.select("node", F.col("merged_into").alias("component"))
     for merges, merges_size in reversed(steps):
         later = components.withColumnRenamed("node", "merged_into")
         resolved = lookup(merges, later, ["merged_into"], size=size)
-        components = materialize(resolved.select("node", F.coalesce("component", "merged_into").alias("component")))
-        size = merges_size
+        component = F.coalesce("component", "merged_into").alias("component")
+        components, size = materialize(resolved.select("node", component)), merges_size
     return components
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbstone.cleaning.counties import with_known_county
+from curbstone.cleaning.counties import with_county
 from curbstone.cleaning.prepare import YEARS
 from curbstone.functions.dates import weekday_index
 from curbstone.operators.counting import count_by, with_share
@@ -34,14 +34,14 @@ def hourly_series(prepared: DataFrame) -> DataFrame:
 
 def weekday_hour_profile(prepared: DataFrame) -> DataFrame:
     """Each county's tickets per hour of the week, with their percentage of the county's timed tickets."""
-    timed = with_known_county(prepared).dropna(subset="violation_hour")
+    timed = with_county(prepared).dropna(subset=["county", "violation_hour"])
     day_index = weekday_index(F.col("issue_date")).alias("day_index")
     return with_share(count_by(timed, ["county", day_index, "violation_hour"]), per=["county"])
 
 
 def daily_county_series(prepared: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Each county's tickets on every day of a span, with a trailing weekly mean and the year's total so far."""
-    in_span = with_known_county(prepared).where(F.col("issue_date").between(first, last))
+    in_span = with_county(prepared).dropna(subset="county").where(F.col("issue_date").between(first, last))
     days = fill_days(count_by(in_span, ["county", "issue_date"]), ["county"], "issue_date", first, last)
     week = Window.partitionBy("county").orderBy("issue_date").rowsBetween(-6, Window.currentRow)
     year_so_far = Window.partitionBy("county", F.year("issue_date")).orderBy("issue_date")

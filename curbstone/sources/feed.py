@@ -1,12 +1,16 @@
 """The feed of new and corrected tickets: as a stream of files, and in batches from its stored history."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone.schema import TICKET_FEED
 from curbstone.sources import files
 
-# A backlog is worked off in batches of this size. That also bounds what one hot key can send to a task.
+# A backlog is worked off in batches of this size.
 MAX_BATCH_BYTES = 16 * 1024**3
 
 REPLAY_BATCHES = 3
@@ -18,6 +22,21 @@ def stream_deliveries(spark: SparkSession, inbox: str, max_batch_bytes: int = MA
     return spark.readStream.schema(TICKET_FEED).option("maxBytesPerTrigger", max_batch_bytes).parquet(inbox)
 
 
+def each_delivery_once(deliveries: DataFrame, *columns: str) -> DataFrame:
+    """``delivery_id`` and ``columns`` of a table or a stream, without resends, however late these come."""
+
+    def without_nearby_resends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["delivery_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    narrow = deliveries.select("delivery_id", *columns)
+    if narrow.isStreaming:
+        # In a stream, Spark drops no duplicates before the shuffle: a flood of resends would hit one task.
+        narrow = narrow.mapInArrow(without_nearby_resends, narrow.schema)
+    return narrow.dropDuplicates(["delivery_id"])
+
+
 def batches_by_receipt(feed: DataFrame, batches: int = REPLAY_BATCHES) -> list[DataFrame]:
     """Cut stored deliveries into periods of receipt that are about equally busy. Each is in exactly one."""
     shares = [index / batches for index in range(1, batches + 1)]

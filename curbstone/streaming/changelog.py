@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from curbstone.operators.lookup import broadcast_if_small
 from curbstone.sources.store import StoredTable
 
+# This often, all earlier batches are reduced to their current rows, so that the log stays short.
+BATCHES_PER_COMPACTION = 50
+
+
+def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add ``batch_id``. In a table partitioned by it, a batch that is run again replaces its own rows."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
 
 class Changelog:
     """Rows by key. A batch records the new rows of just the keys that it changes.
@@ -23,7 +31,12 @@ class Changelog:
 
     def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the new rows of some keys, and return them as stored."""
-        self._table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        entries = in_batch(rows, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION:
+            self._table.replace_partitions(entries)
+        else:
+            history = self._newest(self._entries().where(F.col("batch_id") < batch_id))
+            self._table.write(entries.unionByName(in_batch(history, batch_id - 1)))
         return self._entries().where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def before(self, batch_id: int, touched: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from curbstone.cleaning.prepare import parse_tickets
 from curbstone.operators.counting import count_by, top_k
 from curbstone.reports.holidays import join_holidays
-from curbstone.streaming.jobs import StreamJob, each_delivery_once, publish_totals
+from curbstone.sources.feed import each_delivery_once
+from curbstone.streaming.jobs import StreamJob, publish_totals
 
 LATE_AFTER_DAYS = 7
 

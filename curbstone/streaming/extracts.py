@@ -9,6 +9,7 @@ from curbstone.schema import TICKETS
 from curbstone.sources import files
 from curbstone.sources.extracts import read_extracts
 from curbstone.sources.store import StoredTable
+from curbstone.streaming.changelog import in_batch
 from curbstone.streaming.jobs import StreamJob, for_each_batch
 
 MAX_FILES_PER_BATCH = 5000
@@ -29,8 +30,7 @@ def extract_loader(
     def load(new_files: DataFrame, batch_id: int) -> None:
         paths = [files.escape_glob(row.path) for row in new_files.collect()]
         if paths:
-            tickets = read_extracts(spark, paths)
-            table.replace_partitions(tickets.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            table.replace_partitions(in_batch(read_extracts(spark, paths), batch_id))
 
     files.make_folder(spark, landing_dir)
     arrivals = (

@@ -51,11 +51,6 @@ class StreamJob:
                 query.stop()
 
 
-def each_delivery_once(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """``delivery_id`` and ``columns`` without resent deliveries, however late these come."""
-    return deliveries.select("delivery_id", *columns).dropDuplicates(["delivery_id"])
-
-
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:

@@ -7,9 +7,10 @@ from curbstone.cleaning.prepare import parse_tickets
 from curbstone.operators.counting import count_by
 from curbstone.operators.series import merge_spans
 from curbstone.schema import VEHICLE
+from curbstone.sources.feed import each_delivery_once
 from curbstone.sources.scratch import cached
 from curbstone.streaming.changelog import Changelog
-from curbstone.streaming.jobs import StreamJob, each_delivery_once, for_each_batch
+from curbstone.streaming.jobs import StreamJob, for_each_batch
 
 _RUN = "plate_id string, registration_state string, first_day date, last_day date, n bigint"
 

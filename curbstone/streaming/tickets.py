@@ -9,7 +9,9 @@ from curbstone.functions.dates import parse_issue_date
 from curbstone.models.classifiers import Classifier
 from curbstone.models.features import PREDICTORS
 from curbstone.models.scoring import delivered_predictors, predict_counties
-from curbstone.streaming.jobs import StreamJob, append_rows, each_delivery_once
+from curbstone.schema import SOURCE_COLUMNS
+from curbstone.sources.feed import each_delivery_once
+from curbstone.streaming.jobs import StreamJob, append_rows
 
 _PREPARED_COLUMNS = (
     "summons_number",
@@ -28,11 +30,12 @@ def prepared_deliveries(deliveries: DataFrame, folder: str) -> StreamJob:
 
     Deliveries without a readable issue day go, as they came, to ``folder/quarantine/rows``.
     """
-    undated = parse_issue_date(F.col("issue_date")).isNull()
-    parsed = with_county(parse_tickets(deliveries.where(~undated)))
-    rows = each_delivery_once(parsed.withColumnRenamed("vehicle_expiration_date", "expiry_date"), *_PREPARED_COLUMNS)
-    prepared = append_rows(rows, f"{folder}/prepared")
-    quarantine = append_rows(deliveries.where(undated).dropDuplicates(["delivery_id"]), f"{folder}/quarantine")
+    undated = deliveries.where(parse_issue_date(F.col("issue_date")).isNull())
+    parsed = with_county(parse_tickets(deliveries)).withColumnRenamed("vehicle_expiration_date", "expiry_date")
+    accepted = each_delivery_once(parsed.dropna(subset="issue_date"), *_PREPARED_COLUMNS)
+    rejected = each_delivery_once(undated, "received_at", *SOURCE_COLUMNS)
+    prepared = append_rows(accepted, f"{folder}/prepared")
+    quarantine = append_rows(rejected, f"{folder}/quarantine")
     return StreamJob(deliveries.sparkSession, [*prepared.writers, *quarantine.writers], prepared.result)
 
 

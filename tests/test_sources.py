@@ -72,15 +72,15 @@ class TestStoredTable:
 
 
 class TestScratch:
-    def test_lies_in_the_shared_folder(self, spark, tmp_path):
-        with setting(spark, scratch.SHARED_FOLDER_SETTING, str(tmp_path)):
-            stored = scratch.materialize(spark.range(3))
-        assert all(str(tmp_path) in name for name in stored.inputFiles())
+    def test_lies_in_the_shared_folder(self, spark):
+        stored = scratch.materialize(spark.range(3))
+        assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
 
     def test_cluster_without_a_shared_folder_is_refused(self, spark, monkeypatch):
-        monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+        monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "a.setting.that.is.unset")
         monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-        with setting(spark, scratch.SHARED_FOLDER_SETTING, ""), pytest.raises(RuntimeError, match="checkpoint"):
+        monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+        with pytest.raises(RuntimeError, match="all executors can reach"):
             scratch.scratch_folder(spark, "step")
 
     def test_only_folders_of_the_block_are_removed(self, spark):

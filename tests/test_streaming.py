@@ -8,7 +8,7 @@ from curbstone.sources.calendars import holiday_calendar
 from curbstone.sources.feed import stream_deliveries
 from curbstone.sources.tables import read_holidays
 from curbstone.statements import load_statement
-from curbstone.streaming import counts, expiry, runs, tickets
+from curbstone.streaming import changelog, counts, expiry, runs, tickets
 from curbstone.streaming.extracts import extract_loader
 from tests import awkward
 from tests.support import arrow_table, assert_same_rows, delivery, duck, stopping, tuples
@@ -51,12 +51,14 @@ def forget_last_commit(folder):
         ("stream_vehicle_runs", runs.vehicle_runs),
     ],
 )
-def test_disorder_resends_and_a_repeated_batch_change_nothing(spark, awkward_dir, tmp_path, name, build):
+def test_disorder_resends_and_reruns_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name, build):
+    monkeypatch.setattr(changelog, "BATCHES_PER_COMPACTION", 2)
     if build is counts.holiday_counts:
         build = partial(build, calendar=holiday_calendar(read_holidays(spark, awkward_dir)))
     shuffled = awkward.tables()["ticket_feed"]
     feed = Feed(spark, tmp_path, build)
     feed.deliver(*shuffled[:150])
+    forget_last_commit(tmp_path)
     feed.deliver(*shuffled[100:300])
     forget_last_commit(tmp_path)
     result = feed.deliver(*shuffled[300:], *shuffled[:20])
