@@ -18,7 +18,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone.models.examples import SEED, TrainingSet
@@ -74,7 +74,7 @@ class Classifier:
             nothing = F.lit(None)
             return rows.withColumns({"prediction": nothing.cast("int"), "scores": nothing.cast("array<double>")})
         scored = self._with_scores(rows.withColumn("features", self.encoding.vector))
-        return scored.select(*rows.columns, self._best_target().alias("prediction"), "scores")
+        return self._with_prediction(scored).select(*rows.columns, "prediction", "scores")
 
     def predict_county(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_county``; it is null where a predictor is."""
@@ -105,7 +105,7 @@ class Classifier:
             # Its own transform sends every row through Python once per class; its members stay in the JVM.
             names = [f"_margins_{target}" for target in range(max(self.targets) + 1)]
             for member, name in zip(self.model.models, names):
-                rows = _with_output(member, rows, "rawPredictionCol", name)
+                rows = _with_output(member, rows, "rawPrediction", name)
             return rows.withColumn("scores", F.array(*[F.col(name)[1] for name in names]))
 
         if isinstance(self.model, NaiveBayesModel):
@@ -113,15 +113,17 @@ class Classifier:
             scores = [F.lit(float("-inf"))] * len(self.counties)
             for position, target in enumerate(self.targets):
                 scores[target] = F.col("_seen")[position]
-            return _with_output(self.model, rows, "rawPredictionCol", "_seen").withColumn("scores", F.array(*scores))
+            return _with_output(self.model, rows, "rawPrediction", "_seen").withColumn("scores", F.array(*scores))
 
-        scored = _with_output(self.model, rows, "probabilityCol", "scores")
+        scored = _with_output(self.model, rows, "probability", "scores")
         return scored.withColumn("scores", F.slice("scores", 1, len(self.counties)))
 
-    def _best_target(self) -> Column:
-        targets = F.lit(list(self.targets))
-        best = F.array_max(F.transform(targets, lambda target: F.get("scores", target)))
-        return F.get(F.filter(targets, lambda target: F.get("scores", target) >= best - _TIE), 0)
+    def _with_prediction(self, scored: DataFrame) -> DataFrame:
+        scores = {target: F.get("scores", target) for target in self.targets}
+        winning = F.col("_winning")
+        leaders = [F.when(score >= winning, target) for target, score in scores.items()]
+        with_bar = scored.withColumn("_winning", F.array_max(F.array(*scores.values())) - _TIE)
+        return with_bar.withColumn("prediction", F.coalesce(*leaders))
 
 
 def random_forest(training: TrainingSet, trees: int = 10, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Classifier:
@@ -194,7 +196,6 @@ def _tree_settings(max_depth: int, seed: int) -> dict:
 
 
 def _with_output(model: Model, rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Add just one of the model's outputs, as an array."""
-    columns = {"rawPredictionCol": "", "probabilityCol": "", "predictionCol": "", output: name}
-    scored = model.transform(rows, {model.getParam(param): column for param, column in columns.items()})
-    return scored.withColumn(name, vector_to_array(F.col(name)))
+    """Add one of the model's outputs as an array. The others are dropped, and so never computed."""
+    scored = model.transform(rows).withColumn(name, vector_to_array(F.col(output)))
+    return scored.drop("rawPrediction", "probability", "prediction")

@@ -31,10 +31,10 @@ def each_delivery_once(deliveries: DataFrame, *columns: str) -> DataFrame:
             yield batch.take(first_rows)
 
     narrow = deliveries.select("delivery_id", *columns)
-    if narrow.isStreaming:
-        # In a stream, Spark drops no duplicates before the shuffle: a flood of resends would hit one task.
-        narrow = narrow.mapInArrow(without_nearby_resends, narrow.schema)
-    return narrow.dropDuplicates(["delivery_id"])
+    if not narrow.isStreaming:
+        return narrow.distinct()
+    # In a stream, Spark drops no duplicates before the shuffle: a flood of resends would all hit one task.
+    return narrow.mapInArrow(without_nearby_resends, narrow.schema).dropDuplicates(["delivery_id"])
 
 
 def batches_by_receipt(feed: DataFrame, batches: int = REPLAY_BATCHES) -> list[DataFrame]:
