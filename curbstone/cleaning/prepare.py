@@ -5,7 +5,7 @@ Preparing turns ``issue_date`` and ``vehicle_expiration_date`` into dates and ad
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ _PREVIEW_ORDER = ("issue_date", "summons_number", "plate_id", "violation_code",
 
 def parse_tickets(raw: DataFrame) -> DataFrame:
     """Prepare every row of a table or a stream. What cannot be parsed becomes null."""
-    return raw.withColumn("issue_date", _parsed_once("issue_date")).withColumns(_derived_columns())
+    dated = raw.withColumn("issue_date", _parsed_once("issue_date"))
+    return dated.withColumns(_derived_columns(raw.sparkSession))
 
 
 def prepare(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
@@ -38,8 +39,9 @@ def prepare(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     in one step, at a third of the cost, and reading the date is most of the work of a report.
     """
     calendar = issue_day_calendar(raw.sparkSession, years).toDF("_day", "_spelling")
-    dated = raw.join(F.broadcast(calendar), leading_date_text(F.col("issue_date")) == F.col("_spelling"))
-    return dated.withColumn("issue_date", F.col("_day")).drop("_day", "_spelling").withColumns(_derived_columns())
+    matched = raw.join(F.broadcast(calendar), leading_date_text(F.col("issue_date")) == F.col("_spelling"))
+    dated = matched.withColumn("issue_date", F.col("_day")).drop("_day", "_spelling")
+    return dated.withColumns(_derived_columns(raw.sparkSession))
 
 
 def read_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +76,9 @@ def _parsed_once(name: str) -> Column:
     return F.explode(F.array(parse_issue_date(F.col(name))))
 
 
-@cache
-def _derived_columns() -> dict[str, Column]:
-    """Built once, since every job needs them and building them takes hundreds of calls to the JVM."""
+@lru_cache(maxsize=4)
+def _derived_columns(_session: SparkSession) -> dict[str, Column]:
+    """Built once per session, since every job needs them and building them takes hundreds of calls to the JVM."""
     return {
         "vehicle_expiration_date": parse_expiry_date(F.col("vehicle_expiration_date")),
         "year": F.year("issue_date"),

@@ -70,7 +70,7 @@ complete AS (
             feet_from_curb, month, year
         FROM parsed
     )
-    WHERE COLUMNS(*) IS NOT NULL
+    WHERE COLUMNS(* EXCLUDE (fiscal_year)) IS NOT NULL
 ),
 encoded AS (
     SELECT

@@ -7,8 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstone import catalog
+from curbstone.cleaning.prepare import prepare
+from curbstone.models.classifiers import CANDIDATES, Classifier
+from curbstone.models.examples import Examples, usable_tickets
 from curbstone.plans import analysis, loading, publishing
 from curbstone.session import build_session
+from curbstone.sources.calendars import holiday_calendar
 from curbstone.sources.extracts import read_extracts, write_csv
 from curbstone.sources.feed import stream_deliveries
 from curbstone.sources.scratch import temporary_scratch
@@ -16,16 +20,25 @@ from curbstone.streaming import counts, expiry, extracts, runs, tickets
 
 SHOWN_ROWS = 40
 
-# The streaming jobs that need nothing but the feed.
 STREAMS = {
     "prepare": tickets.prepared_deliveries,
+    "merge": tickets.merged_tickets,
+    "predict": tickets.county_predictions,
     "hourly-counts": counts.hourly_counts,
     "top-codes": counts.top_codes,
+    "holiday-counts": counts.holiday_counts,
     "arrival-lag": counts.arrival_lag,
     "expired-percent": expiry.expired_percent,
     "vehicle-runs": runs.vehicle_runs,
 }
 
+# How to open what a streaming job needs besides the feed, from the path given with --using.
+STREAM_INPUTS = {
+    "merge": lambda spark, path: loading.ticket_table(spark, path).read(),
+    "predict": Classifier.load,
+    "holiday-counts": lambda spark, path: holiday_calendar(spark.read.parquet(path)),
+}
+
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole analysis on CSV extracts, or finish a run that was stopped."""
@@ -39,12 +52,20 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace one fiscal year of a stored ticket table by newly downloaded CSV extracts."""
-    loading.refresh(loading.ticket_table(spark, args.table), read_extracts(spark, args.extracts), args.fiscal_year)
+    download = read_extracts(spark, args.extracts)
+    loading.refresh(loading.ticket_table(spark, args.table), download, args.fiscal_year)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the standard reports on a stored ticket table."""
-    _show(publishing.summarise(publishing.publish(loading.ticket_table(spark, args.table).read(), args.output)))
+    reports = publishing.publish(loading.ticket_table(spark, args.table).read(), args.output)
+    _show(publishing.summarise(reports))
+
+
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a county classifier on a stored ticket table and save it to a new folder."""
+    usable = usable_tickets(prepare(loading.ticket_table(spark, args.table).read()))
+    CANDIDATES[args.model](Examples.of(usable).for_training()).save(spark, args.output)
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,7 +75,8 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Update a streaming job's result with the deliveries that have arrived since its last run."""
-    job = STREAMS[args.job](stream_deliveries(spark, args.inbox), args.output)
+    other_input = [STREAM_INPUTS[args.job](spark, args.using)] if args.using else []
+    job = STREAMS[args.job](stream_deliveries(spark, args.inbox), args.output, *other_input)
     if args.every:
         job.start(processingTime=args.every)
         spark.streams.awaitAnyTermination()
@@ -76,7 +98,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run the command."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "stream" and bool(args.using) != (args.job in STREAM_INPUTS):
+        parser.error(f"--using goes with exactly these jobs: {', '.join(STREAM_INPUTS)}")
     if args.command == "list":
         _list_queries()
         return
@@ -100,10 +125,12 @@ def _parser() -> argparse.ArgumentParser:
     add(load, "extracts", "table")
     add(refresh, "extracts", "table").add_argument("--fiscal-year", type=int, required=True)
     add(publish, "table", "output")
+    add(train, "table", "output").add_argument("model", choices=CANDIDATES)
     add(ingest, "landing", "output")
 
     streams = add(stream, "inbox", "output")
     streams.add_argument("job", choices=STREAMS)
+    streams.add_argument("--using", metavar="PATH", help="the job's ticket table, classifier or holidays")
     streams.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "5 minutes", say')
 
     queries = add(query, "data")

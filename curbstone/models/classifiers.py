@@ -113,7 +113,8 @@ class Classifier:
             scores = [F.lit(float("-inf"))] * len(self.counties)
             for position, target in enumerate(self.targets):
                 scores[target] = F.col("_seen")[position]
-            return _with_output(self.model, rows, "rawPrediction", "_seen").withColumn("scores", F.array(*scores))
+            scored = _with_output(self.model, rows, "rawPrediction", "_seen")
+            return scored.withColumn("scores", F.array(*scores))
 
         scored = _with_output(self.model, rows, "probability", "scores")
         return scored.withColumn("scores", F.slice("scores", 1, len(self.counties)))

@@ -5,7 +5,7 @@ from dataclasses import replace
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from curbstone.models.classifiers import CANDIDATES, Classifier, decision_tree, fit_all, predict_all
@@ -126,18 +126,19 @@ def cross_validate_depth(usable: DataFrame, depths: Sequence[int] = (1, 3, 5, 7,
     """
     spark = usable.sparkSession
     examples = Examples.of(with_folds(usable, folds), "fold")
-    trees = {f"depth_{depth}": partial(decision_tree, max_depth=depth) for depth in depths}
+    names = {f"depth_{depth}": depth for depth in sorted(depths)}
+    trees = {name: partial(decision_tree, max_depth=depth) for name, depth in names.items()}
 
-    def test_on(fold: int) -> dict:
+    def test_on(fold: int) -> dict[str, Row]:
         held_out = replace(examples, cells=examples.cells.withColumn("is_test", F.col("fold") == fold))
         return {row.model: row for row in _compare(held_out, trees).collect()}
 
-    results = run_concurrently(spark, test_on, range(folds)).values()
+    results = run_concurrently(spark, test_on, range(folds))
     rows = []
-    for depth in sorted(depths):
-        per_fold = [result[f"depth_{depth}"] for result in results]
-        known = [row.accuracy for row in per_fold if row.accuracy is not None]
-        rows.append((depth, per_fold[0].input_rows, [row.accuracy for row in per_fold], fmean(known) if known else None))
+    for name, depth in names.items():
+        per_fold = [results[fold][name].accuracy for fold in range(folds)]
+        known = [accuracy for accuracy in per_fold if accuracy is not None]
+        rows.append((depth, results[0][name].input_rows, per_fold, fmean(known) if known else None))
     best = max(rows, key=lambda row: row[-1] or 0)
     return small_table(
         spark,

@@ -20,9 +20,9 @@ def pearson_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     moments = _moments_per_task(rows.select(*[F.col(name).cast("double") for name in columns]))
     n, gap_i, gap_j = F.col("n"), F.col("gap_i"), F.col("gap_j")
-    spread_i = F.sqrt(F.sum(F.col("squares_i") + n * gap_i * gap_i))
-    spread_j = F.sqrt(F.sum(F.col("squares_j") + n * gap_j * gap_j))
-    corr = F.try_divide(F.sum(F.col("products") + n * gap_i * gap_j), spread_i * spread_j)
+    squares_i = F.sum(F.col("squares_i") + n * gap_i * gap_i)
+    squares_j = F.sum(F.col("squares_j") + n * gap_j * gap_j)
+    corr = F.try_divide(F.sum(F.col("products") + n * gap_i * gap_j), F.sqrt(squares_i * squares_j))
     upper_half = (
         moments.withColumns({f"gap_{side}": _gap_to_overall_mean(side) for side in _PAIR})
         .groupBy(*_PAIR)

@@ -31,7 +31,9 @@ class MergedTickets:
         self._rewrite_share = rewrite_share
 
     def start_from(self, tickets: DataFrame) -> None:
-        """Store raw tickets as the starting table."""
+        """Store raw tickets as the starting table. A table that has already been started is left as it is."""
+        if self._tickets.exists():
+            return
         never_delivered = {
             "received_at": F.lit(None).cast("timestamp_ntz"),
             "delivery_id": F.lit(None).cast("bigint"),
@@ -69,18 +71,19 @@ class MergedTickets:
 def apply_deliveries(tickets: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Put each summons's last delivery in place of its rows in ``tickets``, unless these are as recent."""
     arrivals = materialize(latest_deliveries(deliveries))
-    compared = lookup(tickets, arrivals.select("summons_number", delivery_order().alias("arrival")), ["summons_number"])
+    arrival_order = arrivals.select("summons_number", delivery_order().alias("arrival"))
+    compared = lookup(tickets, arrival_order, ["summons_number"])
     delivered = F.isnotnull("arrival")
     outdated = delivered & (F.isnull("delivery_id") | (delivery_order() < F.col("arrival")))
 
     known = (
         compared.where(delivered)
         .groupBy("summons_number")
-        .agg(F.bool_and(outdated).alias("outdated"), F.bool_and(F.col("status") != "inserted").alias("original"))
+        .agg(F.bool_and(outdated).alias("outdated"), F.bool_and(F.col("status") != "inserted").alias("from_start"))
     )
     replacements = (
         arrivals.join(known, "summons_number", "left")
         .where(F.coalesce("outdated", F.lit(True)))
-        .withColumn("status", F.when(F.col("original"), "updated").otherwise("inserted"))
+        .withColumn("status", F.when(F.col("from_start"), "updated").otherwise("inserted"))
     )
     return compared.where(~outdated).select(*tickets.columns).union(replacements.select(*tickets.columns))

@@ -45,8 +45,11 @@ def judge_lines(archive: ExtractArchive) -> DataFrame:
     that cannot be read), ``no_summons`` and ``bad_date``.
     """
     lines = with_source_text(archive.data_lines("fiscal_year", "layout", F.size("header").alias("width")))
+
+    # An unreadable number turns into null, so the same count comes out lower after the conversion.
     filled_integers = sum(F.isnotnull(name).cast("int") for name in INTEGER_TYPES)
-    converted = lines.withColumns({"written_integers": filled_integers, **{name: typed(name) for name in INTEGER_TYPES}})
+    counted = lines.withColumn("written_integers", filled_integers)
+    converted = counted.withColumns({name: typed(name) for name in INTEGER_TYPES})
     reason = (
         F.when(F.size("fields") != F.col("width"), "field_count")
         .when(filled_integers < F.col("written_integers"), "bad_integer")

@@ -12,11 +12,16 @@ cells AS (
     SELECT i, unnest(range(1, len(names) + 1)) AS j, names
     FROM (SELECT unnest(range(1, len(names) + 1)) AS i, names FROM names)
 ),
+-- Moving the features to a common origin keeps corr precise on eleven-digit summons numbers.
+shifted AS (
+    SELECT [features[k] - origin[k] FOR k IN range(1, len(features) + 1)] AS features
+    FROM (SELECT features, (SELECT min(features) FROM encoded) AS origin FROM encoded)
+),
 coefficients AS (
     SELECT i, j, CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS corr, count(*) AS n
     FROM (
         SELECT i, a, generate_subscripts(features, 1) AS j, unnest(features) AS b
-        FROM (SELECT generate_subscripts(features, 1) AS i, unnest(features) AS a, features FROM encoded)
+        FROM (SELECT generate_subscripts(features, 1) AS i, unnest(features) AS a, features FROM shifted)
     )
     GROUP BY i, j
 )

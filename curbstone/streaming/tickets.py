@@ -1,4 +1,4 @@
-"""Streams that append one row per delivery."""
+"""Streams that store the delivered tickets themselves."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from curbstone.functions.dates import parse_issue_date
 from curbstone.models.classifiers import Classifier
 from curbstone.models.features import PREDICTORS
 from curbstone.models.scoring import delivered_predictors, predict_counties
+from curbstone.plans.upsert import MergedTickets
 from curbstone.schema import SOURCE_COLUMNS
 from curbstone.sources.feed import each_delivery_once
-from curbstone.streaming.jobs import StreamJob, append_rows
+from curbstone.streaming.jobs import StreamJob, append_rows, for_each_batch
 
 _PREPARED_COLUMNS = (
     "summons_number",
@@ -43,3 +44,11 @@ def county_predictions(deliveries: DataFrame, folder: str, classifier: Classifie
     """Append each delivery that has all predictors to ``folder/rows``, with its own and its predicted county."""
     complete = delivered_predictors(deliveries).dropna(subset=PREDICTORS)
     return append_rows(predict_counties(complete, classifier), folder)
+
+
+def merged_tickets(deliveries: DataFrame, folder: str, starting_table: DataFrame) -> StreamJob:
+    """Merge each batch into the ``MergedTickets`` in ``folder``, which the first run starts from a table."""
+    table = MergedTickets(deliveries.sparkSession, folder)
+    table.start_from(starting_table)
+    writer = for_each_batch(deliveries, folder, lambda batch, _: table.merge(batch))
+    return StreamJob(deliveries.sparkSession, [writer], table.read)

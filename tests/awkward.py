@@ -17,16 +17,23 @@ REAL_DATES = [
 ]
 OTHER_DATES = [
     "12/31/2019", "01/01/2023", "07/04/2023", "10/10/1582", "01/01/0001", "12/31/9999", "01/01/0000", "02/29/2021",
-    "13/01/2021", "0/1/2021", "001/1/2021", " 07/04/2021", "07/04/21", "2021-07-04", "٠٧/٠٤/٢٠٢١", "7/+4/2021", "", "//",
+    "13/01/2021", "0/1/2021", "001/1/2021", " 07/04/2021", "07/04/21", "2021-07-04", "٠٧/٠٤/٢٠٢١",
+    "7/+4/2021", "", "//",
 ]
-TIMES = ["1200A", "1200P", "0100a", "0830pm", "1159PM", "0959Am"] * 3 + ["0030A", "1330P", "0860A", "0830", "0830A\n", ""]
+REAL_TIMES = ["1200A", "1200P", "0100a", "0830pm", "1159PM", "0959Am"]
+OTHER_TIMES = ["0030A", "1330P", "0860A", "0830", "0830A\n", ""]
 EXPIRIES = [
     0, 88888888, 20210704, 20210703, 20200229, 20210229, 20211130, 20215931, 20216001, 20210000, 10000101, 15821010,
     99991231, 210704, 202107041, -20210704, 2**63 - 1,
 ]
 COUNTIES = ["K", "K", "Kings", "KINGSs", "K ", "QNS", "Q", "BK", "BX", "MN", "Richmond", "RICHM", "NULL", "P", "", "😀"]
 NUMBER_FIELDS = [
-    " 7 ", "+7", "-0", "007", "3.0", "1E10", "1e-3", "1.", ".5", "N/A", "+", " ", "\t7", "٧", "2147483648", "9" * 19, "",
+    " 7 ", "+7", "-0", "007", "3.0", "1E10", "1e-3", "1.", ".5", "N/A", "+", " ", "\t7", "٧",
+    "2147483648", "9" * 19, "",
+]
+HOLIDAYS = [
+    "2020-01-01", "2021-07-04", "2021-07-04", "2021-07-11", "2022-12-31", "2022-03-03", "2023-07-04", "1582-10-10",
+    "2021-02-29", "2022-7-4", "2022-07-05\n", " 2021-01-01", "0000-01-01", "Easter", "", None,
 ]
 CHOICES = {
     **{name: INTEGERS if name in INTEGER_TYPES else TEXTS for name in SOURCE_COLUMNS},
@@ -34,7 +41,7 @@ CHOICES = {
     "plate_id": ["FLEET"] * 6 + TEXTS[:5],
     "registration_state": ["XW"] * 4 + ["", "xw"],
     "issue_date": REAL_DATES * 4 + OTHER_DATES,
-    "violation_time": TIMES,
+    "violation_time": REAL_TIMES * 3 + OTHER_TIMES,
     "vehicle_expiration_date": EXPIRIES,
     "violation_county": COUNTIES,
     "street_code1": [0] * 40 + [-1] + list(range(1, 200)),
@@ -48,15 +55,36 @@ def tables(seed=1):
         "tickets": _tickets(rng),
         "ticket_feed": _feed(rng),
         "extract_lines": _extract_lines(rng),
-        "holidays": [{"public_holiday": day} for day in _HOLIDAYS],
+        "holidays": [{"public_holiday": day} for day in HOLIDAYS],
         "spelling_rules": _rules(rng),
     }
 
 
-_HOLIDAYS = [
-    "2020-01-01", "2021-07-04", "2021-07-04", "2021-07-11", "2022-12-31", "2022-03-03", "2023-07-04", "1582-10-10",
-    "2021-02-29", "2022-7-4", "2022-07-05\n", " 2021-01-01", "0000-01-01", "Easter", "", None,
-]
+def learnable_tables(seed=1):
+    """The awkward tickets and deliveries among many whose county follows from their precinct."""
+    rng = random.Random(seed)
+
+    def regular(number):
+        precinct, street = rng.randrange(11, 91), rng.randrange(40)
+        county = ["NY", "BX", "Kings", "Q", "R"][(precinct - 11) // 16]
+        return ticket(
+            summons_number=number,
+            issue_date=f"{rng.randint(1, 12)}/{rng.randint(1, 28)}/{rng.randint(2020, 2022)}",
+            violation_time=f"{street % 4 * 3 + rng.randint(1, 3):02d}15P",
+            street_name=f"Avenue {street}",
+            issuer_precinct=precinct,
+            issuing_agency=rng.choice(["T", "T", "P", "O'Neil"]),
+            violation_code=rng.randrange(20, 30),
+            violation_county=county if rng.random() < 0.95 else rng.choice(["K", "Q"]),
+        )
+
+    # Naive Bayes reads these two as counts, and one count of two billion outweighs all other tickets.
+    odd = [row for row in _tickets(rng) if max(INTEGERS) not in (row["issuer_precinct"], row["violation_code"])]
+    arrival = {"received_at": datetime(2023, 8, 1)}
+    return {
+        "tickets": odd + [regular(number) for number in range(6000)],
+        "ticket_feed": _feed(rng) + [{**regular(key), "delivery_id": key, **arrival} for key in range(1000, 2200)],
+    }
 
 
 def _ticket(rng):

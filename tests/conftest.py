@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "curbstone tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -43,6 +43,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("learnable"), **awkward.learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -3,8 +3,9 @@ import pytest
 
 from curbstone.catalog import all_queries
 from curbstone.cli import main
+from curbstone.plans.loading import ticket_table
 from curbstone.sources.store import StoredTable
-from tests.support import arrow_table, delivery, tuples
+from tests.support import arrow_table, delivery, frame, ticket, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -38,13 +39,32 @@ def test_ingest_twice_loads_once(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path / "job" / "tickets")).read().count() == 1
 
 
+def stream(folder, job, *options):
+    (folder / "inbox").mkdir(exist_ok=True)
+    pq.write_table(arrow_table("ticket_feed", [delivery(1)]), folder / "inbox" / "1.parquet")
+    main(["stream", job, "--inbox", str(folder / "inbox"), "--output", str(folder / job), *options])
+
+
 def test_stream_shows_its_result(tmp_path, capsys):
-    (tmp_path / "inbox").mkdir()
-    pq.write_table(arrow_table("ticket_feed", [delivery(1)]), tmp_path / "inbox" / "1.parquet")
-    main(["stream", "hourly-counts", "--inbox", str(tmp_path / "inbox"), "--output", str(tmp_path / "job")])
+    stream(tmp_path, "hourly-counts")
     assert "2021-07-04" in capsys.readouterr().out
 
 
+def test_streams_that_build_on_the_stored_tickets(spark, tmp_path, capsys):
+    table = ticket_table(spark, str(tmp_path / "table"))
+    table.write(frame(spark, "tickets", [ticket(violation_county="Hill County")]))
+    main(["train", "naive_bayes", "--table", table.path, "--output", str(tmp_path / "model")])
+    stream(tmp_path, "predict", "--using", str(tmp_path / "model"))
+    assert "Hill County" in capsys.readouterr().out
+    stream(tmp_path, "merge", "--using", table.path)
+    assert "updated" in capsys.readouterr().out
+
+
+def test_stream_without_its_other_input_is_refused(tmp_path):
+    with pytest.raises(SystemExit):
+        stream(tmp_path, "predict")
+
+
 def test_query_result_outlives_its_scratch(spark, small_dir, tmp_path):
     main(["query", "make_code_lift", "--data", small_dir, "--output", str(tmp_path / "lift"), "--format", "csv"])
     assert spark.read.csv(str(tmp_path / "lift"), header=True).count() > 100

@@ -68,17 +68,19 @@ def test_any_number_of_counties_can_be_numbered(spark, awkward_dir, monkeypatch)
         queries.compare_models(spark, awkward_dir)
 
 
-def test_all_models_beat_the_baseline(spark, medium_dir):
-    rows = queries.compare_models(spark, medium_dir).collect()
+@pytest.mark.parametrize("folder", ["medium_dir", "learnable_dir"])
+def test_all_models_beat_the_baseline(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = queries.compare_models(spark, data_dir).collect()
     assert [row.model for row in rows] == list(MARGINS)
     for row in rows:
-        assert row.input_rows == len(model_input(medium_dir))
+        assert row.input_rows == len(model_input(data_dir))
         assert abs(row.test_rows - row.input_rows / 5) <= 2 * math.sqrt(row.input_rows)
         assert row.accuracy - row.baseline >= MARGINS[row.model]
 
 
-def test_predictions_line_up_with_their_tickets(spark, medium_dir):
-    trained, tested = split_of(queries.combined_predictions(spark, medium_dir), medium_dir)
+def test_predictions_line_up_with_their_tickets(spark, learnable_dir):
+    trained, tested = split_of(queries.combined_predictions(spark, learnable_dir), learnable_dir)
     for model, margin in MARGINS.items():
         assert all(row[model] is None for row in trained)
         assert gain(tested, model) >= margin
@@ -106,8 +108,8 @@ def test_naive_bayes_follows_its_formula_on_awkward_rows(spark, awkward_dir, not
         assert row.scores[row.prediction] == max(row.scores)
 
 
-def test_forest_gives_a_probability_for_every_county(spark, medium_dir):
-    trained, tested = split_of(queries.random_forest_county(spark, medium_dir), medium_dir)
+def test_forest_gives_a_probability_for_every_county(spark, learnable_dir):
+    trained, tested = split_of(queries.random_forest_county(spark, learnable_dir), learnable_dir)
     counties = len({row.target for row in trained + tested})
     assert all(row.prediction is None and row.probabilities is None for row in trained)
     for row in tested:
@@ -116,24 +118,24 @@ def test_forest_gives_a_probability_for_every_county(spark, medium_dir):
     assert gain(tested, "prediction") >= MARGINS["random_forest"]
 
 
-def test_one_vs_rest_takes_the_highest_score(spark, medium_dir):
-    trained, tested = split_of(queries.one_vs_rest_county(spark, medium_dir), medium_dir)
+def test_one_vs_rest_takes_the_highest_score(spark, learnable_dir):
+    trained, tested = split_of(queries.one_vs_rest_county(spark, learnable_dir), learnable_dir)
     assert {len(row.scores) for row in tested} == {max(row.target for row in trained) + 1}
     assert all(row.scores[row.prediction] == max(row.scores) for row in tested)
     assert gain(tested, "prediction") >= MARGINS["one_vs_rest"]
 
 
-def test_boosted_trees_separate_the_busiest_county(spark, medium_dir):
-    trained, tested = split_of(queries.boosted_trees_binary(spark, medium_dir), medium_dir)
+def test_boosted_trees_separate_the_busiest_county(spark, learnable_dir):
+    trained, tested = split_of(queries.boosted_trees_binary(spark, learnable_dir), learnable_dir)
     assert all(row.label == (row.target == 0) for row in trained + tested)
     assert all(row.prediction == (row.score > 0.5) for row in tested)
     others, busiest = (np.array([row.score for row in tested if row.label == label]) for label in (0, 1))
     assert (busiest[:, None] > others).mean() >= 0.9
 
 
-def test_confusion_matrices_are_complete(spark, small_dir):
-    cells = evaluation.confusion(usable_tickets(read_prepared(spark, small_dir)), QUICK).collect()
-    counties = {row[6] for row in model_input(small_dir)}
+def test_confusion_matrices_are_complete(spark, awkward_dir):
+    cells = evaluation.confusion(usable_tickets(read_prepared(spark, awkward_dir)), QUICK).collect()
+    counties = {row[6] for row in model_input(awkward_dir)}
     assert len(cells) == len({cell[:3] for cell in cells}) == len(QUICK) * len(counties) ** 2
     true, predicted = Counter(), Counter()
     for cell in cells:
@@ -146,11 +148,11 @@ def test_confusion_matrices_are_complete(spark, small_dir):
         assert cell.share_of_predicted == (cell.n / of_predicted if of_predicted else None)
 
 
-def test_models_still_work_a_year_later(spark, medium_dir):
-    sizes = usable_tickets(read_prepared(spark, medium_dir), "year").agg(
+def test_models_still_work_a_year_later(spark, learnable_dir):
+    sizes = usable_tickets(read_prepared(spark, learnable_dir), "year").agg(
         F.count_if(F.col("year") < 2022), F.count_if(F.col("year") == 2022)
     )
-    for row in queries.next_year_backtest(spark, medium_dir).collect():
+    for row in queries.next_year_backtest(spark, learnable_dir).collect():
         assert [(row.train_rows, row.test_rows)] == tuples(sizes)
         assert row.accuracy - row.baseline >= MARGINS[row.model]
 
@@ -167,15 +169,15 @@ def test_backtest_without_training_rows_has_no_shares(spark):
     assert tuples(result) == [(model, 0, 1, None, None) for model in MARGINS]
 
 
-def test_the_precinct_gives_the_county_away(spark, medium_dir):
-    rows = {row.left_out: row for row in queries.predictor_ablation(spark, medium_dir).collect()}
+def test_the_precinct_gives_the_county_away(spark, learnable_dir):
+    rows = {row.left_out: row for row in queries.predictor_ablation(spark, learnable_dir).collect()}
     assert set(rows) == {"none", *PREDICTORS} and rows["none"].accuracy >= 0.7
     assert all(row.accuracy_drop == rows["none"].accuracy - row.accuracy for row in rows.values())
     assert rows["issuer_precinct"].accuracy_drop == max(row.accuracy_drop for row in rows.values()) >= 0.25
 
 
-def test_cross_validation_chooses_the_best_depth(spark, medium_dir):
-    rows = queries.tune_tree_depth(spark, medium_dir).collect()
+def test_cross_validation_chooses_the_best_depth(spark, learnable_dir):
+    rows = queries.tune_tree_depth(spark, learnable_dir).collect()
     assert [row.max_depth for row in rows] == [1, 3, 5, 7, 9]
     assert all(row.accuracy == pytest.approx(sum(row.fold_accuracy) / 3) for row in rows)
     [chosen] = [row for row in rows if row.chosen]
@@ -183,9 +185,9 @@ def test_cross_validation_chooses_the_best_depth(spark, medium_dir):
     assert rows[0].accuracy == min(row.accuracy for row in rows)
 
 
-def test_forest_importances_add_up(spark, medium_dir):
-    rows = {row.predictor: row for row in queries.forest_feature_importance(spark, medium_dir).collect()}
-    agencies = len({row[4] for row in model_input(medium_dir)})
+def test_forest_importances_add_up(spark, learnable_dir):
+    rows = {row.predictor: row for row in queries.forest_feature_importance(spark, learnable_dir).collect()}
+    agencies = len({row[4] for row in model_input(learnable_dir)})
     assert [rows[name].slots for name in PREDICTORS] == [7, 1, 1, agencies, 1]
     assert sum(row.importance for row in rows.values()) == pytest.approx(1)
     assert rows["issuer_precinct"].importance > max(rows["day_of_week"].importance, rows["violation_hour"].importance)
@@ -204,10 +206,10 @@ def test_tree_rules_divide_the_tickets_as_they_say(spark, request, folder, margi
     assert sum(leaf.correct for leaf in leaves) - commonest >= margin * len(matches)
 
 
-def test_new_tickets_are_scored_by_the_saved_tree(spark, medium_dir):
-    rows = queries.score_new_tickets(spark, medium_dir).collect()
+def test_new_tickets_are_scored_by_the_saved_tree(spark, learnable_dir):
+    rows = queries.score_new_tickets(spark, learnable_dir).collect()
     complete = " AND ".join(f"{name} IS NOT NULL" for name in PREDICTORS)
-    expected = ask(medium_dir, f"SELECT delivery_id, summons_number, county, {complete} FROM deliveries")
+    expected = ask(learnable_dir, f"SELECT delivery_id, summons_number, county, {complete} FROM deliveries")
     assert_same_rows([(*row[:3], row.predicted_county is not None) for row in rows], expected)
     both = [row for row in rows if row.county and row.predicted_county]
     right = sum(row.county == row.predicted_county for row in both)
@@ -246,10 +248,10 @@ def test_no_tickets_is_no_error(spark, empty_dir, name):
 
 
 class TestStreetClusters:
-    def test_streets_lie_nearest_to_their_own_mean(self, spark, medium_dir):
-        rows = queries.street_hour_clusters(spark, medium_dir).collect()
+    def test_streets_lie_nearest_to_their_own_mean(self, spark, learnable_dir):
+        rows = queries.street_hour_clusters(spark, learnable_dir).collect()
         hours = ask(
-            medium_dir,
+            learnable_dir,
             """SELECT street_name, list(violation_hour) FROM prepared
                WHERE street_name IS NOT NULL AND violation_hour IS NOT NULL GROUP BY ALL HAVING count(*) >= 10""",
         )

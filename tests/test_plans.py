@@ -20,17 +20,17 @@ def expected_rows(connection, name):
 
 
 @pytest.fixture(scope="module")
-def extracts_dir(spark, small_dir, tmp_path_factory):
+def extracts_dir(spark, awkward_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("extracts"))
-    ExtractArchive.open(read_extract_lines(spark, small_dir)).restore(folder)
+    ExtractArchive.open(read_extract_lines(spark, awkward_dir)).restore(folder)
     return folder
 
 
-def test_loading_twice_leaves_the_same_table(spark, small_dir, extracts_dir, tmp_path):
+def test_loading_twice_leaves_the_same_table(spark, awkward_dir, extracts_dir, tmp_path):
     table = loading.ticket_table(spark, str(tmp_path))
     loading.load(table, extracts_dir)
     loading.load(table, extracts_dir)
-    assert_same_rows(tuples(table.read()), expected_rows(duck(small_dir), "load_extracts"))
+    assert_same_rows(tuples(table.read()), expected_rows(duck(awkward_dir), "load_extracts"))
 
 
 def test_refresh_touches_one_year_and_only_if_there_is_data(spark, tmp_path):
@@ -90,7 +90,7 @@ def test_empty_reports_count_as_zero(spark, empty_dir):
     assert [row[1:] for row in queries.publish_reports(spark, empty_dir).collect()] == [(0, 0)] * 17
 
 
-def test_stopped_analysis_makes_only_what_is_missing(spark, small_dir, extracts_dir, tmp_path):
+def test_stopped_analysis_makes_only_what_is_missing(spark, awkward_dir, extracts_dir, tmp_path):
     with stopping(after=6):
         analysis.run_analysis(spark, extracts_dir, str(tmp_path))
     finished = set(tmp_path.glob("*/*/_manifest.json"))
@@ -98,7 +98,7 @@ def test_stopped_analysis_makes_only_what_is_missing(spark, small_dir, extracts_
     manifests = set(tmp_path.glob("*/*/_manifest.json"))
     assert len(finished) == 6 and finished < manifests and len(manifests) == len(row_counts) == 23
 
-    connection = duck(small_dir)
+    connection = duck(awkward_dir)
     connection.register("tickets", connection.sql(load_statement("plans", "load_extracts")).to_arrow_table())
     assert row_counts.pop("compare_models") == 4
     assert row_counts.pop("combined_predictions") == row_counts["model_input"]
@@ -116,7 +116,8 @@ def test_analysis_of_no_extracts(spark, empty_dir):
 
 def test_development_sample_is_a_fair_part_of_the_tickets(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(queries, "DEVELOPMENT_SAMPLE_ROWS", 300)
-    sample, tickets = Counter(tuples(queries.development_sample(spark, awkward_dir))), Counter(ask(awkward_dir, "FROM tickets"))
+    sample = Counter(tuples(queries.development_sample(spark, awkward_dir)))
+    tickets = Counter(ask(awkward_dir, "FROM tickets"))
     assert sample.total() == 300 and sample <= tickets
     [(copied, copies)] = tickets.most_common(1)
     expected = 300 * copies / tickets.total()
