@@ -38,7 +38,7 @@ def prepare(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     The date is looked up in a calendar of those years rather than parsed. That filters and converts
     in one step, at a third of the cost, and reading the date is most of the work of a report.
     """
-    calendar = issue_day_calendar(raw.sparkSession, years).toDF("_day", "_spelling")
+    calendar = issue_day_calendar(raw.sparkSession, tuple(years)).toDF("_day", "_spelling")
     matched = raw.join(F.broadcast(calendar), leading_date_text(F.col("issue_date")) == F.col("_spelling"))
     dated = matched.withColumn("issue_date", F.col("_day")).drop("_day", "_spelling")
     return dated.withColumns(_derived_columns(raw.sparkSession))

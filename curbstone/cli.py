@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +106,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         _list_queries()
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("curbstone").setLevel(logging.INFO)
     spark = build_session(f"curbstone {args.command}")
     with temporary_scratch(spark):
         args.run(spark, args)

@@ -1,5 +1,7 @@
 """Lines and headers of the CSV extracts."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ def split_fields(line: Column) -> Column:
 
 def column_name_of(header_field: Column) -> Column:
     """The column that a header names: ``PLATE ID `` gives ``plate_id``."""
-    return F.translate(F.lower(F.trim(header_field)), " ", "_")
+    return F.translate(F.trim(header_field), ascii_uppercase + " ", ascii_lowercase + "_")
 
 
 def fiscal_year_in(file_name: Column) -> Column:

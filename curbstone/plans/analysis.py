@@ -1,5 +1,6 @@
 """The whole analysis, from CSV extracts to stored results."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from curbstone.sources.scratch import materialize
 from curbstone.sources.store import StoredTable
 from curbstone.stats.features import feature_correlations
 
+log = logging.getLogger(__name__)
+
 
 def run_analysis(spark: SparkSession, extracts_dir: str, output_dir: str) -> DataFrame:
     """Load the extracts, then correlate, model and report; return each ``output_name``'s ``row_count``.
@@ -62,7 +65,9 @@ class _Outputs:
     def ensure(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         """The stored output ``name``. It is built and written first unless an earlier run finished it."""
         table = StoredTable(self._spark, f"{self._folder}/{name}", partition_by)
-        if not table.exists():
+        if table.exists():
+            log.info("Keeping %s, which an earlier run finished", table.path)
+        else:
             table.write(build())
         self.stored[name] = table.read()
         return self.stored[name]

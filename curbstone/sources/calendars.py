@@ -1,11 +1,15 @@
 """Calendars. They have a few rows per day at most, however many tickets there are, so all are broadcast."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone.functions.dates import parse_iso_date
+from curbstone.operators.stacking import small_table
+from curbstone.schema import HOLIDAYS
 
 # The days that the standard holiday report covers.
 REPORTED_HOLIDAYS = (
@@ -14,21 +18,22 @@ REPORTED_HOLIDAYS = (
     "2023-01-01", "2023-07-04", "2023-09-04", "2023-11-23", "2023-12-25",
 )
 
-# The ways in which a ticket can spell its issue day.
-_ISSUE_DATE_FORMATS = ("MM/dd/yyyy", "MM/d/yyyy", "M/dd/yyyy", "M/d/yyyy")
 
-
-def days_of(spark: SparkSession, years: Sequence[int]) -> DataFrame:
+def days_of(spark: SparkSession, years: Iterable[int]) -> DataFrame:
     """Every ``day`` of the given years."""
-    year_starts = F.lit([f"{year:04d}-01-01" for year in sorted(set(years))]).cast("array<date>")
-    days = F.sequence("year_start", F.date_sub(F.add_months("year_start", 12), 1))
-    return spark.tvf.explode(year_starts).toDF("year_start").select(F.explode(days).alias("day"))
+    return small_table(spark, [(day,) for day in _days(years)], "day date")
 
 
-def issue_day_calendar(spark: SparkSession, years: Sequence[int]) -> DataFrame:
-    """Every ``day`` of the given years, once for each ``spelling``: at most 1,464 rows a year."""
-    spellings = F.array_distinct(F.array(*[F.date_format("day", pattern) for pattern in _ISSUE_DATE_FORMATS]))
-    return days_of(spark, years).select("day", F.explode(spellings).alias("spelling"))
+@lru_cache(maxsize=8)
+def issue_day_calendar(spark: SparkSession, years: tuple[int, ...]) -> DataFrame:
+    """Every ``day`` of the given years with each ``spelling``, padded or not: under 900 rows a year."""
+    spellings = {
+        (day, f"{day.month:0{month_digits}d}/{day.day:0{day_digits}d}/{day.year:04d}")
+        for day in _days(years)
+        for month_digits in (1, 2)
+        for day_digits in (1, 2)
+    }
+    return small_table(spark, sorted(spellings), "day date, spelling string")
 
 
 def holiday_calendar(holidays: DataFrame) -> DataFrame:
@@ -42,5 +47,10 @@ def holiday_calendar(holidays: DataFrame) -> DataFrame:
 
 def calendar_of(spark: SparkSession, dates: Sequence[str] = REPORTED_HOLIDAYS) -> DataFrame:
     """A holiday calendar from a list of yyyy-mm-dd dates."""
-    listed = spark.tvf.explode(F.lit(list(dates)).cast("array<string>")).toDF("public_holiday")
-    return holiday_calendar(listed)
+    return holiday_calendar(small_table(spark, [(text,) for text in dates], HOLIDAYS))
+
+
+def _days(years: Iterable[int]) -> Iterator[date]:
+    for year in sorted(set(years)):
+        ordinals = range(date(year, 1, 1).toordinal(), date(year, 12, 31).toordinal() + 1)
+        yield from map(date.fromordinal, ordinals)

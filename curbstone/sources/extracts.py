@@ -39,8 +39,8 @@ def read_extracts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
     last_index, size = layouts.agg(F.max(F.array_max("layout")), F.sum(row_bytes(layouts))).first()
 
-    # With a column left unread, the reader picks fields by position and takes short and long lines in its
-    # stride. Otherwise it would send each of them through its slow handling of malformed records.
+    # With a column left unread, the reader picks fields by position whatever the length of a line.
+    # Otherwise every short or long line would go through its slow handling of malformed records.
     positions = [f"field_{index}" for index in range(max(last_index or 0, 0) + 1)]
     schema = ", ".join(f"{name} string" for name in [*positions, "unread"])
     lines = (

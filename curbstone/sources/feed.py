@@ -13,13 +13,17 @@ from curbstone.sources import files
 # A backlog is worked off in batches of this size.
 MAX_BATCH_BYTES = 16 * 1024**3
 
+# By default, a file stream skips files that are dated a week before the newest one that it has seen.
+ANY_FILE_AGE = "36500d"
+
 REPLAY_BATCHES = 3
 
 
 def stream_deliveries(spark: SparkSession, inbox: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """The deliveries in the Parquet files that land in ``inbox``, as a stream."""
     files.make_folder(spark, inbox)
-    return spark.readStream.schema(TICKET_FEED).option("maxBytesPerTrigger", max_batch_bytes).parquet(inbox)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(TICKET_FEED).parquet(inbox)
 
 
 def each_delivery_once(deliveries: DataFrame, *columns: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored outputs that readers never see half-written."""
 
 import json
+import logging
 import posixpath
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from curbstone.operators.stacking import small_table
 from curbstone.sources import files
 
+log = logging.getLogger(__name__)
+
 _VERSION_PREFIX = "_version="
 _MANIFEST = "_manifest.json"
 
@@ -87,6 +90,7 @@ class StoredTable:
     def _commit(self, version: str, schema: StructType, folders: list[str]) -> None:
         manifest = {"version": version, "folders": folders, "schema": schema.jsonValue()}
         files.publish_text(self.spark, f"{self.path}/{version}/{_MANIFEST}", json.dumps(manifest))
+        log.info("Wrote %s/%s", self.path, version)
 
     def _versions(self) -> list[str]:
         return files.list_names(self.spark, self.path, _VERSION_PREFIX)

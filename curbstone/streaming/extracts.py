@@ -8,6 +8,7 @@ from curbstone.functions.dates import parse_issue_date
 from curbstone.schema import TICKETS
 from curbstone.sources import files
 from curbstone.sources.extracts import read_extracts
+from curbstone.sources.feed import ANY_FILE_AGE
 from curbstone.sources.store import StoredTable
 from curbstone.streaming.changelog import in_batch
 from curbstone.streaming.jobs import StreamJob, for_each_batch
@@ -36,7 +37,7 @@ def extract_loader(
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(landing_dir)
         .select("path")
     )
