@@ -1,10 +1,12 @@
 """Ranks of all the distinct values of a column, even when there are billions of them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from curbstone.operators.counting import commonest_first, value_counts
 from curbstone.operators.lookup import fits_in_memory, lookup, row_bytes
@@ -57,33 +59,49 @@ def with_total_before(
 ) -> DataFrame:
     """Add, as ``name``, the total ``weight`` of the rows that come earlier in each row's group.
 
-    A window would send a whole group to one task. Here the group is cut into ranges of the sort
-    order; each range is summed by itself and shifted by the total of the ranges before it. The cuts
-    are drawn from a sample, so they are stored before both sums rely on them. ``order`` must leave no
-    ties, and there must be few groups: the shifts, one per group and shuffle partition, are broadcast.
+    A window would send a whole group to one task. Here the rows are cut into ranges of the sort order;
+    each range is summed by itself and shifted by the total of the ranges before it. The cuts are drawn
+    from a sample, so the ranges are stored before anything relies on them. There must be few groups:
+    the shifts, one per group and range, are broadcast.
     """
-    ranged = materialize(rows.repartitionByRange(per, *order).withColumn("_range", F.spark_partition_id()))
+    weighted = rows.withColumn("_weight", weight.cast("bigint"))
+    in_order = weighted.repartitionByRange(per, *order).sortWithinPartitions(per, *order)
+    ranges = materialize(_with_subtotals(in_order).withColumn("_range", F.spark_partition_id()))
+
     earlier_ranges = _sum_before(F.col("_weight"), Window.partitionBy(per).orderBy("_range"))
     shifts = (
-        ranged.groupBy(per, "_range")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(per, "_range", earlier_ranges.alias("_shift"))
+        ranges.groupBy(per, "_range")
+        .agg(F.sum("_weight").alias("_weight"), F.min("_subtotal").alias("_other_groups"))
+        .select(per, "_range", (earlier_ranges - F.col("_other_groups")).alias("_shift"))
     )
-    within_range = _sum_before(weight, Window.partitionBy(per, "_range").orderBy(*order))
-    shifted = ranged.join(F.broadcast(shifts), [per, "_range"])
-    return shifted.select(*rows.columns, (F.col("_shift") + within_range).alias(name))
+    shifted = ranges.join(F.broadcast(shifts), [per, "_range"])
+    return shifted.select(*rows.columns, (F.col("_subtotal") + F.col("_shift")).alias(name))
+
+
+def _with_subtotals(rows: DataFrame) -> DataFrame:
+    """Add the ``_weight`` that precedes each row in its partition. A window would shuffle the rows again."""
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = 0
+        for batch in batches:
+            weights = batch["_weight"].to_numpy()
+            yield batch.append_column("_subtotal", pa.array(so_far + weights.cumsum() - weights))
+            so_far += weights.sum()
+
+    return rows.mapInArrow(accumulate, StructType([*rows.schema, StructField("_subtotal", LongType())]))
 
 
 def _weight_before(
     counts: DataFrame, columns: Sequence[str], order: Sequence[Column], weight: Column
 ) -> Ranks:
     counts = materialize(counts)
-    measured = dict(counts.groupBy("column_name").agg(F.sum(row_bytes(counts.select("value", "n")))).collect())
+    entry_bytes = row_bytes(counts.select("value", "n"))
+    measured = dict(counts.groupBy("column_name").agg(F.sum(entry_bytes)).collect())
     sizes = {name: measured.get(name, 0) for name in columns}
     if fits_in_memory(counts.sparkSession, max(sizes.values())):
         rank = _sum_before(weight, Window.partitionBy("column_name").orderBy(*order))
         return Ranks(counts.withColumn("rank", rank), sizes)
-    return Ranks(materialize(with_total_before(counts, "rank", weight, "column_name", order)), sizes)
+    return Ranks(with_total_before(counts, "rank", weight, "column_name", order), sizes)
 
 
 def _sum_before(weight: Column, window: WindowSpec) -> Column:

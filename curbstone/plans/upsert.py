@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone.cleaning.versions import delivery_order, latest_deliveries
-from curbstone.operators.lookup import lookup
+from curbstone.operators.lookup import broadcast_if_small, lookup
 from curbstone.schema import SOURCE_COLUMNS, TICKET_FEED
 from curbstone.sources.scratch import materialize
 from curbstone.sources.store import StoredTable
@@ -70,20 +70,19 @@ class MergedTickets:
 
 def apply_deliveries(tickets: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Put each summons's last delivery in place of its rows in ``tickets``, unless these are as recent."""
-    arrivals = materialize(latest_deliveries(deliveries))
-    arrival_order = arrivals.select("summons_number", delivery_order().alias("arrival"))
-    compared = lookup(tickets, arrival_order, ["summons_number"])
-    delivered = F.isnotnull("arrival")
-    outdated = delivered & (F.isnull("delivery_id") | (delivery_order() < F.col("arrival")))
-
-    known = (
-        compared.where(delivered)
-        .groupBy("summons_number")
-        .agg(F.bool_and(outdated).alias("outdated"), F.bool_and(F.col("status") != "inserted").alias("from_start"))
+    delivered_numbers = broadcast_if_small(deliveries.select("summons_number"))
+    standing = (
+        tickets.select("summons_number", "received_at", "delivery_id", "status")
+        .distinct()
+        .join(delivered_numbers, "summons_number", "left_semi")
+        .select("summons_number", delivery_order().alias("old_order"), F.col("status").alias("old_status"))
     )
-    replacements = (
-        arrivals.join(known, "summons_number", "left")
-        .where(F.coalesce("outdated", F.lit(True)))
-        .withColumn("status", F.when(F.col("from_start"), "updated").otherwise("inserted"))
-    )
-    return compared.where(~outdated).select(*tickets.columns).union(replacements.select(*tickets.columns))
+    newer = F.isnull("old_order.delivery_id") | (delivery_order() > F.col("old_order"))
+    status = F.when(F.col("old_status") != "inserted", "updated").otherwise("inserted")
+    challengers = latest_deliveries(deliveries).join(standing, "summons_number", "left")
+    winners = materialize(challengers.where(newer).withColumn("status", status).drop("old_order"))
+
+    # Most winners are new tickets. Only the few that replace a row need to meet the whole table.
+    replacing = winners.select("summons_number", "old_status").dropna()
+    untouched = lookup(tickets, replacing, ["summons_number"]).where(F.isnull("old_status"))
+    return untouched.unionByName(winners).drop("old_status")
