@@ -1,13 +1,2 @@
-SELECT
-    violation_county AS spelling,
-    (violation_county)
-        .replace('King', 'K').replace('kings', 'K').replace('KINGS', 'K')
-        .replace('K F', 'K').replace('KING', 'K').replace('Ks', 'K')
-        .replace('Qns', 'Q').replace('QN', 'Q').replace('QNS', 'Q').replace('Qunees', 'Q')
-        .replace('Bronx', 'B').replace('BX', 'B').replace('Bron', 'B').replace('BK', 'B')
-        .replace('Rich', 'R').replace('RICH', 'R')
-        .replace('MN', 'NY') AS county,
-    count(*) AS n
-FROM prepared
-WHERE prepared.county IS NOT NULL
-GROUP BY violation_county
+SELECT spelling, legacy_county AS county, n
+FROM legacy_counties

@@ -28,6 +28,21 @@ parsed_rows AS NOT MATERIALIZED (
 parsed AS NOT MATERIALIZED (SELECT * FROM parsed_rows WHERE delivery_id IS NULL),
 deliveries AS NOT MATERIALIZED (SELECT * FROM parsed_rows WHERE delivery_id IS NOT NULL),
 prepared AS NOT MATERIALIZED (SELECT * FROM parsed WHERE year BETWEEN 2020 AND 2022),
+legacy_counties AS (
+    SELECT
+        violation_county AS spelling,
+        (violation_county)
+            .replace('King', 'K').replace('kings', 'K').replace('KINGS', 'K')
+            .replace('K F', 'K').replace('KING', 'K').replace('Ks', 'K')
+            .replace('Qns', 'Q').replace('QN', 'Q').replace('QNS', 'Q').replace('Qunees', 'Q')
+            .replace('Bronx', 'B').replace('BX', 'B').replace('Bron', 'B').replace('BK', 'B')
+            .replace('Rich', 'R').replace('RICH', 'R')
+            .replace('MN', 'NY') AS legacy_county,
+        count(*) AS n
+    FROM prepared
+    WHERE county IS NOT NULL
+    GROUP BY violation_county
+),
 usable AS (
     SELECT summons_number, day_of_week, violation_hour, issuer_precinct, issuing_agency, violation_code, county
     FROM prepared

@@ -164,8 +164,10 @@ def one_vs_rest(
     return _fit(OneVsRest(classifier=member, weightCol="weight", parallelism=CONCURRENT_JOBS), training)
 
 
+Fit = Callable[[TrainingSet], Classifier]
+
 # The classifiers that are compared, by the name under which they are reported.
-CANDIDATES: Mapping[str, Callable[[TrainingSet], Classifier]] = {
+CANDIDATES: Mapping[str, Fit] = {
     "random_forest": random_forest,
     "decision_tree": decision_tree,
     "naive_bayes": naive_bayes,
@@ -173,9 +175,7 @@ CANDIDATES: Mapping[str, Callable[[TrainingSet], Classifier]] = {
 }
 
 
-def fit_all(
-    training: TrainingSet, candidates: Mapping[str, Callable[[TrainingSet], Classifier]]
-) -> dict[str, Classifier]:
+def fit_all(training: TrainingSet, candidates: Mapping[str, Fit]) -> dict[str, Classifier]:
     """Fit several classifiers to one training set, side by side."""
     return run_concurrently(training.cells.sparkSession, lambda name: candidates[name](training), candidates)
 

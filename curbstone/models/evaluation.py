@@ -8,7 +8,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from curbstone.models.classifiers import CANDIDATES, Classifier, decision_tree, fit_all, predict_all
+from curbstone.models.classifiers import CANDIDATES, Classifier, Fit, decision_tree, fit_all, predict_all
 from curbstone.models.examples import Examples, TrainingSet, usable_tickets, with_folds, with_split
 from curbstone.models.features import PREDICTORS, text_array
 from curbstone.operators.lookup import lookup
@@ -16,8 +16,6 @@ from curbstone.operators.stacking import small_table
 from curbstone.session import run_concurrently
 from curbstone.sources.scratch import materialize
 
-Fit = Callable[[TrainingSet], Classifier]
-
 
 def held_out_scores(split: DataFrame, fit: Fit) -> DataFrame:
     """Fit on the training rows of a stored split, and add ``prediction`` and ``scores`` to its test rows."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone.cleaning.prepare import YEARS, read_prepared
+from curbstone.functions.counties import legacy_county
 from curbstone.models import classifiers, clusters, evaluation, inspection, scoring
 from curbstone.models.examples import Examples, stored_split, usable_tickets, with_target
 from curbstone.models.features import CATEGORICAL, Encoding, levels_by_frequency
@@ -20,6 +21,11 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_target(_usable(spark, data_dir))
 
 
+def model_input_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifiers' input under the legacy county cleaning, whose stray classes get targets of their own."""
+    return with_target(usable_tickets(read_prepared(spark, data_dir), clean=legacy_county))
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model input with a random fifth marked for testing, stored so that every reader sees one draw."""
     return stored_split(_usable(spark, data_dir))

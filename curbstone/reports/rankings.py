@@ -90,11 +90,12 @@ def code_year_over_year(prepared: DataFrame, years: Sequence[int] = YEARS) -> Da
 
     In a year without the code, its count is 0 and its rank is null.
     """
-    place = F.row_number().over(Window.partitionBy("counted_in").orderBy(*commonest_first(["violation_code"])))
-    counts = count_by(prepared.dropna(subset="violation_code"), [F.col("year").alias("counted_in"), "violation_code"])
+    coded = prepared.dropna(subset="violation_code").withColumnRenamed("year", "counted_in")
+    counts = count_by(coded, ["counted_in", "violation_code"])
+    standings = Window.partitionBy("counted_in").orderBy(*commonest_first(["violation_code"]))
     current = F.col("year") == F.col("counted_in")
     return (
-        counts.withColumn("place", place)
+        counts.withColumn("place", F.row_number().over(standings))
         .withColumn("year", F.explode(F.array("counted_in", F.col("counted_in") + 1)))
         .where(F.col("year").isin([year for year in years if year - 1 in years]))
         .groupBy("year", "violation_code")

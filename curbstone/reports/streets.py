@@ -18,7 +18,10 @@ def street_code_counts(prepared: DataFrame) -> DataFrame:
 
 
 def street_top_codes(prepared: DataFrame, k: int = 3) -> DataFrame:
-    """Every street's commonest violation codes, with their percentage of its ``street_n`` coded tickets."""
+    """Every street's commonest violation codes, with their percentage of its ``street_n`` coded tickets.
+
+    The windows run over counts, so the busiest street has one row for each code in the city's short list.
+    """
     counts = street_code_counts(prepared.dropna(subset=["street_name", "violation_code"]))
     counts = counts.withColumn("street_n", F.sum("n").over(Window.partitionBy("street_name")))
     pct = percentage(F.col("n"), F.col("street_n")).alias("pct")

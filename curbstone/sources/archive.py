@@ -77,12 +77,13 @@ class ExtractArchive:
         """
         last_part = F.floor(F.col("n") / lines_per_part)
         part_length = F.floor((F.col("last_line_no") - F.col("header_line_no")) / (last_part + 1)) + 1
-        part = F.floor((F.col("line_no") - F.col("header_line_no")) / F.col("part_length"))
+        own_part = F.floor((F.col("line_no") - F.col("header_line_no")) / F.col("part_length"))
+        every_part = F.explode(F.sequence(F.lit(0), last_part))
         data = self.data_lines(part_length.alias("part_length")).select(
-            "file_name", part.alias("part"), "line_no", "line_text"
+            "file_name", own_part.alias("part"), "line_no", "line_text"
         )
         headers = self.files.dropna(subset="header_line_no").select(
-            "file_name", F.explode(F.sequence(F.lit(0), last_part)), "header_line_no", "header_text"
+            "file_name", every_part.alias("part"), "header_line_no", "header_text"
         )
 
         # Quotes keep a line of nothing but tabs from being taken for a blank one.
@@ -94,7 +95,7 @@ class ExtractArchive:
             .sortWithinPartitions("file_name", "part", "line_no")
             .select("file_name", "part", readable.alias("line_text"))
             .write.mode("append")
-            .option("maxRecordsPerFile", 0)
+            .option("maxRecordsPerFile", 0)  # A part that spilled into a second file would lack its header.
             .partitionBy("file_name", "part")
             .text(folder)
         )

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from curbstone.operators.lookup import BROADCAST_LIMIT_SETTING
+from curbstone.operators import lookup
 from curbstone.session import build_session
 from tests import awkward
 from tests.support import setting, write_tables
@@ -54,7 +54,8 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def nothing_fits(spark):
-    """Makes every table count as large, so that small inputs take the paths meant for huge ones."""
-    with setting(spark, BROADCAST_LIMIT_SETTING, "-1"):
+def nothing_fits(spark, monkeypatch):
+    """Makes every table count as large and few keys as hot, so small inputs take the paths of huge ones."""
+    monkeypatch.setattr(lookup, "HOT_KEYS", 3)
+    with setting(spark, lookup.BROADCAST_LIMIT_SETTING, "-1"):
         yield

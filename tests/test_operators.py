@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbstone.operators import lookup as lookups
 from curbstone.operators.association import cramers_v
 from curbstone.operators.components import connected_components
 from curbstone.operators.correlation import pearson_matrix
@@ -54,13 +53,11 @@ class TestLookup:
     def test_small_table_costs_no_shuffle(self, rows, table):
         assert "hashpartitioning" not in final_plan(lookup(rows, table, ["key"]))
 
-    def test_large_table_gives_the_rows_of_a_left_join(self, rows, table, nothing_fits, monkeypatch):
-        monkeypatch.setattr(lookups, "HOT_KEYS", 3)
+    def test_large_table_gives_the_rows_of_a_left_join(self, rows, table, nothing_fits):
         expected = rows.join(table, "key", "left").select("id", "key", "value")
         assert_same_rows(tuples(lookup(rows, table, ["key"])), tuples(expected))
 
-    def test_hot_keys_are_spread_over_all_tasks(self, rows, table, nothing_fits, fixed_partitions, monkeypatch):
-        monkeypatch.setattr(lookups, "HOT_KEYS", 3)
+    def test_hot_keys_are_spread_over_all_tasks(self, rows, table, nothing_fits, fixed_partitions):
         placed = lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id()).collect()
         for key in (3, -1, None):
             assert max(Counter(row.task for row in placed if row.key == key).values()) <= 500
