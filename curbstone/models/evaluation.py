@@ -1,19 +1,15 @@
 """How well the county models do on tickets that they have not seen."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 from functools import partial
-from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstone.models.classifiers import CANDIDATES, Classifier, Fit, decision_tree, fit_all, predict_all
-from curbstone.models.examples import Examples, TrainingSet, usable_tickets, with_folds, with_split
+from curbstone.models.examples import Examples, TrainingSet, usable_tickets, with_split
 from curbstone.models.features import PREDICTORS, text_array
 from curbstone.operators.lookup import lookup
-from curbstone.operators.stacking import small_table
-from curbstone.session import run_concurrently
 from curbstone.sources.scratch import materialize
 
 
@@ -116,35 +112,6 @@ def ablation(usable: DataFrame) -> DataFrame:
     )
 
 
-def cross_validate_depth(usable: DataFrame, depths: Sequence[int] = (1, 3, 5, 7, 9), folds: int = 3) -> DataFrame:
-    """The county tree's accuracy at each ``max_depth``, per fold and on average, on the same folds.
-
-    The ``chosen`` depth is the most accurate; of equals, the smallest. A fold with nothing to test or to
-    train on has a null accuracy and stays out of the mean.
-    """
-    spark = usable.sparkSession
-    examples = Examples.of(with_folds(usable, folds), "fold")
-    names = {f"depth_{depth}": depth for depth in sorted(depths)}
-    trees = {name: partial(decision_tree, max_depth=depth) for name, depth in names.items()}
-
-    def test_on(fold: int) -> dict[str, Row]:
-        held_out = replace(examples, cells=examples.cells.withColumn("is_test", F.col("fold") == fold))
-        return {row.model: row for row in _compare(held_out, trees).collect()}
-
-    results = run_concurrently(spark, test_on, range(folds))
-    rows = []
-    for name, depth in names.items():
-        per_fold = [results[fold][name].accuracy for fold in range(folds)]
-        known = [accuracy for accuracy in per_fold if accuracy is not None]
-        rows.append((depth, results[0][name].input_rows, per_fold, fmean(known) if known else None))
-    best = max(rows, key=lambda row: row[-1] or 0)
-    return small_table(
-        spark,
-        [(*row, row is best) for row in rows],
-        "max_depth int, input_rows bigint, fold_accuracy array<double>, accuracy double, chosen boolean",
-    )
-
-
 def _training_side(examples: Examples) -> TrainingSet:
     return examples.where(~F.col("is_test")).for_training()
 

@@ -1,20 +1,17 @@
 """What the county models have learned, as tables that an analyst can read."""
 
 import math
-import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.models.classifiers import Classifier, decision_tree, naive_bayes, random_forest
+from curbstone.models.classifiers import decision_tree, naive_bayes, random_forest
 from curbstone.models.examples import COUNTY, Examples
-from curbstone.models.features import PREDICTORS, Slot, text_array
+from curbstone.models.features import PREDICTORS, text_array
+from curbstone.models.trees import leaf_paths, with_leaf
 from curbstone.operators.counting import commonest
 from curbstone.operators.stacking import small_table
 
-# A line of a tree as MLlib prints it: either a branch or a leaf, indented by its depth.
-_TREE_LINE = re.compile(r"^  ( *)(?:(If|Else) \(feature (\d+) (?:<=|>) (\S+)\)|Predict: .*)$", re.MULTILINE)
-
 
 def tree_rules(examples: Examples) -> DataFrame:
     """Fit the county tree and list its leaves.
@@ -23,14 +20,10 @@ def tree_rules(examples: Examples) -> DataFrame:
     and ``correct`` its count.
     """
     tree = decision_tree(examples.for_training())
-    if tree.model is None:
-        return small_table(examples.cells.sparkSession, [], "leaf_rule string, county string, n bigint, correct bigint")
-
-    with_features = examples.cells.withColumn("features", tree.encoding.vector)
-    leaf_rule = F.get(text_array(_leaf_conditions(tree)), F.col("leaf").cast("int"))
+    rules = [" AND ".join(turn.condition for turn in path) or "TRUE" for path in leaf_paths(tree)]
     return (
-        tree.model.transform(with_features, {tree.model.leafCol: "leaf"})
-        .groupBy(leaf_rule.alias("leaf_rule"), COUNTY)
+        with_leaf(tree, examples.cells)
+        .groupBy(F.get(text_array(rules), "leaf").alias("leaf_rule"), COUNTY)
         .agg(F.sum("n").alias("n"))
         .groupBy("leaf_rule")
         .agg(commonest(COUNTY).alias("county"), F.sum("n").alias("n"), F.max("n").alias("correct"))
@@ -62,25 +55,3 @@ def forest_importance(examples: Examples) -> DataFrame:
         shares[slot.predictor].append(importance)
     rows = [(name, len(own), math.fsum(own)) for name, own in shares.items()]
     return small_table(examples.cells.sparkSession, rows, "predictor string, slots int, importance double")
-
-
-def _leaf_conditions(tree: Classifier) -> list[str]:
-    """The condition of each leaf from left to right, which is how MLlib numbers them.
-
-    The printed form is the only view of a tree's nodes that PySpark offers.
-    """
-    conditions, path = [], []
-    for indent, branch, feature, threshold in _TREE_LINE.findall(tree.model.toDebugString):
-        del path[len(indent) :]
-        if branch:
-            path.append(_comparison(tree.encoding.slots[int(feature)], float(threshold), branch == "If"))
-        else:
-            conditions.append(" AND ".join(path) or "TRUE")
-    return conditions
-
-
-def _comparison(slot: Slot, threshold: float, at_most: bool) -> str:
-    if slot.level is None:
-        return f"{slot.predictor} {'<=' if at_most else '>'} {math.floor(threshold)}"
-    literal = slot.level.replace("'", "''")
-    return f"{slot.predictor} {'<>' if at_most else '='} '{literal}'"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbstone.cleaning.prepare import YEARS, read_prepared
 from curbstone.functions.counties import legacy_county
-from curbstone.models import classifiers, clusters, evaluation, inspection, scoring
+from curbstone.models import classifiers, clusters, evaluation, inspection, scoring, tuning
 from curbstone.models.examples import Examples, stored_split, usable_tickets, with_target
 from curbstone.models.features import CATEGORICAL, Encoding, levels_by_frequency
 from curbstone.sources.scratch import scratch_folder
@@ -58,7 +58,7 @@ def predictor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county tree's depth, chosen by three-fold cross-validation."""
-    return evaluation.cross_validate_depth(_usable(spark, data_dir))
+    return tuning.cross_validate_depth(_usable(spark, data_dir))
 
 
 def random_forest_county(spark: SparkSession, data_dir: str) -> DataFrame:

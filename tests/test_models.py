@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from curbstone.catalog import queries_of
 from curbstone.cleaning.prepare import prepare, read_prepared
-from curbstone.models import classifiers, clusters, evaluation, features, queries
-from curbstone.models.examples import Examples, usable_tickets
+from curbstone.models import classifiers, clusters, evaluation, features, queries, tuning
+from curbstone.models.examples import Examples, usable_tickets, with_folds
 from curbstone.models.features import PREDICTORS
 from curbstone.operators.stacking import small_table
 from curbstone.statements import has_statement, load_statement
@@ -185,6 +185,17 @@ def test_cross_validation_chooses_the_best_depth(spark, learnable_dir):
     assert rows[0].accuracy == min(row.accuracy for row in rows)
 
 
+def test_a_cut_tree_is_as_accurate_as_one_fitted_to_that_depth(spark, awkward_dir):
+    usable = usable_tickets(read_prepared(spark, awkward_dir))
+    examples = Examples.of(with_folds(usable, 2), "fold")
+    training = examples.where(F.col("fold") == 1).for_training()
+    for row in tuning.cross_validate_depth(usable, depths=[1, 2, 4, 8], folds=2).collect():
+        cells = classifiers.decision_tree(training, row.max_depth).score(examples.cells.where("fold = 0")).collect()
+        right = sum(cell.n for cell in cells if cell.prediction == cell.target)
+        assert row.fold_accuracy[0] == right / sum(cell.n for cell in cells)
+        assert row.input_rows == len(model_input(awkward_dir))
+
+
 def test_forest_importances_add_up(spark, learnable_dir):
     rows = {row.predictor: row for row in queries.forest_feature_importance(spark, learnable_dir).collect()}
     agencies = len({row[4] for row in model_input(learnable_dir)})
