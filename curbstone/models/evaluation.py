@@ -102,7 +102,8 @@ def ablation(usable: DataFrame) -> DataFrame:
         return decision_tree(training.encoded_as(training.encoding.without(predictor)))
 
     trees = {"none": decision_tree, **{f"without_{name}": partial(tree_without, name) for name in PREDICTORS}}
-    with_all = F.max(F.when(F.col("model") == "none", F.col("accuracy"))).over(Window.partitionBy("test_rows"))
+    same_split = Window.partitionBy("input_rows", "test_rows")
+    with_all = F.max(F.when(F.col("model") == "none", F.col("accuracy"))).over(same_split)
     return compare(usable, trees).select(
         F.replace("model", F.lit("without_")).alias("left_out"),
         "input_rows",

@@ -45,7 +45,8 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         while len(_handed_out) > earlier:
-            files.remove(spark, _handed_out.pop())
+            file_system, own_folder = files.locate(spark, _handed_out.pop())
+            file_system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from curbstone.schema import INTEGER_TYPES, SOURCE_COLUMNS
 from tests.support import lines_of, ticket
 
 # U+FF5E sorts after the emoji in UTF-16 but before it by code point; the two é differ only in their form.
-TEXTS = ["", " ", "a", "A", "a ", "NULL", "é", "é", "～", "😀", "x,y", '"', 'a",b', "O'Neil", "\\", "#1", "\t"]
+TEXTS = [
+    "", " ", "a", "A", "a ", "NULL", "\u00e9", "e\u0301", "\uff5e", "😀", "x,y", '"', 'a",b', "O'Neil", "\\", "#1", "\t",
+]
 INTEGERS = [0, 0, 1, 2, 3, 9, 10, 100, -1, 2**31 - 1, -(2**31)]
 REAL_DATES = [
     "01/01/2020", "2/29/2020", "12/31/2020", "1/1/2021", "02/28/2021", "3/01/2021", "07/04/2021", "7/4/2021 9:00",

@@ -5,12 +5,13 @@ import pytest
 
 from curbstone.operators import lookup
 from curbstone.session import build_session
+from curbstone.sources.scratch import temporary_scratch
 from tests import awkward
 from tests.support import setting, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "curbstone tests",
         {
@@ -19,13 +20,13 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that a result which depends on the time zone shows up as wrong.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with temporary_scratch(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

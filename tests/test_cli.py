@@ -1,3 +1,5 @@
+"""The command line, on extracts that are made up for the tests."""
+
 import pyarrow.parquet as pq
 import pytest
 

@@ -1,3 +1,5 @@
+"""Column functions. The malformed values are made up for the tests."""
+
 import csv
 import io
 import random

@@ -1,3 +1,5 @@
+"""The models, by their accuracy on unseen rows and against their formulas."""
+
 import math
 from collections import Counter, defaultdict
 from functools import partial

@@ -1,3 +1,5 @@
+"""The general operators, against brute force."""
+
 import random
 from collections import Counter
 from datetime import date

@@ -1,3 +1,5 @@
+"""Jobs of several steps, run twice and stopped midway."""
+
 import math
 from collections import Counter
 

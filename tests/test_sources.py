@@ -1,3 +1,5 @@
+"""Stored tables, scratch space and CSV extracts. The extracts and their flaws are made up for the tests."""
+
 import gzip
 from pathlib import Path
 
@@ -72,9 +74,12 @@ class TestStoredTable:
 
 
 class TestScratch:
-    def test_lies_in_the_shared_folder(self, spark):
-        stored = scratch.materialize(spark.range(3))
-        assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
+    def test_lies_in_the_shared_folder(self, spark, tmp_path, monkeypatch):
+        # The real setting is fixed once Spark has started.
+        monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "a.setting.that.can.change")
+        with setting(spark, scratch.SHARED_FOLDER_SETTING, str(tmp_path)):
+            stored = scratch.materialize(spark.range(3))
+        assert stored.count() == 3 and all(str(tmp_path) in name for name in stored.inputFiles())
 
     def test_cluster_without_a_shared_folder_is_refused(self, spark, monkeypatch):
         monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "a.setting.that.is.unset")
@@ -94,7 +99,7 @@ class TestScratch:
 class TestExtracts:
     def test_each_file_is_read_by_its_own_header(self, spark, tmp_path):
         (tmp_path / "a_fy2020.csv").write_text('Summons Number,Plate ID\n1,"A,""1"""\n2\n3.0,NULL,surplus\n')
-        (tmp_path / "b +1_fy2021.csv").write_bytes("﻿\r\nPLATE ID ,Paint,Summons Number\r\n B ,red,4\r\n".encode())
+        (tmp_path / "b +1_fy2021.csv").write_bytes("\ufeff\r\nPLATE ID ,Paint,Summons Number\r\n B ,red,4\r\n".encode())
         (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b'Plate ID\n""\nPlate ID\n'))
         (tmp_path / "empty_fy2022.csv").write_text("")
         loaded = read_extracts(spark, str(tmp_path)).select("file_name", "fiscal_year", "summons_number", "plate_id")

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from curbstone.catalog import PACKAGES, queries_of
@@ -41,19 +43,19 @@ def check(spark, name, data_dir):
     assert_same_rows(tuples(result), expected.fetchall())
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_ordinary_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected comparisons on one folder, run side by side since tiny jobs leave most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(check, spark, name, data_dir) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -1,3 +1,5 @@
+"""Streaming jobs under disorder, resends and restarts. The deliveries are made up for the tests."""
+
 from datetime import date
 from functools import partial
 
