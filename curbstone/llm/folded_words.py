@@ -55,8 +55,8 @@ class FoldedWords:
         parted = ~(joins[:-1] & joins[1:])
         starts, ends = np.flatnonzero(parted & in_word[1:]) + 1, np.flatnonzero(parted & in_word[:-1]) + 1
 
-        # A word's hash sums those of its pairs of neighbouring characters; pairs of separators add nothing.
-        pairs = (characters[:-1] << 16 ^ characters[1:]) * np.uint32(0x9E3779B1)
+        # A word's hash sums those of its pairs of neighbouring characters; separators add nothing.
+        pairs = ((characters[:-1] * ~parted) << 16 ^ characters[1:]) * np.uint32(0x9E3779B1)
         pairs ^= pairs >> 15
         symbols = scramble(np.add.reduceat(pairs, starts - 1, dtype=np.uint32)).astype(np.uint32)
         origins = bounds_of([len(text) + 1 for text in texts]) + 1
