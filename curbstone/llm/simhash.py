@@ -170,21 +170,22 @@ def _spanning_links(members: DataFrame, max_distance: int) -> DataFrame:
         for batch in batches:
             for bucket in batch["prints"]:
                 prints = np.sort(bucket.values.to_numpy())
-                roots = prints[_roots(prints.view(np.uint64), max_distance)]
-                yield pa.record_batch({"a": roots, "b": prints}).filter(roots != prints)
+                parents = prints[_parents(prints.view(np.uint64), max_distance)]
+                yield pa.record_batch({"a": parents, "b": prints}).filter(parents != prints)
 
     buckets = members.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("prints"))
     return buckets.select("prints").mapInArrow(link, "a long, b long")
 
 
-def _roots(prints: np.ndarray, max_distance: int) -> np.ndarray:
-    """For each fingerprint, the index of the first one from which close pairs lead to it."""
-    roots = np.arange(len(prints))
-    waiting = roots.copy()
+def _parents(prints: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each fingerprint, its parent in a breadth-first forest of the close pairs. A root is its own."""
+    parents = np.arange(len(prints))
+    waiting = parents.copy()
     while waiting.size:
-        root, reached, waiting = waiting[0], waiting[:1], waiting[1:]
+        reached, waiting = waiting[:1], waiting[1:]
         while reached.size:
-            roots[reached] = root
-            close = (np.bitwise_count(prints[reached, None] ^ prints[waiting]) <= max_distance).any(axis=0)
-            reached, waiting = waiting[close], waiting[~close]
-    return roots
+            close = np.bitwise_count(prints[reached, None] ^ prints[waiting]) <= max_distance
+            found = close.any(axis=0)
+            parents[waiting[found]] = reached[close.argmax(axis=0)[found]]
+            reached, waiting = waiting[found], waiting[~found]
+    return parents
