@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbstone.functions.arrays import let
 from curbstone.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
-from curbstone.llm.columns import fields_once, let, running_totals
+from curbstone.llm.columns import fields_once, running_totals
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"

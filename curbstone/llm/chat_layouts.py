@@ -8,7 +8,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.llm.columns import fields_once, let, or_empty
+from curbstone.functions.arrays import let
+from curbstone.llm.columns import fields_once, or_empty
 
 _STEP = r"\.[^.\[]+|\[\]"
 

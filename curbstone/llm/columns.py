@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbstone.functions.arrays import let
 from curbstone.operators.lookup import lookup
 from curbstone.operators.ranking import with_total_before
 
@@ -22,11 +23,6 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def fields_once(struct: Column) -> Column:
     """A costly struct's fields as columns, behind a generator so that later filters don't compute it again."""
     return F.inline(F.array(struct))

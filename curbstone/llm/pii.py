@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.llm.columns import attach, document_key, let, or_empty, running_totals, unpack
+from curbstone.functions.arrays import let
+from curbstone.llm.columns import attach, document_key, or_empty, running_totals, unpack
 from curbstone.operators.lookup import fits_in_memory, lookup, measure
 from curbstone.sources.scratch import materialize
 

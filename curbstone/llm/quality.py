@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.llm.columns import WORD, attach, fields_once, let, null_safe, or_empty, unpack, words_of
+from curbstone.functions.arrays import let
+from curbstone.llm.columns import WORD, attach, fields_once, null_safe, or_empty, unpack, words_of
 from curbstone.operators.lookup import lookup
 from curbstone.sources.scratch import materialize
 

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbstone.llm.columns import attach, fields_once, let, or_empty
+from curbstone.functions.arrays import let
+from curbstone.llm.columns import attach, fields_once, or_empty
 from curbstone.llm.warc import header_field
 from curbstone.operators.lookup import lookup
 from curbstone.sources import files
