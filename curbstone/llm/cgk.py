@@ -35,7 +35,8 @@ class WalkFamily:
         """A family for windows of ``size`` symbols, which a walk crosses in about twice as many steps."""
         stretches = np.array_split(np.arange(2 * size - 1), min(samples, size))
         sampled = frozenset(int(random.choice(stretch)) for stretch in stretches)
-        salts, multipliers = (random.integers(1 << 32, size=n, dtype=np.uint32) for n in (WALKS_PER_FAMILY, max(sampled) + 1))
+        salts = random.integers(1 << 32, size=WALKS_PER_FAMILY, dtype=np.uint32)
+        multipliers = random.integers(1 << 32, size=max(sampled) + 1, dtype=np.uint32)
         return cls(salts, multipliers | 1, sampled)
 
     def keys(
@@ -58,7 +59,8 @@ class WalkFamily:
                 keys = (keys + under * (positions < ends[windows])) * _KEY_MULTIPLIER
                 if go_on is not None:
                     alive = np.flatnonzero(go_on(keys))
-                    windows, positions, salts, keys, under = (a[alive] for a in (windows, positions, salts, keys, under))
+                    walks = windows, positions, salts, keys, under
+                    windows, positions, salts, keys, under = (values[alive] for values in walks)
                     if not alive.size:
                         break
             positions += ((under ^ salts) * multiplier) >> 31
@@ -76,7 +78,8 @@ def families_for(size: int, edits: int, recall: float, samples: int, seed: int)
             raise ValueError(f"A recall of {recall} is out of reach with {edits} edits in {size} words")
         families.append(WalkFamily.draw(size, samples, random))
         starts = missed * (size + edits)
-        (ours, trials), (theirs, _) = (families[-1].keys(rows.ravel(), starts, starts + size) for rows in (originals, copies))
+        ours, trials = families[-1].keys(originals.ravel(), starts, starts + size)
+        theirs, _ = families[-1].keys(copies.ravel(), starts, starts + size)
         missed = np.delete(missed, trials[ours == theirs])
     return families
 

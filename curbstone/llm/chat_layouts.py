@@ -59,25 +59,31 @@ class Messages:
 
 @dataclass(frozen=True)
 class Layout:
-    """A way of storing turns. A record has it if it has the paths of all ``parts``, with or without the ``optional``."""
+    """A way of storing turns. Its records have the paths of all ``parts``, with or without the ``optional``."""
 
     name: str
     parts: tuple[Fields | Messages, ...]
     optional: tuple[str, ...] = ()
 
+    def turns(self, record: Column) -> Column:
+        """The canonical turns of a record, given as a variant."""
+        return F.concat(*(part.turns(record) for part in self.parts))
+
     def path_sets(self) -> Iterator[frozenset[str]]:
         """Every set of paths that a record of this layout can have, the paths' beginnings included."""
         required = [path for part in self.parts for path in part.paths if path not in self.optional]
         for count in range(len(self.optional) + 1):
             for chosen in combinations(self.optional, count):
-                yield frozenset(path[: step.end()] for path in (*required, *chosen) for step in re.finditer(_STEP, path))
+                paths = (*required, *chosen)
+                yield frozenset(path[: step.end()] for path in paths for step in re.finditer(_STEP, path))
 
 
 _SYSTEM = Fields("system", (".system",), optional=True)
 
 
 def _exchange(name: str, prompt: tuple[str, ...], reply: str, unused: tuple[str, ...] = ()) -> Layout:
-    return Layout(name, (_SYSTEM, Fields("user", prompt), Fields("assistant", (reply,))), (".system", *prompt[1:], *unused))
+    parts = _SYSTEM, Fields("user", prompt), Fields("assistant", (reply,))
+    return Layout(name, parts, optional=(".system", *prompt[1:], *unused))
 
 
 LAYOUTS = (
@@ -111,13 +117,12 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         raise ValueError("Two layouts have the same fields")
     known = sorted(frozenset().union(*(paths for _, paths in path_sets)))
     depth = max(len(re.findall(_STEP, path)) for path in known)
-    names = F.create_map(
-        *(side for layout, paths in path_sets for side in (F.xxhash64(F.lit(" ".join(sorted(paths)))), F.lit(layout.name)))
-    )
+    fingerprints = F.array(*(F.xxhash64(F.lit(" ".join(sorted(paths)))) for _, paths in path_sets))
+    names = F.map_from_arrays(fingerprints, F.lit([layout.name for layout, _ in path_sets]))
 
     def converted(record: Column, fingerprint: Column) -> Column:
         name = F.try_element_at(names, fingerprint)
-        mappings = (F.when(name == layout.name, F.concat(*(part.turns(record) for part in layout.parts))) for layout in layouts)
+        mappings = (F.when(name == layout.name, layout.turns(record)) for layout in layouts)
         return F.struct(fingerprint.alias("fingerprint"), name.alias("layout"), F.coalesce(*mappings).alias("turns"))
 
     def parsed(record: Column) -> Column:
@@ -167,4 +172,5 @@ def _text_at(value: Column, path: str) -> Column:
     plain = F.try_variant_get(value, f"${outer}", "string")
     if not is_list:
         return plain
-    return F.coalesce(F.array_join(F.transform(_list_at(value, outer), lambda part: _text_at(part, inner)), "\n"), plain)
+    parts = F.transform(_list_at(value, outer), lambda part: _text_at(part, inner))
+    return F.coalesce(F.array_join(parts, "\n"), plain)

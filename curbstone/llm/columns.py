@@ -69,4 +69,5 @@ def unpack(rows: DataFrame, text: Column | None = None) -> DataFrame:
 
 def total_before(rows: DataFrame, name: str, weight: Column, order: Sequence[Column]) -> DataFrame:
     """Add, as ``name``, the total ``weight`` of all earlier rows. The rows are sorted and summed range by range."""
-    return with_total_before(rows.withColumn("everything", F.lit(0)), name, weight, "everything", order).drop("everything")
+    one_group = rows.withColumn("everything", F.lit(0))
+    return with_total_before(one_group, name, weight, "everything", order).drop("everything")

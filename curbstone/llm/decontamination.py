@@ -214,7 +214,8 @@ class _ItemIndex:
         firsts = np.maximum(starts - margins, words.bounds[rows])
         ends = np.minimum(starts + self.lengths[items] + margins, words.bounds[rows + 1])
         opens = starts_run(rows, items) | (firsts > np.roll(ends, 1))
-        return zip(*(values.tolist() for values in (rows[opens], items[opens], firsts[opens], ends[np.roll(opens, -1)])))
+        columns = rows[opens], items[opens], firsts[opens], ends[np.roll(opens, -1)]
+        return zip(*(values.tolist() for values in columns))
 
 
 def _possible_windows(words: FoldedWords, seen: Sequence[np.ndarray], band: _Band) -> tuple[np.ndarray, np.ndarray]:

@@ -95,7 +95,8 @@ class _Scanner:
         words, bounds = _words(pa.array([text for _, text in (*scan.phrases, *scan.templates)], pa.string()))
         numbered = words.dictionary_encode()
         self.vocabulary, self.sizes = numbered.dictionary, np.diff(bounds).tolist()
-        self.automaton = SuffixAutomaton([part.tolist() for part in np.split(numbered.indices.to_numpy(), bounds[1:-1])])
+        sequences = np.split(numbered.indices.to_numpy(), bounds[1:-1])
+        self.automaton = SuffixAutomaton([tokens.tolist() for tokens in sequences])
         self.may_complete = np.array([bool(sequences) for sequences in self.automaton.completes])
 
     def scan_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +109,7 @@ class _Scanner:
             columns = [batch["doc_id"], np.diff(bounds), [phrases[row] for row in rows], spans, scores]
             yield pa.record_batch(columns, schema=_RESULT)
 
-    def _matches(self, words: pa.Array, bounds: np.ndarray) -> tuple[dict[int, list], dict[int, dict[int, set[_Chain]]]]:
+    def _matches(self, words: pa.Array, bounds: np.ndarray) -> tuple[dict[int, list], dict[int, dict[int, set]]]:
         """By row: the phrases, and for each template the matches with it."""
         phrases, matches = defaultdict(list), defaultdict(lambda: defaultdict(set))
         for row, end, state, length, is_long in self._notable_words(words, bounds):

@@ -115,7 +115,8 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Pe
     """
     text = or_empty("text")
     inspected = F.struct(_rule_spans(text).alias("spans"), _mentions(text, settings).alias("mentions"))
-    scanned = materialize(docs.select(document_key().alias("key"), F.when(text.rlike("[0-9@]"), inspected).alias("has")))
+    has = F.when(text.rlike("[0-9@]"), inspected)
+    scanned = materialize(docs.select(document_key().alias("key"), has.alias("has")))
     mentions = scanned.select("key", F.inline("has.mentions"))
 
     seeds = mentions.where(F.col("kind").isNotNull()).groupBy("instance").agg(F.min("kind").alias("kind"))
@@ -199,7 +200,8 @@ def _matches(text: Column, pattern: str, describe: Callable[[Column, Column, Col
 def _rule_spans(text: Column) -> Column:
     def spans_of(rule: Rule) -> Column:
         def describe(value: Column, start: Column, *_: Column) -> Column:
-            return F.when(rule.valid(value), _span(F.lit(rule.kind), start, start + F.length(value), F.lit(1.0), F.lit(0)))
+            span = _span(F.lit(rule.kind), start, start + F.length(value), F.lit(1.0), F.lit(0))
+            return F.when(rule.valid(value), span)
 
         return F.array_compact(_matches(text, rule.pattern, describe))
 
@@ -207,7 +209,7 @@ def _rule_spans(text: Column) -> Column:
 
 
 def _mentions(text: Column, settings: Bootstrap) -> Column:
-    """The identifier-like strings: ``start``, ``end``, ``instance`` (a hash), ``patterns``, and the ``kind`` of seeds."""
+    """The identifier-like strings: ``start``, ``end``, ``instance`` (a hash), ``patterns`` and a seed's ``kind``."""
 
     def kind_if_held(value: Column, rule: Rule) -> Column:
         held = F.regexp_extract_all(value, F.lit(rule.pattern), 0)
@@ -253,7 +255,8 @@ def _redacted(text: Column, spans: Column) -> Column:
 
     def rewritten(characters: Column, in_order: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.substring(characters, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int")), "UTF-32")
+            first, size = (4 * start + 1).cast("int"), (4 * (end - start)).cast("int")
+            return F.decode(F.substring(characters, first, size), "UTF-32")
 
         def up_to_mark(span: Column, i: Column) -> Column:
             resume = F.coalesce(F.get(covered, i - 1), F.lit(0))
@@ -263,7 +266,8 @@ def _redacted(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(in_order, up_to_mark), between(F.array_max(covered), F.length(text)))
 
     def of_sorted(in_order: Column) -> Column:
-        fixed_width = F.struct(F.encode(text, "UTF-32").alias("text"), running_totals(in_order["end"], F.greatest).alias("ends"))
+        ends = running_totals(in_order["end"], F.greatest)
+        fixed_width = F.struct(F.encode(text, "UTF-32").alias("text"), ends.alias("ends"))
         return let(fixed_width, lambda given: rewritten(given["text"], in_order, given["ends"]))
 
     by_start = F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind"))))

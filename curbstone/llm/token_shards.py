@@ -96,7 +96,8 @@ def write_token_shards(
     uri = new_folder(spark, path)
     starts, n_tokens = _stream_positions(docs, vocabulary, seed)
     end_of_text = vocabulary.end_of_text()
-    layout = ShardLayout(n_tokens, sequence_length, shard_sequences, f"<u{end_of_text.itemsize}", int(end_of_text), seed)
+    id_type = f"<u{end_of_text.itemsize}"
+    layout = ShardLayout(n_tokens, sequence_length, shard_sequences, id_type, int(end_of_text), seed)
 
     placed = attach(docs.select("doc_id", "text"), document_key(), starts)
     placed = placed.select(F.col("row.doc_id").cast("long").alias("doc_id"), _utf8("row.text"), "starts")

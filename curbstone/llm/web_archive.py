@@ -19,9 +19,11 @@ UNKNOWN_URL = "about:blank"
 # The profile that the WARC 1.1 standard gives to revisits of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# A payload is joined to this many of its records at most in one task.
+# The records of a much-repeated payload are salted into join keys of about this many each.
 RECORDS_PER_JOIN_KEY = 1000
 
+_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+
 
 @dataclass(frozen=True)
 class ContentArchive:
@@ -43,7 +45,8 @@ class ContentArchive:
 
         # Most payloads occur once and go to storage without being shuffled.
         shared = self._shared_addresses()
-        payloads = records.where(F.length("payload") > 0).select(fields_once(F.struct(address.alias("address"), "payload")))
+        addressed = fields_once(F.struct(address.alias("address"), "payload"))
+        payloads = records.where(F.length("payload") > 0).select(addressed)
         if not shared.isEmpty():
             marked = lookup(payloads, shared, ["address"])
             once_each = marked.where(F.col("count").isNotNull()).dropDuplicates(["address"])
@@ -69,7 +72,8 @@ class ContentArchive:
         payloads = payloads.select("address", "payload", F.explode(F.sequence(F.lit(0), n_keys - 1)).alias("salt"))
 
         complaint = F.format_string("The payload %s is missing or damaged", F.hex("address"))
-        verified = F.when(_address(F.col("payload")) == F.col("address"), F.col("payload")).otherwise(F.raise_error(complaint))
+        is_sound = _address(F.col("payload")) == F.col("address")
+        verified = F.when(is_sound, F.col("payload")).otherwise(F.raise_error(complaint))
         rebuilt = salted.join(payloads, ["address", "salt"], "left").select("header", verified.alias("payload"))
         return rebuilt.union(headers.where(F.col("address").isNull()).select("header", F.lit(b"")))
 
@@ -95,7 +99,8 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0, date: str = UNKNO
     Other columns are ignored, and no rows give no records.
     """
     page_id, payload = F.col("page_id"), or_empty("html").cast("binary")
-    url = F.replace(F.replace(F.coalesce("url", F.lit(UNKNOWN_URL)), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    url = F.coalesce("url", F.lit(UNKNOWN_URL))
+    url = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     capture = F.struct(page_id.isNull().alias("no_id"), page_id, url.alias("url"))
     captures = pages.select(capture.alias("capture"), payload.alias("payload"))
 
@@ -111,7 +116,7 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0, date: str = UNKNO
 
 
 def page_index(records: DataFrame) -> DataFrame:
-    """For each response or revisit: ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``, ``url``.
+    """Per response or revisit, its page's id and URL, its payload's size and digest, its type and ``refers_to``.
 
     Size and digest are computed from the payload's bytes. A revisit has those of the response that it refers to,
     whose page is ``refers_to``; they are null if that response is not among the records.
@@ -166,7 +171,7 @@ def _page_header(is_revisit: Column, date: str) -> Column:
         return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
     size = F.length("payload")
-    http = F.format_string("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n", size)
+    http = F.format_string(_HTTP_HEADER, size)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": record_id("capture"),
