@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,15 @@ def build_session(app_name: str = "curbstone", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**quick_plans, **(settings or {})}).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and these as well, for a job that must not affect others."""
+    side = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - side.conf.getAll.items():
+        if side.conf.isModifiable(key) or not key.startswith("spark."):
+            side.conf.set(key, value)
+    return side
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -44,8 +54,8 @@ def run_concurrently(
 ) -> dict[Item, Result]:
     """Call ``job`` for every item from a few threads, so that independent Spark jobs share the cluster.
 
-    The threads inherit the caller's job group and tags: cancelling the caller cancels them too.
+    The threads inherit the caller's job group, tags and scratch block: cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        running = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items}
         return {item: future.result() for item, future in running.items()}

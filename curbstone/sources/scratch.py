@@ -4,6 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +15,8 @@ from curbstone.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_handed_out: list[str] = []
+_handed_out: ContextVar[list[str]] = ContextVar("scratch folders of the innermost block")
+_choosing_folder = Lock()
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -22,42 +26,44 @@ def scratch_root(spark: SparkSession) -> str:
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="curbstone-"))
-        shared = context.getCheckpointDir()
+        with _choosing_folder:
+            shared = _local_folder().name
     return f"{shared.rstrip('/')}/curbstone-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under ``scratch_root`` that nothing else uses."""
     folder = f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    _handed_out.append(folder)
+    _handed_out.get([]).append(folder)
     return folder
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Afterwards, remove the scratch folders that this process made during the block, and nothing else.
+    """Afterwards, remove the scratch folders that the block itself made, and nothing else.
 
     DataFrames built in the block may read those folders, so write or collect them inside it.
     """
-    earlier = len(_handed_out)
+    folders: list[str] = []
+    outer = _handed_out.set(folders)
     try:
         yield
     finally:
-        while len(_handed_out) > earlier:
-            file_system, own_folder = files.locate(spark, _handed_out.pop())
+        _handed_out.reset(outer)
+        for folder in folders:
+            file_system, own_folder = files.locate(spark, folder)
             file_system.delete(own_folder, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return a scan of it.
+def materialize(rows: DataFrame, read_in: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a scratch table, and return a scan of it, in their session or ``read_in``.
 
     This cuts the lineage and pins down random draws. Later steps read only the columns they need.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(files.escape_glob(path))
+    return (read_in or spark).read.schema(rows.schema).parquet(files.escape_glob(path))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -68,11 +74,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while a block reads them several times, then let them go."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder under a local master, and is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="curbstone-", ignore_cleanup_errors=True)

@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from curbstone.operators import lookup
 from curbstone.session import build_session
 from curbstone.sources.scratch import temporary_scratch
 from tests import awkward
-from tests.support import setting, write_tables
+from tests.support import as_if_huge, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,14 +28,20 @@ def spark():
         yield session
 
 
+def supplied(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -55,8 +60,6 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def nothing_fits(spark, monkeypatch):
-    """Makes every table count as large and few keys as hot, so small inputs take the paths of huge ones."""
-    monkeypatch.setattr(lookup, "HOT_KEYS", 3)
-    with setting(spark, lookup.BROADCAST_LIMIT_SETTING, "-1"):
+def nothing_fits(spark):
+    with as_if_huge(spark):
         yield

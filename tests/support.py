@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from curbstone import schema
+from curbstone.operators import lookup
 from curbstone.sources import files
 from curbstone.statements import with_definitions
 
@@ -140,6 +141,13 @@ def setting(spark, key, value):
             spark.conf.set(key, before)
 
 
+@contextmanager
+def as_if_huge(spark):
+    """Makes every table count as large and few keys as hot, so small inputs take the paths of huge ones."""
+    with mock.patch.object(lookup, "HOT_KEYS", 3), setting(spark, lookup.BROADCAST_LIMIT_SETTING, "-1"):
+        yield
+
+
 @contextmanager
 def stopping(after):
     """Expect the block to be stopped: only its first ``after`` writes to stored tables get to finish."""
