@@ -1,6 +1,7 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -45,7 +46,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file in such a way that readers see all of it or nothing."""
     file_system, location = locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode("utf-8"))
@@ -55,6 +56,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not publish {path}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a new path, unless it has been moved there already."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if file_system.exists(old):
+        file_system.mkdirs(new.getParent())
+        file_system.rename(old, new)
+    if not file_system.exists(new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path, with the session's credentials."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -3,6 +3,9 @@
 import json
 import logging
 import posixpath
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +16,16 @@ from curbstone.sources import files
 
 log = logging.getLogger(__name__)
 
-_VERSION_PREFIX = "_version="
-_MANIFEST = "_manifest.json"
-
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Parquet data in a folder, changed only by adding to it.
+    """Parquet data in a folder, changed in single steps. One writer at a time.
 
-    Every change is an ordinary Spark write into a new ``_version=N`` subfolder. Its last step adds a
-    manifest that lists the folders which now make up the table. Readers follow the newest manifest,
-    so a write that is stopped at any point leaves the previous table in place, and a job may read the
-    table that it is replacing. Nothing is ever deleted; see ``superseded``. One writer at a time.
+    A change is an ordinary Spark write into ``_drafts``, which counts once a numbered manifest lists it. The
+    folders that it replaces then move to ``_superseded``, and it moves to the top as ``_version=<name>``. So a
+    write that is stopped at any point leaves a whole table, a job may read the table that it is replacing, and
+    ``spark.read.parquet`` on the folder sees just the current rows. As after any overwrite, DataFrames from
+    before a change must be read anew. Nothing is deleted: ``_superseded`` is for a retention job to empty.
     """
 
     spark: SparkSession
@@ -33,12 +34,12 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._manifest() is not None
+        return files.exists(self.spark, self._manifest_path(1))
 
     def read(self, or_empty: StructType | str | None = None) -> DataFrame:
         """The table as of its last finished write. Before the first, it is empty if a schema is given."""
         manifest = self._manifest()
-        if manifest is None:
+        if manifest["number"] == 0:
             if or_empty is None:
                 raise FileNotFoundError(f"No finished table at {self.path}")
             return small_table(self.spark, [], or_empty)
@@ -51,57 +52,68 @@ class StoredTable:
 
     def write(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        version, written = self._write_version(rows)
-        self._commit(version, rows.schema, written)
+        self._commit(self._manifest(), rows.schema, [], self._draft(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        version, written = self._write_version(rows)
-        self._commit(version, rows.schema, self._live_folders() + written)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``. The files of all others are not touched."""
-        if self.partition_by is None:
-            raise ValueError(f"{self.path} was opened without a partition column")
-        version, written = self._write_version(rows)
-        replaced = {posixpath.basename(folder) for folder in written}
-        kept = [folder for folder in self._live_folders() if posixpath.basename(folder) not in replaced]
-        self._commit(version, rows.schema, kept + written)
-
-    def superseded(self) -> list[str]:
-        """Older versions that the table no longer uses. A retention job may remove them."""
-        manifest = self._manifest()
-        if manifest is None:
-            return []
-        in_use = {folder.partition("/")[0] for folder in manifest["folders"]}
-        older = (version for version in self._versions() if version < manifest["version"])
-        return [f"{self.path}/{version}" for version in older if version not in in_use]
-
-    def _write_version(self, rows: DataFrame) -> tuple[str, list[str]]:
-        last = max((int(name.removeprefix(_VERSION_PREFIX)) for name in self._versions()), default=0)
-        version = f"{_VERSION_PREFIX}{last + 1:09d}"
-        target = f"{self.path}/{version}"
+        last = self._manifest()
+        self._commit(last, rows.schema, last["folders"], self._draft(rows))
+
+    def replace_partitions(self, rows: DataFrame | Iterable[DataFrame]) -> None:
+        """Replace the partitions that occur in ``rows``, which may come in lots. Other files are not touched."""
+        last, written = self._manifest(), []
+        for lot in [rows] if isinstance(rows, DataFrame) else rows:
+            written += self._draft(lot)
+        if written:
+            replaced = {posixpath.basename(folder) for folder in written}
+            kept = [folder for folder in last["folders"] if posixpath.basename(folder) not in replaced]
+            self._commit(last, lot.schema, kept, written)
+
+    def _draft(self, rows: DataFrame) -> list[str]:
+        version = f"_version=v{uuid.uuid4().hex[:16]}"
+        target = f"{self.path}/_drafts/{version}"
         rows.write.parquet(target, partitionBy=self.partition_by)
         if self.partition_by is None:
-            return version, [version]
-        partitions = files.list_names(self.spark, target, f"{self.partition_by}=")
-        return version, [f"{version}/{partition}" for partition in partitions]
-
-    def _commit(self, version: str, schema: StructType, folders: list[str]) -> None:
-        manifest = {"version": version, "folders": folders, "schema": schema.jsonValue()}
-        files.publish_text(self.spark, f"{self.path}/{version}/{_MANIFEST}", json.dumps(manifest))
-        log.info("Wrote %s/%s", self.path, version)
-
-    def _versions(self) -> list[str]:
-        return files.list_names(self.spark, self.path, _VERSION_PREFIX)
-
-    def _manifest(self) -> dict | None:
-        for version in reversed(self._versions()):
-            path = f"{self.path}/{version}/{_MANIFEST}"
-            if files.exists(self.spark, path):
-                return json.loads(files.read_text(self.spark, path))
-        return None
-
-    def _live_folders(self) -> list[str]:
-        manifest = self._manifest()
-        return manifest["folders"] if manifest else []
+            return [version]
+        return [f"{version}/{partition}" for partition in files.list_names(self.spark, target, f"{self.partition_by}=")]
+
+    def _commit(self, last: dict, schema: StructType, kept: list[str], written: list[str]) -> None:
+        number, still_used = last["number"] + 1, set(map(_version_of, kept))
+        replaced = set(last["folders"]).difference(kept)
+        retired = {folder if _version_of(folder) in still_used else _version_of(folder) for folder in replaced}
+        moves = [(folder, f"_superseded/{number}/{folder}") for folder in sorted(retired)]
+        moves += [(f"_drafts/{version}", version) for version in sorted(set(map(_version_of, written)))]
+        manifest = {"number": number, "folders": kept + written, "moves": moves, "schema": schema.jsonValue()}
+        files.publish_text(self.spark, self._manifest_path(number), json.dumps(manifest))
+        self._finish_moves(manifest)
+        log.info("Wrote change %d of %s", number, self.path)
+
+    def _finish_moves(self, manifest: dict) -> None:
+        """Whoever opens the table completes the moves of a writer that was stopped after its manifest."""
+        moves = [(f"{self.path}/{source}", f"{self.path}/{target}") for source, target in manifest["moves"]]
+        if moves and files.exists(self.spark, moves[-1][0]):
+            for source, target in moves:
+                files.move(self.spark, source, target)
+
+    def _manifest(self) -> dict:
+        """The newest manifest. They are numbered without gaps, so bisection finds it without listing them."""
+
+        def missing(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        bound = 1
+        while not missing(bound):
+            bound *= 2
+        newest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=missing) - 1
+        if newest == 0:
+            return {"number": 0, "folders": []}
+        manifest = json.loads(files.read_text(self.spark, self._manifest_path(newest)))
+        self._finish_moves(manifest)
+        return manifest
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number}.json"
+
+
+def _version_of(folder: str) -> str:
+    return folder.partition("/")[0]
