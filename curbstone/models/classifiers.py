@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -18,11 +18,13 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbstone.functions.arrays import let
 from curbstone.models.examples import SEED, TrainingSet
-from curbstone.models.features import Encoding, has_all_predictors, text_array
+from curbstone.models.features import Encoding, has_all_predictors
+from curbstone.models.levels import Levels
 from curbstone.session import CONCURRENT_JOBS, run_concurrently
 from curbstone.sources import files
 
@@ -61,7 +63,7 @@ class Classifier:
 
     model: Model | None
     encoding: Encoding
-    counties: Sequence[str]
+    counties: Levels
     targets: Sequence[int]
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -73,13 +75,13 @@ class Classifier:
         if self.model is None:
             nothing = F.lit(None)
             return rows.withColumns({"prediction": nothing.cast("int"), "scores": nothing.cast("array<double>")})
-        scored = self._with_scores(rows.withColumn("features", self.encoding.vector))
+        scored = self._with_scores(self.encoding.with_vector(rows))
         return self._with_prediction(scored).select(*rows.columns, "prediction", "scores")
 
     def predict_county(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_county``; it is null where a predictor is."""
-        county = F.when(has_all_predictors(), F.get(text_array(self.counties), "prediction"))
-        return self.score(rows).select(*rows.columns, county.alias("predicted_county"))
+        scored = self.score(rows).select(*rows.columns, F.when(has_all_predictors(), F.col("prediction")).alias("best"))
+        return self.counties.with_level(scored, "best", "predicted_county").drop("best")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save to a new folder. The description goes last, so a save that was stopped cannot be loaded."""
@@ -87,8 +89,10 @@ class Classifier:
             self.model.save(f"{folder}/model")
         description = {
             "model": None if self.model is None else type(self.model).__name__,
-            "encoding": asdict(self.encoding),
-            "counties": self.counties,
+            "levels": {name: own.save(f"{folder}/levels/{name}") for name, own in self.encoding.levels.items()},
+            "numeric": self.encoding.numeric,
+            "as_counts": self.encoding.as_counts,
+            "counties": self.counties.save(f"{folder}/counties"),
             "targets": self.targets,
         }
         files.publish_text(spark, f"{folder}/classifier.json", json.dumps(description, indent=2))
@@ -98,7 +102,9 @@ class Classifier:
         """The classifier that was saved to ``folder``."""
         saved = json.loads(files.read_text(spark, f"{folder}/classifier.json"))
         model = _MODEL_TYPES[saved["model"]].load(f"{folder}/model") if saved["model"] else None
-        return cls(model, Encoding(**saved["encoding"]), saved["counties"], saved["targets"])
+        levels = {name: Levels.load(spark, f"{folder}/levels/{name}", **own) for name, own in saved["levels"].items()}
+        counties = Levels.load(spark, f"{folder}/counties", **saved["counties"])
+        return cls(model, Encoding(levels, saved["numeric"], saved["as_counts"]), counties, saved["targets"])
 
     def _with_scores(self, rows: DataFrame) -> DataFrame:
         if isinstance(self.model, OneVsRestModel):
@@ -110,26 +116,29 @@ class Classifier:
 
         if isinstance(self.model, NaiveBayesModel):
             # It numbers the classes that it has seen, so their scores have to be put back in their places.
-            scores = [F.lit(float("-inf"))] * len(self.counties)
-            for position, target in enumerate(self.targets):
-                scores[target] = F.col("_seen")[position]
+            def placed(seen: Column) -> Column:
+                every_target = F.sequence(F.lit(0), F.lit(self.counties.count - 1))
+                return F.transform(every_target, lambda target: F.coalesce(seen[target], F.lit(float("-inf"))))
+
             scored = _with_output(self.model, rows, "rawPrediction", "_seen")
-            return scored.withColumn("scores", F.array(*scores))
+            return scored.withColumn("scores", let(F.map_from_arrays(self._target_array(), "_seen"), placed))
 
         scored = _with_output(self.model, rows, "probability", "scores")
-        return scored.withColumn("scores", F.slice("scores", 1, len(self.counties)))
+        return scored.withColumn("scores", F.slice("scores", 1, self.counties.count))
 
     def _with_prediction(self, scored: DataFrame) -> DataFrame:
-        scores = {target: F.get("scores", target) for target in self.targets}
-        winning = F.col("_winning")
-        leaders = [F.when(score >= winning, target) for target, score in scores.items()]
-        with_bar = scored.withColumn("_winning", F.array_max(F.array(*scores.values())) - _TIE)
-        return with_bar.withColumn("prediction", F.coalesce(*leaders))
+        targets, scores = self._target_array(), F.col("scores")
+        winning = F.array_max(F.transform(targets, lambda target: scores[target])) - _TIE
+        leaders = let(winning, lambda bar: F.filter(targets, lambda target: scores[target] >= bar))
+        return scored.withColumn("prediction", F.get(leaders, 0))
+
+    def _target_array(self) -> Column:
+        return F.expr(f"array({', '.join(map(str, self.targets))})")
 
 
 def random_forest(training: TrainingSet, trees: int = 10, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Classifier:
-    """A forest of Gini trees, each grown on a bootstrap sample of the cells."""
-    return _fit(RandomForestClassifier(numTrees=trees, **_tree_settings(max_depth, seed)), training)
+    """A forest of Gini trees, each grown on a bootstrap sample of the tickets."""
+    return _fit(RandomForestClassifier(numTrees=trees, **_tree_settings(max_depth, seed)), training.ticket_by_ticket())
 
 
 def decision_tree(training: TrainingSet, max_depth: int = MAX_DEPTH, seed: int = SEED) -> Classifier:
@@ -150,7 +159,7 @@ def boosted_trees(
     binary = replace(
         training,
         cells=training.cells.withColumn("label", (F.col("label") == target).cast("double")),
-        counties=["other", *training.counties[target : target + 1]],
+        counties=training.counties.one_against_rest(target),
         targets=[0, 1] if training.targets else [],
     )
     return _fit(GBTClassifier(maxIter=steps, **_tree_settings(max_depth, seed)), binary)

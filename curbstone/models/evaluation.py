@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbstone.functions.arrays import text_array
 from curbstone.models.classifiers import CANDIDATES, Classifier, Fit, decision_tree, fit_all, predict_all
 from curbstone.models.examples import Examples, TrainingSet, usable_tickets, with_split
-from curbstone.models.features import PREDICTORS, text_array
+from curbstone.models.features import PREDICTORS
 from curbstone.operators.lookup import lookup
 from curbstone.sources.scratch import materialize
 
@@ -76,13 +77,13 @@ def confusion(usable: DataFrame, candidates: Mapping[str, Fit] = CANDIDATES) ->
         .groupBy(*cell)
         .agg(F.sum("n").alias("n"))
     )
-    counties = F.posexplode(text_array(examples.counties))
-    matrices = (
-        usable.sparkSession.tvf.explode(text_array(list(candidates)))
-        .toDF("model")
-        .select("*", counties.alias("target", "county"))
-        .select("*", counties.alias("prediction", "predicted_county"))
+    counties = examples.counties
+    pairs = (
+        counties.table.select(F.explode(text_array(list(candidates))), "number", "level")
+        .toDF("model", "target", "county")
+        .withColumn("prediction", F.explode(F.sequence(F.lit(0), F.lit(counties.count - 1))))
     )
+    matrices = counties.with_level(pairs, "prediction", "predicted_county")
 
     def share_of(side: str) -> Column:
         return F.try_divide("n", F.sum("n").over(Window.partitionBy("model", side)))

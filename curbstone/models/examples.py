@@ -9,16 +9,9 @@ from pyspark.sql import functions as F
 
 from curbstone.cleaning.counties import with_county
 from curbstone.functions.counties import clean_county
-from curbstone.models.features import (
-    CATEGORICAL,
-    PREDICTORS,
-    Encoding,
-    TooManyLevels,
-    index_in,
-    levels_by_frequency,
-)
+from curbstone.models.features import CATEGORICAL, PREDICTORS, Encoding, nominal
+from curbstone.models.levels import Levels, learn_levels
 from curbstone.operators.counting import count_by
-from curbstone.operators.ranking import frequency_ranks
 from curbstone.sources.scratch import checkpoint, materialize
 
 COUNTY = "violation_county"
@@ -26,6 +19,8 @@ SEED = 42
 TEST_SHARE = 0.2
 
 CELLS_PER_PARTITION = 50_000
+TICKETS_PER_PARTITION = 1_000_000
+TICKETS_PER_PIECE = 10_000
 
 
 def usable_tickets(
@@ -41,12 +36,7 @@ def usable_tickets(
 
 def with_target(usable: DataFrame) -> DataFrame:
     """Add ``target``, which numbers the counties from 0 by falling count."""
-    try:
-        counties = levels_by_frequency(usable, [COUNTY])[COUNTY]
-    except TooManyLevels:
-        named = usable.withColumn("target", F.col(COUNTY))
-        return frequency_ranks(named, ["target"]).encode(named).withColumn("target", F.col("target").cast("int"))
-    return usable.withColumn("target", index_in(counties, F.col(COUNTY)))
+    return learn_levels(usable, [COUNTY])[COUNTY].with_number(usable, COUNTY, "target")
 
 
 def with_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -76,25 +66,36 @@ class TrainingSet:
         cells: the predictors, and ``features``, ``label`` and ``weight``.
         encoding: what made the features. It was learned from these cells alone.
         counties: the county of each target, also of those that these cells lack.
-        targets: the targets that these cells have, ascending.
+        targets: the targets that these cells have, ascending: the classes of a model.
     """
 
     cells: DataFrame
     encoding: Encoding
-    counties: Sequence[str]
+    counties: Levels
     targets: Sequence[int]
 
     def encoded_as(self, encoding: Encoding) -> "TrainingSet":
         """The same cells with other features."""
-        return replace(self, cells=self.cells.withColumn("features", encoding.vector), encoding=encoding)
+        return replace(self, cells=encoding.with_vector(self.cells.drop("features")), encoding=encoding)
+
+    def ticket_by_ticket(self) -> "TrainingSet":
+        """A row of weight 1 for every ticket, for models that sample rows. Heavy cells are spread over tasks."""
+        weight = F.col("weight").cast("bigint")
+        partitions = math.ceil((self.cells.agg(F.sum(weight)).first()[0] or 1) / TICKETS_PER_PARTITION)
+        pieces = self.cells.withColumn("first", F.explode(F.sequence(F.lit(1), weight, F.lit(TICKETS_PER_PIECE))))
+        keys = [*PREDICTORS, "label", "first"]
+        arranged = pieces.repartition(partitions, *keys).sortWithinPartitions(*keys)
+        copies = F.explode(F.sequence("first", F.least(weight, F.col("first") + TICKETS_PER_PIECE - 1)))
+        tickets = arranged.withColumn("copy", copies).withColumn("weight", F.lit(1.0))
+        return replace(self, cells=tickets.drop("first", "copy"))
 
 
 @dataclass(frozen=True)
 class Examples:
     """Usable tickets, reduced to one weighted row for each combination of predictors and county.
 
-    The predictors all come from short code lists, so the number of these cells levels off while the
-    tickets keep growing. The tickets are read once; the hundreds of passes of training read only cells.
+    There are never more cells than tickets, nor than combinations of the predictors' codes. The tickets
+    are read once; the hundreds of passes of training read only cells.
 
     Attributes:
         cells: the predictors, the county, its ``target``, any marks, and ``n``, the tickets like that.
@@ -102,14 +103,14 @@ class Examples:
     """
 
     cells: DataFrame
-    counties: Sequence[str]
+    counties: Levels
 
     @classmethod
     def of(cls, usable: DataFrame, *marks: str) -> "Examples":
         """Count and store the cells, keeping tickets apart that differ in a mark such as ``is_test``."""
         cells = materialize(count_by(usable, [*PREDICTORS, COUNTY, *marks]))
-        counties = levels_by_frequency(cells, [COUNTY], weight="n")[COUNTY]
-        return cls(cells.withColumn("target", index_in(counties, F.col(COUNTY))), counties)
+        counties = learn_levels(cells, [COUNTY], weight="n")[COUNTY]
+        return cls(counties.with_number(cells, COUNTY, "target"), counties)
 
     def where(self, condition: Column) -> "Examples":
         """Some of the cells, with the targets numbered as before."""
@@ -121,17 +122,14 @@ class Examples:
         The cells are put in a fixed order, so that a seed fixes the model, and checkpointed, so that the
         many small jobs of training do not each ship the plan that made them.
         """
-        levels = levels_by_frequency(self.cells, [*CATEGORICAL, COUNTY], weight="n")
-        targets = sorted(self.counties.index(county) for county in levels.pop(COUNTY))
-        encoding = Encoding(levels)
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.counties), 2)}}
-
-        partitions = max(math.ceil(self.cells.count() / CELLS_PER_PARTITION), 1)
-        arranged = self.cells.repartition(partitions, *PREDICTORS).sortWithinPartitions(*self.cells.columns)
-        encoded = arranged.select(
+        encoding = Encoding(learn_levels(self.cells, CATEGORICAL, weight="n"))
+        n_cells, targets = self.cells.agg(F.count("*"), F.sort_array(F.collect_set("target"))).first()
+        partitions = max(math.ceil(n_cells / CELLS_PER_PARTITION), 1)
+        arranged = encoding.with_vector(self.cells).repartition(partitions, *PREDICTORS)
+        encoded = arranged.sortWithinPartitions(*self.cells.columns).select(
             *PREDICTORS,
-            encoding.vector.alias("features"),
-            F.col("target").cast("double").alias("label", metadata=classes),
+            "features",
+            F.col("target").cast("double").alias("label", metadata=nominal(max(self.counties.count, 2))),
             F.col("n").cast("double").alias("weight"),
         )
         return TrainingSet(checkpoint(encoded), encoding, self.counties, targets)

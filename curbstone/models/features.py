@@ -2,106 +2,91 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.operators.counting import commonest_first
+from curbstone.models.levels import Levels
 
 CATEGORICAL = ("day_of_week", "issuing_agency")
 NUMERIC = ("violation_hour", "issuer_precinct", "violation_code")
 PREDICTORS = ("day_of_week", "violation_hour", "issuer_precinct", "issuing_agency", "violation_code")
 
-# Levels become part of a model and of every plan that uses it, so there cannot be any number of them.
-MAX_LEVELS = 10_000
-
-
-class TooManyLevels(ValueError):
-    """A column has more distinct values than a model can hold."""
-
 
 class Slot(NamedTuple):
-    """One position of the feature vector: a numeric predictor, or one ``level`` of a categorical one."""
+    """One position of the feature vector: a numeric predictor, or the ``level`` of this number in a categorical one."""
 
     predictor: str
-    level: str | None = None
-
-    @property
-    def name(self) -> str:
-        return self.predictor if self.level is None else f"{self.predictor}={self.level}"
+    level: int | None
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """A one-hot block for each categorical predictor, followed by the numeric ones.
+    """A one-hot block for each categorical predictor, followed by the numeric ones. Null is encoded as zeros.
 
     Attributes:
-        levels: each categorical predictor's known values in slot order. Any other leaves its block zero.
+        levels: each categorical predictor's known values. Any other leaves its block zero.
         numeric: the predictors that are used as they are.
         as_counts: whether negative numbers are read as 0.
     """
 
-    levels: Mapping[str, Sequence[str]]
+    levels: Mapping[str, Levels]
     numeric: Sequence[str] = NUMERIC
     as_counts: bool = False
 
     @property
-    def slots(self) -> list[Slot]:
-        """What each position of the feature vector stands for."""
-        indicators = [Slot(name, level) for name, levels in self.levels.items() for level in levels]
-        return indicators + [Slot(name) for name in self.numeric]
-
-    def index(self, predictor: str) -> Column:
-        """The number of a row's level; an unknown value gets the one after the last."""
-        return index_in(self.levels[predictor], F.col(predictor))
-
-    @cached_property
-    def array(self) -> Column:
-        """The features as ``array<double>``. A null predictor is encoded as zeros."""
-        blocks = [_one_hot(self.index(name), len(levels)) for name, levels in self.levels.items()]
-        at_least = F.greatest if self.as_counts else F.coalesce
-        numbers = [at_least(F.col(name).cast("double"), F.lit(0.0)) for name in self.numeric]
-        return F.concat(*blocks, F.array(*numbers))
-
-    @cached_property
-    def vector(self) -> Column:
-        """The features as an MLlib vector."""
-        return array_to_vector(self.array)
+    def widths(self) -> dict[str, int]:
+        """The slots that each predictor takes, in order."""
+        return {name: levels.count for name, levels in self.levels.items()} | dict.fromkeys(self.numeric, 1)
+
+    def slot(self, position: int) -> Slot:
+        """What a position of the feature vector stands for."""
+        for name, width in self.widths.items():
+            if position < width:
+                return Slot(name, position if name in self.levels else None)
+            position -= width
+        raise IndexError("The feature vector has no such position")
+
+    def with_array(self, rows: DataFrame) -> DataFrame:
+        """Add ``<predictor>_index`` for each categorical predictor, and ``features`` as ``array<double>``."""
+        blocks = [_one_hot(F.col(f"{name}_index"), levels.count) for name, levels in self.levels.items()]
+        return self._with_indexes(rows).withColumn("features", F.concat(*blocks, F.array(*self._numbers().values())))
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` to a table or a stream, as a sparse MLlib vector."""
+        widths = {name: levels.count for name, levels in self.levels.items() if levels.count}
+        indexes, blocks = ([f"{name}_{part}" for name in widths] for part in ("index", "block"))
+        numbers = self._numbers()
+        encoded = self._with_indexes(rows).withColumns(numbers)
+        for index, width in zip(indexes, widths.values()):
+            encoded = encoded.withMetadata(index, nominal(width + 1))
+        if widths:
+            # The widths are declared, so fitting reads no rows. The slot that it drops is that of unknown values.
+            encoded = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(encoded).transform(encoded)
+        assembled = VectorAssembler(inputCols=[*blocks, *numbers], outputCol="features").transform(encoded)
+        only_width = {"ml_attr": {"num_attrs": sum(self.widths.values())}}
+        return assembled.select(*rows.columns, F.col("features").alias("features", metadata=only_width))
 
     def without(self, predictor: str) -> "Encoding":
         """The same encoding with one predictor left out."""
         levels = {name: values for name, values in self.levels.items() if name != predictor}
         return replace(self, levels=levels, numeric=[name for name in self.numeric if name != predictor])
 
+    def _with_indexes(self, rows: DataFrame) -> DataFrame:
+        for name, levels in self.levels.items():
+            rows = levels.with_number(rows, name, f"{name}_index")
+        return rows
 
-def levels_by_frequency(
-    rows: DataFrame, columns: Sequence[str], weight: str | None = None
-) -> dict[str, list[str]]:
-    """The distinct values of text columns, commonest first and ties in text order.
-
-    Raises ``TooManyLevels`` rather than fetch more than ``MAX_LEVELS`` of them.
-    """
-    weighted = rows.withColumn("n", F.col(weight) if weight else F.lit(1))
-    values = weighted.unpivot("n", list(columns), "column_name", "value")
-    counts = values.groupBy("column_name", "value").agg(F.sum("n").alias("n"))
-    found = counts.orderBy(*commonest_first(["value"])).limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise TooManyLevels(f"More than {MAX_LEVELS} distinct values in {', '.join(columns)}")
-    return {name: [row.value for row in found if row.column_name == name] for name in columns}
-
-
-def index_in(levels: Sequence[str], value: Column) -> Column:
-    """The position of ``value`` among ``levels`` from 0, or their number if it is not one of them."""
-    position = F.array_position(text_array(levels), value).cast("int")
-    return F.when(position > 0, position - 1).otherwise(len(levels))
+    def _numbers(self) -> dict[str, Column]:
+        at_least = F.greatest if self.as_counts else F.coalesce
+        return {f"{name}_number": at_least(F.col(name).cast("double"), F.lit(0.0)) for name in self.numeric}
 
 
-def text_array(values: Sequence[str]) -> Column:
-    """A constant ``array<string>``, also if there are no values."""
-    return F.lit(list(values)).cast("array<string>")
+def nominal(n_values: int) -> dict:
+    """Column metadata that tells MLlib how many values a column of numbers from 0 can have."""
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
 
 
 def has_all_predictors() -> Column:
@@ -110,6 +95,5 @@ def has_all_predictors() -> Column:
 
 
 def _one_hot(index: Column, width: int) -> Column:
-    """Slide a window over a constant row of zeros that has a single 1 in the middle."""
-    zeros = F.array_repeat(F.lit(0.0), width)
-    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), width + 1 - index, width)
+    before, after = (F.array_repeat(F.lit(0.0), count) for count in (index, width - index))
+    return F.slice(F.concat(before, F.array(F.lit(1.0)), after), 1, width)

@@ -1,16 +1,17 @@
 """What the county models have learned, as tables that an analyst can read."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.models.classifiers import decision_tree, naive_bayes, random_forest
+from curbstone.functions.arrays import text_array
+from curbstone.models.classifiers import decision_tree, random_forest
 from curbstone.models.examples import COUNTY, Examples
-from curbstone.models.features import PREDICTORS, text_array
-from curbstone.models.trees import leaf_paths, with_leaf
+from curbstone.models.features import CATEGORICAL, NUMERIC, PREDICTORS
+from curbstone.models.trees import leaf_rules, with_leaf
 from curbstone.operators.counting import commonest
+from curbstone.operators.lookup import lookup
 from curbstone.operators.stacking import small_table
+from curbstone.sources.scratch import materialize
 
 
 def tree_rules(examples: Examples) -> DataFrame:
@@ -20,38 +21,51 @@ def tree_rules(examples: Examples) -> DataFrame:
     and ``correct`` its count.
     """
     tree = decision_tree(examples.for_training())
-    rules = [" AND ".join(turn.condition for turn in path) or "TRUE" for path in leaf_paths(tree)]
     return (
         with_leaf(tree, examples.cells)
-        .groupBy(F.get(text_array(rules), "leaf").alias("leaf_rule"), COUNTY)
+        .groupBy(F.get(text_array(leaf_rules(tree)), "leaf").alias("leaf_rule"), COUNTY)
         .agg(F.sum("n").alias("n"))
         .groupBy("leaf_rule")
         .agg(commonest(COUNTY).alias("county"), F.sum("n").alias("n"), F.max("n").alias("correct"))
     )
 
 
-def bayes_weights(examples: Examples) -> DataFrame:
-    """Fit naive Bayes and list each ``county``'s ``log_prior`` and its ``log_weight`` for each ``feature``.
+def bayes_weights(examples: Examples, smoothing: float = 1.0) -> DataFrame:
+    """Naive Bayes as a table: each ``county``'s ``log_prior`` and its ``log_weight`` for each ``feature``.
 
     A ticket's score for a county is the prior plus the sum of its feature values times their weights.
+    The model is nothing but grouped sums, so it is computed as such, however many features there are.
     """
-    bayes = naive_bayes(examples.for_training())
-    rows = []
-    if bayes.model is not None:
-        for target, prior, weights in zip(bayes.targets, bayes.model.pi, bayes.model.theta.toArray()):
-            county = bayes.counties[target]
-            rows += [(county, slot.name, prior, weight) for slot, weight in zip(bayes.encoding.slots, weights)]
-    columns = "county string, feature string, log_prior double, log_weight double"
-    return small_table(examples.cells.sparkSession, rows, columns)
+    counties = examples.counties
+    indicators = [(F.concat(F.lit(f"{name}="), name), F.lit(1)) for name in CATEGORICAL]
+    numbers = [(F.lit(name), F.greatest(name, F.lit(0))) for name in NUMERIC]
+    amounts = [
+        F.struct(feature.alias("feature"), (value * F.col("n").cast("double")).alias("amount"))
+        for feature, value in indicators + numbers
+    ]
+    each = examples.cells.select("target", F.inline(F.array(*amounts)))
+    sums = materialize(each.groupBy("target", "feature").agg(F.sum("amount").alias("amount")))
+
+    features = sums.select("feature").distinct()
+    all_tickets = counties.table.agg(F.sum(F.col("n") + smoothing)).scalar()
+    per_county = materialize(
+        counties.table.withColumnRenamed("number", "target")
+        .join(sums.groupBy("target").agg(F.sum("amount").alias("total")), "target")
+        .select("target", "level", F.log((F.col("n") + smoothing) / all_tickets).alias("log_prior"), "total")
+    )
+    pairs = features.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(counties.count - 1))))
+    share = (F.coalesce("amount", F.lit(0.0)) + smoothing) / (F.col("total") + smoothing * features.count())
+    return lookup(pairs.join(sums, ["target", "feature"], "left"), per_county, ["target"]).select(
+        F.col("level").alias("county"), "feature", "log_prior", F.log(share).alias("log_weight")
+    )
 
 
 def forest_importance(examples: Examples) -> DataFrame:
     """Fit the county forest and give each ``predictor``'s share of the fall in impurity, over its ``slots``."""
     forest = random_forest(examples.for_training())
-    slots = forest.encoding.slots
-    importances = [0.0] * len(slots) if forest.model is None else forest.model.featureImportances.toArray()
-    shares = {name: [] for name in PREDICTORS}
-    for slot, importance in zip(slots, importances):
-        shares[slot.predictor].append(importance)
-    rows = [(name, len(own), math.fsum(own)) for name, own in shares.items()]
+    importances = [] if forest.model is None else forest.model.featureImportances.toArray().tolist()
+    shares = dict.fromkeys(PREDICTORS, 0.0)
+    for position, importance in enumerate(importances):
+        shares[forest.encoding.slot(position).predictor] += importance
+    rows = [(name, forest.encoding.widths[name], share) for name, share in shares.items()]
     return small_table(examples.cells.sparkSession, rows, "predictor string, slots int, importance double")

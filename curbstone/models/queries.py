@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from curbstone.cleaning.prepare import YEARS, read_prepared
 from curbstone.functions.counties import legacy_county
-from curbstone.models import classifiers, clusters, evaluation, inspection, scoring, tuning
+from curbstone.models import classifiers, clusters, evaluation, forecast, inspection, scoring, tuning
 from curbstone.models.examples import Examples, stored_split, usable_tickets, with_target
-from curbstone.models.features import CATEGORICAL, Encoding, levels_by_frequency
+from curbstone.models.features import CATEGORICAL, Encoding
+from curbstone.models.levels import learn_levels
+from curbstone.reports.series import daily_county_series
+from curbstone.sources.calendars import holiday_calendar
 from curbstone.sources.scratch import scratch_folder
-from curbstone.sources.tables import read_ticket_feed
+from curbstone.sources.tables import read_holidays, read_ticket_feed
 
 BUSIEST_COUNTY = 0
 
@@ -102,7 +105,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_new_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's tickets in the encoding learned from the model input; unseen categories are all zeros."""
-    encoding = Encoding(levels_by_frequency(_usable(spark, data_dir), CATEGORICAL))
+    encoding = Encoding(learn_levels(_usable(spark, data_dir), CATEGORICAL))
     return scoring.encode_deliveries(read_ticket_feed(spark, data_dir), encoding)
 
 
@@ -119,5 +122,11 @@ def street_hour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_profiles(clusters.hour_profiles(read_prepared(spark, data_dir)))
 
 
+def forecast_daily_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's daily tickets of 2022, forecast from the two years before, beside what happened."""
+    days = daily_county_series(read_prepared(spark, data_dir))
+    return forecast.forecast_year(days, holiday_calendar(read_holidays(spark, data_dir)), max(YEARS))
+
+
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_tickets(read_prepared(spark, data_dir))

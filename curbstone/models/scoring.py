@@ -1,6 +1,7 @@
 """Applying what was learned from the stored tickets to newly delivered ones."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbstone.cleaning.counties import with_county
 from curbstone.cleaning.prepare import parse_tickets
@@ -17,12 +18,8 @@ def delivered_predictors(deliveries: DataFrame) -> DataFrame:
 def encode_deliveries(deliveries: DataFrame, encoding: Encoding) -> DataFrame:
     """The level numbers and the ``features`` of each delivery that has all predictors."""
     complete = delivered_predictors(deliveries).dropna(subset=PREDICTORS)
-    return complete.select(
-        "delivery_id",
-        encoding.index("day_of_week").alias("weekday_index"),
-        encoding.index("issuing_agency").alias("agency_index"),
-        encoding.array.alias("features"),
-    )
+    indexes = F.col("day_of_week_index").alias("weekday_index"), F.col("issuing_agency_index").alias("agency_index")
+    return encoding.with_array(complete).select("delivery_id", *indexes, "features")
 
 
 def predict_counties(predictors: DataFrame, classifier: Classifier) -> DataFrame:

@@ -21,33 +21,47 @@ class Turn(NamedTuple):
     threshold: float
     left: bool
 
-    @property
-    def condition(self) -> str:
-        """The step as a comparison in standard SQL."""
-        if self.slot.level is None:
-            return f"{self.slot.predictor} {'<=' if self.left else '>'} {math.floor(self.threshold)}"
-        literal = self.slot.level.replace("'", "''")
-        return f"{self.slot.predictor} {'<>' if self.left else '='} '{literal}'"
-
 
 def leaf_paths(tree: Classifier) -> list[tuple[Turn, ...]]:
     """The way to each leaf, by leaf number. The printed form is PySpark's only view of a tree's nodes."""
     if tree.model is None:
         return [()]
-    slots = tree.encoding.slots
     paths, path = [], []
     for indent, branch, feature, threshold in _TREE_LINE.findall(tree.model.toDebugString):
         del path[len(indent) :]
         if branch:
-            path.append(Turn(slots[int(feature)], float(threshold), branch == "If"))
+            path.append(Turn(tree.encoding.slot(int(feature)), float(threshold), branch == "If"))
         else:
             paths.append(tuple(path))
     return paths
 
 
+def leaf_rules(tree: Classifier) -> list[str]:
+    """The way to each leaf as an SQL condition, by leaf number."""
+    paths = leaf_paths(tree)
+    used = {turn.slot for path in paths for turn in path}
+    values = {
+        name: levels.fetch([slot.level for slot in used if slot.predictor == name])
+        for name, levels in tree.encoding.levels.items()
+    }
+
+    def condition(turn: Turn) -> str:
+        predictor, level = turn.slot
+        if level is None:
+            return f"{predictor} {'<=' if turn.left else '>'} {math.floor(turn.threshold)}"
+        return f"{predictor} {'<>' if turn.left else '='} {_sql_text(values[predictor][level])}"
+
+    return [" AND ".join(map(condition, path)) or "TRUE" for path in paths]
+
+
 def with_leaf(tree: Classifier, rows: DataFrame) -> DataFrame:
     """Add the number of the ``leaf`` that each row falls into."""
     if tree.model is None:
         return rows.withColumn("leaf", F.lit(0))
-    placed = tree.model.transform(rows.withColumn("features", tree.encoding.vector), {tree.model.leafCol: "leaf"})
+    placed = tree.model.transform(tree.encoding.with_vector(rows), {tree.model.leafCol: "leaf"})
     return placed.select(*rows.columns, F.col("leaf").cast("int"))
+
+
+def _sql_text(value: str) -> str:
+    """A text in SQL. Spark and the standard disagree about backslashes in literals, so those are spelled out."""
+    return " || chr(92) || ".join("'" + part.replace("'", "''") + "'" for part in value.split("\\"))

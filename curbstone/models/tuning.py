@@ -7,9 +7,9 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbstone.functions.arrays import text_array
 from curbstone.models.classifiers import decision_tree
 from curbstone.models.examples import Examples, with_folds
-from curbstone.models.features import text_array
 from curbstone.models.trees import leaf_paths, with_leaf
 from curbstone.operators.stacking import small_table, stack
 from curbstone.session import run_concurrently

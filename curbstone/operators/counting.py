@@ -14,12 +14,20 @@ def count_by(rows: DataFrame, keys: Sequence[str | Column], of: str = "*") -> Da
 
 
 def value_counts(
-    rows: DataFrame, columns: Sequence[str], per: Sequence[str] = (), value_type: str = "string"
+    rows: DataFrame,
+    columns: Sequence[str],
+    per: Sequence[str] = (),
+    value_type: str = "string",
+    weight: str | None = None,
 ) -> DataFrame:
-    """Count the values of several columns in one scan: ``per``, ``column_name``, ``value``, ``n``."""
+    """Count the values of several columns in one scan: ``per``, ``column_name``, ``value``, ``n``.
+
+    Each row counts once, or as often as its column ``weight`` says.
+    """
     # Columns go by their position until they are counted: a shorter key makes counting a third faster.
     values = F.posexplode(F.array(*[F.col(name).cast(value_type) for name in columns]))
-    counts = count_by(rows.select(*per, values.alias("position", "value")), [*per, "position", "value"])
+    weighted = rows.select(*per, values.alias("position", "value"), (F.col(weight) if weight else F.lit(1)).alias("n"))
+    counts = weighted.groupBy(*per, "position", "value").agg(F.sum("n").alias("n"))
     return counts.select(*per, F.get(F.lit(list(columns)), "position").alias("column_name"), "value", "n")
 
 

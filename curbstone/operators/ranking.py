@@ -20,10 +20,12 @@ class Ranks:
     Attributes:
         table: ``column_name``, ``value``, ``n`` (rows with that value) and ``rank``.
         sizes: the bytes that each column takes in ``table``.
+        counts: the number of each column's values.
     """
 
     table: DataFrame
     sizes: Mapping[str, int]
+    counts: Mapping[str, int]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace the values of the ranked columns by their ranks.
@@ -41,9 +43,9 @@ class Ranks:
         return rows
 
 
-def frequency_ranks(rows: DataFrame, columns: Sequence[str]) -> Ranks:
+def frequency_ranks(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> Ranks:
     """Number each column's values, as text, from 0 for the commonest; ties go by the text."""
-    counts = value_counts(rows, columns).dropna(subset="value")
+    counts = value_counts(rows, columns, weight=weight).dropna(subset="value")
     return _weight_before(counts, columns, commonest_first(["value"]), weight=F.lit(1))
 
 
@@ -96,12 +98,13 @@ def _weight_before(
 ) -> Ranks:
     counts = materialize(counts)
     entry_bytes = row_bytes(counts.select("value", "n"))
-    measured = dict(counts.groupBy("column_name").agg(F.sum(entry_bytes)).collect())
-    sizes = {name: measured.get(name, 0) for name in columns}
+    sizes, n_values = dict.fromkeys(columns, 0), dict.fromkeys(columns, 0)
+    for name, size, count in counts.groupBy("column_name").agg(F.sum(entry_bytes), F.count("*")).collect():
+        sizes[name], n_values[name] = size, count
     if fits_in_memory(counts.sparkSession, max(sizes.values())):
         rank = _sum_before(weight, Window.partitionBy("column_name").orderBy(*order))
-        return Ranks(counts.withColumn("rank", rank), sizes)
-    return Ranks(with_total_before(counts, "rank", weight, "column_name", order), sizes)
+        return Ranks(materialize(counts.withColumn("rank", rank)), sizes, n_values)
+    return Ranks(with_total_before(counts, "rank", weight, "column_name", order), sizes, n_values)
 
 
 def _sum_before(weight: Column, window: WindowSpec) -> Column:

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 from functools import partial
 
 import numpy as np
@@ -16,7 +18,7 @@ from curbstone.models.examples import Examples, usable_tickets, with_folds
 from curbstone.models.features import PREDICTORS
 from curbstone.operators.stacking import small_table
 from curbstone.statements import has_statement, load_statement
-from tests.support import ask, assert_same_rows, duck, frame, ticket, tuples
+from tests.support import ask, assert_same_rows, delivery, duck, frame, ticket, tuples, write_tables
 
 # By how much each model must beat always guessing the commonest county.
 MARGINS = {"random_forest": 0.1, "decision_tree": 0.35, "naive_bayes": 0.0, "one_vs_rest": 0.35}
@@ -24,14 +26,28 @@ MARGINS = {"random_forest": 0.1, "decision_tree": 0.35, "naive_bayes": 0.0, "one
 # For tests of the plumbing, where the quality of the boosted trees does not matter.
 QUICK = {**classifiers.CANDIDATES, "one_vs_rest": partial(classifiers.one_vs_rest, steps=2, max_depth=2)}
 
+HELD_TO_ACCURACY = (
+    "compare_models",
+    "combined_predictions",
+    "model_confusion",
+    "next_year_backtest",
+    "one_vs_rest_county",
+    "boosted_trees_binary",
+    "predictor_ablation",
+    "tune_tree_depth",
+    "random_forest_county",
+    "forest_feature_importance",
+    "score_new_tickets",
+    "street_hour_clusters",
+)
+
 
 def model_input(data_dir):
     return duck(data_dir).sql(load_statement("models", "model_input")).fetchall()
 
 
-def split_of(result, data_dir):
+def split_of(rows, data_dir):
     """The training and test rows of a result, after checking that together they are the model input."""
-    rows = result.collect()
     assert_same_rows([row[:8] for row in rows], model_input(data_dir))
     tested = [row for row in rows if row.is_test]
     assert abs(len(tested) - len(rows) / 5) <= 2 * math.sqrt(len(rows))
@@ -56,24 +72,67 @@ def small_examples(spark, small_dir):
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_split_is_even_within_every_group_and_among_copies(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    trained, tested = split_of(queries.train_test_split(spark, data_dir), data_dir)
+    trained, tested = split_of(queries.train_test_split(spark, data_dir).collect(), data_dir)
     for column in ("target", "day_of_week"):
         drawn = Counter(row[column] for row in tested)
         for value, n in Counter(row[column] for row in trained + tested).items():
             assert abs(drawn[value] - n / 5) <= 2 * math.sqrt(n) + 1
 
 
-def test_any_number_of_counties_can_be_numbered(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(features, "MAX_LEVELS", 2)
-    assert_same_rows(tuples(queries.model_input(spark, awkward_dir)), model_input(awkward_dir))
-    with pytest.raises(features.TooManyLevels):
-        queries.compare_models(spark, awkward_dir)
+@pytest.fixture(scope="module")
+def wide_dir(tmp_path_factory):
+    tickets = [ticket(issuing_agency=f"A{i}") for i in range(10_050)]
+    tickets += [ticket(issuing_agency="it's \\", violation_county="Q")] * 300
+    feed = [delivery(1, issuing_agency="A77"), delivery(2, issuing_agency="unseen")]
+    return write_tables(tmp_path_factory.mktemp("agencies"), tickets=tickets, ticket_feed=feed)
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "learnable_dir"])
-def test_all_models_beat_the_baseline(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    rows = queries.compare_models(spark, data_dir).collect()
+class TestManyLevels:
+    @pytest.mark.parametrize("name", ["encode_new_tickets", "naive_bayes_weights"])
+    def test_every_agency_gets_its_slot(self, spark, wide_dir, name):
+        expected = duck(wide_dir).sql(load_statement("models", name)).fetchall()
+        assert_same_rows(tuples(queries_of("models")[name](spark, wide_dir)), expected)
+
+    def test_the_tree_finds_the_telling_agency_and_spark_can_run_its_rules(self, spark, wide_dir):
+        leaves = queries.decision_tree_rules(spark, wide_dir).collect()
+        assert {leaf.county: leaf.correct for leaf in leaves} == {"K": 10_050, "Q": 300}
+        for leaf in leaves:
+            assert read_prepared(spark, wide_dir).where(leaf.leaf_rule).count() == leaf.n
+            assert ask(wide_dir, f"SELECT count(*) FROM usable WHERE {leaf.leaf_rule}") == [(leaf.n,)]
+
+    def test_any_number_of_counties_can_be_numbered(self, spark, tmp_path, nothing_fits):
+        wide_dir = write_tables(tmp_path, tickets=[ticket(violation_county=f"C{i % 10_050}") for i in range(11_000)])
+        assert_same_rows(tuples(queries.model_input(spark, wide_dir)), model_input(wide_dir))
+
+
+def test_the_forest_samples_tickets_rather_than_cells(spark, tmp_path):
+    counties, tickets = ["K", "Q", "B", "R", "NY"], []
+    for precinct, county in enumerate(counties):
+        tickets += [ticket(issuer_precinct=precinct, violation_county=county)] * 1900
+        tickets += [ticket(issuer_precinct=precinct, violation_county=counties[precinct - 1])] * 100
+    tested = queries.random_forest_county(spark, write_tables(tmp_path, tickets=tickets)).where("is_test").collect()
+    assert sum(row.prediction == row.target for row in tested) >= 0.9 * len(tested)
+
+
+@pytest.fixture(scope="module", params=["medium_dir", "learnable_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def fitted(spark, data_dir):
+    """The rows of the queries that are held to an accuracy. They run side by side, since each leaves cores idle."""
+
+    def rows(name):
+        return queries_of("models")[name](spark, data_dir).collect()
+
+    with ThreadPoolExecutor(4) as pool:
+        running = {name: pool.submit(rows, name) for name in HELD_TO_ACCURACY}
+    return lambda name: running[name].result()
+
+
+def test_all_models_beat_the_baseline(fitted, data_dir):
+    rows = fitted("compare_models")
     assert [row.model for row in rows] == list(MARGINS)
     for row in rows:
         assert row.input_rows == len(model_input(data_dir))
@@ -81,8 +140,18 @@ def test_all_models_beat_the_baseline(spark, request, folder):
         assert row.accuracy - row.baseline >= MARGINS[row.model]
 
 
-def test_predictions_line_up_with_their_tickets(spark, learnable_dir):
-    trained, tested = split_of(queries.combined_predictions(spark, learnable_dir), learnable_dir)
+def test_the_diagonal_of_each_confusion_matrix_beats_the_baseline(fitted):
+    for model, margin in MARGINS.items():
+        true, right = Counter(), 0
+        for cell in fitted("model_confusion"):
+            if cell.model == model:
+                true[cell.county] += cell.n
+                right += cell.n * (cell.county == cell.predicted_county)
+        assert right - max(true.values()) >= margin * true.total()
+
+
+def test_predictions_line_up_with_their_tickets(fitted, data_dir):
+    trained, tested = split_of(fitted("combined_predictions"), data_dir)
     for model, margin in MARGINS.items():
         assert all(row[model] is None for row in trained)
         assert gain(tested, model) >= margin
@@ -90,7 +159,7 @@ def test_predictions_line_up_with_their_tickets(spark, learnable_dir):
 
 def test_naive_bayes_follows_its_formula_on_awkward_rows(spark, awkward_dir, nothing_fits):
     split = queries.train_test_split(spark, awkward_dir)
-    trained, tested = split_of(evaluation.held_out_scores(split, classifiers.naive_bayes), awkward_dir)
+    trained, tested = split_of(evaluation.held_out_scores(split, classifiers.naive_bayes).collect(), awkward_dir)
 
     def counts(row):
         numbers = {name: max(row[name], 0) for name in features.NUMERIC}
@@ -110,8 +179,8 @@ def test_naive_bayes_follows_its_formula_on_awkward_rows(spark, awkward_dir, not
         assert row.scores[row.prediction] == max(row.scores)
 
 
-def test_forest_gives_a_probability_for_every_county(spark, learnable_dir):
-    trained, tested = split_of(queries.random_forest_county(spark, learnable_dir), learnable_dir)
+def test_forest_gives_a_probability_for_every_county(fitted, data_dir):
+    trained, tested = split_of(fitted("random_forest_county"), data_dir)
     counties = len({row.target for row in trained + tested})
     assert all(row.prediction is None and row.probabilities is None for row in trained)
     for row in tested:
@@ -120,15 +189,15 @@ def test_forest_gives_a_probability_for_every_county(spark, learnable_dir):
     assert gain(tested, "prediction") >= MARGINS["random_forest"]
 
 
-def test_one_vs_rest_takes_the_highest_score(spark, learnable_dir):
-    trained, tested = split_of(queries.one_vs_rest_county(spark, learnable_dir), learnable_dir)
+def test_one_vs_rest_takes_the_highest_score(fitted, data_dir):
+    trained, tested = split_of(fitted("one_vs_rest_county"), data_dir)
     assert {len(row.scores) for row in tested} == {max(row.target for row in trained) + 1}
     assert all(row.scores[row.prediction] == max(row.scores) for row in tested)
     assert gain(tested, "prediction") >= MARGINS["one_vs_rest"]
 
 
-def test_boosted_trees_separate_the_busiest_county(spark, learnable_dir):
-    trained, tested = split_of(queries.boosted_trees_binary(spark, learnable_dir), learnable_dir)
+def test_boosted_trees_separate_the_busiest_county(fitted, data_dir):
+    trained, tested = split_of(fitted("boosted_trees_binary"), data_dir)
     assert all(row.label == (row.target == 0) for row in trained + tested)
     assert all(row.prediction == (row.score > 0.5) for row in tested)
     others, busiest = (np.array([row.score for row in tested if row.label == label]) for label in (0, 1))
@@ -150,11 +219,11 @@ def test_confusion_matrices_are_complete(spark, awkward_dir):
         assert cell.share_of_predicted == (cell.n / of_predicted if of_predicted else None)
 
 
-def test_models_still_work_a_year_later(spark, learnable_dir):
-    sizes = usable_tickets(read_prepared(spark, learnable_dir), "year").agg(
+def test_models_still_work_a_year_later(spark, fitted, data_dir):
+    sizes = usable_tickets(read_prepared(spark, data_dir), "year").agg(
         F.count_if(F.col("year") < 2022), F.count_if(F.col("year") == 2022)
     )
-    for row in queries.next_year_backtest(spark, learnable_dir).collect():
+    for row in fitted("next_year_backtest"):
         assert [(row.train_rows, row.test_rows)] == tuples(sizes)
         assert row.accuracy - row.baseline >= MARGINS[row.model]
 
@@ -171,15 +240,15 @@ def test_backtest_without_training_rows_has_no_shares(spark):
     assert tuples(result) == [(model, 0, 1, None, None) for model in MARGINS]
 
 
-def test_the_precinct_gives_the_county_away(spark, learnable_dir):
-    rows = {row.left_out: row for row in queries.predictor_ablation(spark, learnable_dir).collect()}
+def test_the_precinct_gives_the_county_away(fitted):
+    rows = {row.left_out: row for row in fitted("predictor_ablation")}
     assert set(rows) == {"none", *PREDICTORS} and rows["none"].accuracy >= 0.7
     assert all(row.accuracy_drop == rows["none"].accuracy - row.accuracy for row in rows.values())
     assert rows["issuer_precinct"].accuracy_drop == max(row.accuracy_drop for row in rows.values()) >= 0.25
 
 
-def test_cross_validation_chooses_the_best_depth(spark, learnable_dir):
-    rows = queries.tune_tree_depth(spark, learnable_dir).collect()
+def test_cross_validation_chooses_the_best_depth(fitted):
+    rows = fitted("tune_tree_depth")
     assert [row.max_depth for row in rows] == [1, 3, 5, 7, 9]
     assert all(row.accuracy == pytest.approx(sum(row.fold_accuracy) / 3) for row in rows)
     [chosen] = [row for row in rows if row.chosen]
@@ -198,9 +267,9 @@ def test_a_cut_tree_is_as_accurate_as_one_fitted_to_that_depth(spark, awkward_di
         assert row.input_rows == len(model_input(awkward_dir))
 
 
-def test_forest_importances_add_up(spark, learnable_dir):
-    rows = {row.predictor: row for row in queries.forest_feature_importance(spark, learnable_dir).collect()}
-    agencies = len({row[4] for row in model_input(learnable_dir)})
+def test_forest_importances_add_up(fitted, data_dir):
+    rows = {row.predictor: row for row in fitted("forest_feature_importance")}
+    agencies = len({row[4] for row in model_input(data_dir)})
     assert [rows[name].slots for name in PREDICTORS] == [7, 1, 1, agencies, 1]
     assert sum(row.importance for row in rows.values()) == pytest.approx(1)
     assert rows["issuer_precinct"].importance > max(rows["day_of_week"].importance, rows["violation_hour"].importance)
@@ -219,10 +288,10 @@ def test_tree_rules_divide_the_tickets_as_they_say(spark, request, folder, margi
     assert sum(leaf.correct for leaf in leaves) - commonest >= margin * len(matches)
 
 
-def test_new_tickets_are_scored_by_the_saved_tree(spark, learnable_dir):
-    rows = queries.score_new_tickets(spark, learnable_dir).collect()
+def test_new_tickets_are_scored_by_the_saved_tree(fitted, data_dir):
+    rows = fitted("score_new_tickets")
     complete = " AND ".join(f"{name} IS NOT NULL" for name in PREDICTORS)
-    expected = ask(learnable_dir, f"SELECT delivery_id, summons_number, county, {complete} FROM deliveries")
+    expected = ask(data_dir, f"SELECT delivery_id, summons_number, county, {complete} FROM deliveries")
     assert_same_rows([(*row[:3], row.predicted_county is not None) for row in rows], expected)
     both = [row for row in rows if row.county and row.predicted_county]
     right = sum(row.county == row.predicted_county for row in both)
@@ -231,10 +300,10 @@ def test_new_tickets_are_scored_by_the_saved_tree(spark, learnable_dir):
 
 @pytest.mark.parametrize("name", QUICK)
 def test_saved_classifier_predicts_what_mllib_does(spark, small_examples, tmp_path, name):
-    fitted = QUICK[name](small_examples.for_training())
-    fitted.save(spark, str(tmp_path))
+    trained = QUICK[name](small_examples.for_training())
+    trained.save(spark, str(tmp_path))
     scored = classifiers.predict_all({"ours": classifiers.Classifier.load(spark, str(tmp_path))}, small_examples.cells)
-    both = fitted.model.transform(scored.withColumn("features", fitted.encoding.vector))
+    both = trained.model.transform(trained.encoding.with_vector(scored))
     assert all(row.ours == row.prediction for row in both.select("ours", "prediction").collect())
 
 
@@ -260,11 +329,30 @@ def test_no_tickets_is_no_error(spark, empty_dir, name):
     assert all(row.asDict().get("accuracy") is None for row in rows)
 
 
+@pytest.mark.parametrize("days_off", [["2020-07-04", "2021-12-25", "2022-07-04"], ["2022-07-04"]])
+def test_the_forecast_recovers_a_pattern_of_weekdays_months_and_holidays(spark, tmp_path, days_off):
+    def usual(day):
+        return (day.weekday() == 0) + 2 * (day.month == 3)
+
+    days = [date(2020, 1, 1) + timedelta(i) for i in range(731)]
+    counts = Counter({day: usual(day) + 5 * (str(day) in days_off) for day in days})
+    tickets = [ticket(issue_date=f"{day:%m/%d/%Y}") for day in counts.elements()]
+    tickets += [ticket(issue_date="1/1/2022", violation_county="Q")] * 2
+    folder = write_tables(tmp_path, tickets=tickets, holidays=[{"public_holiday": day} for day in days_off])
+    rows = queries.forecast_daily_tickets(spark, folder).collect()
+    assert len(rows) == 2 * 365
+    for row in rows:
+        assert row.is_holiday == (row.issue_date == date(2022, 7, 4))
+        expected = usual(row.issue_date) + 5 * (row.is_holiday and len(days_off) > 1) if row.county == "K" else 0
+        assert (row.forecast, row.train_rmse) == pytest.approx((expected, 0), abs=1e-9)
+        assert row.county == "K" or row.test_rmse == pytest.approx(math.sqrt(4 / 365))
+
+
 class TestStreetClusters:
-    def test_streets_lie_nearest_to_their_own_mean(self, spark, learnable_dir):
-        rows = queries.street_hour_clusters(spark, learnable_dir).collect()
+    def test_streets_lie_nearest_to_their_own_mean(self, fitted, data_dir):
+        rows = fitted("street_hour_clusters")
         hours = ask(
-            learnable_dir,
+            data_dir,
             """SELECT street_name, list(violation_hour) FROM prepared
                WHERE street_name IS NOT NULL AND violation_hour IS NOT NULL GROUP BY ALL HAVING count(*) >= 10""",
         )
