@@ -139,7 +139,8 @@ split_lines AS (
             CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
             FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ] AS fields
-    FROM extract_lines
+    FROM (SELECT * REPLACE (if(line_no = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text) AS line_text)
+          FROM extract_lines)
     WHERE trim(line_text, ' ') <> ''
 ),
 data_lines AS (

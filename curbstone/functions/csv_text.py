@@ -14,6 +14,11 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
+def without_byte_order_mark(line: Column) -> Column:
+    """The first line of a file as Spark's readers see it."""
+    return F.regexp_replace(line, "^\ufeff", "")
+
+
 def split_fields(line: Column) -> Column:
     """All fields of a line, unquoted. Unlike ``from_csv``, this needs no field count in advance."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.functions.csv_text import fiscal_year_in, is_blank, split_fields
+from curbstone.functions.csv_text import fiscal_year_in, is_blank, split_fields, without_byte_order_mark
 from curbstone.operators.lookup import lookup
 from curbstone.sources.extracts import VISIBLE_CHARACTER
 from curbstone.sources.layouts import layout_of, to_tickets
@@ -30,7 +30,10 @@ class ExtractArchive:
 
     @classmethod
     def open(cls, lines: DataFrame) -> "ExtractArchive":
-        """Find the header of every file, in one pass over the lines."""
+        """Find the header of every file, in one pass over the lines. A file's byte-order mark is dropped."""
+        text = F.col("line_text")
+        unmarked = F.when(F.col("line_no") == 1, without_byte_order_mark(text)).otherwise(text)
+        lines = lines.withColumn("line_text", unmarked)
         filled_line = F.when(~is_blank(F.col("line_text")), F.struct("line_no", "line_text"))
         files = (
             lines.groupBy("file_name")
@@ -46,7 +49,7 @@ class ExtractArchive:
                 "last_line_no",
                 F.col("first.line_no").alias("header_line_no"),
                 F.col("first.line_text").alias("header_text"),
-                split_fields(F.col("first.line_text")).alias("header"),
+                split_fields(without_byte_order_mark(F.col("first.line_text"))).alias("header"),
             )
             .withColumn("layout", layout_of(F.col("header")))
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbstone.functions.csv_text import fiscal_year_in, split_fields
 from curbstone.operators.lookup import lookup, row_bytes
+from curbstone.session import side_session
 from curbstone.sources.layouts import layout_of, to_tickets
 from curbstone.sources.scratch import materialize
 
@@ -21,6 +22,9 @@ CSV_OPTIONS = {
 # Spark's CSV reader skips a line unless it has a character other than spaces and control characters.
 VISIBLE_CHARACTER = r"[^\x00-\x20]"
 
+# When opening a file is said to cost as much as a task may read, every file is one task.
+_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 
 def read_extracts(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read CSV extracts, each by its own header: the source columns, ``fiscal_year`` and ``file_name``.
@@ -59,17 +63,31 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_OPTIONS).csv(path)
 
 
+def write_extracts(tickets: DataFrame, path: str, name: str = "tickets") -> None:
+    """Write raw tickets to a new folder as one CSV extract per fiscal year, as ``read_extracts`` takes them."""
+    file_name = F.concat_ws("_fy", F.lit(name), F.col("fiscal_year").cast("string"))
+    tickets.withColumn("file_name", file_name).write.options(**CSV_OPTIONS).partitionBy("file_name").csv(path)
+
+
 def _read_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per file with its ``header`` fields, from a plain text scan that parses nothing else."""
-    opening_lines = (
-        spark.read.text(paths, recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(VISIBLE_CHARACTER))
-        .select("_metadata.file_path", "_metadata.file_size", "value", F.monotonically_increasing_id())
-        .toDF("path", "bytes", "line", "position")
+    """One row per file with its ``header`` fields. Only the start of each file is read."""
+    lines = (
+        side_session(spark, _TASK_PER_FILE)
+        .read.text(paths, recursiveFileLookup=True)
+        .where(F.col("value").rlike(VISIBLE_CHARACTER))
+        .select("_metadata.file_path", "_metadata.file_size", "value")
     )
-    header = split_fields(F.min_by("line", "position")).alias("header")
-    headers = opening_lines.groupBy("path", "bytes").agg(header)
-    return materialize(headers.withColumn("file_name", _extract_name(F.col("path"))))
+    first_lines = _first_row_of_each_task(lines).toDF("path", "bytes", "line")
+    header, file_name = split_fields(F.col("line")).alias("header"), _extract_name(F.col("path")).alias("file_name")
+    return materialize(first_lines.select("path", "bytes", header, file_name).hint("rebalance"), read_in=spark)
+
+
+def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """The half of ``limit(1)`` that stops each task early. PySpark has no method of its own for it."""
+    spark = rows.sparkSession
+    sql = spark._jvm.org.apache.spark.sql
+    per_task_limit = rows.limit(1)._jdf.queryExecution().analyzed().child()
+    return DataFrame(sql.classic.Dataset.ofRows(spark._jsparkSession, per_task_limit), spark)
 
 
 def _extract_name(uri: Column) -> Column:

@@ -1,19 +1,21 @@
 """Stored tables, scratch space and CSV extracts. The extracts and their flaws are made up for the tests."""
 
 import gzip
+import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from curbstone.schema import TICKETS
-from curbstone.sources import scratch
+from curbstone.quality.extracts import infer_schemas, judge_lines
+from curbstone.sources import files, scratch
 from curbstone.sources.archive import ExtractArchive
-from curbstone.sources.extracts import read_extracts, write_csv
+from curbstone.sources.extracts import read_extracts, write_extracts
 from curbstone.sources.feed import batches_by_receipt
 from curbstone.sources.store import StoredTable
 from curbstone.sources.tables import read_extract_lines, read_ticket_feed, read_tickets
-from tests.support import assert_same_rows, setting, tuples
+from tests.support import assert_same_rows, frame, lines_of, setting, stopping, tuples
 
 
 def numbered(spark, first, last):
@@ -60,11 +62,33 @@ class TestStoredTable:
         table.write(numbered(spark, 0, 0))
         assert table.exists() and table.read().columns == ["part", "id"] and table.read().isEmpty()
 
-    def test_only_unused_versions_are_superseded(self, spark, table):
+    def test_a_plain_reader_sees_only_the_current_rows(self, spark, table):
+        def plainly():
+            return sorted(row.id for row in spark.read.parquet(files.escape_glob(table.path)).collect())
+
+        table.write(numbered(spark, 0, 4))
+        assert plainly() == [0, 1, 2, 3]
         table.replace_partitions(numbered(spark, 7, 8))
-        assert table.superseded() == []
+        with stopping(after=0):
+            table.write(numbered(spark, 20, 30))
+        assert plainly() == [0, 2, 7]
         table.replace_partitions(numbered(spark, 8, 9))
-        assert [Path(folder).name for folder in table.superseded()] == ["_version=000000001"]
+        assert plainly() == [7, 8]
+
+    def test_a_write_stopped_after_its_manifest_is_finished_by_the_next_reader(self, spark, table):
+        with mock.patch.object(files, "move", side_effect=OSError("stopped")), pytest.raises(OSError):
+            table.write(numbered(spark, 7, 8))
+        assert tuples(table.read()) == [(1, 7)]
+
+    def test_opening_does_not_go_through_the_history(self, table):
+        manifests = Path(table.path) / "_manifests"
+        first = json.loads((manifests / "1.json").read_text())
+        for number in range(2, 3001):
+            folders = first["folders"][: 1 if number == 3000 else 2]
+            (manifests / f"{number}.json").write_text(json.dumps({**first, "number": number, "folders": folders}))
+        with mock.patch.object(files, "exists", wraps=files.exists) as exists:
+            assert table.read().count() == 2
+        assert exists.call_count < 30
 
     def test_missing_table(self, spark, tmp_path):
         table = StoredTable(spark, str(tmp_path / "missing"))
@@ -129,10 +153,29 @@ class TestExtracts:
 
     def test_written_tickets_can_be_loaded_again(self, spark, small_dir, tmp_path):
         tickets = read_tickets(spark, small_dir)
-        write_csv(tickets, str(tmp_path / "csv"))
-        columns = [name for name in TICKETS.names if name != "fiscal_year"]
+        write_extracts(tickets, str(tmp_path / "csv"))
         loaded = read_extracts(spark, str(tmp_path / "csv"))
-        assert_same_rows(tuples(loaded.select(columns)), tuples(tickets.select(columns).replace("", None)))
+        assert_same_rows(tuples(loaded.drop("file_name")), tuples(tickets.replace("", None)))
+
+    def test_files_and_archived_lines_agree_despite_a_byte_order_mark(self, spark, tmp_path):
+        extracts = {
+            "a_fy2023.csv": ["\ufeffSummons Number,Issue Date", "1,1/1/2023"],
+            "b_fy2023.csv": ['\ufeff"Summons Number",Issue Date', '"2",1/2/2023'],
+            "c_fy2023.csv": ["\ufeff", "Summons Number,Issue Date", "3,1/3/2023"],
+        }
+        for name, lines in extracts.items():
+            (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+        archive = ExtractArchive.open(frame(spark, "extract_lines", lines_of(extracts)))
+        loaded = tuples(read_extracts(spark, str(tmp_path)).drop("file_name"))
+        assert sorted(row[0] for row in loaded) == [1, 2, 3]
+        assert_same_rows(tuples(archive.tickets()), loaded)
+        assert [row.reason for row in judge_lines(archive).collect()] == [None] * 3
+        assert {row.header for row in infer_schemas(archive).collect()} == {"Summons Number", "Issue Date"}
+
+    def test_finding_the_header_reads_only_the_start_of_a_file(self, spark, tmp_path):
+        # Deliberately cut short, so that reading it to its end would fail.
+        (tmp_path / "long.csv.gz").write_bytes(gzip.compress(b"Plate ID\n" + b"ABC123\n" * 2_000_000, 1)[:-100])
+        assert "plate_id" in read_extracts(spark, str(tmp_path)).columns
 
 
 def test_batches_by_receipt_hold_every_delivery_once(spark, awkward_dir):
