@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.operators.counting import count_by
-from curbstone.operators.lookup import lookup
+from curbstone.operators.lookup import busiest, fits_in_memory, measure
 from curbstone.schema import SOURCE_COLUMNS, TICKETS
 from curbstone.sources.scratch import materialize
 
@@ -22,13 +22,21 @@ def latest_versions(tickets: DataFrame) -> DataFrame:
     ``copies`` counts the number's rows in all extracts and ``versions`` the distinct ones among them.
     """
     numbered = tickets.where(F.isnotnull("summons_number")).select(*TICKETS.names)
-
-    # Nearly all numbers occur once. Those are found from the numbers alone and need no comparing.
     repeated = materialize(count_by(numbered, ["summons_number"]).where(F.col("n") > 1))
-    counted = lookup(numbered, repeated, ["summons_number"], usage=repeated)
-    one = F.lit(1).cast("bigint")
-    single = counted.where(F.isnull("n")).drop("n").withColumns({"copies": one, "versions": one})
-    return single.unionByName(choose_versions(counted.where(F.isnotnull("n"))))
+
+    def divided(numbers: DataFrame) -> list[DataFrame]:
+        listed = F.broadcast(numbers.select("summons_number"))
+        return [numbered.join(listed, "summons_number", side) for side in ("semi", "anti")]
+
+    if fits_in_memory(tickets.sparkSession, measure(repeated)):
+        # Nearly all numbers occur once. Those need neither shuffling nor comparing.
+        several, single = divided(repeated)
+        one = F.lit(1).cast("bigint")
+        return single.withColumns({"copies": one, "versions": one}).unionByName(choose_versions(several))
+
+    # One shuffle serves both aggregates. Only the busiest numbers are cut down before they are shuffled.
+    hot, others = divided(busiest(repeated, ["summons_number"]))
+    return choose_versions(others.repartition("summons_number")).unionByName(choose_versions(hot))
 
 
 def choose_versions(tickets: DataFrame) -> DataFrame:
@@ -48,6 +56,12 @@ def choose_versions(tickets: DataFrame) -> DataFrame:
     return chosen.select("summons_number", *details, "fiscal_year", "copies", "versions")
 
 
+def never_delivered(tickets: DataFrame) -> DataFrame:
+    """Add null ``received_at`` and ``delivery_id``, which put rows from the extracts before every delivery."""
+    nothing = F.lit(None)
+    return tickets.withColumns({"received_at": nothing.cast("timestamp_ntz"), "delivery_id": nothing.cast("bigint")})
+
+
 def delivery_order() -> Column:
     """What decides between deliveries of one summons: the later receipt, then the higher number."""
     return F.struct("received_at", "delivery_id")

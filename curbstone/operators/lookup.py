@@ -35,6 +35,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_in_memory(table.sparkSession, measure(table)) else table
 
 
+def busiest(usage: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``HOT_KEYS`` rows of ``usage`` with the highest ``n``."""
+    return usage.orderBy(F.desc("n"), *keys).limit(HOT_KEYS)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -60,8 +65,7 @@ def lookup(
     if usage is None:
         usage = rows.groupBy(*keys).agg(F.count("*").alias("n"))
     key_hash = F.xxhash64(*keys)
-    busiest = usage.orderBy(F.desc("n"), *keys).limit(HOT_KEYS)
-    hot_hashes = F.broadcast(busiest.select(key_hash.alias("_hot_hash")).distinct())
+    hot_hashes = F.broadcast(busiest(usage, keys).select(key_hash.alias("_hot_hash")).distinct())
     is_hot = key_hash == F.col("_hot_hash")
     entries = table.select(*keys, F.struct(*added).alias("_entry"))
     hot_entries = entries.join(hot_hashes, is_hot, "left_semi").withColumnRenamed("_entry", "_hot")

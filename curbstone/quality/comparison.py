@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbstone.cleaning.versions import choose_versions, latest_deliveries
 from curbstone.operators.counting import count_by, value_counts
-from curbstone.operators.lookup import lookup
+from curbstone.operators.lookup import broadcast_if_small, lookup
 from curbstone.schema import SOURCE_COLUMNS
 from curbstone.sources.scratch import materialize
 
@@ -84,8 +84,9 @@ def corrected_columns(tickets: DataFrame, feed: DataFrame) -> DataFrame:
     ``changed`` one. Many cleared values mean that merging whole deliveries would lose data.
     """
     delivered = materialize(latest_deliveries(feed))
-    marks = delivered.select("summons_number", F.lit(True).alias("corrected"))
-    stored = choose_versions(lookup(tickets, marks, ["summons_number"]).where("corrected"))
+    # Stored at once, the join's rows need not stay together by number, so Spark is free to split a hot one.
+    concerned = tickets.join(broadcast_if_small(delivered.select("summons_number")), "summons_number", "semi")
+    stored = choose_versions(materialize(concerned))
     columns = [name for name in SOURCE_COLUMNS if name != "summons_number"]
 
     def effect(name: str) -> Column:

@@ -2,17 +2,15 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstone.functions.vehicles import days_overdue, is_expired
+from curbstone.operators.counting import count_by
 
 # 2^14 HyperLogLog buckets take 16 KB at most and give a standard error of 0.8%.
 LOG_BUCKETS = 14
 
-# The ranks of the estimated quantiles are off by at most 1 in this many rows.
-QUANTILE_ACCURACY = 2000
-
 # A group's sketches are first merged in this many lots, so that no task gets one from every other task.
 MERGE_LOTS = 256
 
@@ -66,15 +64,16 @@ def frequent_plates(prepared: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def overdue_quantiles(prepared: DataFrame) -> DataFrame:
-    """Per year and plate type: the ``n`` expired registrations and quantiles of their days overdue."""
-    quantiles = F.percentile_approx(days_overdue(), list(OVERDUE_QUANTILES.values()), QUANTILE_ACCURACY)
-    named = [F.col("quantiles")[index].alias(name) for index, name in enumerate(OVERDUE_QUANTILES)]
-    return (
-        prepared.where(is_expired())
-        .groupBy("year", "plate_type")
-        .agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
-        .select("year", "plate_type", "n", *named)
-    )
+    """Per year and plate type: the ``n`` expired registrations and quantiles of their days overdue.
+
+    The summary is a count per number of days. The calendar bounds its size, and the quantiles come out exact.
+    """
+    keys = ["year", "plate_type"]
+    counts = count_by(prepared.where(is_expired()), [*keys, days_overdue().alias("days")])
+    group = Window.partitionBy(*keys)
+    reached = counts.withColumn("share", F.sum("n").over(group.orderBy("days")) / F.sum("n").over(group))
+    quantiles = (F.min(F.when(F.col("share") >= q, F.col("days"))).alias(name) for name, q in OVERDUE_QUANTILES.items())
+    return reached.groupBy(*keys).agg(F.sum("n").alias("n"), *quantiles)
 
 
 def _merge_lot() -> Column:
