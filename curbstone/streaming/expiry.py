@@ -1,68 +1,81 @@
 """The monthly share of expired registrations, in which a correction replaces the ticket that it corrects."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from curbstone.cleaning.prepare import parse_tickets
-from curbstone.cleaning.versions import latest_deliveries
 from curbstone.functions.vehicles import is_expired
 from curbstone.reports.expiry import with_expired_percent
-from curbstone.sources.scratch import cached
-from curbstone.streaming.changelog import Changelog
-from curbstone.streaming.jobs import StreamJob, for_each_batch
+from curbstone.sources.scratch import materialize
+from curbstone.sources.store import StoredTable
+from curbstone.streaming.jobs import StreamJob, for_each_batch, in_batch
 
-_MONTH = ["year", "month"]
+# Consecutive summons numbers share an entry of the state, so that a call into Python serves many of them.
+NUMBERS_PER_KEY = 256
 
-# All that matters of a delivery here. Structs compare field by field, so the later version is the greater.
-_VERSION = "struct<received_at timestamp_ntz, delivery_id bigint, year int, month int, expired boolean>"
+_TOTALS = "year int, month int, total bigint, expired bigint, batch_id bigint"
 
 
 def expired_percent(deliveries: DataFrame, folder: str) -> StreamJob:
     """Per issue month: the ``total`` of summonses whose last delivery falls in it, and those ``expired``.
 
-    A batch is compared with the standing versions of its own summonses. Each version that wins adds one
-    to its month and takes one from the month of the version that it replaces.
+    Spark's state store holds each summons's standing version. A version that wins adds one to its month and
+    takes one from the month of the version that it replaces. A batch reads only the state of its own summonses.
     """
     spark = deliveries.sparkSession
-    versions = Changelog(
-        spark,
-        f"{folder}/versions",
-        ["summons_number"],
-        f"summons_number bigint, version {_VERSION}, replaced {_VERSION}",
-    )
-    totals = Changelog(spark, f"{folder}/totals", _MONTH, "year int, month int, total bigint, expired bigint")
+    table = StoredTable(spark, f"{folder}/totals")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(_latest_versions(batch)) as arrivals:
-            standing = versions.before(batch_id, arrivals).select("summons_number", F.col("version").alias("replaced"))
-            newer = F.isnull("replaced") | (F.col("version") > F.col("replaced"))
-            winners = versions.record(arrivals.join(standing, "summons_number", "left").where(newer), batch_id)
-        changes = _monthly_changes(winners)
-        totals.record(_add_up(totals.before(batch_id, changes).unionByName(changes)), batch_id)
+    def add(changes: DataFrame, batch_id: int) -> None:
+        stored = table.read(or_empty=_TOTALS)
+        both = stored.drop("batch_id").unionByName(changes).groupBy("year", "month")
+        # A batch that is run again must be computed for the sake of the state, but is not added twice.
+        totals = materialize(both.agg(F.sum("total").alias("total"), F.sum("expired").alias("expired")))
+        if stored.where(F.col("batch_id") >= batch_id).isEmpty():
+            table.write(in_batch(totals, batch_id))
 
     def result() -> DataFrame:
-        return with_expired_percent(totals.current().where(F.col("total") > 0))
-
-    return StreamJob(spark, [for_each_batch(deliveries, folder, apply)], result)
-
-
-def _latest_versions(batch: DataFrame) -> DataFrame:
-    facts = parse_tickets(batch).select(
-        "summons_number", "received_at", "delivery_id", *_MONTH, is_expired().alias("expired")
+        dated = table.read(or_empty=_TOTALS).where((F.col("total") > 0) & (F.col("month") > 0))
+        return with_expired_percent(dated.drop("batch_id"))
+
+    return StreamJob(spark, [for_each_batch(_monthly_changes(deliveries), folder, add)], result)
+
+
+def _monthly_changes(deliveries: DataFrame) -> DataFrame:
+    """What each batch adds to and takes from ``total`` and ``expired``. Undated versions count in month 0."""
+    received = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("received_at"))
+    facts = F.array("summons_number", received, "delivery_id", "year", "month", is_expired().cast("long"))
+    names = ["number", "received", "delivery_id", "year", "month", "expired"]
+    numbered = parse_tickets(deliveries).dropna(subset="summons_number")
+    versions = numbered.select(*(F.coalesce(facts[i], F.lit(0)).alias(name) for i, name in enumerate(names)))
+
+    def latest(rows: np.ndarray) -> np.ndarray:
+        newest_first = rows[np.lexsort(rows.T[::-1])[::-1]]
+        return newest_first[np.unique(newest_first[:, 0], return_index=True)[1]]
+
+    def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Before the shuffle, so that a flood of one summons does not all reach one task."""
+        for batch in batches:
+            yield pd.DataFrame(latest(batch.to_numpy()), columns=names)
+
+    def replace_versions(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = new = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(names))
+        for batch in batches:
+            new = latest(np.vstack([new, batch[names].to_numpy()]))
+        state.update((new.tobytes(),))
+        sign = np.repeat([1, -1], [len(new), len(old)])
+        *_, year, month, expired = np.vstack([new, old]).T
+        yield pd.DataFrame({"year": year, "month": month, "total": sign, "expired": sign * expired})
+
+    return (
+        versions.mapInPandas(thin_out, versions.schema)
+        .withColumn("key", F.expr(f"number div {NUMBERS_PER_KEY}"))
+        .groupBy("key")
+        .applyInPandasWithState(
+            replace_versions, "year int, month int, total long, expired long", "versions binary", "append", "NoTimeout"
+        )
     )
-    version = F.struct(*facts.drop("summons_number").columns)
-    return latest_deliveries(facts).select("summons_number", version.alias("version"))
-
-
-def _monthly_changes(winners: DataFrame) -> DataFrame:
-    def change(version: Column, sign: int) -> Column:
-        expired = F.when(version["expired"], sign).otherwise(0)
-        month = [version[part].alias(part) for part in _MONTH]
-        return F.struct(*month, F.lit(sign).alias("total"), expired.alias("expired"))
-
-    changes = winners.select(F.inline(F.array(change(F.col("version"), 1), change(F.col("replaced"), -1))))
-    return _add_up(changes.dropna(subset=_MONTH))
-
-
-def _add_up(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*_MONTH).agg(F.sum("total").alias("total"), F.sum("expired").alias("expired"))

@@ -10,8 +10,7 @@ from curbstone.sources import files
 from curbstone.sources.extracts import read_extracts
 from curbstone.sources.feed import ANY_FILE_AGE
 from curbstone.sources.store import StoredTable
-from curbstone.streaming.changelog import in_batch
-from curbstone.streaming.jobs import StreamJob, for_each_batch
+from curbstone.streaming.jobs import StreamJob, for_each_batch, in_batch
 
 MAX_FILES_PER_BATCH = 5000
 

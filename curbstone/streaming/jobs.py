@@ -4,11 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbstone.session import default_settings, is_local
 from curbstone.sources.feed import batches_by_receipt, stream_deliveries
-from curbstone.sources.scratch import scratch_folder
+from curbstone.sources.scratch import scratch_folder, temporary_scratch
 from curbstone.sources.store import StoredTable
 
 # Every delivery number ever seen stays in the state, so the state belongs on disk rather than on the heap.
@@ -54,8 +55,21 @@ class StreamJob:
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that hands over each batch and its number. After a failure, the same batch comes again."""
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(handle)
+    """A writer that hands over each batch and its number. After a failure, the same batch comes again.
+
+    The scratch tables of a batch are removed when it ends.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(stream.sparkSession):
+            handle(batch, batch_id)
+
+    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(run)
+
+
+def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add ``batch_id``, by which a batch that is run again can find what it stored the first time."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 def append_rows(stream: DataFrame, folder: str) -> StreamJob:

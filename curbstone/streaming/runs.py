@@ -8,31 +8,27 @@ from curbstone.operators.counting import count_by
 from curbstone.operators.series import merge_spans
 from curbstone.schema import VEHICLE
 from curbstone.sources.feed import each_delivery_once
-from curbstone.sources.scratch import cached
-from curbstone.streaming.changelog import Changelog
+from curbstone.sources.store import StoredTable
 from curbstone.streaming.jobs import StreamJob, for_each_batch
 
-_RUN = "plate_id string, registration_state string, first_day date, last_day date, n bigint"
-
 
 def vehicle_runs(deliveries: DataFrame, folder: str, max_gap_days: int = 7, min_deliveries: int = 2) -> StreamJob:
     """Each vehicle's runs of ``n`` deliveries whose issue days follow each other within ``max_gap_days``.
 
-    A batch is counted per vehicle and day, and those days are merged into the stored runs of the same
-    vehicles, so a late ticket can unite two runs. A fleet plate thus costs one row per day at most.
-    Spark's session windows would need a watermark for this, or write out every run after every batch.
+    Spark's state store counts the deliveries per vehicle and day, which keeps a fleet plate split, and each batch
+    appends just the counts that it has raised to ``folder/days``. The days are joined into runs when the result is
+    read, so a late ticket can unite two runs. Spark's session windows would need a watermark for this, or write
+    out every run after every batch.
     """
-    spark = deliveries.sparkSession
-    runs = Changelog(spark, f"{folder}/runs", VEHICLE, _RUN)
-    keys = [*VEHICLE, "issue_date"]
-
-    def extend(batch: DataFrame, batch_id: int) -> None:
-        day = F.col("issue_date")
-        days = count_by(batch, keys).select(*VEHICLE, day.alias("first_day"), day.alias("last_day"), "n")
-        with cached(days):
-            spans = runs.before(batch_id, days).unionByName(days)
-            runs.record(merge_spans(spans, VEHICLE, max_gap_days), batch_id)
-
-    sightings = each_delivery_once(parse_tickets(deliveries).dropna(subset=keys), *keys)
-    writer = for_each_batch(sightings, folder, extend)
-    return StreamJob(spark, [writer], lambda: runs.current().where(F.col("n") >= min_deliveries))
+    spark, keys, day = deliveries.sparkSession, [*VEHICLE, "issue_date"], F.col("issue_date")
+    table = StoredTable(spark, f"{folder}/days")
+    counts = count_by(each_delivery_once(parse_tickets(deliveries).dropna(subset=keys), *keys), keys)
+
+    def result() -> DataFrame:
+        # Counts only rise, so the highest is the current one, also if a batch was stored twice.
+        current = table.read(or_empty=counts.schema).groupBy(*keys).agg(F.max("n").alias("n"))
+        days = current.select(*VEHICLE, day.alias("first_day"), day.alias("last_day"), "n")
+        return merge_spans(days, VEHICLE, max_gap_days).where(F.col("n") >= min_deliveries)
+
+    writer = for_each_batch(counts, folder, lambda raised, _: table.append(raised), mode="update")
+    return StreamJob(spark, [writer], result)

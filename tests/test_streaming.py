@@ -2,15 +2,17 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from curbstone.sources.calendars import holiday_calendar
 from curbstone.sources.feed import stream_deliveries
+from curbstone.sources.scratch import scratch_root
 from curbstone.sources.tables import read_holidays
 from curbstone.statements import load_statement
-from curbstone.streaming import changelog, counts, expiry, runs, tickets
+from curbstone.streaming import counts, expiry, runs, tickets
 from curbstone.streaming.extracts import extract_loader
 from tests import awkward
 from tests.support import arrow_table, assert_same_rows, delivery, duck, stopping, tuples
@@ -53,8 +55,7 @@ def forget_last_commit(folder):
         ("stream_vehicle_runs", runs.vehicle_runs),
     ],
 )
-def test_disorder_resends_and_reruns_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name, build):
-    monkeypatch.setattr(changelog, "BATCHES_PER_COMPACTION", 2)
+def test_disorder_resends_and_reruns_change_nothing(spark, awkward_dir, tmp_path, name, build):
     if build is counts.holiday_counts:
         build = partial(build, calendar=holiday_calendar(read_holidays(spark, awkward_dir)))
     shuffled = awkward.tables()["ticket_feed"]
@@ -107,6 +108,12 @@ def test_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     assert spark.conf.getAll == before
 
 
+def test_a_batch_leaves_no_scratch_behind(spark, tmp_path):
+    before = set(Path(scratch_root(spark)).glob("*"))
+    assert Feed(spark, tmp_path, expiry.expired_percent).deliver(delivery(1))
+    assert set(Path(scratch_root(spark)).glob("*")) == before
+
+
 def test_each_extract_is_loaded_once_across_failures(spark, tmp_path):
     landing = tmp_path / "landing"
 
