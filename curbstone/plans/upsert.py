@@ -3,86 +3,64 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbstone.cleaning.versions import delivery_order, latest_deliveries
-from curbstone.operators.lookup import broadcast_if_small, lookup
-from curbstone.schema import SOURCE_COLUMNS, TICKET_FEED
-from curbstone.sources.scratch import materialize
+from curbstone.cleaning.versions import delivery_order, latest_deliveries, never_delivered
+from curbstone.functions.dates import fiscal_year_of
+from curbstone.plans.buckets import SummonsTable
+from curbstone.schema import TICKET_FEED, TICKETS
 from curbstone.sources.store import StoredTable
 
-# The tickets are rewritten once the deliveries waiting beside them amount to this share of their rows.
-REWRITE_SHARE = 0.15
-
 
 class MergedTickets:
     """Tickets in which the last delivery of a summons stands in for all of that summons's rows.
 
-    Corrections reach back years, so a batch touches most files of the table. Rewriting them for each
-    batch would cost the size of the table every time. A batch is therefore stored beside the tickets,
-    where readers see it at once, and the two are rewritten as one only when enough has gathered.
-
-    Every step is a single atomic write, and applying a delivery again changes nothing. So batches may
-    come in any order or twice, and a merge that was stopped can simply be repeated.
+    A merge changes the stored tickets in one step, and applying a delivery again changes nothing. So batches
+    may come in any order or twice, and a merge that was stopped can simply be repeated.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rewrite_share: float = REWRITE_SHARE) -> None:
-        self._tickets = StoredTable(spark, f"{folder}/tickets")
-        self._waiting = StoredTable(spark, f"{folder}/waiting")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._tickets = SummonsTable(spark, f"{folder}/tickets")
         self._unnumbered = StoredTable(spark, f"{folder}/unnumbered")
-        self._rewrite_share = rewrite_share
 
     def start_from(self, tickets: DataFrame) -> None:
         """Store raw tickets as the starting table. A table that has already been started is left as it is."""
-        if self._tickets.exists():
-            return
-        never_delivered = {
-            "received_at": F.lit(None).cast("timestamp_ntz"),
-            "delivery_id": F.lit(None).cast("bigint"),
-            "status": F.lit("kept"),
-        }
-        self._tickets.write(tickets.select(*SOURCE_COLUMNS).withColumns(never_delivered))
+        kept = never_delivered(tickets.select(*TICKETS.names)).withColumn("status", F.lit("kept"))
+        self._tickets.start_from(kept, tickets.count())
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Take in a batch of the feed. Deliveries without a summons number are set aside."""
-        self._unnumbered.append(deliveries.where(F.isnull("summons_number")))
-        self._waiting.append(deliveries.where(F.isnotnull("summons_number")))
-        if self._waiting.read().count() > self._rewrite_share * self._tickets.read().count():
-            self.rewrite()
-
-    def rewrite(self) -> None:
-        """Write the waiting deliveries into the tickets, so that reading needs no join."""
-        self._tickets.write(self.read())
-        self._waiting.write(self._waiting.read(or_empty=TICKET_FEED).limit(0))
+        """Write a batch of the feed into the tickets. Deliveries without a summons number are set aside."""
+        unnumbered = deliveries.where(F.isnull("summons_number"))
+        if not unnumbered.isEmpty():
+            self._unnumbered.append(unnumbered)
+        self._tickets.update(latest_deliveries(deliveries), _winners)
 
     def read(self) -> DataFrame:
-        """The source columns, the standing delivery's ``received_at`` and ``delivery_id``, and a ``status``.
+        """The raw tickets, with the standing delivery's ``received_at`` and ``delivery_id``, and a ``status``.
 
-        A row is ``kept`` from the starting table, ``updated`` by the feed or ``inserted`` by it.
+        A row is ``kept`` from the starting table, ``updated`` by the feed or ``inserted`` by it. An updated row
+        stays in the latest fiscal year that held it; an inserted one has that of its receipt.
         """
-        # In this order, a rewrite that finishes in between makes deliveries apply twice rather than never.
-        waiting = self._waiting.read(or_empty=TICKET_FEED)
-        tickets = self._tickets.read()
-        return tickets if waiting.isEmpty() else apply_deliveries(tickets, waiting)
+        return self._tickets.read()
 
     def unnumbered(self) -> DataFrame:
         """The deliveries that were set aside, each once."""
         return self._unnumbered.read(or_empty=TICKET_FEED).distinct()
 
 
-def apply_deliveries(tickets: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Put each summons's last delivery in place of its rows in ``tickets``, unless these are as recent."""
-    delivered_numbers = broadcast_if_small(deliveries.select("summons_number"))
-    standing = (
-        tickets.select("summons_number", "received_at", "delivery_id", "status")
-        .distinct()
-        .join(delivered_numbers, "summons_number", "left_semi")
-        .select("summons_number", delivery_order().alias("old_order"), F.col("status").alias("old_status"))
+def _winners(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Those of the ``latest`` deliveries that are more recent than what is stored for their summons."""
+    standing = stored.groupBy("summons_number").agg(
+        F.max(delivery_order()).alias("old_order"),
+        F.bool_or(F.col("status") != "inserted").alias("from_extract"),
+        F.max("fiscal_year").alias("old_year"),
     )
     newer = F.isnull("old_order.delivery_id") | (delivery_order() > F.col("old_order"))
-    status = F.when(F.col("old_status") != "inserted", "updated").otherwise("inserted")
-    challengers = latest_deliveries(deliveries).join(standing, "summons_number", "left")
-    winners = materialize(challengers.where(newer).withColumn("status", status).drop("old_order"))
-
-    # Most winners are new tickets. Only the few that replace a row need to meet the whole table.
-    replacing = winners.select("summons_number", "old_status").dropna()
-    untouched = lookup(tickets, replacing, ["summons_number"]).where(F.isnull("old_status"))
-    return untouched.unionByName(winners).drop("old_status")
+    from_extract, year_of_receipt = F.col("from_extract"), fiscal_year_of(F.col("received_at").cast("date"))
+    return (
+        latest.join(standing, "summons_number", "left")
+        .where(newer)
+        .select(
+            *latest.columns,
+            F.when(from_extract, F.col("old_year")).otherwise(year_of_receipt).alias("fiscal_year"),
+            F.when(from_extract, "updated").otherwise("inserted").alias("status"),
+        )
+    )
