@@ -4,17 +4,20 @@ Preparing turns ``issue_date`` and ``vehicle_expiration_date`` into dates and ad
 ``day_of_week`` and ``violation_hour``. Every other column, the county included, stays as it is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curbstone.functions.counties import clean_county, legacy_county
 from curbstone.functions.dates import (
     leading_date_text,
     parse_expiry_date,
     parse_hour,
     parse_issue_date,
+    parse_legacy_expiry_date,
     weekday_name,
 )
 from curbstone.sources.calendars import issue_day_calendar
@@ -26,13 +29,26 @@ YEARS = (2020, 2021, 2022)
 _PREVIEW_ORDER = ("issue_date", "summons_number", "plate_id", "violation_code", "violation_time")
 
 
+@dataclass(frozen=True)
+class Reading:
+    """How an analysis reads the expiry date and cleans the county."""
+
+    name: str
+    expiry: Callable[[Column], Column]
+    county: Callable[[Column], Column]
+
+
+CORRECTED = Reading("corrected", parse_expiry_date, clean_county)
+LEGACY = Reading("legacy", parse_legacy_expiry_date, legacy_county)
+
+
 def parse_tickets(raw: DataFrame) -> DataFrame:
     """Prepare every row of a table or a stream. What cannot be parsed becomes null."""
     dated = raw.withColumn("issue_date", _parsed_once("issue_date"))
-    return dated.withColumns(_derived_columns(raw.sparkSession))
+    return dated.withColumns(_derived_columns(raw.sparkSession, CORRECTED))
 
 
-def prepare(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+def prepare(raw: DataFrame, years: Sequence[int] = YEARS, reading: Reading = CORRECTED) -> DataFrame:
     """Prepare the tickets that were issued in ``years``, repeats included.
 
     The date is looked up in a calendar of those years rather than parsed. That filters and converts
@@ -41,7 +57,7 @@ def prepare(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     calendar = issue_day_calendar(raw.sparkSession, tuple(years)).toDF("_day", "_spelling")
     matched = raw.join(F.broadcast(calendar), leading_date_text(F.col("issue_date")) == F.col("_spelling"))
     dated = matched.withColumn("issue_date", F.col("_day")).drop("_day", "_spelling")
-    return dated.withColumns(_derived_columns(raw.sparkSession))
+    return dated.withColumns(_derived_columns(raw.sparkSession, reading))
 
 
 def read_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,16 +87,21 @@ def preview(prepared: DataFrame, rows: int = 20) -> DataFrame:
     return earliest.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 
+def raw_preview(raw: DataFrame, rows: int = 20) -> DataFrame:
+    """The raw tickets with the lowest summons numbers, whole, to see what the extracts look like."""
+    return raw.orderBy(*map(F.asc_nulls_last, raw.columns)).limit(rows)
+
+
 def _parsed_once(name: str) -> Column:
     """Filters are not pushed through a generator, so they reuse this date instead of parsing their own."""
     return F.explode(F.array(parse_issue_date(F.col(name))))
 
 
 @lru_cache(maxsize=4)
-def _derived_columns(_session: SparkSession) -> dict[str, Column]:
+def _derived_columns(_session: SparkSession, reading: Reading) -> dict[str, Column]:
     """Built once per session, since every job needs them and building them takes hundreds of calls to the JVM."""
     return {
-        "vehicle_expiration_date": parse_expiry_date(F.col("vehicle_expiration_date")),
+        "vehicle_expiration_date": reading.expiry(F.col("vehicle_expiration_date")),
         "year": F.year("issue_date"),
         "month": F.month("issue_date"),
         "day_of_week": weekday_name(F.col("issue_date")),

@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstone import catalog
-from curbstone.cleaning.prepare import prepare
+from curbstone.cleaning.prepare import CORRECTED, LEGACY, YEARS, prepare
 from curbstone.models.classifiers import CANDIDATES, Classifier
 from curbstone.models.examples import Examples, usable_tickets
-from curbstone.plans import analysis, loading, publishing
+from curbstone.plans import analysis, editions, loading, publishing
+from curbstone.schema import TICKET_FEED
 from curbstone.session import build_session
 from curbstone.sources.calendars import holiday_calendar
 from curbstone.sources.extracts import read_extracts, write_csv
@@ -43,7 +44,7 @@ STREAM_INPUTS = {
 
 def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole analysis on CSV extracts, or finish a run that was stopped."""
-    _show(analysis.run_analysis(spark, args.extracts, args.output))
+    _show(analysis.run_analysis(spark, args.extracts, args.output, args.years, args.reading))
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,13 +60,19 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the standard reports on a stored ticket table."""
-    reports = publishing.publish(loading.ticket_table(spark, args.table).read(), args.output)
+    reports = publishing.publish(loading.ticket_table(spark, args.table).read(), args.output, args.years, args.reading)
     _show(publishing.summarise(reports))
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the reports on a stored ticket table up to date with a folder of deliveries, and show what changed."""
+    batch = spark.read.schema(TICKET_FEED).parquet(args.deliveries)
+    _show(editions.update_reports(loading.ticket_table(spark, args.table).read(), [batch], args.output, args.years))
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a county classifier on a stored ticket table and save it to a new folder."""
-    usable = usable_tickets(prepare(loading.ticket_table(spark, args.table).read()))
+    usable = usable_tickets(prepare(loading.ticket_table(spark, args.table).read(), args.years))
     CANDIDATES[args.model](Examples.of(usable).for_training()).save(spark, args.output)
 
 
@@ -124,11 +131,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return command
 
-    add(analyse, "extracts", "output")
+    analysing = add(analyse, "extracts", "output")
     add(load, "extracts", "table")
     add(refresh, "extracts", "table").add_argument("--fiscal-year", type=int, required=True)
-    add(publish, "table", "output")
-    add(train, "table", "output").add_argument("model", choices=CANDIDATES)
+    reporting = add(publish, "table", "output")
+    updating = add(update, "table", "deliveries", "output")
+    training = add(train, "table", "output")
+    training.add_argument("model", choices=CANDIDATES)
+    for command in (analysing, reporting, updating, training):
+        command.add_argument("--years", type=int, nargs="+", default=YEARS, help="the years of issue to cover")
+    for command in (analysing, reporting):
+        command.set_defaults(reading=CORRECTED)
+        command.add_argument("--legacy", dest="reading", action="store_const", const=LEGACY, help="give older figures")
     add(ingest, "landing", "output")
 
     streams = add(stream, "inbox", "output")

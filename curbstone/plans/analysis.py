@@ -1,18 +1,20 @@
 """The whole analysis, from CSV extracts to stored results."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbstone.cleaning.prepare import prepare
+from curbstone.cleaning.prepare import CORRECTED, YEARS, Reading, prepare, raw_preview
 from curbstone.models.classifiers import CANDIDATES
-from curbstone.models.evaluation import accuracy_table, held_out_predictions
+from curbstone.models.evaluation import accuracy_table, compare, held_out_predictions
 from curbstone.models.examples import usable_tickets, with_split, with_target
 from curbstone.operators.stacking import stack
 from curbstone.plans.publishing import standard_reports
 from curbstone.session import run_concurrently
+from curbstone.sources import files
 from curbstone.sources.extracts import read_extracts
 from curbstone.sources.scratch import materialize
 from curbstone.sources.store import StoredTable
@@ -21,53 +23,87 @@ from curbstone.stats.features import feature_correlations
 log = logging.getLogger(__name__)
 
 
-def run_analysis(spark: SparkSession, extracts_dir: str, output_dir: str) -> DataFrame:
+def run_analysis(
+    spark: SparkSession, extracts_dir: str, output_dir: str, years: Sequence[int] = YEARS, reading: Reading = CORRECTED
+) -> DataFrame:
     """Load the extracts, then correlate, model and report; return each ``output_name``'s ``row_count``.
 
     Every output is a ``StoredTable`` in ``output_dir``, and later steps read the stored copy. Outputs
     that are already finished are kept, so a run that was stopped picks up where it was. For the same
-    reason, new extracts need a new output folder.
+    reason, new extracts, other years or another reading need a new output folder.
     """
-    outputs = _Outputs(spark, output_dir)
-    raw = outputs.ensure(
-        "load_extracts", lambda: read_extracts(spark, extracts_dir).drop("file_name"), partition_by="fiscal_year"
-    )
-    prepared = outputs.ensure("prepare_tickets", lambda: prepare(raw), partition_by="year")
+    run = _Run(spark, output_dir, years, reading)
+    raw = run.ensure("load_extracts", lambda: read_extracts(spark, extracts_dir).drop("file_name"), "fiscal_year")
+    prepared = run.prepare(raw)
 
     def correlate() -> None:
-        outputs.ensure("correlation_matrix", lambda: feature_correlations(raw))
+        run.ensure("correlation_matrix", lambda: feature_correlations(raw))
 
     def model() -> None:
-        examples = outputs.ensure("model_input", lambda: with_target(usable_tickets(prepared)))
-        predictions = outputs.ensure(
-            "combined_predictions", lambda: held_out_predictions(materialize(with_split(examples)))
-        )
+        examples = run.model_input(prepared)
+        split = with_split(examples)
+        predictions = run.ensure("combined_predictions", lambda: held_out_predictions(materialize(split)))
         # Taken from the stored predictions, the accuracies belong to the same split even after a restart.
-        outputs.ensure("compare_models", lambda: accuracy_table(predictions, list(CANDIDATES)))
+        run.ensure("compare_models", lambda: accuracy_table(predictions, list(CANDIDATES)))
 
-    def report() -> None:
-        reports = standard_reports(raw, prepared)
-        run_concurrently(spark, lambda name: outputs.ensure(name, lambda: reports[name]), reports)
-
-    run_concurrently(spark, lambda branch: branch(), [model, correlate, report])
-    row_counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in sorted(outputs.stored.items())}
+    run_concurrently(spark, lambda branch: branch(), [model, correlate, lambda: run.report(raw, prepared)])
+    row_counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in sorted(run.outputs.items())}
     return stack(row_counts, "output_name")
 
 
-class _Outputs:
-    """The outputs of one analysis."""
+def analyse_tickets(
+    raw: DataFrame, output_dir: str, years: Sequence[int] = YEARS, reading: Reading = CORRECTED
+) -> dict[str, DataFrame]:
+    """Prepare loaded tickets, compare the models and report, as ``run_analysis`` does; return the outputs by name."""
+    run = _Run(raw.sparkSession, output_dir, years, reading)
+    prepared = run.prepare(raw)
+
+    def model() -> None:
+        examples = run.model_input(prepared)
+        run.ensure("compare_models", lambda: compare(examples))
+
+    run_concurrently(run.spark, lambda branch: branch(), [model, lambda: run.report(raw, prepared)])
+    return dict(sorted(run.outputs.items()))
+
+
+@dataclass(frozen=True)
+class _Run:
+    """One analysis and the outputs that it has so far."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
-        self.stored: dict[str, DataFrame] = {}
+    spark: SparkSession
+    folder: str
+    years: Sequence[int]
+    reading: Reading
+    outputs: dict[str, DataFrame] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        path, settings = f"{self.folder}/_settings", f"years {sorted(set(self.years))}, {self.reading.name} reading"
+        if not files.exists(self.spark, path):
+            files.publish_text(self.spark, path, settings)
+        if (earlier := files.read_text(self.spark, path)) != settings:
+            raise ValueError(f"{self.folder} holds an analysis with other settings: {earlier}")
+
+    def prepare(self, raw: DataFrame) -> DataFrame:
+        """The stored prepared tickets. A ``raw_preview`` is put beside the outputs."""
+        self._stored("raw_preview", lambda: raw_preview(raw))
+        return self.ensure("prepare_tickets", lambda: prepare(raw, self.years, self.reading), "year")
+
+    def model_input(self, prepared: DataFrame) -> DataFrame:
+        return self.ensure("model_input", lambda: with_target(usable_tickets(prepared, clean=self.reading.county)))
+
+    def report(self, raw: DataFrame, prepared: DataFrame) -> None:
+        reports = standard_reports(raw, prepared)
+        run_concurrently(self.spark, lambda name: self.ensure(name, lambda: reports[name]), reports)
 
     def ensure(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         """The stored output ``name``. It is built and written first unless an earlier run finished it."""
-        table = StoredTable(self._spark, f"{self._folder}/{name}", partition_by)
+        self.outputs[name] = self._stored(name, build, partition_by)
+        return self.outputs[name]
+
+    def _stored(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+        table = StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
         if table.exists():
             log.info("Keeping %s, which an earlier run finished", table.path)
         else:
             table.write(build())
-        self.stored[name] = table.read()
-        return self.stored[name]
+        return table.read()

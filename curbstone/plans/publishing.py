@@ -1,11 +1,11 @@
 """The 17 standard reports, written in one run."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.cleaning.prepare import prepare
+from curbstone.cleaning.prepare import CORRECTED, YEARS, Reading, prepare
 from curbstone.operators.stacking import stack
 from curbstone.reports import expiry, holidays, rankings, series, streets
 from curbstone.session import run_concurrently
@@ -35,6 +35,11 @@ REPORTED_COLUMNS = (
 
 def standard_reports(raw: DataFrame, prepared: DataFrame) -> dict[str, DataFrame]:
     """The standard reports by name. Nothing is computed yet."""
+    return {**ticket_reports(prepared), "top_descriptions": rankings.top_descriptions(raw)}
+
+
+def ticket_reports(prepared: DataFrame) -> dict[str, DataFrame]:
+    """Those of the standard reports that are about years of issue rather than about one extract."""
     return {
         "expired_percent": expiry.expired_percent(prepared),
         "top_plate_types": rankings.top_plate_types(prepared),
@@ -52,31 +57,43 @@ def standard_reports(raw: DataFrame, prepared: DataFrame) -> dict[str, DataFrame
         "monthly_series": series.monthly_series(prepared),
         "hourly_series": series.hourly_series(prepared),
         "holiday_counts": holidays.holiday_counts(prepared, calendar_of(prepared.sparkSession)),
-        "top_descriptions": rankings.top_descriptions(raw),
     }
 
 
-def publish(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Prepare the tickets once, write each standard report to ``folder/<name>`` and return them as stored.
+def publish(
+    raw: DataFrame, folder: str, years: Sequence[int] = YEARS, reading: Reading = CORRECTED
+) -> dict[str, DataFrame]:
+    """Prepare the tickets of ``years`` once, write the standard reports and return them as stored."""
+    return write_reports(standard_reports(raw, store_for_reports(prepare(raw, years, reading))), folder)
+
+
+def store_for_reports(prepared: DataFrame) -> DataFrame:
+    """A scratch copy of the columns that the reports need. Each report then scans only its own few."""
+    return materialize(prepared.select(*REPORTED_COLUMNS))
 
-    Reports from an earlier run are replaced, each in one step.
-    """
-    prepared = materialize(prepare(raw).select(*REPORTED_COLUMNS))
-    reports = standard_reports(raw, prepared)
+
+def write_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each report to ``folder/<name>``, replacing an earlier one in one step, and return them as stored."""
+    spark = next(iter(reports.values())).sparkSession
 
     def write(name: str) -> DataFrame:
-        table = StoredTable(raw.sparkSession, f"{folder}/{name}")
+        table = StoredTable(spark, f"{folder}/{name}")
         table.write(reports[name])
         return table.read()
 
-    return run_concurrently(raw.sparkSession, write, reports)
+    return run_concurrently(spark, write, reports)
+
+
+def ticket_count_column(output: DataFrame) -> Column:
+    """The tickets that a row of an output stands for: its ``n`` or ``total``, or else one."""
+    return next((F.col(name) for name in ("n", "total") if name in output.columns), F.lit(1))
 
 
 def summarise(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Each ``report``'s ``row_count`` and the ``total`` of the tickets that it counts."""
 
     def figures(report: DataFrame) -> DataFrame:
-        tickets = F.sum("n" if "n" in report.columns else "total")
+        tickets = F.sum(ticket_count_column(report))
         return report.agg(F.count("*").alias("row_count"), F.coalesce(tickets, F.lit(0)).alias("total"))
 
     return stack({name: figures(report) for name, report in reports.items()}, "report")

@@ -3,20 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbstone.cleaning.prepare import CORRECTED, LEGACY, Reading
 from curbstone.functions.csv_text import fiscal_year_in
 from curbstone.models.examples import SEED
 from curbstone.operators.sampling import sample_exactly
-from curbstone.plans import analysis, loading, publishing
+from curbstone.plans import analysis, editions, loading, publishing
+from curbstone.plans.history import TicketHistory
 from curbstone.plans.upsert import MergedTickets
 from curbstone.reports.rankings import LATEST_EXTRACT
+from curbstone.session import run_concurrently
 from curbstone.sources.archive import ExtractArchive
-from curbstone.sources.extracts import write_csv
+from curbstone.sources.extracts import write_extracts
 from curbstone.sources.feed import batches_by_receipt
 from curbstone.sources.scratch import scratch_folder
 from curbstone.sources.tables import read_extract_lines, read_ticket_feed, read_tickets
 
 DEVELOPMENT_SAMPLE_ROWS = 20_000
 
+# The years of the reports that follow the feed, whose new tickets begin in 2023.
+UPDATED_YEARS = (2021, 2022, 2023)
+
 
 def load_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV extracts, load them into one typed table and return its rows."""
@@ -40,7 +46,16 @@ def upsert_ticket_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     table.start_from(read_tickets(spark, data_dir))
     for batch in batches_by_receipt(read_ticket_feed(spark, data_dir)):
         table.merge(batch)
-    return table.read().drop("received_at")
+    return table.read().drop("fiscal_year", "received_at")
+
+
+def ticket_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tickets' history, extend it by the feed batch by batch and return every version."""
+    history = TicketHistory(spark, scratch_folder(spark, "history"))
+    history.start_from(read_tickets(spark, data_dir))
+    for batch in batches_by_receipt(read_ticket_feed(spark, data_dir), 2):
+        history.apply(batch)
+    return history.read()
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +63,30 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.summarise(publishing.publish(read_tickets(spark, data_dir), scratch_folder(spark, "reports")))
 
 
+def update_reports_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports on 2021-2023, bring them up to date with the feed and show how much each changed."""
+    batches = batches_by_receipt(read_ticket_feed(spark, data_dir), 2)
+    folder = scratch_folder(spark, "editions")
+    changes = editions.update_reports(read_tickets(spark, data_dir), batches, folder, UPDATED_YEARS)
+    return changes.toDF("report", "first_row_count", "first_total", "row_count", "total", "rows_added", "rows_removed")
+
+
+def reconcile_legacy_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the analysis with the corrected and the legacy readings, and count the rows of each output that differ."""
+    folder = scratch_folder(spark, "readings")
+
+    def run(reading: Reading) -> dict[str, DataFrame]:
+        return analysis.analyse_tickets(read_tickets(spark, data_dir), f"{folder}/{reading.name}", reading=reading)
+
+    runs = run_concurrently(spark, run, [CORRECTED, LEGACY])
+    is_exact = F.col("output_name") != "compare_models"
+    return (
+        editions.differences(runs[CORRECTED], runs[LEGACY])
+        .select("output_name", "old_rows", "new_rows", F.when(is_exact, F.col("added")))
+        .toDF("output_name", "corrected_rows", "legacy_rows", "differing")
+    )
+
+
 def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV extracts, run the whole analysis on them and count each output's rows."""
     return analysis.run_analysis(spark, _restored_extracts(spark, data_dir), scratch_folder(spark, "analysis"))
@@ -56,7 +95,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def development_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw 20,000 raw tickets at random, write them as CSV for trying out the analysis, and return them."""
     sample = sample_exactly(read_tickets(spark, data_dir), DEVELOPMENT_SAMPLE_ROWS, SEED)
-    write_csv(sample, scratch_folder(spark, "sample"))
+    write_extracts(sample, scratch_folder(spark, "sample"), "sample")
     return sample
 
 

@@ -6,14 +6,28 @@ from collections import Counter
 import pytest
 
 from curbstone.catalog import PACKAGES
+from curbstone.operators.lookup import BROADCAST_LIMIT_SETTING
 from curbstone.plans import analysis, loading, publishing, queries
+from curbstone.plans.history import TicketHistory
 from curbstone.plans.upsert import MergedTickets
 from curbstone.sources.archive import ExtractArchive
 from curbstone.sources.store import StoredTable
 from curbstone.sources.tables import read_extract_lines, read_ticket_feed, read_tickets
 from curbstone.statements import has_statement, load_statement
 from tests import awkward
-from tests.support import ask, assert_same_rows, delivery, duck, frame, stopping, ticket, tuples
+from tests.support import (
+    ask,
+    assert_same_rows,
+    delivery,
+    duck,
+    final_plan,
+    frame,
+    setting,
+    stopping,
+    ticket,
+    tuples,
+    write_tables,
+)
 
 
 def expected_rows(connection, name):
@@ -47,34 +61,93 @@ def test_refresh_touches_one_year_and_only_if_there_is_data(spark, tmp_path):
     assert_same_rows(tuples(table.read().select("fiscal_year", "summons_number")), [(2022, 1), (2023, 2)])
 
 
+def disorderly_batches(spark):
+    feed = awkward.tables()["ticket_feed"]
+    return [frame(spark, "ticket_feed", batch) for batch in (feed[300:], feed[:100], [], feed[100:300], feed[300:])]
+
+
 class TestMergedTickets:
-    @pytest.mark.parametrize("rewrite_share", [0, 100], ids=["always rewritten", "never rewritten"])
-    def test_cut_order_and_repeats_do_not_matter(self, spark, awkward_dir, tmp_path, rewrite_share):
-        feed = awkward.tables()["ticket_feed"]
-        table = MergedTickets(spark, str(tmp_path), rewrite_share)
+    @pytest.mark.parametrize("limit", ["67108864", "700"], ids=["one group of buckets", "several groups"])
+    def test_cut_order_and_repeats_do_not_matter(self, spark, awkward_dir, tmp_path, limit):
+        table = MergedTickets(spark, str(tmp_path))
         table.start_from(read_tickets(spark, awkward_dir))
-        for batch in (feed[300:], feed[:100], [], feed[100:300], feed[300:]):
-            table.merge(frame(spark, "ticket_feed", batch))
-        merged = table.read().drop("received_at")
+        with setting(spark, BROADCAST_LIMIT_SETTING, limit):
+            for batch in disorderly_batches(spark):
+                table.merge(batch)
+        merged = table.read().drop("fiscal_year", "received_at")
         assert_same_rows(tuples(merged), expected_rows(duck(awkward_dir), "upsert_ticket_feed"))
         unnumbered = read_ticket_feed(spark, awkward_dir).where("summons_number IS NULL").distinct()
         assert_same_rows(tuples(table.unnumbered()), tuples(unnumbered))
 
-    @pytest.mark.parametrize("finished_writes", range(4))
+    @pytest.mark.parametrize("finished_writes", range(2))
     def test_a_stopped_merge_shows_all_or_nothing(self, spark, tmp_path, finished_writes):
         def content():
-            return sorted(tuples(table.read().select("summons_number", "status")))
+            return sorted(tuples(table.read().select("summons_number", "status", "fiscal_year")))
 
-        table = MergedTickets(spark, str(tmp_path), rewrite_share=0)
+        table = MergedTickets(spark, str(tmp_path))
         table.start_from(frame(spark, "tickets", [ticket()] * 2))
-        batch = frame(spark, "ticket_feed", [delivery(1), delivery(2, summons_number=2)])
-        before, after = content(), [(1, "updated"), (2, "inserted")]
+        batch = frame(spark, "ticket_feed", [delivery(i, summons_number=own) for i, own in enumerate([1, 2, None])])
+        before, after = content(), [(1, "updated", 2022), (2, "inserted", 2024)]
         with stopping(after=finished_writes):
             table.merge(batch)
-        assert content() in (before, after)
+        assert content() == before
         table.merge(batch)
         assert content() == after
 
+    def test_a_small_batch_is_written_into_its_bucket_without_shuffling_it(self, spark, tmp_path, monkeypatch):
+        table = MergedTickets(spark, str(tmp_path))
+        table.start_from(frame(spark, "tickets", [ticket(summons_number=number) for number in range(200)]))
+        files_before, plans, draft = set(table.read().inputFiles()), [], StoredTable._draft
+        monkeypatch.setattr(StoredTable, "_draft", lambda own, rows: plans.append(final_plan(rows)) or draft(own, rows))
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            table.merge(frame(spark, "ticket_feed", [delivery(1)]))
+        [plan] = plans
+        assert "SortMergeJoin" not in plan and "Exchange" not in plan.partition("BroadcastQueryStage")[0]
+        assert len(files_before - set(table.read().inputFiles())) == 1 < len(files_before)
+        assert spark.read.parquet(str(tmp_path / "tickets")).where("status = 'updated'").count() == 1
+        assert "Join" not in final_plan(table.read())
+
+
+class TestTicketHistory:
+    def test_cut_order_and_repeats_do_not_matter(self, spark, awkward_dir, tmp_path):
+        history = TicketHistory(spark, str(tmp_path))
+        history.start_from(read_tickets(spark, awkward_dir))
+        for batch in disorderly_batches(spark):
+            history.apply(batch)
+        assert_same_rows(tuples(history.read()), expected_rows(duck(awkward_dir), "ticket_history"))
+
+    def test_a_late_delivery_makes_a_version_of_one_that_changed_nothing(self, spark, tmp_path):
+        history = TicketHistory(spark, str(tmp_path))
+        history.start_from(frame(spark, "tickets", [ticket()]))
+        history.apply(frame(spark, "ticket_feed", [delivery(1, "2023-09-01")]))
+        assert history.read().count() == 1
+        history.apply(frame(spark, "ticket_feed", [delivery(2, "2023-08-01", plate_id="NEW")]))
+        standing = [tuples(history.as_of(f"2023-0{month}-01").select("version", "plate_id")) for month in (7, 8, 9)]
+        assert standing == [[(1, "ABC123")], [(2, "NEW")], [(3, "ABC123")]]
+
+
+def test_a_correction_moves_a_ticket_between_the_editions_of_the_reports(spark, tmp_path):
+    tickets = [ticket(), ticket(), ticket(summons_number=2), ticket(summons_number=3, issue_date="1/1/2020")]
+    feed = [delivery(1, issue_date="7/4/2023"), delivery(2, "2023-09-01", summons_number=4, issuing_agency=None)]
+    figures = queries.update_reports_from_feed(spark, write_tables(tmp_path, tickets=tickets, ticket_feed=feed))
+    figures = {row.report: row[1:] for row in figures.collect()}
+    assert len(figures) == 16
+    assert figures["holiday_counts"] == figures["expired_percent"] == (1, 3, 2, 3, 2, 1)
+    assert figures["agency_counts"] == (1, 3, 2, 3, 2, 1)
+    assert figures["top_streets"] == (1, 3, 1, 3, 0, 0)
+
+
+def test_the_legacy_run_differs_only_where_its_readings_matter(spark, tmp_path):
+    tickets = [ticket()] * 3 + [ticket(vehicle_expiration_date=20211130)] * 2 + [ticket(violation_county="QNS")]
+    rows = queries.reconcile_legacy_run(spark, write_tables(tmp_path, tickets=tickets)).collect()
+    assert len(rows) == 20 and all(row.corrected_rows == row.legacy_rows for row in rows)
+    assert {row.output_name: row[2:] for row in rows if row.differing != 0} == {
+        "prepare_tickets": (6, 2),
+        "model_input": (6, 1),
+        "expired_percent": (1, 1),
+        "compare_models": (4, None),
+    }
+
 
 def test_second_publication_replaces_the_first(spark, awkward_dir, tmp_path):
     publishing.publish(frame(spark, "tickets", [ticket()]), str(tmp_path))
@@ -93,12 +166,16 @@ def test_empty_reports_count_as_zero(spark, empty_dir):
 
 
 def test_stopped_analysis_makes_only_what_is_missing(spark, awkward_dir, extracts_dir, tmp_path):
-    with stopping(after=6):
+    # The first write is that of the settings.
+    with stopping(after=1 + 6):
         analysis.run_analysis(spark, extracts_dir, str(tmp_path))
-    finished = set(tmp_path.glob("*/*/_manifest.json"))
+    finished = set(tmp_path.glob("*/_manifests/*.json"))
     row_counts = dict(analysis.run_analysis(spark, extracts_dir, str(tmp_path)).collect())
-    manifests = set(tmp_path.glob("*/*/_manifest.json"))
-    assert len(finished) == 6 and finished < manifests and len(manifests) == len(row_counts) == 23
+    manifests = set(tmp_path.glob("*/_manifests/*.json"))
+    assert len(finished) == 6 and finished < manifests and len(manifests) == len(row_counts) + 1 == 24
+    assert StoredTable(spark, str(tmp_path / "raw_preview")).read().count() == 20
+    with pytest.raises(ValueError, match="other settings"):
+        analysis.run_analysis(spark, extracts_dir, str(tmp_path), years=[2021])
 
     connection = duck(awkward_dir)
     connection.register("tickets", connection.sql(load_statement("plans", "load_extracts")).to_arrow_table())
@@ -124,3 +201,13 @@ def test_development_sample_is_a_fair_part_of_the_tickets(spark, awkward_dir, mo
     [(copied, copies)] = tickets.most_common(1)
     expected = 300 * copies / tickets.total()
     assert abs(sample[copied] - expected) <= 4 * math.sqrt(expected)
+
+
+def test_development_sample_keeps_the_shares_of_years_and_agencies(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(queries, "DEVELOPMENT_SAMPLE_ROWS", 5000)
+    sample = queries.development_sample(spark, medium_dir).collect()
+    for column in ("fiscal_year", "issuing_agency"):
+        drawn, whole = Counter(row[column] for row in sample), Counter(ask(medium_dir, f"SELECT {column} FROM tickets"))
+        for (value,), n in whole.items():
+            expected = 5000 * n / whole.total()
+            assert abs(drawn[value] - expected) <= 5 * math.sqrt(expected) + 3
