@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbstone.cleaning.prepare import read_prepared
 from curbstone.operators.association import cramers_v
 from curbstone.sources.tables import read_tickets
-from curbstone.stats import features
+from curbstone.stats import features, patterns
 
 ASSOCIATED_COLUMNS = (
     "issuing_agency",
@@ -42,3 +42,8 @@ def rank_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square and Cramér's V for every two of eight category columns of the prepared tickets."""
     return cramers_v(read_prepared(spark, data_dir), ASSOCIATED_COLUMNS)
+
+
+def violation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All combinations of vehicle, agency, street and time that often come with a violation code."""
+    return patterns.code_patterns(read_prepared(spark, data_dir))

@@ -6,7 +6,7 @@ import pytest
 
 from curbstone.catalog import PACKAGES, queries_of
 from curbstone.statements import has_statement, load_statement
-from tests.support import assert_same_rows, duck, tuples
+from tests.support import as_if_huge, assert_same_rows, duck, tuples
 
 STATED = {name: package for package in PACKAGES for name in queries_of(package) if has_statement(package, name)}
 
@@ -15,7 +15,9 @@ SIZE_DEPENDENT = [
     "apply_spelling_rules",
     "assemble_features",
     "category_association",
+    "correlation_matrix",
     "county_rule_audit",
+    "encode_new_tickets",
     "extract_drift",
     "feed_corrections",
     "fill_missing_counties",
@@ -23,12 +25,16 @@ SIZE_DEPENDENT = [
     "latest_ticket_versions",
     "load_extracts",
     "make_code_lift",
+    "naive_bayes_weights",
     "prior_ticket_counts",
     "quarantine_extract_lines",
     "rank_correlation_matrix",
     "spelling_rule_audit",
+    "stream_county_scoring",
     "stream_expired_percent",
+    "stream_vehicle_runs",
     "street_name_groups",
+    "ticket_history",
     "upsert_ticket_feed",
 ]
 
@@ -58,6 +64,13 @@ def test_query_matches_its_statement(comparisons, name):
     comparisons[name].result()
 
 
+@pytest.fixture(scope="module")
+def large_table_comparisons(spark, awkward_dir, request):
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with as_if_huge(spark), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, awkward_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plans_for_large_tables(spark, awkward_dir, nothing_fits, name):
-    check(spark, name, awkward_dir)
+def test_plans_for_large_tables(large_table_comparisons, name):
+    large_table_comparisons[name].result()
