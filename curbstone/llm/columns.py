@@ -53,12 +53,12 @@ def document_key() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id, F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
-def attach(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
+def attach(rows: DataFrame, key: Column, table: DataFrame, usage: DataFrame | None = None) -> DataFrame:
     """Each of ``rows``, as the struct ``row``, beside the entry of a stored ``table`` whose ``key`` it has.
 
-    Packed like this, the caller's columns cannot clash with any other.
+    Packed like this, the caller's columns cannot clash with any other. ``usage`` is as for ``lookup``.
     """
-    return lookup(rows.select(F.struct("*").alias("row"), key.alias("key")), table, ["key"])
+    return lookup(rows.select(F.struct("*").alias("row"), key.alias("key")), table, ["key"], usage)
 
 
 def unpack(rows: DataFrame, text: Column | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.arrays import let
-from curbstone.llm.columns import WORD, attach, fields_once, null_safe, or_empty, unpack, words_of
+from curbstone.llm.columns import WORD, attach, document_key, fields_once, null_safe, or_empty, unpack, words_of
+from curbstone.operators.counting import count_by
 from curbstone.operators.lookup import lookup
 from curbstone.sources.scratch import materialize
 
@@ -42,10 +43,12 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     ``base_failed`` (too short or too repetitive), ``kept`` (neither that nor depleted),
     ``n_boilerplate_lines``, ``n_words_left`` and ``clean_text``, the text without its boilerplate.
 
-    A null text is empty, and so fails. Null is a host like any other. Ids are only passed on and may be
-    null or repeated. Equal texts count once towards a line's frequency and get the same verdict, so copies
-    don't turn each other into boilerplate. Texts of any length are read whole, other columns are ignored,
-    and no rows give no rows.
+    Equal texts are one document, which belongs to the host of the smallest id. So copies don't turn each other
+    into boilerplate, and they are all cleaned alike and can still be recognised as copies afterwards.
+
+    A null text is empty, and so fails. Null is a host like any other. Ids may be null, which sorts last, or
+    repeated; ties go by host. Texts of any length are read whole, other columns are ignored, and no rows give
+    no rows.
     """
     judged = _judged(docs.select(*dict.fromkeys(["doc_id", "text", rules.host])), rules)
     return judged.select("row.doc_id", *judged.columns[1:])
@@ -56,30 +59,42 @@ def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFram
     return unpack(_judged(docs, rules).where("kept"), F.col("clean_text"))
 
 
-def boilerplate_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """``host``, ``line`` (the hash of a normalised line) and ``n_docs`` for the lines above both limits."""
-    text = or_empty("text")
+def _distinct_texts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per text: its hash as ``key``, its ``n`` rows, its ``home`` host, whether it is ``mirrored``, its ``lines``."""
+    text, host = or_empty("text"), F.col("host")
     hashed = docs.select(
-        null_safe(rules.host).alias("key"),
-        F.xxhash64(text).alias("text_hash"),
+        document_key().alias("document"),
+        null_safe(rules.host).alias("host"),
         F.array_distinct(F.array_compact(_line_hashes(text))).alias("lines"),
     )
-    # Every document also has the null line, whose count is therefore the size of its host.
-    lines = hashed.distinct().select("key", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line"))
-    counts = lines.groupBy("key", "line").agg(F.count("*").alias("n_docs"))
-    common = materialize(counts.where(F.col("n_docs") > rules.max_line_docs))
-    host_sizes = common.where(F.col("line").isNull()).select("key", F.col("n_docs").alias("host_docs"))
-    return (
-        lookup(common.where(F.col("line").isNotNull()), host_sizes, ["key"])
-        .where(F.col("n_docs") > rules.max_line_share * F.col("host_docs"))
-        .select(F.col("key.value").alias("host"), "line", "n_docs")
+    return hashed.groupBy(F.col("document.text_hash").alias("key")).agg(
+        F.count("*").alias("n"),
+        F.min_by(host, F.struct("document", host)).alias("home"),
+        (F.min(host) != F.max(host)).alias("mirrored"),
+        F.any_value("lines").alias("lines"),
     )
 
 
+def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per ``home`` host, the hashes of its lines above both limits, as ``boilerplate``.
+
+    However large a host is, they are at most 1 / ``max_line_share`` times the lines of its mean document.
+    """
+    # Every text also has the null line, whose count is therefore the size of its host.
+    lines = texts.select("home", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line"))
+    common = materialize(count_by(lines, ["home", "line"]).where(F.col("n") > rules.max_line_docs))
+    host_sizes = common.where(F.col("line").isNull()).select("home", F.col("n").alias("host_n"))
+    sized = lookup(common.where(F.col("line").isNotNull()), host_sizes, ["home"])
+    frequent = sized.where(F.col("n") > rules.max_line_share * F.col("host_n"))
+    return frequent.groupBy("home").agg(F.collect_list("line").alias("boilerplate"))
+
+
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    # However large a host is, its list has at most 1 / max_line_share times the lines of its mean document.
-    listed = boilerplate_lines(docs, rules).groupBy(null_safe("host").alias("key"))
-    rows = attach(docs, null_safe(rules.host), materialize(listed.agg(F.collect_list("line").alias("boilerplate"))))
+    texts = materialize(_distinct_texts(docs, rules))
+    rows = attach(docs, document_key()["text_hash"], texts.where("mirrored").select("key", "home"), usage=texts)
+    rows = rows.withColumn("home", F.coalesce("home", null_safe(F.col("row")[rules.host])))
+    host_sizes = texts.groupBy("home").agg(F.sum("n").alias("n"))
+    rows = lookup(rows, materialize(_boilerplate(texts, rules)), ["home"], usage=host_sizes)
 
     text = or_empty("row.text")
     rows = rows.select("*", fields_once(let(words_of(text), lambda words: _measures(text, words))))
