@@ -26,11 +26,15 @@ from curbstone.llm.columns import attach, document_key, or_empty, total_before
 from curbstone.llm.feistel import FeistelPermutation
 from curbstone.llm.shared_files import new_folder, opened, published
 from curbstone.llm.tokenizer import Vocabulary
+from curbstone.operators.lookup import broadcast_if_small, lookup
 from curbstone.sources import files
 from curbstone.sources.scratch import materialize
 
 SLICE_BYTES = 16 << 20
 
+# The most copies of a repeated document that one row supplies.
+COPIES_PER_ROW = 64
+
 _PIECE = "slot long, position int, doc_id long, ids binary"
 _INDEX = "slot long, sequence long, shard long, byte_offset long, n_tokens long, doc_ids array<long>, sha256 string"
 
@@ -99,9 +103,7 @@ def write_token_shards(
     id_type = f"<u{end_of_text.itemsize}"
     layout = ShardLayout(n_tokens, sequence_length, shard_sequences, id_type, int(end_of_text), seed)
 
-    placed = attach(docs.select("doc_id", "text"), document_key(), starts)
-    placed = placed.select(F.col("row.doc_id").cast("long").alias("doc_id"), _utf8("row.text"), "starts")
-    pieces = placed.mapInArrow(partial(_pieces, vocabulary=vocabulary, layout=layout), _PIECE)
+    pieces = _placed(docs, starts).mapInArrow(partial(_pieces, vocabulary=vocabulary, layout=layout), _PIECE)
 
     # Slots are dense, so ranges of whole shards are equally full and need no sampling.
     n_ranges = max(1, min(layout.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
@@ -130,7 +132,7 @@ def read_sequences(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def _stream_positions(docs: DataFrame, vocabulary: Vocabulary, seed: int) -> tuple[DataFrame, int]:
-    """For each document ``key``, the ``starts`` of its copies in the stream; and the stream's length."""
+    """For each document ``key`` and ``lot`` of its copies, their ``starts`` in the stream; and the stream's length."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary.encoder()
@@ -141,13 +143,26 @@ def _stream_positions(docs: DataFrame, vocabulary: Vocabulary, seed: int) -> tup
     texts = docs.select(document_key().alias("key"), _utf8("text"))
     counted = texts.mapInArrow(count, texts.select("key", F.lit(0).cast("long").alias("n_tokens")).schema)
     distinct = materialize(counted.groupBy("key", "n_tokens").count())
-    copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    lots = distinct.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_ROW))))
+    last_copy = F.least(F.col("lot") + COPIES_PER_ROW, "count") - 1
+    copies = lots.repartition("key", "lot").withColumn("copy", F.explode(F.sequence("lot", last_copy)))
     order = [F.xxhash64(F.lit(seed), "key", "copy"), F.col("key"), F.col("copy")]
     stream = total_before(copies, "start", F.col("n_tokens"), order)
-    starts = materialize(stream.groupBy("key").agg(F.collect_list("start").alias("starts")))
+    starts = materialize(stream.groupBy("key", "lot").agg(F.collect_list("start").alias("starts")))
     return starts, stream.agg(F.sum("n_tokens")).first()[0] or 0
 
 
+def _placed(docs: DataFrame, starts: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``starts``. A document's rows take its first lot, and further lots a row each."""
+    first_lots, further_lots = (starts.where(which).drop("lot") for which in ("lot = 0", "lot > 0"))
+    placed = attach(docs.select("doc_id", "text"), document_key(), first_lots)
+    if not further_lots.isEmpty():
+        much_repeated = broadcast_if_small(further_lots.select("key").distinct())
+        once_each = placed.drop("starts").join(much_repeated, "key", "semi").dropDuplicates(["key"])
+        placed = placed.unionByName(lookup(further_lots, materialize(once_each), ["key"]))
+    return placed.select(F.col("row.doc_id").cast("long").alias("doc_id"), _utf8("row.text"), "starts")
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, layout: ShardLayout) -> Iterator[pa.RecordBatch]:
     """The documents' ids, cut where sequences end. Any row of a repeated document can supply all its copies."""
     encode, length = vocabulary.encoder(), layout.sequence_length
