@@ -25,7 +25,8 @@ def format_conversations(
 
     Records follow ``position``, null last, and ties go by their turns. Repeated records are all formatted. Null
     roles and texts are empty, and the rows without an id form one conversation. Nothing is shortened: a conversation
-    is one value, so it must fit into Spark's 2 GB. Other columns are ignored, and no rows give no rows.
+    is one value, and for one too long for that there is ``format_records``. Other columns are ignored, and no rows
+    give no rows.
     """
     position = F.col("position")
     ordered = F.when(F.col("turns").isNotNull(), F.struct(position.isNull(), position, "turns"))
@@ -40,6 +41,17 @@ def format_conversations(
     return conversations.select("conv_id", fields_once(_rendered(F.col("turns"), trained_roles)), "n_unread")
 
 
+def format_records(
+    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, trained_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
+    """The ``text`` and ``loss_spans`` of each record by itself, null if it is unread, without any shuffle.
+
+    In order of ``position``, the texts add up to that of their ``conv_id``. This is for conversations of any length.
+    """
+    rendered = F.when(F.col("turns").isNotNull(), _rendered(F.col("turns"), trained_roles))
+    return canonical_turns(records, layouts).select("conv_id", "position", fields_once(rendered))
+
+
 def read_back(formatted: DataFrame) -> DataFrame:
     """Digests of what a trainer would get from ``formatted``, to compare with the source or with another run.
 
