@@ -28,7 +28,7 @@ from curbstone.llm.packed_shuffle import regroup
 from curbstone.llm.suffix_buckets import FIRST_DEPTH, bucket_pointers, eight_byte_words
 from curbstone.sources.scratch import materialize
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 SLICE_BYTES = 4 << 20
 HASHED_AT_ONCE = 1 << 16
 FRAGMENTS_AT_ONCE = 1 << 18
@@ -85,18 +85,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     shape = _Shape(min_bytes)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_shards = max(total_bytes // SHARD_BYTES, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_shards = max(total_bytes // SHARD_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     sight = partial(_sightings, shape=shape, n_shards=n_shards)
-    counted = materialize(regroup(texts, sight, _SIGHTING, _shared_anchors, "doc_id long, tags array<short>, hot long, n long"))
+    counted = materialize(regroup(texts, sight, _SIGHTING, _shared_anchors, "doc_id long, tag short, hot long, n long"))
     busiest = counted.where(F.col("n").isNotNull()).orderBy(F.desc("n"), "hot").limit(HOT_ANCHORS)
     hot = np.sort(busiest.select("hot").toArrow()["hot"].to_numpy().astype(np.uint32))
-    shared = counted.where(F.col("n").isNull()).groupBy("doc_id").agg(F.flatten(F.collect_list("tags")).alias("tags"))
+    shared = counted.where(F.col("n").isNull()).groupBy("doc_id").agg(F.collect_list("tag").alias("tags"))
 
+    tagged = texts.join(shared, "doc_id", "left")
     cut = partial(_fragments, shape=shape, n_shards=n_shards, hot=hot)
-    judge = partial(_repeated_places, shape=shape)
-    repeated = regroup(texts.join(shared, "doc_id", "left"), cut, shape.fragment, judge, "doc_id long, places array<long>")
-    places = repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    repeated = regroup(tagged, cut, shape.fragment, partial(_repeated_places, shape=shape), "doc_id long, place long")
+    places = repeated.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     return texts.join(places, "doc_id", "left").mapInArrow(partial(_cut_out, shape=shape), _RESULT)
 
 
@@ -145,13 +145,13 @@ def _sightings(batches: Iterator[pa.RecordBatch], shape: _Shape, n_shards: int)
 
 
 def _shared_anchors(sightings: np.ndarray) -> pa.Table:
-    """Per document, ``tags``: the low bits of its shared anchors. Also a row for each ``hot`` anchor."""
+    """A ``doc_id`` and ``tag``, the low bits, for each shared anchor. Also a row for each ``hot`` anchor."""
     anchors, which = np.unique(sightings["anchor"], return_inverse=True)
     totals = np.bincount(which, sightings["n"]).astype(np.int64)
     shared = sightings[(sightings["n"] == 0) | (totals[which] > 1)]
     is_hot = totals > HOT_ANCHOR_COUNT
     hot = pa.table({"hot": anchors[is_hot].astype(np.int64), "n": totals[is_hot]})
-    tags = _per_document(shared["doc_id"], "tags", shared["anchor"].astype(np.int16))
+    tags = _distinct_pairs(shared["doc_id"], "tag", shared["anchor"].astype(np.int16))
     return pa.concat_tables([tags, hot], promote_options="default")
 
 
@@ -202,18 +202,18 @@ def _addressed(records: np.ndarray, hashes: np.ndarray, n_shards: int) -> tuple[
 
 
 def _repeated_places(records: np.ndarray, shape: _Shape) -> pa.Table:
-    """Per document, the ``places`` of the runs of its windows in this shard that an earlier document has."""
+    """The ``doc_id`` and ``place`` of each run of windows in this shard that an earlier document has."""
     has_text = records["content"][:, 0] > 0
     doc_ids, places = [records["doc_id"][~has_text]], [records["place"][~has_text]]
     n_lots = min(has_text.sum() // SORTED_AT_ONCE + 1, 256)
-    lots = np.where(has_text, records["lot"] % n_lots, -1)
+    lots = np.where(has_text, records["lot"].astype(int) % n_lots, -1)
     for lot in range(n_lots):
         members = records[lots == lot]
         edges = np.diff(_repeated_windows(members, shape), prepend=False, append=False)
         rows, offsets = np.nonzero(edges)
         doc_ids.append(members["doc_id"][rows[::2]])
         places.append(_narrowed(members["place"][rows[::2]], offsets[::2], offsets[1::2] - offsets[::2]))
-    return _per_document(np.concatenate(doc_ids), "places", np.concatenate(places))
+    return _distinct_pairs(np.concatenate(doc_ids), "place", np.concatenate(places))
 
 
 def _repeated_windows(records: np.ndarray, shape: _Shape) -> np.ndarray:
@@ -270,12 +270,10 @@ def _smallest(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarr
     return smallest
 
 
-def _per_document(doc_ids: np.ndarray, name: str, values: np.ndarray) -> pa.Table:
+def _distinct_pairs(doc_ids: np.ndarray, name: str, values: np.ndarray) -> pa.Table:
     order = np.lexsort([values, doc_ids])
     order = order[starts_run(doc_ids[order], values[order])]
-    firsts = np.flatnonzero(starts_run(doc_ids[order]))
-    lists = pa.ListArray.from_arrays(np.append(firsts, len(order)), values[order])
-    return pa.table({"doc_id": doc_ids[order[firsts]], name: lists})
+    return pa.table({"doc_id": doc_ids[order], name: values[order]})
 
 
 def _counts(places: np.ndarray) -> np.ndarray:
