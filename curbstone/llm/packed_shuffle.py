@@ -1,6 +1,9 @@
 """A grouped shuffle for records so small and so many that a Spark row for each would outweigh the corpus."""
 
+import math
+import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -9,37 +12,83 @@ from pyspark.sql import DataFrame
 
 from curbstone.llm.batches import starts_run
 
-Producer = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
+# An array of records is divided among this many rows at most, which keeps the rows worth compressing.
+MOST_PARTS = 512
 
+_PACKED = "target long, lot long, fields array<binary>"
 
-def regroup(
-    rows: DataFrame, produce: Producer, record: np.dtype, consume: Callable[[np.ndarray], pa.Table], schema: str
-) -> DataFrame:
-    """Group the records that ``produce`` makes of ``rows`` by shard, and ``consume`` one shard at a time.
+Pair = tuple[np.ndarray, np.ndarray]
 
-    ``produce`` yields arrays of ``record`` with the shard of each. What one array holds for one shard travels as
-    one compressed row. The caller keeps shards small by choosing enough of them and spreading hot keys.
+
+@dataclass(frozen=True)
+class PackedShuffle:
+    """Brings records with equal hashes together, many of them to a compressed row.
+
+    With more shards than ``MOST_PARTS``, the records get there in a few steps, as in a radix sort: each step
+    gathers a bounded lot of them and divides it more finely.
+
+    Attributes:
+        record: the records' structured type.
+        n_shards: at least this many groups are made.
+        combine: called before every step with records, which it may change, and their shards. It returns which
+            of them are settled and need meet no others, and a hash by which those are spread. Hot keys thus
+            shrink at every step.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    record: np.dtype
+    n_shards: int
+    combine: Callable[[np.ndarray, np.ndarray], Pair]
+
+    def regroup(
+        self,
+        rows: DataFrame,
+        produce: Callable[[Iterator[pa.RecordBatch]], Iterator[Pair]],
+        consume: Callable[[np.ndarray], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """``produce`` arrays of records and their hashes from ``rows``, and ``consume`` them shard by shard."""
+        steps = max(1, math.ceil(math.log(self.n_shards, MOST_PARTS)))
+        parts = math.ceil(self.n_shards ** (1 / steps))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for records, hashes in produce(batches):
+                if len(records):
+                    shards, lot = _below(hashes, parts**steps), zlib.crc32(records[:16].tobytes())
+                    yield from self._packed(records, shards, lot, parts**steps, parts).to_batches()
+
+        def divider(n_shards: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda lot: self._packed(*self._unpacked(lot), lot["lot"][0].as_py(), n_shards, parts)
+
+        def unpack(shard: pa.Table) -> pa.Table:
+            return consume(self._unpacked(shard)[0])
+
+        groups = rows.mapInArrow(pack, _PACKED).groupBy("target", "lot")
+        for steps_left in range(steps - 1, 0, -1):
+            groups = groups.applyInArrow(divider(parts**steps_left), _PACKED).groupBy("target", "lot")
+        return groups.applyInArrow(unpack, schema)
+
+    def _packed(self, records: np.ndarray, shards: np.ndarray, lot: int, n_shards: int, parts: int) -> pa.Table:
+        """Divide records, all bound for one range of ``n_shards``, among ``parts`` narrower ranges."""
+        settled, spread = self.combine(records, shards)
+        shards = np.where(settled, shards - shards % n_shards + _below(spread, n_shards), shards)
+        targets = shards // (n_shards // parts)
+        order = np.argsort((targets % parts).astype(np.uint16), kind="stable")
+        firsts = np.flatnonzero(starts_run(targets[order]))
         compress = zstandard.ZstdCompressor(level=1).compress
-        for records, shards in produce(batches):
-            if len(records):
-                order = np.argsort(shards, kind="stable")
-                firsts = np.flatnonzero(starts_run(shards[order]))
-                parts = np.split(records.take(order), firsts[1:])
-                fields = [[compress(part[name].tobytes()) for name in record.names] for part in parts]
-                yield pa.record_batch({"shard": shards[order[firsts]].astype(np.int64), "fields": fields})
-
-    def unpack(shard: pa.Table) -> pa.Table:
+        columns = (shards, *(records[name] for name in self.record.names))
+        fields = zip(*(map(compress, np.split(column[order], firsts[1:])) for column in columns))
+        lots = np.full(len(firsts), lot % (n_shards // parts))
+        return pa.table({"target": targets[order[firsts]], "lot": lots, "fields": list(map(list, fields))})
+
+    def _unpacked(self, rows: pa.Table) -> Pair:
         decompress = zstandard.ZstdDecompressor().decompress
-        columns = {
-            name: np.frombuffer(b"".join(map(decompress, parts)), record[name])
-            for name, parts in zip(record.names, zip(*shard["fields"].to_pylist()))
-        }
-        records = np.empty(len(columns[record.names[0]]), record)
-        for name in record.names:
-            records[name] = columns.pop(name)
-        return consume(records)
-
-    return rows.mapInArrow(pack, "shard long, fields array<binary>").groupBy("shard").applyInArrow(unpack, schema)
+        columns = (b"".join(map(decompress, parts)) for parts in zip(*rows["fields"].to_pylist()))
+        shards = np.frombuffer(next(columns), np.int64)
+        records = np.empty(len(shards), self.record)
+        for name, data in zip(self.record.names, columns):
+            records[name] = np.frombuffer(data, self.record[name])
+        return records, shards
+
+
+def _below(hashes: np.ndarray, bound: int) -> np.ndarray:
+    return ((hashes >> 32) % bound).astype(np.int64)

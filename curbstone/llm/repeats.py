@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from curbstone.llm.batches import bounds_of, joined_bytes, pieces, ranges, scramble, slices, split_bytes, starts_run
 from curbstone.llm.columns import or_empty
-from curbstone.llm.packed_shuffle import regroup
+from curbstone.llm.packed_shuffle import PackedShuffle
 from curbstone.llm.suffix_buckets import FIRST_DEPTH, bucket_pointers, eight_byte_words
 from curbstone.sources.scratch import materialize
 
@@ -42,6 +42,7 @@ HOT_ANCHORS = 1_000_000
 # document, which tells apart different texts under one id.
 COUNT_BITS, START_BITS, CHECKSUM_BITS = 8, 31, 24
 
+_NO_ORIGIN = -1
 _SIGHTING = np.dtype([("doc_id", "i8"), ("anchor", "u4"), ("n", "u4")])
 _RESULT = "doc_id long, n_bytes long, kept binary, spans array<struct<start: long, end: long>>"
 
@@ -66,8 +67,13 @@ class _Shape:
 
     @property
     def fragment(self) -> np.dtype:
-        """``content`` is the number of windows, then the text. It is zero if all are known to be repeated."""
-        return np.dtype([("doc_id", "i8"), ("place", "i8"), ("lot", "u1"), ("content", "u1", 1 + self.width)])
+        """``content`` is the number of windows, then the text. It is zero once the fragment is settled.
+
+        A settled fragment is repeated as a whole, or, if it has an ``origin``, wherever the equal fragment at that
+        byte of the same document is.
+        """
+        numbers = [("doc_id", "i8"), ("place", "i8"), ("origin", "i4"), ("lot", "u1")]
+        return np.dtype([*numbers, ("content", "u1", 1 + self.width)])
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -87,16 +93,30 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_shards = max(total_bytes // SHARD_BYTES, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    sight = partial(_sightings, shape=shape, n_shards=n_shards)
-    counted = materialize(regroup(texts, sight, _SIGHTING, _shared_anchors, "doc_id long, tag short, hot long, n long"))
+    # What a task sends where depends on the order of its rows, so that is fixed for a task that is run again.
+    counted = materialize(
+        PackedShuffle(_SIGHTING, n_shards, _add_up).regroup(
+            texts.sortWithinPartitions("doc_id"),
+            partial(_sightings, shape=shape),
+            _shared_anchors,
+            "doc_id long, tag short, hot long, n long",
+        )
+    )
     busiest = counted.where(F.col("n").isNotNull()).orderBy(F.desc("n"), "hot").limit(HOT_ANCHORS)
     hot = np.sort(busiest.select("hot").toArrow()["hot"].to_numpy().astype(np.uint32))
     shared = counted.where(F.col("n").isNull()).groupBy("doc_id").agg(F.collect_list("tag").alias("tags"))
 
-    tagged = texts.join(shared, "doc_id", "left")
-    cut = partial(_fragments, shape=shape, n_shards=n_shards, hot=hot)
-    repeated = regroup(tagged, cut, shape.fragment, partial(_repeated_places, shape=shape), "doc_id long, place long")
-    places = repeated.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    repeated = PackedShuffle(shape.fragment, n_shards, lambda records, _: _settle_copies(records)).regroup(
+        texts.join(shared, "doc_id", "left").sortWithinPartitions("doc_id"),
+        partial(_fragments, shape=shape, hot=hot),
+        partial(_repeated_places, shape=shape),
+        "doc_id long, place long, origin int",
+    )
+    is_echo = F.col("origin") != _NO_ORIGIN
+    places = repeated.groupBy("doc_id").agg(
+        F.collect_list(F.when(~is_echo, F.col("place"))).alias("places"),
+        F.collect_list(F.when(is_echo, F.struct("place", "origin"))).alias("echoes"),
+    )
     return texts.join(places, "doc_id", "left").mapInArrow(partial(_cut_out, shape=shape), _RESULT)
 
 
@@ -128,20 +148,24 @@ def _smallest_gram_hashes(data: np.ndarray, shape: _Shape) -> np.ndarray:
     return hashes
 
 
-def _sightings(batches: Iterator[pa.RecordBatch], shape: _Shape, n_shards: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """A record per fragment. The first of each anchor in a slice goes to the anchor's shard, with their count.
-
-    The others are already known to be shared, so they get count 0 and go wherever their document does.
-    """
+def _sightings(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in slices(batches, limit=SLICE_BYTES):
         batch = batch.drop_null()
         rows, _, _, anchors = _anchored(*joined_bytes(batch["text"]), shape)
-        sightings = np.zeros(len(rows), _SIGHTING)
+        sightings = np.ones(len(rows), _SIGHTING)
         sightings["doc_id"], sightings["anchor"] = batch["doc_id"].to_numpy()[rows], anchors.astype(np.uint32)
-        order = np.argsort(anchors)
-        firsts = np.flatnonzero(starts_run(anchors[order]))
-        sightings["n"][order[firsts]] = np.diff(firsts, append=len(order))
-        yield sightings, _shard(np.where(sightings["n"] > 0, anchors, scramble(sightings["doc_id"])), n_shards)
+        yield sightings, anchors
+
+
+def _add_up(sightings: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first sighting of each anchor takes the count of all. The others, with count 0, are known to be shared."""
+    anchors, which = np.unique(shards << 32 | sightings["anchor"], return_inverse=True)
+    totals = np.minimum(np.bincount(which, sightings["n"]), np.iinfo(np.uint32).max)
+    counted = np.flatnonzero(sightings["n"])
+    firsts = _first_of_each(which[counted], len(anchors), sightings["doc_id"][counted])
+    sightings["n"] = 0
+    sightings["n"][counted[firsts[totals > 0]]] = totals[totals > 0]
+    return sightings["n"] == 0, scramble(sightings["doc_id"])
 
 
 def _shared_anchors(sightings: np.ndarray) -> pa.Table:
@@ -151,14 +175,14 @@ def _shared_anchors(sightings: np.ndarray) -> pa.Table:
     shared = sightings[(sightings["n"] == 0) | (totals[which] > 1)]
     is_hot = totals > HOT_ANCHOR_COUNT
     hot = pa.table({"hot": anchors[is_hot].astype(np.int64), "n": totals[is_hot]})
-    tags = _distinct_pairs(shared["doc_id"], "tag", shared["anchor"].astype(np.int16))
+    tags = _distinct_rows(doc_id=shared["doc_id"], tag=shared["anchor"].astype(np.int16))
     return pa.concat_tables([tags, hot], promote_options="default")
 
 
 def _fragments(
-    batches: Iterator[pa.RecordBatch], shape: _Shape, n_shards: int, hot: np.ndarray
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """The fragments whose anchors are shared, addressed to their anchors' shards."""
+    batches: Iterator[pa.RecordBatch], shape: _Shape, hot: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The fragments whose anchors are shared, with the hashes that decide their shards."""
     for batch in slices(batches, limit=SLICE_BYTES):
         batch = batch.drop_null()
         data, bounds = joined_bytes(batch["text"])
@@ -166,45 +190,57 @@ def _fragments(
         tags = batch["tags"]
         listed = tags.value_parent_indices().to_numpy() << 16 | tags.flatten().to_numpy().view(np.uint16)
         shared = np.flatnonzero(_among(rows << 16 | anchors.astype(np.uint16), np.sort(listed)))
+        is_hot = _among(anchors[shared].astype(np.uint32), hot)
         doc_ids = batch["doc_id"].to_numpy()[rows]
         places = (_checksums(batch["text"])[rows] << START_BITS | starts - bounds[rows]) << COUNT_BITS | counts
         from_byte = sliding_window_view(np.append(data, np.zeros(shape.width, np.uint8)), shape.width)
 
-        for chosen in _steps(shared, FRAGMENTS_AT_ONCE):
-            records, _ = _records(doc_ids[chosen], places[chosen], from_byte[starts[chosen]], shape)
-            is_hot = _among(anchors[chosen].astype(np.uint32), hot) & (records["content"][:, 0] > 0)
-            yield _addressed(records[~is_hot], anchors[chosen[~is_hot]], n_shards)
+        for chosen in _steps(shared[~is_hot], FRAGMENTS_AT_ONCE):
+            records = _records(doc_ids[chosen], places[chosen], from_byte[starts[chosen]], shape)
+            yield _addressed(records, anchors[chosen])
 
-            for crowded in _steps(chosen[is_hot], FRAGMENTS_AT_ONCE // shape.most_windows):
+        for chosen in _steps(shared[is_hot], FRAGMENTS_AT_ONCE):
+            records = _records(doc_ids[chosen], places[chosen], from_byte[starts[chosen]], shape)
+            settled, spread = _settle_copies(records)
+            yield records[settled], spread[settled]
+            for crowded in _steps(chosen[~settled], FRAGMENTS_AT_ONCE // shape.most_windows):
                 which, offsets, _ = pieces(counts[crowded], 1)
                 parents = crowded[which]
                 single = _narrowed(places[parents], offsets, 1)
-                records, contents = _records(doc_ids[parents], single, from_byte[starts[parents] + offsets], shape)
-                yield _addressed(records, _row_hashes(contents), n_shards)
+                records = _records(doc_ids[parents], single, from_byte[starts[parents] + offsets], shape)
+                yield _addressed(records, _row_hashes(records["content"]))
 
 
-def _records(doc_ids: np.ndarray, places: np.ndarray, texts: np.ndarray, shape: _Shape) -> tuple[np.ndarray, ...]:
-    """Fragment records and their contents. Of equal fragments, only those of the first document keep their text."""
-    counts = _counts(places)
-    texts = texts * (np.arange(shape.width) < (counts + shape.window - 1)[:, None])
-    contents = np.column_stack([counts.astype(np.uint8), texts])
-    _, which, first_docs = _distinct(contents, doc_ids)
-    records = np.zeros(len(places), shape.fragment)
-    records["doc_id"], records["place"] = doc_ids, places
-    records["content"] = contents * (doc_ids == first_docs[which])[:, None]
-    return records, contents
+def _records(doc_ids: np.ndarray, places: np.ndarray, texts: np.ndarray, shape: _Shape) -> np.ndarray:
+    counts, records = _counts(places), np.zeros(len(places), shape.fragment)
+    records["doc_id"], records["place"], records["origin"] = doc_ids, places, _NO_ORIGIN
+    records["content"][:, 0] = counts
+    records["content"][:, 1:] = texts * (np.arange(shape.width) < (counts + shape.window - 1)[:, None])
+    return records
 
 
-def _addressed(records: np.ndarray, hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes = np.where(records["content"][:, 0] > 0, hashes, scramble(records["doc_id"]))
+def _addressed(records: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     records["lot"] = hashes.astype(np.uint8)
-    return records, _shard(hashes, n_shards)
+    return records, hashes
+
+
+def _settle_copies(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal fragments, only the first need be sorted. Returns which are settled, and a hash to spread them by."""
+    undecided = np.flatnonzero(records["content"][:, 0])
+    doc_ids, places = records["doc_id"][undecided], records["place"][undecided]
+    which, n_distinct = _numbered(records["content"][undecided])
+    firsts = _first_of_each(which, n_distinct, doc_ids, places)[which]
+    is_later = doc_ids > doc_ids[firsts]
+    is_echo = ~is_later & (_checksum_in(places) == _checksum_in(places[firsts])) & (firsts != np.arange(len(firsts)))
+    records["origin"][undecided[is_echo]] = _starts(places[firsts[is_echo]])
+    records["content"][undecided[is_later | is_echo]] = 0
+    return records["content"][:, 0] == 0, scramble(records["doc_id"] ^ records["place"] >> COUNT_BITS + 16)
 
 
 def _repeated_places(records: np.ndarray, shape: _Shape) -> pa.Table:
-    """The ``doc_id`` and ``place`` of each run of windows in this shard that an earlier document has."""
+    """The settled fragments of a shard, and each run of windows in the others that an earlier document has."""
     has_text = records["content"][:, 0] > 0
-    doc_ids, places = [records["doc_id"][~has_text]], [records["place"][~has_text]]
+    doc_ids, places, origins = ([records[name][~has_text]] for name in ("doc_id", "place", "origin"))
     n_lots = min(has_text.sum() // SORTED_AT_ONCE + 1, 256)
     lots = np.where(has_text, records["lot"].astype(int) % n_lots, -1)
     for lot in range(n_lots):
@@ -213,12 +249,15 @@ def _repeated_places(records: np.ndarray, shape: _Shape) -> pa.Table:
         rows, offsets = np.nonzero(edges)
         doc_ids.append(members["doc_id"][rows[::2]])
         places.append(_narrowed(members["place"][rows[::2]], offsets[::2], offsets[1::2] - offsets[::2]))
-    return _distinct_pairs(np.concatenate(doc_ids), "place", np.concatenate(places))
+        origins.append(members["origin"][rows[::2]])
+    return _distinct_rows(doc_id=np.concatenate(doc_ids), place=np.concatenate(places), origin=np.concatenate(origins))
 
 
 def _repeated_windows(records: np.ndarray, shape: _Shape) -> np.ndarray:
     """For each fragment and window, whether the window's bucket holds a smaller ``doc_id``."""
-    contents, which, first_docs = _distinct(records["content"], records["doc_id"])
+    which, n_distinct = _numbered(records["content"])
+    firsts = _first_of_each(which, n_distinct, records["doc_id"])
+    contents, first_docs = records["content"][firsts], records["doc_id"][firsts]
     counts = contents[:, 0].astype(np.int64)
     lengths = counts + shape.window - 1
     text = contents[:, 1:][np.arange(shape.width) < lengths[:, None]]
@@ -232,12 +271,9 @@ def _repeated_windows(records: np.ndarray, shape: _Shape) -> np.ndarray:
 def _cut_out(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         data, bounds = joined_bytes(batch["text"])
-        rows, places = batch["places"].value_parent_indices().to_numpy(), batch["places"].flatten().to_numpy()
-        starts = bounds[rows] + (places >> COUNT_BITS) % (1 << START_BITS)
-        own = np.flatnonzero(places >> COUNT_BITS + START_BITS == _checksums(batch["text"])[rows])
-        own = own[np.argsort(starts[own])]
-        rows, starts = rows[own], starts[own]
-        ends = np.maximum.accumulate(starts + _counts(places[own]) + shape.window - 1)
+        edges = np.flatnonzero(np.diff(_starts_repeat(batch, bounds), prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2] + shape.window - 1
+        rows = np.searchsorted(bounds, starts, "right") - 1
         opens = starts_run(rows) | (starts > np.roll(ends, 1))
         rows, starts, ends = rows[opens], starts[opens], ends[np.roll(opens, -1)]
 
@@ -255,13 +291,37 @@ def _cut_out(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[pa.Re
         )
 
 
-def _distinct(contents: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct rows of a byte matrix, the number of each row among them, and the first document of each."""
-    width = contents.shape[1]
-    rows = pa.Array.from_buffers(pa.binary(width), len(contents), [None, pa.py_buffer(contents.tobytes())])
-    encoded = rows.dictionary_encode()
-    which, n_distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
-    return contents[_smallest(which, np.arange(len(which)), n_distinct)], which, _smallest(which, doc_ids, n_distinct)
+def _starts_repeat(batch: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
+    """For each byte of a batch's texts, whether a repeated window starts there."""
+    checksums = _checksums(batch["text"])
+
+    def windows(column: str, places: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        rows = batch[column].value_parent_indices().to_numpy()
+        return ranges(bounds[rows] + starts, _counts(places) * (_checksum_in(places) == checksums[rows]))
+
+    places, origins = (field.to_numpy() for field in batch["echoes"].flatten().flatten())
+    echoes, sources = windows("echoes", places, _starts(places)), windows("echoes", places, origins)
+    places = batch["places"].flatten().to_numpy()
+    repeated, found = np.zeros(bounds[-1], bool), windows("places", places, _starts(places))
+    while found.size:
+        repeated[found] = True
+        found = echoes[repeated[sources] & ~repeated[echoes]]
+    return repeated
+
+
+def _numbered(contents: np.ndarray) -> tuple[np.ndarray, int]:
+    """The same number for equal rows of a byte matrix, and how many numbers that takes."""
+    row_type = pa.binary(contents.shape[1])
+    rows = pa.Array.from_buffers(row_type, len(contents), [None, pa.py_buffer(contents.tobytes())]).dictionary_encode()
+    return rows.indices.to_numpy(), len(rows.dictionary)
+
+
+def _first_of_each(groups: np.ndarray, n_groups: int, *order: np.ndarray) -> np.ndarray:
+    """For each group, the index of its member that comes first by the columns of ``order``."""
+    members = np.arange(len(groups))
+    for values in order:
+        members = members[values[members] == _smallest(groups[members], values[members], n_groups)[groups[members]]]
+    return _smallest(groups[members], members, n_groups)
 
 
 def _smallest(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
@@ -270,10 +330,18 @@ def _smallest(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarr
     return smallest
 
 
-def _distinct_pairs(doc_ids: np.ndarray, name: str, values: np.ndarray) -> pa.Table:
-    order = np.lexsort([values, doc_ids])
-    order = order[starts_run(doc_ids[order], values[order])]
-    return pa.table({"doc_id": doc_ids[order], name: values[order]})
+def _distinct_rows(**columns: np.ndarray) -> pa.Table:
+    order = np.lexsort(list(columns.values())[::-1])
+    order = order[starts_run(*(values[order] for values in columns.values()))]
+    return pa.table({name: values[order] for name, values in columns.items()})
+
+
+def _checksum_in(places: np.ndarray) -> np.ndarray:
+    return places >> COUNT_BITS + START_BITS
+
+
+def _starts(places: np.ndarray) -> np.ndarray:
+    return (places >> COUNT_BITS) % (1 << START_BITS)
 
 
 def _counts(places: np.ndarray) -> np.ndarray:
