@@ -56,11 +56,11 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Digests of what a trainer would get from ``formatted``, to compare with the source or with another run.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of each role and text, each followed by a line break),
-    ``loss_chars`` and ``loss_sha256`` (of all text under the mask) and ``formatted_chars``.
+    ``loss_chars`` and ``loss_sha256`` (of all text under the mask), ``formatted_chars`` and ``n_unread``.
     """
     text = F.col("text")
     trained = F.concat_ws("", masked_texts(text, F.col("loss_spans")))
-    parsed = formatted.select("conv_id", text, parse_turns(text).alias("turns"), trained.alias("trained"))
+    parsed = formatted.withColumns({"turns": parse_turns(text), "trained": trained})
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     return parsed.select(
         "conv_id",
@@ -69,6 +69,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
         F.length(text).cast("long").alias("formatted_chars"),
+        "n_unread",
     )
 
 

@@ -1,4 +1,4 @@
-"""From the many JSON layouts of chat data to canonical turns. A record's field paths choose its layout."""
+"""From the many layouts of chat data to canonical turns. A record's field paths choose its layout."""
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
@@ -7,6 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbstone.functions.arrays import let
 from curbstone.llm.columns import fields_once, or_empty
@@ -105,7 +106,7 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """For each row (``conv_id``, ``position``, and JSON text in ``record``): its ``layout`` and ``turns``.
+    """For each row (``conv_id``, ``position``, and a struct or JSON text as ``record``): ``layout`` and ``turns``.
 
     ``fingerprint`` is the hash of those of the record's nested field paths that any layout mentions, so the order
     of fields, their values and unrelated metadata don't affect it. A turn has ``role`` and ``text``; null ones are
@@ -129,7 +130,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         mentioned = F.array_intersect(F.split(F.lit(" ".join(known)), " "), field_paths(record, depth))
         return let(F.xxhash64(F.array_join(mentioned, " ")), lambda fingerprint: converted(record, fingerprint))
 
-    return records.select("conv_id", "position", fields_once(let(F.try_parse_json("record"), parsed)))
+    as_variant = F.to_variant_object if isinstance(records.schema["record"].dataType, StructType) else F.try_parse_json
+    return records.select("conv_id", "position", fields_once(let(as_variant("record"), parsed)))
 
 
 def field_paths(value: Column, depth: int) -> Column:
@@ -155,8 +157,7 @@ def field_paths(value: Column, depth: int) -> Column:
 
 def turn_records(turns: DataFrame) -> DataFrame:
     """Records for ``canonical_turns`` from a table with a row per turn: ``conv_id``, ``turn``, ``role``, ``text``."""
-    record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
-    return turns.select("conv_id", F.col("turn").alias("position"), record.alias("record"))
+    return turns.select("conv_id", F.col("turn").alias("position"), F.struct("role", "text").alias("record"))
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -59,7 +59,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """For each row, ``doc_id`` and ``matches``: the passages that copy an item (``item_id``, ``text``).
 
     A match has ``start`` and ``end`` in code points, ``item_id`` and ``edits``. Words are runs of letters and digits,
-    in any case. Every match is verified, so none is false.
+    in any case. Every match is verified, so none is false. An item of a word or two matches wherever it occurs.
 
     Null and empty texts, on either side, match nothing, and long ones are searched whole. Ids may be null or
     repeated; repeated documents get the same matches, and a repeated item is listed once. Other columns are ignored.
