@@ -7,8 +7,8 @@ from curbstone.cleaning.prepare import parse_tickets
 from curbstone.operators.counting import count_by
 from curbstone.operators.series import merge_spans
 from curbstone.schema import VEHICLE
+from curbstone.sources import files
 from curbstone.sources.feed import each_delivery_once
-from curbstone.sources.store import StoredTable
 from curbstone.streaming.jobs import StreamJob, for_each_batch
 
 
@@ -21,14 +21,16 @@ def vehicle_runs(deliveries: DataFrame, folder: str, max_gap_days: int = 7, min_
     out every run after every batch.
     """
     spark, keys, day = deliveries.sparkSession, [*VEHICLE, "issue_date"], F.col("issue_date")
-    table = StoredTable(spark, f"{folder}/days")
+    table = f"{folder}/days"
+    files.make_folder(spark, table)
     counts = count_by(each_delivery_once(parse_tickets(deliveries).dropna(subset=keys), *keys), keys)
 
     def result() -> DataFrame:
         # Counts only rise, so the highest is the current one, also if a batch was stored twice.
-        current = table.read(or_empty=counts.schema).groupBy(*keys).agg(F.max("n").alias("n"))
+        stored = spark.read.schema(counts.schema).parquet(files.escape_glob(table))
+        current = stored.groupBy(*keys).agg(F.max("n").alias("n"))
         days = current.select(*VEHICLE, day.alias("first_day"), day.alias("last_day"), "n")
         return merge_spans(days, VEHICLE, max_gap_days).where(F.col("n") >= min_deliveries)
 
-    writer = for_each_batch(counts, folder, lambda raised, _: table.append(raised), mode="update")
+    writer = for_each_batch(counts, folder, lambda raised, _: raised.write.parquet(table, mode="append"), mode="update")
     return StreamJob(spark, [writer], result)
