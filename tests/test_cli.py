@@ -34,6 +34,22 @@ def test_load_refresh_and_publish(spark, tmp_path):
     assert tuples(StoredTable(spark, f"{reports}/agency_counts").read()) == [("V", 2, 1), ("T", 1, 2)]
 
 
+def test_reports_on_chosen_years_in_the_legacy_reading(spark, tmp_path):
+    table, reports = ticket_table(spark, str(tmp_path / "table")), str(tmp_path / "reports")
+    table.write(frame(spark, "tickets", [ticket(), ticket(issue_date="7/4/2019", vehicle_expiration_date=20191231)]))
+    main(["publish", "--table", table.path, "--output", reports, "--years", "2019", "--legacy"])
+    assert tuples(StoredTable(spark, f"{reports}/expired_percent").read()) == [(2019, 1, 1, 100.0)]
+
+
+def test_update_renews_the_reports_and_keeps_the_first(spark, tmp_path):
+    table, inbox = ticket_table(spark, str(tmp_path / "table")), str(tmp_path / "inbox")
+    table.write(frame(spark, "tickets", [ticket()]))
+    frame(spark, "ticket_feed", [delivery(1, issuing_agency="V")]).write.parquet(inbox)
+    main(["update", "--table", table.path, "--deliveries", inbox, "--output", str(tmp_path)])
+    editions = [StoredTable(spark, f"{tmp_path}/{name}/agency_counts").read() for name in ("first", "current")]
+    assert list(map(tuples, editions)) == [[("T", 1, 1)], [("V", 1, 1)]]
+
+
 def test_ingest_twice_loads_once(spark, tmp_path):
     landing = write_extract(tmp_path / "landing", "a_fy2021.csv", "1,1/1/2021,T")
     for _ in range(2):

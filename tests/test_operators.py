@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from curbstone.operators.association import cramers_v
@@ -14,6 +15,7 @@ from curbstone.operators.components import connected_components
 from curbstone.operators.correlation import pearson_matrix
 from curbstone.operators.counting import most_frequent
 from curbstone.operators.lookup import lookup, measure
+from curbstone.operators.ordered import OrderedGroups
 from curbstone.operators.ranking import with_total_before
 from curbstone.operators.sampling import sample_exactly
 from curbstone.operators.series import fill_days, merge_spans
@@ -139,3 +141,12 @@ def test_a_span_inside_another_does_not_end_it(spark):
     spans = [span(1, 12, 5), span(2, 2, 1), span(2, 2, 1), span(19, 19, 1), span(27, 27, 1), span(27, 27, 2)]
     merged = merge_spans(small_table(spark, spans, "key string, first_day date, last_day date, n int"), ["key"], 7)
     assert_same_rows(tuples(merged), [span(1, 19, 8), span(27, 27, 3)])
+
+
+def test_windows_in_blocks_equal_those_over_whole_groups(spark):
+    rows = spark.range(300).selectExpr("id % 3 AS key", "id").where("id % 7 > 0 AND (id < 200 OR id % 5 = 0)")
+    groups, whole = OrderedGroups("key", ["id"], F.expr("id div 20")), Window.partitionBy("key").orderBy("id")
+    value, condition = F.when(F.col("id") % 4 > 0, F.col("id")), F.col("id") % 5 < 2
+    found = groups.with_next(groups.with_previous(rows, value, "before"), value, "after")
+    expected = rows.select("*", *(f.over(whole) for f in (F.lag(value), F.lead(value), F.count_if(condition))))
+    assert_same_rows(tuples(groups.with_running_count(found, condition, "count")), tuples(expected))

@@ -107,6 +107,13 @@ class TestMergedTickets:
         assert spark.read.parquet(str(tmp_path / "tickets")).where("status = 'updated'").count() == 1
         assert "Join" not in final_plan(table.read())
 
+    def test_all_reports_can_be_published_from_the_merged_table(self, spark, tmp_path):
+        table = MergedTickets(spark, str(tmp_path))
+        table.start_from(frame(spark, "tickets", [ticket(fiscal_year=2023)]))
+        table.merge(frame(spark, "ticket_feed", [delivery(1, violation_description="Corrected")]))
+        reports = publishing.publish(table.read(), str(tmp_path / "reports"))
+        assert tuples(reports["top_descriptions"]) == [("Corrected", 1, 1)]
+
 
 class TestTicketHistory:
     def test_cut_order_and_repeats_do_not_matter(self, spark, awkward_dir, tmp_path):

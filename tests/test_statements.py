@@ -38,7 +38,7 @@ SIZE_DEPENDENT = [
     "upsert_ticket_feed",
 ]
 
-DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "array<double>": "DOUBLE[]"}
+DUCKDB_TYPES = {"int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP", "array<double>": "DOUBLE[]"}
 
 
 def check(spark, name, data_dir):
