@@ -56,9 +56,11 @@ def document_key() -> Column:
 def attach(rows: DataFrame, key: Column, table: DataFrame, usage: DataFrame | None = None) -> DataFrame:
     """Each of ``rows``, as the struct ``row``, beside the entry of a stored ``table`` whose ``key`` it has.
 
-    Packed like this, the caller's columns cannot clash with any other. ``usage`` is as for ``lookup``.
+    Packed like this, the caller's columns cannot clash with any other. The busiest keys are known from
+    the column ``n`` of ``usage``, or else of the table, which saves a scan of the rows.
     """
-    return lookup(rows.select(F.struct("*").alias("row"), key.alias("key")), table, ["key"], usage)
+    packed = rows.select(F.struct("*").alias("row"), key.alias("key"))
+    return lookup(packed, table.drop("n"), ["key"], table if usage is None else usage)
 
 
 def unpack(rows: DataFrame, text: Column | None = None) -> DataFrame:

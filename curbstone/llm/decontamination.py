@@ -65,24 +65,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     repeated; repeated documents get the same matches, and a repeated item is listed once. Other columns are ignored.
     No documents give no rows, and no items give no matches.
     """
-    rows = attach(docs.select("doc_id", "text"), document_key(), _leaks(docs, benchmark, search))
-    return rows.select("row.doc_id", F.coalesce("matches", F.array()).alias("matches"))
+    rows = attach(docs.select(document_key().alias("key")), F.col("key"), _leaks(docs, benchmark, search))
+    return rows.select("key.doc_id", F.coalesce("matches", F.array()).alias("matches"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    leaking = _leaks(docs, benchmark, search).select("key", F.lit(True).alias("leaks"))
+    leaking = _leaks(docs, benchmark, search).select("key", "n", F.lit(True).alias("leaks"))
     return unpack(attach(docs, document_key(), leaking).where(F.col("leaks").isNull()))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """``key`` and ``matches`` of the documents that have any."""
+    """``key`` and ``matches`` of the documents that have any, and ``n``, how often they were found."""
     texts = docs.select(document_key().alias("key"), F.make_valid_utf8(or_empty("text")).alias("text"))
     found = texts.limit(0).select("key", F.lit(None).cast(_MATCH_TYPE).alias("match"))
     for item_ids, item_texts in _blocks(benchmark, search.block_characters):
         scan = partial(_scan, index=_ItemIndex(item_ids, item_texts, search))
         found = found.union(materialize(texts.mapInArrow(scan, found.schema)))
-    return materialize(found.groupBy("key").agg(F.sort_array(F.collect_set("match")).alias("matches")))
+    matches = F.sort_array(F.collect_set("match"))
+    return materialize(found.groupBy("key").agg(matches.alias("matches"), F.count("*").alias("n")))
 
 
 def _blocks(benchmark: DataFrame, limit: int) -> Iterator[tuple[list[int | None], list[str]]]:

@@ -44,7 +44,7 @@ class Mixture:
         The document at which a source's budget ends is cut after its last word taken, and documents without
         words are left out. Only one entry per source is joined, so the texts stay where they are.
         """
-        rows = attach(docs, null_safe("source"), self.sources)
+        rows = attach(docs, null_safe("source"), self.sources.withColumn("n", F.col("source_size")))
         rows = rows.select("*", "row.doc_id", "row.text").where(F.col("text").rlike(WORD))
         rows = rows.withColumn("lot", _lot(self.seed))
         passes = F.col("epochs") + F.when(F.col("lot") <= F.col("cut.lot"), 1).otherwise(0)

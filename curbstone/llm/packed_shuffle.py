@@ -1,4 +1,4 @@
-"""A grouped shuffle for records so small and so many that a Spark row for each would outweigh the corpus."""
+"""Spark's ``groupBy`` for records so small and so many that a row for each would outweigh the corpus."""
 
 import math
 import zlib

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from curbstone.functions.arrays import let
 from curbstone.llm.columns import attach, document_key, or_empty, running_totals, unpack
+from curbstone.operators.counting import count_by
 from curbstone.operators.lookup import fits_in_memory, lookup, measure
 from curbstone.sources.scratch import materialize
 
@@ -101,7 +102,8 @@ class PersonalData:
 
     def redact(self, docs: DataFrame) -> DataFrame:
         """The searched ``docs``, with all their columns, and a mark such as ``[EMAIL]`` in place of each span."""
-        rows = attach(docs, document_key(), materialize(self.found.where(F.size("spans") > 0).distinct()))
+        affected = count_by(self.found.where(F.size("spans") > 0), ["key", "spans"])
+        rows = attach(docs, document_key(), materialize(affected))
         text = F.col("row.text")
         return unpack(rows, F.when(F.col("spans").isNull(), text).otherwise(_redacted(text, F.col("spans"))))
 

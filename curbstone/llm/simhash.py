@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from curbstone.llm.columns import attach, document_key, or_empty, unpack
 from curbstone.operators.components import connected_components
+from curbstone.operators.counting import count_by
 from curbstone.operators.lookup import lookup
 from curbstone.sources.scratch import materialize
 
@@ -68,8 +69,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     The smallest id stays, null last. Rows that tie on it are told apart by their content.
     """
     in_groups = _grouped(docs, settings).where(F.col("component_size") > 1)
-    copies = in_groups.groupBy("key", (F.col("key") == F.col("first")).alias("stays")).count()
-    exceptions = materialize(copies.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
+    copies = count_by(in_groups, ["key", (F.col("key") == F.col("first")).alias("stays")])
+    exceptions = materialize(copies.where(~F.col("stays") | (F.col("n") > 1)))
     rows = attach(docs, document_key(), exceptions)
     kept = rows.where(F.col("stays").isNull()).select("row")
     if not exceptions.where("stays").isEmpty():

@@ -155,7 +155,7 @@ def _stream_positions(docs: DataFrame, vocabulary: Vocabulary, seed: int) -> tup
 def _placed(docs: DataFrame, starts: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``starts``. A document's rows take its first lot, and further lots a row each."""
     first_lots, further_lots = (starts.where(which).drop("lot") for which in ("lot = 0", "lot > 0"))
-    placed = attach(docs.select("doc_id", "text"), document_key(), first_lots)
+    placed = attach(docs.select("doc_id", "text"), document_key(), first_lots.withColumn("n", F.size("starts")))
     if not further_lots.isEmpty():
         much_repeated = broadcast_if_small(further_lots.select("key").distinct())
         once_each = placed.drop("starts").join(much_repeated, "key", "semi").dropDuplicates(["key"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbstone.functions.arrays import let
 from curbstone.llm.columns import attach, fields_once, or_empty
 from curbstone.llm.warc import header_field
+from curbstone.operators.counting import count_by
 from curbstone.operators.lookup import lookup
 from curbstone.sources import files
 from curbstone.sources.scratch import materialize
@@ -48,9 +49,9 @@ class ContentArchive:
         addressed = fields_once(F.struct(address.alias("address"), "payload"))
         payloads = records.where(F.length("payload") > 0).select(addressed)
         if not shared.isEmpty():
-            marked = lookup(payloads, shared, ["address"])
-            once_each = marked.where(F.col("count").isNotNull()).dropDuplicates(["address"])
-            payloads = marked.where(F.col("count").isNull()).union(once_each).drop("count")
+            marked = lookup(payloads, shared, ["address"], usage=shared)
+            once_each = marked.where(F.col("n").isNotNull()).dropDuplicates(["address"])
+            payloads = marked.where(F.col("n").isNull()).union(once_each).drop("n")
         self._write("payloads", payloads)
 
     def headers(self) -> DataFrame:
@@ -63,8 +64,8 @@ class ContentArchive:
 
     def records(self) -> DataFrame:
         """The stored records, byte for byte. The job fails if a payload is missing or no longer fits its address."""
-        crowded = self._shared_addresses().where(F.col("count") > RECORDS_PER_JOIN_KEY)
-        n_keys = F.coalesce(F.ceil(F.col("count") / RECORDS_PER_JOIN_KEY), F.lit(1))
+        crowded = self._shared_addresses().where(F.col("n") > RECORDS_PER_JOIN_KEY)
+        n_keys = F.coalesce(F.ceil(F.col("n") / RECORDS_PER_JOIN_KEY), F.lit(1))
         headers = self.headers()
         salted = lookup(headers.where(F.col("address").isNotNull()), crowded, ["address"])
         salted = salted.select("header", "address", F.pmod(F.xxhash64("header"), n_keys).alias("salt"))
@@ -78,8 +79,8 @@ class ContentArchive:
         return rebuilt.union(headers.where(F.col("address").isNull()).select("header", F.lit(b"")))
 
     def _shared_addresses(self) -> DataFrame:
-        counts = self.headers().where(F.col("address").isNotNull()).groupBy("address").count()
-        return materialize(counts.where(F.col("count") > 1))
+        counts = count_by(self.headers().where(F.col("address").isNotNull()), ["address"])
+        return materialize(counts.where(F.col("n") > 1))
 
     def _write(self, table: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.path}/{table}", compression="zstd")
@@ -106,7 +107,7 @@ def page_records(pages: DataFrame, min_revisit_bytes: int = 0, date: str = UNKNO
 
     address = _address(F.col("payload"))
     groups = captures.where(F.length("payload") >= min_revisit_bytes).groupBy(address.alias("key"))
-    firsts = groups.agg(F.min("capture").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
+    firsts = groups.agg(F.min("capture").alias("first"), F.count("*").alias("n")).where(F.col("n") > 1)
     rows = attach(captures, address, materialize(firsts)).select("key", "first", "row.*")
     is_revisit = F.coalesce(F.col("capture") != F.col("first"), F.lit(False))
     return rows.select(
