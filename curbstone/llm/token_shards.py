@@ -30,7 +30,7 @@ from curbstone.operators.lookup import broadcast_if_small, lookup
 from curbstone.sources import files
 from curbstone.sources.scratch import materialize
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 # The most copies of a repeated document that one row supplies.
 COPIES_PER_ROW = 64
