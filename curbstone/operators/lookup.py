@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "curbstone.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -83,7 +83,7 @@ def lookup(
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 2 * _SLOT_BYTES
     if isinstance(data_type, StructType):
         return sum(_value_bytes(value[field.name], field.dataType) for field in data_type) + _SLOT_BYTES

@@ -150,3 +150,7 @@ def test_windows_in_blocks_equal_those_over_whole_groups(spark):
     found = groups.with_next(groups.with_previous(rows, value, "before"), value, "after")
     expected = rows.select("*", *(f.over(whole) for f in (F.lag(value), F.lead(value), F.count_if(condition))))
     assert_same_rows(tuples(groups.with_running_count(found, condition, "count")), tuples(expected))
+
+
+def test_bytes_are_measured_at_their_real_length(spark):
+    assert measure(small_table(spark, [(bytes(5000),)], "data binary")) > 5000
