@@ -9,7 +9,7 @@ from curbstone.functions.arrays import let
 from curbstone.llm.columns import attach, fields_once, or_empty
 from curbstone.llm.warc import header_field
 from curbstone.operators.counting import count_by
-from curbstone.operators.lookup import lookup
+from curbstone.operators.lookup import broadcast_if_small, lookup
 from curbstone.sources import files
 from curbstone.sources.scratch import materialize
 
@@ -67,15 +67,18 @@ class ContentArchive:
         crowded = self._shared_addresses().where(F.col("n") > RECORDS_PER_JOIN_KEY)
         n_keys = F.coalesce(F.ceil(F.col("n") / RECORDS_PER_JOIN_KEY), F.lit(1))
         headers = self.headers()
-        salted = lookup(headers.where(F.col("address").isNotNull()), crowded, ["address"])
+        addressed = headers.where(F.col("address").isNotNull())
+        if not addressed.select("address").distinct().join(self.payloads(), "address", "anti").isEmpty():
+            raise ValueError(f"A payload of {self.path} is missing")
+        salted = lookup(addressed, crowded, ["address"])
         salted = salted.select("header", "address", F.pmod(F.xxhash64("header"), n_keys).alias("salt"))
         payloads = lookup(self.payloads(), crowded, ["address"])
         payloads = payloads.select("address", "payload", F.explode(F.sequence(F.lit(0), n_keys - 1)).alias("salt"))
 
-        complaint = F.format_string("The payload %s is missing or damaged", F.hex("address"))
+        complaint = F.format_string("The payload %s is damaged", F.hex("address"))
         is_sound = _address(F.col("payload")) == F.col("address")
-        verified = F.when(is_sound, F.col("payload")).otherwise(F.raise_error(complaint))
-        rebuilt = salted.join(payloads, ["address", "salt"], "left").select("header", verified.alias("payload"))
+        verified = F.when(is_sound, F.col("payload")).otherwise(F.raise_error(complaint)).alias("payload")
+        rebuilt = broadcast_if_small(salted).join(payloads, ["address", "salt"]).select("header", verified)
         return rebuilt.union(headers.where(F.col("address").isNull()).select("header", F.lit(b"")))
 
     def _shared_addresses(self) -> DataFrame:

@@ -80,12 +80,14 @@ def test_a_wrong_digest_or_a_damaged_payload_fails_the_job(spark, tmp_path):
     with pytest.raises(Exception, match="does not have its digest"):
         ContentArchive(spark, str(tmp_path / "lying")).write(small_table(spark, [lying], RECORD))
 
-    sound, damaged = (ContentArchive(spark, str(tmp_path / name)) for name in ("sound", "damaged"))
+    sound = ContentArchive(spark, str(tmp_path / "sound"))
     sound.write(small_table(spark, [foreign_record(1, b"abc")], RECORD))
-    sound.headers().write.parquet(f"{damaged.path}/headers")
-    sound.payloads().withColumn("payload", F.lit(b"abd")).write.parquet(f"{damaged.path}/payloads")
-    with pytest.raises(Exception, match="missing or damaged"):
-        damaged.records().collect()
+    flawed = {"damaged": sound.payloads().withColumn("payload", F.lit(b"abd")), "missing": sound.payloads().limit(0)}
+    for flaw, payloads in flawed.items():
+        sound.headers().write.parquet(str(tmp_path / flaw / "headers"))
+        payloads.write.parquet(str(tmp_path / flaw / "payloads"))
+        with pytest.raises(Exception, match=f"is {flaw}"):
+            ContentArchive(spark, str(tmp_path / flaw)).records().collect()
 
 
 @pytest.mark.parametrize("data", [b"<html>", b"WARC/1.1\r\nA: b\r\n\r\n", b"".join(foreign_record(1, b"abc"))])
