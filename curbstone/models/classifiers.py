@@ -31,8 +31,8 @@ from curbstone.sources import files
 MAX_DEPTH = 5
 BOOSTING_STEPS = 10
 
-# A bin for every precinct and code. With fewer, MLlib places the cuts by a sample of the rows, and a
-# sample of unevenly weighted cells says little about the tickets.
+# Enough for a bin per precinct and code. MLlib finds its cuts in a sample of the rows, and with fewer bins
+# it would also choose among them by that sample, which says little about unevenly weighted cells.
 MAX_BINS = 128
 
 # Scores that differ by less than this are tied: the difference is only the order of summation.
