@@ -17,6 +17,10 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How GPT-2's family of vocabularies splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same split. The matcher keeps a place to go back to for each repetition, and fails beyond a million of them,
+# so long runs of white space are crossed in strides.
+_STRIDED_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{4096})*\s+(?!\S)")
+
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
@@ -48,7 +52,7 @@ class Vocabulary:
         each distinct piece of a batch is encoded once, which is several times faster and gives the same ids.
         """
         ranks, id_type = self.ranks(), self.end_of_text().dtype
-        bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        bpe = tiktoken.Encoding("corpus", pat_str=_STRIDED_PATTERN, mergeable_ranks=ranks, special_tokens={})
         token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         token_bytes[list(ranks.values())] = list(map(len, ranks))
 

@@ -58,6 +58,19 @@ def test_batches_are_encoded_like_single_texts(encode, plain, texts):
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [plain.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("length", [4095, 4096, 4097, 4098, 8192, 8193])
+def test_runs_of_white_space_keep_their_ids(encode, plain, length):
+    texts = [f"a{space * length}{end}" for space in " \n\u3000" for end in ("", "b", " b")]
+    ids, bounds = encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [plain.encode_ordinary(text) for text in texts]
+
+
+@pytest.mark.parametrize("character", [" ", "\n", "a", "7", "(", "漢"])
+def test_over_a_million_equal_characters_can_be_read_back(encode, plain, character):
+    text = character * 1_100_000 + "x"
+    assert plain.decode(encode(pa.array([text]))[0].tolist()) == text
+
+
 def test_every_text_can_be_read_back(written, plain):
     folder, index = written
     layout, sequences = ShardLayout.read(str(folder)), list(read_sequences(str(folder)))
