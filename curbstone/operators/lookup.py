@@ -50,16 +50,18 @@ def lookup(
     """Left join ``rows`` to a ``table`` that has at most one row per key.
 
     A table that is measured to be small is broadcast. Otherwise only the entries of the busiest keys
-    are, and the rest is a shuffle join in which the rows already served are spread evenly.
+    are, and the rest is a shuffle join in which the rows already served are spread evenly. The rows are
+    sorted for it only if a task's share of the table is too large to hold in memory.
 
     Args:
         table: read more than once, so it should be stored or cheap to compute.
         usage: the keys with ``n``, their weight in ``rows``. Saves counting them.
         size: an upper bound on the table's bytes. Saves measuring it.
     """
-    keys = list(keys)
+    spark, keys = rows.sparkSession, list(keys)
     added = [name for name in table.columns if name not in keys]
-    if fits_in_memory(rows.sparkSession, measure(table) if size is None else size):
+    size = measure(table) if size is None else size
+    if fits_in_memory(spark, size):
         return rows.join(F.broadcast(table), keys, "left").select(*rows.columns, *added)
 
     if usage is None:
@@ -73,11 +75,13 @@ def lookup(
     # Hot keys are told by their hash, which also covers null keys and keys that the table lacks. Their
     # rows are salted with the partition that they come from, which a retried task reproduces.
     salt = F.when(F.col("_hot_hash").isNull(), key_hash).otherwise(F.spark_partition_id())
+    share = size // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if fits_in_memory(spark, share) else "merge"
     return (
         rows.join(F.broadcast(hot_entries), keys, "left")
         .join(hot_hashes, is_hot, "left")
         .withColumn("_salt", salt)
-        .join(entries.withColumn("_salt", key_hash).hint("merge"), [*keys, "_salt"], "left")
+        .join(entries.withColumn("_salt", key_hash).hint(strategy), [*keys, "_salt"], "left")
         .select(*rows.columns, *[F.coalesce("_hot", "_entry")[name].alias(name) for name in added])
     )
 

@@ -14,7 +14,7 @@ from curbstone.operators.association import cramers_v
 from curbstone.operators.components import connected_components
 from curbstone.operators.correlation import pearson_matrix
 from curbstone.operators.counting import most_frequent
-from curbstone.operators.lookup import lookup, measure
+from curbstone.operators.lookup import BROADCAST_LIMIT_SETTING, lookup, measure
 from curbstone.operators.ordered import OrderedGroups
 from curbstone.operators.ranking import with_total_before
 from curbstone.operators.sampling import sample_exactly
@@ -61,6 +61,13 @@ class TestLookup:
         expected = rows.join(table, "key", "left").select("id", "key", "value")
         assert_same_rows(tuples(lookup(rows, table, ["key"])), tuples(expected))
 
+    @pytest.mark.parametrize("oversize, is_sorted", [(2, False), (100, True)])
+    def test_rows_are_sorted_only_if_a_task_cannot_hold_its_share(self, spark, rows, table, oversize, is_sorted):
+        with setting(spark, BROADCAST_LIMIT_SETTING, str(measure(table) // oversize)):
+            joined = lookup(rows, table, ["key"])
+        assert ("SortMergeJoin" in final_plan(joined)) == is_sorted
+        assert_same_rows(tuples(joined), tuples(rows.join(table, "key", "left").select("id", "key", "value")))
+
     def test_hot_keys_are_spread_over_all_tasks(self, rows, table, nothing_fits, fixed_partitions):
         placed = lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id()).collect()
         for key in (3, -1, None):
