@@ -32,6 +32,9 @@ from curbstone.sources.scratch import materialize
 
 SLICE_BYTES = 8 << 20
 
+# The most token ids that one task sorts and writes, unless a single shard is larger.
+RANGE_BYTES = 128 << 20
+
 # The most copies of a repeated document that one row supplies.
 COPIES_PER_ROW = 64
 
@@ -68,6 +71,11 @@ class ShardLayout:
         """From a sequence's number in the stream to its slot."""
         return FeistelPermutation(self.n_sequences, self.seed)
 
+    def n_ranges(self, parallelism: int) -> int:
+        """How many tasks write the shards: ``parallelism`` if there are that many, and more for a large corpus."""
+        shards_in_range = max(1, RANGE_BYTES // (self.stride * self.shard_sequences))
+        return max(1, min(self.n_shards, parallelism), -(-self.n_shards // shards_in_range))
+
     @classmethod
     def read(cls, uri: str) -> "ShardLayout":
         """The layout of a finished folder, given by URI or absolute path."""
@@ -106,7 +114,7 @@ def write_token_shards(
     pieces = _placed(docs, starts).mapInArrow(partial(_pieces, vocabulary=vocabulary, layout=layout), _PIECE)
 
     # Slots are dense, so ranges of whole shards are equally full and need no sampling.
-    n_ranges = max(1, min(layout.n_shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    n_ranges = layout.n_ranges(int(spark.conf.get("spark.sql.shuffle.partitions")))
     slot_range = F.expr(f"int(slot div {shard_sequences} * {n_ranges} div {max(layout.n_shards, 1)})")
     in_order = pieces.repartitionById(n_ranges, slot_range).sortWithinPartitions("slot", "position")
     in_order.mapInArrow(partial(_write_shards, uri=uri, layout=layout), _INDEX).write.parquet(f"{path}/index")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbstone.llm.feistel import FeistelPermutation
-from curbstone.llm.token_shards import ShardLayout, read_sequences, write_token_shards
+from curbstone.llm.token_shards import RANGE_BYTES, ShardLayout, read_sequences, write_token_shards
 from curbstone.llm.tokenizer import SPLIT_PATTERN, Vocabulary
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 
@@ -96,6 +96,14 @@ def test_partitioning_does_not_change_the_files(spark, vocabulary, written, tmp_
     assert again.orderBy("slot").collect() == written[1]
 
 
+@pytest.mark.parametrize("n_tokens", [0, 10**6, 10**10, 3 * 10**13])
+def test_a_writing_task_has_bounded_work_at_any_size(n_tokens):
+    layout = ShardLayout(n_tokens, 2048, 4096, "<u2", 0, 0)
+    n_ranges = layout.n_ranges(parallelism=8)
+    assert 1 <= n_ranges <= max(layout.n_shards, 1)
+    assert -(-layout.n_shards // n_ranges) * layout.shard_sequences * layout.stride <= RANGE_BYTES
+
+
 def test_no_documents_and_no_overwriting(spark, vocabulary, tmp_path):
     folder = str(tmp_path / "empty")
     assert write_token_shards(documents(spark, []), folder, vocabulary).count() == 0
