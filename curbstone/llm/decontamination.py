@@ -6,7 +6,7 @@ items' keys, so the corpus is never shuffled.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -79,26 +79,29 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     """``key`` and ``matches`` of the documents that have any, and ``n``, how often they were found."""
     texts = docs.select(document_key().alias("key"), F.make_valid_utf8(or_empty("text")).alias("text"))
     found = texts.limit(0).select("key", F.lit(None).cast(_MATCH_TYPE).alias("match"))
-    for item_ids, item_texts in _blocks(benchmark, search.block_characters):
-        scan = partial(_scan, index=_ItemIndex(item_ids, item_texts, search))
+    for block in _blocks(benchmark, search.block_characters):
+        scan = partial(_scan, index=_ItemIndex(block, search))
         found = found.union(materialize(texts.mapInArrow(scan, found.schema)))
     matches = F.sort_array(F.collect_set("match"))
     return materialize(found.groupBy("key").agg(matches.alias("matches"), F.count("*").alias("n")))
 
 
-def _blocks(benchmark: DataFrame, limit: int) -> Iterator[tuple[list[int | None], list[str]]]:
-    """The items' ids and texts, in blocks of ``limit`` characters plus one item at most."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text") != "")
-    item_ids, texts, size = [], [], 0
-    for item_id, text in items.toLocalIterator():
-        item_ids.append(item_id)
-        texts.append(text)
-        size += len(text) + ITEM_OVERHEAD
+def _blocks(benchmark: DataFrame, limit: int) -> Iterator[dict[str, list[int | None]]]:
+    """The distinct texts with their items' ids, in blocks of ``limit`` characters plus one item at most.
+
+    They come in order of length, so that a block needs windows of only a few sizes.
+    """
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    in_order = items.where(F.col("text") != "").distinct().orderBy(F.length("text"), "text", "item_id")
+    block, size = {}, 0
+    for item_id, text in in_order.toLocalIterator():
+        size += ITEM_OVERHEAD + (0 if text in block else len(text))
+        block.setdefault(text, []).append(item_id)
         if size >= limit:
-            yield item_ids, texts
-            item_ids, texts, size = [], [], 0
-    if texts:
-        yield item_ids, texts
+            yield block
+            block, size = {}, 0
+    if block:
+        yield block
 
 
 def _scan(batches: Iterator[pa.RecordBatch], index: "_ItemIndex") -> Iterator[pa.RecordBatch]:
@@ -141,11 +144,14 @@ class _Band:
 
 
 class _ItemIndex:
-    """The keys of one block of benchmark items, sorted, with the item and offset of the window behind each."""
+    """The keys of one block of benchmark items, sorted, with the item and offset of the window behind each.
+
+    Equal texts are one item here, which is searched for and verified once, whatever the number of its ids.
+    """
 
-    def __init__(self, item_ids: Sequence[int | None], texts: Sequence[str], search: LeakSearch) -> None:
-        self.item_ids, self.search, self.folding = item_ids, search, folding_table()
-        self.words = FoldedWords.of(texts, self.folding)
+    def __init__(self, block: Mapping[str, Sequence[int | None]], search: LeakSearch) -> None:
+        self.item_ids, self.search, self.folding = list(block.values()), search, folding_table()
+        self.words = FoldedWords.of(list(block), self.folding)
         self.lengths = np.diff(self.words.bounds)
         self.grams = _HashSet(np.concatenate(list(_gram_hashes(self.words.symbols))))
         self.bands: list[_Band] = []
@@ -181,7 +187,8 @@ class _ItemIndex:
             if edits <= self.search.max_edits(len(pattern)):
                 _, length = best_match(pattern[::-1], stretch[:stop][::-1])
                 span = words.starts[first + stop - length], words.ends[first + stop - 1]
-                yield row, (*(int(place - words.origins[row]) for place in span), self.item_ids[item], edits)
+                places = [int(place - words.origins[row]) for place in span]
+                yield from ((row, (*places, item_id, edits)) for item_id in self.item_ids[item])
 
     def _band(self, window: int, lengths: np.ndarray) -> _Band:
         search, edits = self.search, self.search.max_edits(lengths)

@@ -67,6 +67,13 @@ def test_exact_copies_are_located_in_any_case_and_across_blocks(spark):
     assert {match.item_id: text[match.start : match.end] for match in row.matches} == passages
 
 
+def test_an_item_under_thousands_of_ids_is_reported_under_each(spark):
+    item = prose("item", 30)
+    docs = documents(spark, [(1, f"{prose(1, 50)} {item}", "s"), (2, prose(2, 50), "s")])
+    leaks = find_leaks(docs, benchmark(spark, [(item_id, item) for item_id in range(5000)])).collect()
+    assert {row.doc_id: [match.item_id for match in row.matches] for row in leaks} == {1: list(range(5000)), 2: []}
+
+
 def test_odd_rows_stay_unless_they_leak(spark, any_size):
     item = prose("item", 20)
     halves = [(1, item[: len(item) // 2], "s"), (2, item[len(item) // 2 :], "s")]
