@@ -1,6 +1,7 @@
 """The four county classifiers: fitting them with MLlib, applying them, saving and loading them."""
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -72,11 +73,14 @@ class Classifier:
         The scores are probabilities for trees, forests and boosted trees, log-likelihoods for naive
         Bayes and the margins of its binary models for one-vs-rest.
         """
+        return self.score_features(self.encoding.with_vector(rows)).select(*rows.columns, "prediction", "scores")
+
+    def score_features(self, encoded: DataFrame) -> DataFrame:
+        """Like ``score``, for rows that already have the ``features`` of this classifier's encoding."""
         if self.model is None:
             nothing = F.lit(None)
-            return rows.withColumns({"prediction": nothing.cast("int"), "scores": nothing.cast("array<double>")})
-        scored = self._with_scores(self.encoding.with_vector(rows))
-        return self._with_prediction(scored).select(*rows.columns, "prediction", "scores")
+            return encoded.withColumns({"prediction": nothing.cast("int"), "scores": nothing.cast("array<double>")})
+        return self._with_prediction(self._with_scores(encoded)).select(*encoded.columns, "prediction", "scores")
 
     def predict_county(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_county``; it is null where a predictor is."""
@@ -190,10 +194,19 @@ def fit_all(training: TrainingSet, candidates: Mapping[str, Fit]) -> dict[str, C
 
 
 def predict_all(classifiers: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
-    """Add each classifier's prediction, under its name. They take turns on a row, so no join is needed."""
+    """Add each classifier's prediction, under its name.
+
+    They take turns on a row, so no join is needed, and those with the same encoding share its features.
+    """
+    columns, sharing = rows.columns, defaultdict(list)
     for name, classifier in classifiers.items():
-        rows = classifier.score(rows).withColumnRenamed("prediction", name).drop("scores")
-    return rows
+        sharing[id(classifier.encoding)].append(name)
+    for names in sharing.values():
+        rows = classifiers[names[0]].encoding.with_vector(rows)
+        for name in names:
+            rows = classifiers[name].score_features(rows).withColumnRenamed("prediction", name).drop("scores")
+        rows = rows.drop("features")
+    return rows.select(*columns, *classifiers)
 
 
 def _fit(estimator: Estimator, training: TrainingSet) -> Classifier:
