@@ -6,11 +6,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstone.functions.numbers import percentage
+from curbstone.sources.scratch import materialize
+
+# The column in which a row of a tally says how many rows it stands for.
+_TALLIED = "_tallied"
+
+
+def counted(rows: DataFrame, of: str = "*") -> Column:
+    """Aggregate: the rows, or the non-null values ``of`` one column. A row of ``tallies`` counts for all of its own."""
+    return F.sum(F.col(_TALLIED)[of]) if _TALLIED in rows.columns else F.count(of)
 
 
 def count_by(rows: DataFrame, keys: Sequence[str | Column], of: str = "*") -> DataFrame:
     """Count per group, as ``n``, the rows or the non-null values ``of`` one column. Null is a group."""
-    return rows.groupBy(*keys).agg(F.count(of).alias("n"))
+    return rows.groupBy(*keys).agg(counted(rows, of).alias("n"))
+
+
+def tallies(rows: DataFrame, key_sets: Sequence[Sequence[str]], of: Sequence[str] = ()) -> list[DataFrame]:
+    """Count ``rows`` by each of several different sets of keys in one pass, and store the counts.
+
+    By any of its keys, a tally gives ``count_by`` the result that the rows would, also for the columns ``of``.
+    """
+    columns = list(dict.fromkeys(key for keys in key_sets for key in keys))
+    counts = F.struct(*(F.count(name).alias(name) for name in ("*", *of)))
+    grouped = rows.groupingSets([list(keys) for keys in key_sets], *columns)
+    stored = materialize(grouped.agg(F.grouping_id().alias("_set"), counts.alias(_TALLIED)))
+
+    def set_id(keys: Sequence[str]) -> int:
+        return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in keys)
+
+    return [stored.where(F.col("_set") == set_id(keys)).select(*keys, _TALLIED) for keys in key_sets]
 
 
 def value_counts(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbstone.cleaning.prepare import prepare
 from curbstone.operators.stacking import stack
-from curbstone.plans.publishing import store_for_reports, ticket_count_column, ticket_reports, write_reports
+from curbstone.plans.publishing import ticket_count_column, ticket_reports, write_reports
 from curbstone.plans.upsert import MergedTickets
 from curbstone.sources.scratch import temporary_scratch
 
@@ -24,7 +24,7 @@ def update_reports(tickets: DataFrame, batches: Iterable[DataFrame], folder: str
 
     def publish(raw: DataFrame, edition: str) -> Edition:
         with temporary_scratch(spark):
-            return write_reports(ticket_reports(store_for_reports(prepare(raw, years))), f"{folder}/{edition}")
+            return write_reports(ticket_reports(prepare(raw, years), shared=True), f"{folder}/{edition}")
 
     first = current = publish(tickets, "first")
     merged = MergedTickets(spark, f"{folder}/merged")

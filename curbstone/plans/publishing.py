@@ -6,70 +6,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.cleaning.prepare import CORRECTED, YEARS, Reading, prepare
+from curbstone.operators.counting import tallies
 from curbstone.operators.stacking import stack
 from curbstone.reports import expiry, holidays, rankings, series, streets
 from curbstone.session import run_concurrently
 from curbstone.sources.calendars import calendar_of
-from curbstone.sources.scratch import materialize
 from curbstone.sources.store import StoredTable
 
-# The columns of the prepared tickets that the standard reports read.
-REPORTED_COLUMNS = (
-    "summons_number",
-    "registration_state",
-    "plate_type",
-    "issue_date",
-    "violation_code",
-    "vehicle_body_type",
-    "vehicle_make",
-    "issuing_agency",
-    "vehicle_expiration_date",
-    "street_name",
-    "vehicle_year",
-    "year",
-    "month",
-    "day_of_week",
-    "violation_hour",
+# The columns that each family of related reports counts by. A family's combinations are few beside the tickets.
+FAMILIES = (
+    ("street_name", "violation_code"),
+    ("year", "month", "day_of_week", "issue_date", "violation_hour"),
+    ("year", "violation_code", "vehicle_body_type", "registration_state"),
+    ("year", "violation_code", "vehicle_make"),
+    ("year", "plate_type", "issuing_agency", "vehicle_year"),
 )
 
 
-def standard_reports(raw: DataFrame, prepared: DataFrame) -> dict[str, DataFrame]:
-    """The standard reports by name. Nothing is computed yet."""
-    return {**ticket_reports(prepared), "top_descriptions": rankings.top_descriptions(raw)}
+def standard_reports(raw: DataFrame, prepared: DataFrame, shared: bool = False) -> dict[str, DataFrame]:
+    """The standard reports by name: the ``ticket_reports``, and the one about the latest extract."""
+    return {**ticket_reports(prepared, shared), "top_descriptions": rankings.top_descriptions(raw)}
 
 
-def ticket_reports(prepared: DataFrame) -> dict[str, DataFrame]:
-    """Those of the standard reports that are about years of issue rather than about one extract."""
+def ticket_reports(prepared: DataFrame, shared: bool = False) -> dict[str, DataFrame]:
+    """The standard reports that are about years of issue. Each scans the tickets when it is computed.
+
+    With ``shared``, the tickets are instead counted now, in one pass for all reports, which then read only counts.
+    """
+    marked = expiry.mark_expired(prepared)
+    inputs = tallies(marked, FAMILIES, of=["summons_number", "expired"]) if shared else [marked] * len(FAMILIES)
+    places, times, bodies, makes, kinds = inputs
     return {
-        "expired_percent": expiry.expired_percent(prepared),
-        "top_plate_types": rankings.top_plate_types(prepared),
-        "top_vehicle_makes": rankings.top_vehicle_makes(prepared),
-        "top_violation_codes": rankings.top_violation_codes(prepared),
-        "code_body_state_counts": rankings.code_body_state_counts(prepared),
-        "make_code_counts": rankings.make_code_counts(prepared),
-        "agency_counts": rankings.agency_counts(prepared),
-        "street_code_counts": streets.street_code_counts(prepared),
-        "top_streets": streets.top_streets(prepared),
-        "vehicle_age_counts": rankings.vehicle_age_counts(prepared),
-        "top_body_types": rankings.top_body_types(prepared),
-        "state_shares": rankings.state_shares(prepared),
-        "weekday_series": series.weekday_series(prepared),
-        "monthly_series": series.monthly_series(prepared),
-        "hourly_series": series.hourly_series(prepared),
-        "holiday_counts": holidays.holiday_counts(prepared, calendar_of(prepared.sparkSession)),
+        "expired_percent": expiry.marked_percent(times),
+        "top_plate_types": rankings.top_plate_types(kinds),
+        "top_vehicle_makes": rankings.top_vehicle_makes(makes),
+        "top_violation_codes": rankings.top_violation_codes(makes),
+        "code_body_state_counts": rankings.code_body_state_counts(bodies),
+        "make_code_counts": rankings.make_code_counts(makes),
+        "agency_counts": rankings.agency_counts(kinds),
+        "street_code_counts": streets.street_code_counts(places),
+        "top_streets": streets.top_streets(places),
+        "vehicle_age_counts": rankings.vehicle_age_counts(kinds),
+        "top_body_types": rankings.top_body_types(bodies),
+        "state_shares": rankings.state_shares(bodies),
+        "weekday_series": series.weekday_series(times),
+        "monthly_series": series.monthly_series(times),
+        "hourly_series": series.hourly_series(times),
+        "holiday_counts": holidays.holiday_counts(times, calendar_of(prepared.sparkSession)),
     }
 
 
 def publish(
     raw: DataFrame, folder: str, years: Sequence[int] = YEARS, reading: Reading = CORRECTED
 ) -> dict[str, DataFrame]:
-    """Prepare the tickets of ``years`` once, write the standard reports and return them as stored."""
-    return write_reports(standard_reports(raw, store_for_reports(prepare(raw, years, reading))), folder)
-
-
-def store_for_reports(prepared: DataFrame) -> DataFrame:
-    """A scratch copy of the columns that the reports need. Each report then scans only its own few."""
-    return materialize(prepared.select(*REPORTED_COLUMNS))
+    """Prepare and count the tickets of ``years`` once, write the standard reports and return them as stored."""
+    return write_reports(standard_reports(raw, prepare(raw, years, reading), shared=True), folder)
 
 
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

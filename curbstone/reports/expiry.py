@@ -10,12 +10,23 @@ from curbstone.cleaning.prepare import YEARS, prepare
 from curbstone.functions.dates import parse_legacy_expiry_date
 from curbstone.functions.numbers import percentage
 from curbstone.functions.vehicles import days_overdue, is_expired
+from curbstone.operators.counting import counted
 from curbstone.schema import VEHICLE
 
 
 def expired_percent(prepared: DataFrame) -> DataFrame:
     """Per year, the percentage of tickets with an expired registration. An unknown expiry counts as valid."""
-    counts = prepared.groupBy("year").agg(F.count("*").alias("total"), F.count_if(is_expired()).alias("expired"))
+    return marked_percent(mark_expired(prepared))
+
+
+def mark_expired(prepared: DataFrame) -> DataFrame:
+    """Add ``expired``, which is true where the registration had run out and null elsewhere."""
+    return prepared.withColumn("expired", F.when(is_expired(), True))
+
+
+def marked_percent(marked: DataFrame) -> DataFrame:
+    """``expired_percent`` of the result of ``mark_expired``, or of a tally of it."""
+    counts = marked.groupBy("year").agg(counted(marked).alias("total"), counted(marked, "expired").alias("expired"))
     return with_expired_percent(counts)
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from curbstone.cleaning.prepare import parse_tickets, prepare
 from curbstone.cleaning.queries import assign_row_ids
-from curbstone.plans.publishing import standard_reports
+from curbstone.plans.publishing import standard_reports, ticket_reports
 from curbstone.reports import estimates, queries
+from curbstone.session import run_concurrently
 from curbstone.sources.tables import read_tickets
 from tests.support import ask, assert_same_rows, final_plan, tuples
 
@@ -53,6 +54,18 @@ def test_standard_reports_scan_once_and_only_what_they_need(spark, small_dir):
         assert not re.search("SortMergeJoin|Cartesian|NestedLoop|Python", plan), name
 
 
+def test_reports_from_shared_counts_equal_those_from_the_tickets(spark, data_dir):
+    prepared = prepare(read_tickets(spark, data_dir))
+    direct, shared = ticket_reports(prepared), ticket_reports(prepared, shared=True)
+
+    def compare(name):
+        assert shared[name].dtypes == direct[name].dtypes, name
+        assert not any("tickets.parquet" in path for path in shared[name].inputFiles()), name
+        assert_same_rows(tuples(shared[name]), tuples(direct[name]))
+
+    run_concurrently(spark, compare, direct)
+
+
 def test_rankings_are_cut_before_they_are_gathered(spark, small_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(queries.top_vehicle_makes(spark, small_dir)))
     assert "TakeOrderedAndProject" in final_plan(queries.top_streets(spark, small_dir))
