@@ -4,9 +4,11 @@ import math
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -15,6 +17,9 @@ from curbstone.llm.batches import starts_run
 # An array of records is divided among this many rows at most, which keeps the rows worth compressing.
 MOST_PARTS = 512
 
+# The most shards that a task holds at once. They stay compressed, all but the one that it is working on.
+MOST_SHARDS_HELD = 32
+
 _PACKED = "target long, lot long, fields array<binary>"
 
 Pair = tuple[np.ndarray, np.ndarray]
@@ -25,7 +30,8 @@ class PackedShuffle:
     """Brings records with equal hashes together, many of them to a compressed row.
 
     With more shards than ``MOST_PARTS``, the records get there in a few steps, as in a radix sort: each step
-    gathers a bounded lot of them and divides it more finely.
+    gathers a bounded lot of them and divides it more finely. The finest division needs no shuffle, since a few
+    shards fit into one task.
 
     Attributes:
         record: the records' structured type.
@@ -39,6 +45,12 @@ class PackedShuffle:
     n_shards: int
     combine: Callable[[np.ndarray, np.ndarray], Pair]
 
+    def route(self) -> tuple[int, int, int]:
+        """The fewest shuffles that will do, the parts that each makes, and the shards that then arrive together."""
+        steps = next(n for n in count(1) if MOST_PARTS**n * MOST_SHARDS_HELD >= self.n_shards)
+        parts = min(math.ceil(self.n_shards ** (1 / steps)), MOST_PARTS)
+        return steps, parts, -(-self.n_shards // parts**steps)
+
     def regroup(
         self,
         rows: DataFrame,
@@ -47,25 +59,32 @@ class PackedShuffle:
         schema: str,
     ) -> DataFrame:
         """``produce`` arrays of records and their hashes from ``rows``, and ``consume`` them shard by shard."""
-        steps = max(1, math.ceil(math.log(self.n_shards, MOST_PARTS)))
-        parts = math.ceil(self.n_shards ** (1 / steps))
+        steps, parts, held = self.route()
+        n_shards = parts**steps * held
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records, hashes in produce(batches):
                 if len(records):
-                    shards, lot = _below(hashes, parts**steps), zlib.crc32(records[:16].tobytes())
-                    yield from self._packed(records, shards, lot, parts**steps, parts).to_batches()
+                    shards, lot = _below(hashes, n_shards), zlib.crc32(records[:16].tobytes())
+                    yield from self._packed(records, shards, lot, n_shards, parts).to_batches()
 
-        def divider(n_shards: int) -> Callable[[pa.Table], pa.Table]:
-            return lambda lot: self._packed(*self._unpacked(lot), lot["lot"][0].as_py(), n_shards, parts)
+        def divider(width: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda lot: self._packed(*self._unpacked(lot), lot["lot"][0].as_py(), width, parts)
 
-        def unpack(shard: pa.Table) -> pa.Table:
-            return consume(self._unpacked(shard)[0])
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in self._divided(batches, held) if held > 1 else [pa.Table.from_batches(batches)]:
+                yield from consume(self._unpacked(shard)[0]).to_batches()
 
-        groups = rows.mapInArrow(pack, _PACKED).groupBy("target", "lot")
+        packed = rows.mapInArrow(pack, _PACKED)
         for steps_left in range(steps - 1, 0, -1):
-            groups = groups.applyInArrow(divider(parts**steps_left), _PACKED).groupBy("target", "lot")
-        return groups.applyInArrow(unpack, schema)
+            packed = packed.groupBy("target", "lot").applyInArrow(divider(parts**steps_left * held), _PACKED)
+        return packed.groupBy("target").applyInArrow(unpack, schema)
+
+    def _divided(self, batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.Table]:
+        """The rows of each shard of a range. ``MOST_PARTS`` of the range's rows are about one shard's worth."""
+        lots = (batch.slice(first, MOST_PARTS) for batch in batches for first in range(0, len(batch), MOST_PARTS))
+        finer = pa.concat_tables(self._packed(*self._unpacked(lot), 0, n_shards, n_shards) for lot in lots)
+        return (finer.filter(pc.equal(finer["target"], shard)) for shard in finer["target"].unique())
 
     def _packed(self, records: np.ndarray, shards: np.ndarray, lot: int, n_shards: int, parts: int) -> pa.Table:
         """Divide records, all bound for one range of ``n_shards``, among ``parts`` narrower ranges."""
@@ -80,7 +99,7 @@ class PackedShuffle:
         lots = np.full(len(firsts), lot % (n_shards // parts))
         return pa.table({"target": targets[order[firsts]], "lot": lots, "fields": list(map(list, fields))})
 
-    def _unpacked(self, rows: pa.Table) -> Pair:
+    def _unpacked(self, rows: pa.Table | pa.RecordBatch) -> Pair:
         decompress = zstandard.ZstdDecompressor().decompress
         columns = (b"".join(map(decompress, parts)) for parts in zip(*rows["fields"].to_pylist()))
         shards = np.frombuffer(next(columns), np.int64)

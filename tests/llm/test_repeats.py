@@ -70,8 +70,18 @@ def test_windows_under_hot_anchors_are_dealt_out_singly(spark, monkeypatch):
     assert_exact(spark, patchwork(), 50)
 
 
-def test_many_shards_are_reached_in_several_steps(spark, monkeypatch):
+@pytest.mark.parametrize("text_bytes, shuffles", [(1, 1), (10**9, 1), (6 * 10**10, 1), (3 * 10**13, 2), (10**14, 3)])
+def test_shards_of_bounded_size_are_reached_in_few_shuffles(text_bytes, shuffles):
+    n_shards = max(1, text_bytes // repeats.SHARD_BYTES)
+    steps, parts, held = packed_shuffle.PackedShuffle(np.dtype([]), n_shards, None).route()
+    assert steps == shuffles and parts**steps * held >= n_shards
+    assert parts <= packed_shuffle.MOST_PARTS and held <= packed_shuffle.MOST_SHARDS_HELD
+
+
+@pytest.mark.parametrize("held", [1, 6, 32])
+def test_many_shards_are_reached_in_several_steps(spark, monkeypatch, held):
     monkeypatch.setattr(packed_shuffle, "MOST_PARTS", 4)
+    monkeypatch.setattr(packed_shuffle, "MOST_SHARDS_HELD", held)
     monkeypatch.setattr(repeats, "SHARD_BYTES", 1000)
     monkeypatch.setattr(repeats, "SLICE_BYTES", 1000)
     monkeypatch.setattr(repeats, "FRAGMENTS_AT_ONCE", 100)
