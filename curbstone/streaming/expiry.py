@@ -16,7 +16,7 @@ from curbstone.sources.store import StoredTable
 from curbstone.streaming.jobs import StreamJob, for_each_batch, in_batch
 
 # Consecutive summons numbers share an entry of the state, so that a call into Python serves many of them.
-NUMBERS_PER_KEY = 256
+NUMBERS_PER_KEY = 2048
 
 _TOTALS = "year int, month int, total bigint, expired bigint, batch_id bigint"
 
@@ -69,7 +69,9 @@ def _monthly_changes(deliveries: DataFrame) -> DataFrame:
         state.update((new.tobytes(),))
         sign = np.repeat([1, -1], [len(new), len(old)])
         *_, year, month, expired = np.vstack([new, old]).T
-        yield pd.DataFrame({"year": year, "month": month, "total": sign, "expired": sign * expired})
+        _, firsts, which = np.unique(year * 100 + month, return_index=True, return_inverse=True)
+        total, expired = (np.bincount(which, change).astype(np.int64) for change in (sign, sign * expired))
+        yield pd.DataFrame({"year": year[firsts], "month": month[firsts], "total": total, "expired": expired})
 
     return (
         versions.mapInPandas(thin_out, versions.schema)
