@@ -76,6 +76,14 @@ def test_a_correction_leaves_its_old_month(spark, tmp_path):
     assert feed.deliver(delivery(4, issue_date="unknown")) == []
 
 
+def test_a_correction_leaves_the_neighbours_in_its_state_entry_alone(spark, tmp_path):
+    numbers = [-1, 0, 1, expiry.NUMBERS_PER_KEY - 1, expiry.NUMBERS_PER_KEY]
+    feed = Feed(spark, tmp_path, expiry.expired_percent)
+    feed.deliver(*(delivery(i, summons_number=number, issue_date="7/4/2023") for i, number in enumerate(numbers)))
+    corrected = feed.deliver(delivery(9, summons_number=1, issue_date="6/4/2021"))
+    assert sorted(corrected) == [(2021, 6, 1, 0, 0.0), (2023, 7, 4, 4, 100.0)]
+
+
 def test_a_late_ticket_unites_two_runs(spark, tmp_path):
     def on(day):
         return delivery(day, issue_date=f"7/{day}/2023")
