@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.arrays import let
-from curbstone.llm.columns import WORD, attach, document_key, fields_once, null_safe, or_empty, unpack, words_of
+from curbstone.llm.columns import WORD, attach, document_key, null_safe, or_empty, unpack, words_of
 from curbstone.operators.counting import count_by
 from curbstone.operators.lookup import lookup
 from curbstone.sources.scratch import materialize
@@ -14,6 +14,8 @@ from curbstone.sources.scratch import materialize
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
+_HOST_LINE = ["home", "line"]
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -23,7 +25,8 @@ class QualityRules:
         min_words: a document needs this many words, both before and after its boilerplate is removed.
         max_repeat_percent: the most of its words that may lie in five-word windows which it repeats.
         max_line_docs: a line is boilerplate if more than this many documents of a host have it ...
-        max_line_share: ... and they are more than this share of the host's documents.
+        max_line_share: ... and they are more than this share of the host's documents. By default any share
+            will do, so that the limit does not grow with the host.
         min_share_left: a document is depleted if a smaller share of its words is left.
         host: the column that names a document's host.
     """
@@ -31,7 +34,7 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     max_line_docs: int = 5
-    max_line_share: float = 0.01
+    max_line_share: float = 0.0
     min_share_left: float = 0.2
     host: str = "source"
 
@@ -45,6 +48,8 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
 
     Equal texts are one document, which belongs to the host of the smallest id. So copies don't turn each other
     into boilerplate, and they are all cleaned alike and can still be recognised as copies afterwards.
+    Near copies do deplete each other, but not to the last: where most documents with a line would be depleted, the
+    first good one keeps all such lines and loses only its other boilerplate.
 
     A null text is empty, and so fails. Null is a host like any other. Ids may be null, which sorts last, or
     repeated; ties go by host. Texts of any length are read whole, other columns are ignored, and no rows give
@@ -59,91 +64,125 @@ def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFram
     return unpack(_judged(docs, rules).where("kept"), F.col("clean_text"))
 
 
+def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    texts = materialize(_distinct_texts(docs, rules))
+    frequent = materialize(_frequent_lines(texts, rules))
+    lines = texts.select("key", "home", F.inline("lines"))
+    shared = materialize(lookup(lines, frequent, _HOST_LINE, usage=frequent).where(F.col("n").isNotNull()))
+    boilerplate = shared.join(_spared(texts, shared, rules), ["key", "position"], "left_anti")
+    removed = boilerplate.groupBy("key").agg(F.collect_list("position").alias("removed"), F.sum("words").alias("lost"))
+    rows = attach(docs, _text_key(), materialize(texts.drop("first", "home", "lines").join(removed, "key", "left")))
+
+    left = F.col("n_words") - F.coalesce("lost", F.lit(0))
+    return rows.select(
+        "row",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        _failed(rules).alias("base_failed"),
+        (~_failed(rules) & ~_depleted(left, rules)).alias("kept"),
+        F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("n_boilerplate_lines"),
+        left.alias("n_words_left"),
+        _without_lines(or_empty("row.text"), F.col("removed")).alias("clean_text"),
+    )
+
+
+def _failed(rules: QualityRules) -> Column:
+    n_words = F.col("n_words")
+    return (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+
+
+def _depleted(left: Column, rules: QualityRules) -> Column:
+    return (left < rules.min_words) | (left < rules.min_share_left * F.col("n_words"))
+
+
+def _text_key() -> Column:
+    """Two hashes of the text, since among billions of texts some would share one, and with it their verdict."""
+    text = or_empty("text")
+    return F.struct(F.xxhash64(text).alias("hash"), F.crc32(text.cast("binary")).alias("checksum"))
+
+
 def _distinct_texts(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per text: its hash as ``key``, its ``n`` rows, its ``home`` host, whether it is ``mirrored``, its ``lines``."""
+    """Per text: its ``key``, its ``n`` rows, the ``first`` of them, its ``home`` host, its ``lines`` and measures."""
     text, host = or_empty("text"), F.col("host")
     hashed = docs.select(
+        _text_key().alias("key"),
         document_key().alias("document"),
         null_safe(rules.host).alias("host"),
-        F.array_distinct(F.array_compact(_line_hashes(text))).alias("lines"),
+        _lines(text).alias("lines"),
+        let(words_of(text), lambda words: _measures(text, words)).alias("measures"),
     )
-    return hashed.groupBy(F.col("document.text_hash").alias("key")).agg(
+    texts = hashed.groupBy("key").agg(
         F.count("*").alias("n"),
+        F.min("document").alias("first"),
         F.min_by(host, F.struct("document", host)).alias("home"),
-        (F.min(host) != F.max(host)).alias("mirrored"),
         F.any_value("lines").alias("lines"),
+        F.any_value("measures").alias("measures"),
     )
+    return texts.select("key", "n", "first", "home", "lines", "measures.*")
 
 
-def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``home`` host, the hashes of its lines above both limits, as ``boilerplate``.
-
-    However large a host is, they are at most 1 / ``max_line_share`` times the lines of its mean document.
-    """
+def _frequent_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """A row for each ``home`` host and ``line`` above the limits, with ``n``, the host's texts that have it."""
     # Every text also has the null line, whose count is therefore the size of its host.
-    lines = texts.select("home", F.explode(F.array_append("lines", F.lit(None).cast("long"))).alias("line"))
-    common = materialize(count_by(lines, ["home", "line"]).where(F.col("n") > rules.max_line_docs))
-    host_sizes = common.where(F.col("line").isNull()).select("home", F.col("n").alias("host_n"))
-    sized = lookup(common.where(F.col("line").isNotNull()), host_sizes, ["home"])
-    frequent = sized.where(F.col("n") > rules.max_line_share * F.col("host_n"))
-    return frequent.groupBy("home").agg(F.collect_list("line").alias("boilerplate"))
+    hashes = F.array_append(F.array_distinct("lines.line"), F.lit(None).cast("long"))
+    lines = texts.select("home", F.explode(hashes).alias("line"))
+    common = count_by(lines, _HOST_LINE).where(F.col("n") > rules.max_line_docs)
+    if rules.max_line_share:
+        common = materialize(common)
+        host_sizes = common.where(F.col("line").isNull()).select("home", F.col("n").alias("host_n"))
+        common = lookup(common, host_sizes, ["home"]).where(F.col("n") > rules.max_line_share * F.col("host_n"))
+    return common.where(F.col("line").isNotNull()).select(*_HOST_LINE, "n")
 
 
-def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    texts = materialize(_distinct_texts(docs, rules))
-    rows = attach(docs, document_key()["text_hash"], texts.where("mirrored").select("key", "home"), usage=texts)
-    rows = rows.withColumn("home", F.coalesce("home", null_safe(F.col("row")[rules.host])))
-    host_sizes = texts.groupBy("home").agg(F.sum("n").alias("n"))
-    rows = lookup(rows, materialize(_boilerplate(texts, rules)), ["home"], usage=host_sizes)
-
-    text = or_empty("row.text")
-    rows = rows.select("*", fields_once(let(words_of(text), lambda words: _measures(text, words))))
-    rows = rows.select("*", fields_once(_without_lines(text, F.col("boilerplate"))))
-
-    n_words, left = F.col("n_words"), F.col("n_words") - F.col("n_words_removed")
-    failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    depleted = (left < rules.min_words) | (left < rules.min_share_left * n_words)
-    return rows.select(
-        "row",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_dup_lines",
-        "n_repeat_words",
-        failed.alias("base_failed"),
-        (~failed & ~depleted).alias("kept"),
-        "n_boilerplate_lines",
-        left.alias("n_words_left"),
-        "clean_text",
+def _spared(texts: DataFrame, shared: DataFrame, rules: QualityRules) -> DataFrame:
+    """``key`` and ``position`` of the ``shared`` lines that stay, so that near copies don't wipe each other out.
+
+    Boilerplate stands around other content. A line is a *body* line instead if most texts that have it would be
+    depleted. Of those that are good with their body lines, the first to have each such line keeps all of its own.
+    """
+    left = F.col("left")
+    losses = shared.groupBy("key").agg(F.sum("words").alias("lost"))
+    reduced = texts.join(losses, "key").withColumn("left", F.col("n_words") - F.col("lost"))
+    depleted = reduced.where(_depleted(left, rules)).withColumn("failed", _failed(rules))
+    lines = materialize(shared.join(depleted.select("key", "first", "n_words", "left", "failed"), "key"))
+
+    holders = lines.groupBy(*_HOST_LINE, "n").agg(F.count_distinct("key").alias("n_depleted"))
+    bodies = materialize(holders.where(2 * F.col("n_depleted") > F.col("n")))
+    marked = lookup(lines.where(~F.col("failed")), bodies.drop("n"), _HOST_LINE, usage=holders)
+    body_lines = marked.where(F.col("n_depleted").isNotNull())
+    restored = body_lines.groupBy("key", "first", "home", "n_words", "left").agg(
+        F.sum("words").alias("regained"), F.collect_set("line").alias("lines")
     )
+    good = restored.where(~_depleted(left + F.col("regained"), rules)).withColumn("line", F.explode("lines"))
+    keepers = good.groupBy(*_HOST_LINE).agg(F.min_by("key", "first").alias("key"))
+    return body_lines.join(keepers, "key", "left_semi").select("key", "position")
 
 
-def _line_hashes(text: Column) -> Column:
-    """A hash for each line that ignores case, spacing and the values of numbers; null for a blank line."""
-    spaced = F.regexp_replace(F.lower(text), r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
-    lines = F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n")
-    return F.transform(lines, lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
+def _lines(text: Column) -> Column:
+    """For each line that is not blank: ``position``, ``words`` and ``line``, a hash.
+
+    The hash ignores case, spacing and the values of numbers.
+    """
 
+    def describe(line: Column, position: Column) -> Column:
+        words = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+        described = F.struct(position.alias("position"), words.alias("words"), F.xxhash64(line).alias("line"))
+        return F.when(line != "", described)
 
-def _without_lines(text: Column, boilerplate: Column) -> Column:
-    def outcome(removed: Column, clean_text: Column) -> Column:
-        return F.struct(
-            F.size(removed).cast("long").alias("n_boilerplate_lines"),
-            F.size(words_of(F.array_join(removed, " "))).alias("n_words_removed"),
-            clean_text.alias("clean_text"),
-        )
+    spaced = F.regexp_replace(F.lower(text), r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
+    lines = F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n")
+    return F.array_compact(F.transform(F.transform(lines, lambda line: F.trim(line)), describe))
 
-    def flags(hashes: Column) -> Column:
-        present = F.array_intersect(boilerplate, hashes)
-        return let(present, lambda found: F.transform(hashes, lambda h: h.isNotNull() & F.array_contains(found, h)))
 
-    def divide(flagged: Column) -> Column:
-        lines = F.split(text, "\n")
-        clean_text = F.array_join(F.filter(lines, lambda _, i: ~flagged[i]), "\n")
-        return let(F.filter(lines, lambda _, i: flagged[i]), lambda removed: outcome(removed, clean_text))
+def _without_lines(text: Column, positions: Column) -> Column:
+    def others(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
+        return F.array_join(F.transform(staying, lambda i: lines[i]), "\n")
 
-    untouched = outcome(F.array().cast("array<string>"), text)
-    return F.when(boilerplate.isNull(), untouched).otherwise(let(let(_line_hashes(text), flags), divide))
+    return F.when(positions.isNull(), text).otherwise(let(F.split(text, "\n"), others))
 
 
 def _measures(text: Column, words: Column) -> Column:

@@ -58,5 +58,20 @@ def test_a_line_must_pass_both_limits(spark):
         assert sum(row.n_boilerplate_lines for row in verdicts) == removed
 
 
+def test_the_line_limit_does_not_grow_with_the_host(spark, any_size):
+    bodies = {i: prose(i, 20) + "\nin five" * (i < 5) for i in range(700)}
+    rows = [(i, "in six\n" * (i < 6) + body + "\nin all\nin all", "s") for i, body in bodies.items()]
+    assert {row.doc_id: row.text for row in keep_good(documents(spark, rows)).collect()} == bodies
+
+
+def test_near_copies_leave_their_first_good_document(spark, any_size):
+    body, footer = "\n".join(prose(f"verse {i}", 8) for i in range(10)), prose("footer", 12)
+    pages = {i: prose(i, 30) for i in range(100, 160)}
+    copies = {i: f"{body}\n{prose(i, 2)}" for i in range(2, 42)}
+    bad = {0: "two words", 1: f"{body}\n{body}"}
+    rows = [(i, f"{text}\n{footer}", "s") for i, text in (bad | copies | pages).items()]
+    assert {row.doc_id: row.text for row in keep_good(documents(spark, rows)).collect()} == pages | {2: copies[2]}
+
+
 def test_no_documents(spark):
     assert assess(documents(spark, [])).count() == 0
