@@ -49,6 +49,7 @@ class LicenseScan:
         max_gap: the most words between two pieces of a chain, in the text and in the template.
         min_coverage: the share of a template's words that a chain must cover ...
         min_covered: ... and their number. Shorter templates, such as a licence's name, must stand whole.
+        long_chain: a chain that covers this many words counts whatever share of its template they are.
     """
 
     phrases: Sequence[tuple[str, str]] = PHRASES
@@ -57,6 +58,7 @@ class LicenseScan:
     max_gap: int = 40
     min_coverage: float = 0.5
     min_covered: int = 12
+    long_chain: int = 40
 
 
 def scan_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFrame:
@@ -140,11 +142,11 @@ class _Scanner:
         return zip(*(column.tolist() for column in columns))
 
     def _spans(self, matches: dict[int, set[_Chain]]) -> list[tuple]:
-        """The chains that cover enough of their templates, best fit first claiming its words."""
+        """The chains that are long or cover enough of their templates, best fit first claiming its words."""
         scan, found = self.scan, []
         for number, pieces in matches.items():
             size = self.sizes[number]
-            needed = max(scan.min_coverage * size, min(scan.min_covered, size))
+            needed = min(max(scan.min_coverage * size, min(scan.min_covered, size)), scan.long_chain)
             chains = (chain for chain in _chains(sorted(pieces), scan.max_gap) if chain.covered >= needed)
             found.extend((size - 2 * chain.covered, number, chain) for chain in chains)
         spans, claimed = [], set()

@@ -67,5 +67,17 @@ def test_matches_are_chained_across_changes_but_only_in_order(spark):
     assert [row.spans for row in others] == [[], []]
 
 
+def test_a_long_part_of_a_licence_is_found_with_its_real_coverage(spark):
+    parts = [("bsd-2-clause", 70), ("bsd-3-clause", 101), ("mit", 67), ("mit", 40), ("mit", 39)]
+    wording = {label: plain_words(text) for label, text in reversed(TEMPLATES)}
+    rows = [(i, " ".join([prose(i, 20), *wording[label][:size]]), "s") for i, (label, size) in enumerate(parts)]
+    *found, too_short = scan_licenses(documents(spark, rows)).orderBy("doc_id").collect()
+    for row, (label, size) in zip(found, parts[:-1], strict=True):
+        coverage = size / len(wording[label])
+        assert list(map(tuple, row.spans)) == [(label, 20, 20 + size, 0, size, coverage)]
+        assert row.score == coverage < 0.5
+    assert (too_short.spans, too_short.score) == ([], 0)
+
+
 def test_no_documents(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
