@@ -7,6 +7,7 @@ trusted, their other instances become known, and those vouch for further pattern
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,14 +71,12 @@ class Bootstrap:
         min_confidence: ... whose confidences sum to this share of one more than all its instances.
         min_specificity: ... and an instance must stand beside this share of its words' occurrences in the corpus,
             which rules out patterns such as "the _".
-        max_steps: how far a discovery may be from the seeds.
     """
 
     min_characters: int = 6
     min_known: int = 3
     min_confidence: float = 0.5
     min_specificity: float = 0.2
-    max_steps: int = 4
 
 
 @dataclass(frozen=True)
@@ -164,10 +163,11 @@ def _bootstrap(seeds: DataFrame, edges: DataFrame, settings: Bootstrap) -> tuple
     """The discovered instances and the trusted patterns, each with ``kind``, ``confidence`` and ``step``.
 
     An instance keeps the confidence that it was discovered with, so that no pattern can talk itself up for long.
+    The steps go on until one trusts no new pattern, which must happen since each pattern is trusted only once.
     """
     known = materialize(seeds.withColumns({"confidence": F.lit(1.0), "step": F.lit(0)}))
     patterns = known.limit(0).select(F.lit("").alias("pattern"), "kind", "confidence", "step")
-    for step in range(1, settings.max_steps + 1):
+    for step in count(1):
         support = edges.join(known, "instance").groupBy("pattern", "kind", "n_instances")
         scores = support.agg(F.count("*").alias("n"), (F.sum("confidence") / (F.col("n_instances") + 1)).alias("score"))
         scores = scores.withColumn("confidence", F.round("score", 6))

@@ -59,6 +59,17 @@ def test_contexts_lead_to_unseen_identifiers_step_by_step(spark, any_size):
     assert {row.pattern: row.step for row in found.patterns.collect()} == {"on _": 1, "me on _": 1, "pager _": 2}
 
 
+def test_discovery_goes_on_until_no_new_context_is_trusted(spark):
+    cues = ["ring", "dial", "pager", "fax", "mobile", "desk"]
+    # Every cue but the first has one seed too few, and so must wait for the number that the cue before it finds.
+    lines = ["ring +1 202 555 0199"]
+    for i, cue in enumerate(cues):
+        lines += [f"{cue} +1 202 555 01{i}{k}" for k in range(2)] + [f"{cue} 555-010{k}" for k in (i - 1, i) if k >= 0]
+    found = find_personal_data(documents(spark, [(i, line, "s") for i, line in enumerate(lines)])).spans().collect()
+    steps = {lines[row.doc_id][span.start : span.end]: span.step for row in found for span in row.spans if span.step}
+    assert steps == {f"555-010{i}": i + 1 for i in range(len(cues))}
+
+
 def test_redaction_keeps_everything_else(spark):
     text = "😀 Write to é.ann@example.org or root@10.0.0.1, call +1 (202) 555-0100!"
     docs = with_clashes(documents(spark, [(1, text, "s"), (1, text, "s"), (None, "10.0.0.1", "s")] + odd_rows(10)))
