@@ -27,10 +27,15 @@ from curbstone.llm.feistel import FeistelPermutation
 from curbstone.llm.shared_files import new_folder, opened, published
 from curbstone.llm.tokenizer import Vocabulary
 from curbstone.operators.lookup import broadcast_if_small, lookup
+from curbstone.session import default_settings
 from curbstone.sources import files
 from curbstone.sources.scratch import materialize
 
-SLICE_BYTES = 8 << 20
+# Tokenising takes some twenty times the memory of its text.
+SLICE_BYTES = 2 << 20
+
+# Spark would hand over 10,000 texts at once, and hold them twice outside its heap and once more in Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 # The most token ids that one task sorts and writes, unless a single shard is larger.
 RANGE_BYTES = 128 << 20
@@ -106,7 +111,8 @@ def write_token_shards(
         raise ValueError("Sequences and shards must not be empty")
     spark = docs.sparkSession
     uri = new_folder(spark, path)
-    starts, n_tokens = _stream_positions(docs, vocabulary, seed)
+    with default_settings(spark, _SMALL_BATCHES):
+        starts, n_tokens = _stream_positions(docs, vocabulary, seed)
     end_of_text = vocabulary.end_of_text()
     id_type = f"<u{end_of_text.itemsize}"
     layout = ShardLayout(n_tokens, sequence_length, shard_sequences, id_type, int(end_of_text), seed)
@@ -117,7 +123,8 @@ def write_token_shards(
     n_ranges = layout.n_ranges(int(spark.conf.get("spark.sql.shuffle.partitions")))
     slot_range = F.expr(f"int(slot div {shard_sequences} * {n_ranges} div {max(layout.n_shards, 1)})")
     in_order = pieces.repartitionById(n_ranges, slot_range).sortWithinPartitions("slot", "position")
-    in_order.mapInArrow(partial(_write_shards, uri=uri, layout=layout), _INDEX).write.parquet(f"{path}/index")
+    with default_settings(spark, _SMALL_BATCHES):
+        in_order.mapInArrow(partial(_write_shards, uri=uri, layout=layout), _INDEX).write.parquet(f"{path}/index")
     files.publish_text(spark, f"{path}/manifest.json", json.dumps(asdict(layout)))
     return read_index(spark, path)
 

@@ -8,6 +8,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from curbstone.llm import token_shards
+from curbstone.llm.batches import slices
 from curbstone.llm.feistel import FeistelPermutation
 from curbstone.llm.token_shards import RANGE_BYTES, ShardLayout, read_sequences, write_token_shards
 from curbstone.llm.tokenizer import SPLIT_PATTERN, Vocabulary
@@ -110,3 +112,18 @@ def test_no_documents_and_no_overwriting(spark, vocabulary, tmp_path):
     assert list(read_sequences(folder)) == []
     with pytest.raises(FileExistsError):
         write_token_shards(documents(spark, []), folder, vocabulary)
+
+
+def test_a_task_holds_only_a_few_megabytes_of_its_texts_at_once(spark, vocabulary, plain, tmp_path, monkeypatch):
+    def small_slices(batches, limit):
+        for batch in batches:
+            if batch.nbytes > 3 << 20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield from slices([batch], limit=limit)
+
+    monkeypatch.setattr(token_shards, "slices", small_slices)
+    text = prose("page", 2000)
+    docs = documents(spark, [(i, text, "s") for i in range(600)], partitions=1)
+    index = write_token_shards(docs, str(tmp_path / "shards"), vocabulary)
+    assert sum(row.n_tokens for row in index.collect()) == 600 * (len(plain.encode_ordinary(text)) + 1)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
