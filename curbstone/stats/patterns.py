@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbstone.operators.frequent import frequent_combinations
 from curbstone.sources.scratch import materialize
 
 CODE = "violation_code"
@@ -30,24 +30,16 @@ def code_patterns(
 
     A pattern gives values to ``pattern_size`` of the ``columns`` and is null in the others. ``pattern_n`` tickets
     match it, and ``n`` of them have the code. ``confidence`` is their share, and ``lift`` sets it against the
-    code's share of all tickets. FP-growth finds the frequent sets; however many tickets there are, each choice
-    of columns has at most ``1 / min_share`` of them, which bounds the windows below.
+    code's share of all tickets. However many tickets there are, each choice of columns has at most
+    ``1 / min_share`` frequent sets of values, which bounds the windows below.
     """
     coded = materialize(prepared.dropna(subset=CODE).select(*columns, CODE))
     total = coded.count()
-    least = ceil(total * min_share)
-    labelled = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in coded.columns)
-    items = F.array_compact(F.array(*labelled))
-    growth = FPGrowth(minSupport=(least - 0.5) / total if total else 1.0)
-    frequent = growth.fit(coded.select(items.alias("items"))).freqItemsets
-
-    def value_of(name: str) -> Column:
-        item = F.get(F.filter("items", lambda item: item.startswith(f"{name}=")), 0)
-        return F.substr(item, F.lit(len(name) + 2)).cast(coded.schema[name].dataType).alias(name)
+    frequent = frequent_combinations(coded, ceil(total * min_share))
 
     # Every part of a frequent set is frequent, so each window also holds the pattern, or the code, by itself.
-    pattern_size = (F.size("items") - 1).alias("pattern_size")
-    sets = frequent.select(*map(value_of, coded.columns), pattern_size, F.col("freq").alias("n"))
+    pattern_size = sum((F.isnotnull(name).cast("int") for name in columns), F.lit(0))
+    sets = frequent.select(*coded.columns, pattern_size.alias("pattern_size"), "n")
     pattern_n, code_n = (F.max("n").over(Window.partitionBy(*keys)) for keys in (columns, [CODE]))
     confidence = F.col("n") / pattern_n
     measured = sets.withColumns({"pattern_n": pattern_n, "confidence": confidence, "lift": confidence * total / code_n})
