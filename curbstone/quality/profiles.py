@@ -11,6 +11,13 @@ from curbstone.functions.dates import fiscal_year_of, parse_expiry_date, parse_h
 from curbstone.models.features import has_all_predictors
 from curbstone.operators.counting import commonest, count_by, value_counts, with_share
 from curbstone.schema import INTEGER_TYPES, SOURCE_COLUMNS
+from curbstone.session import default_settings
+from curbstone.sources.scratch import materialize
+
+TICKETS_PER_PARTITION = 250_000
+
+# A count in memory takes some twenty times the bytes that its value takes in a file or a shuffle.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 _PARSERS = {
     "issue_date": parse_issue_date,
@@ -20,22 +27,16 @@ _PARSERS = {
 
 
 def profile_columns(tickets: DataFrame) -> DataFrame:
-    """Per extract and column: its rows, nulls and distinct values, and its commonest value as text."""
-    text_columns = [name for name in SOURCE_COLUMNS if name not in INTEGER_TYPES]
-    texts = value_counts(tickets, text_columns, per=["fiscal_year"])
-    numbers = value_counts(tickets, list(INTEGER_TYPES), per=["fiscal_year"], value_type="bigint")
-    filled = F.col("value").isNotNull()
-    return (
-        texts.union(numbers.withColumn("value", F.col("value").cast("string")))
-        .groupBy("fiscal_year", "column_name")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(F.when(filled, 0).otherwise(F.col("n"))).alias("null_n"),
-            F.count("value").alias("distinct_n"),
-            commonest("value").alias("top_value"),
-            F.max(F.when(filled, F.col("n")).otherwise(0)).alias("top_n"),
-        )
-    )
+    """Per extract and column: its rows, nulls and distinct values, and its commonest value as text.
+
+    Some columns have about as many values as there are tickets. So the profile is computed at once, by tasks whose
+    number grows with the tickets while their size does not.
+    """
+    spark = tickets.sparkSession
+    partitions = max(tickets.count() // TICKETS_PER_PARTITION, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    enough_tasks = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+    with default_settings(spark, _SMALL_TASKS | enough_tasks):
+        return materialize(_profiles(tickets))
 
 
 def funnel(tickets: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
@@ -83,3 +84,23 @@ def unparsed_shapes(tickets: DataFrame) -> DataFrame:
         .groupBy("column_name", shape.alias("shape"))
         .agg(F.sum("n").alias("n"), F.count("*").alias("distinct_n"), commonest("value").alias("example"))
     )
+
+
+def _profiles(tickets: DataFrame) -> DataFrame:
+    text_columns = [name for name in SOURCE_COLUMNS if name not in INTEGER_TYPES]
+    texts = value_counts(tickets, text_columns, per=["fiscal_year"])
+    numbers = value_counts(tickets, list(INTEGER_TYPES), per=["fiscal_year"], value_type="bigint")
+    filled = F.col("value").isNotNull()
+    # Null has one count at most. With a collecting aggregate, Spark hashes the groups instead of sorting all values.
+    null_counts = F.collect_list(F.when(~filled, F.col("n")))
+    return (
+        texts.union(numbers.withColumn("value", F.col("value").cast("string")))
+        .groupBy("fiscal_year", "column_name")
+        .agg(
+            F.sum("n").alias("n"),
+            F.coalesce(F.get(null_counts, 0), F.lit(0)).alias("null_n"),
+            F.count("value").alias("distinct_n"),
+            commonest("value").alias("top_value"),
+            F.max(F.when(filled, F.col("n")).otherwise(0)).alias("top_n"),
+        )
+    )
