@@ -8,13 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone.operators.lookup import fits_in_memory
+from curbstone.session import default_settings
 from curbstone.sources import files
 from curbstone.sources.scratch import materialize, temporary_scratch
 from curbstone.sources.store import StoredTable
 
 ROWS_PER_BUCKET = 10_000_000
 FEWEST_BUCKETS = 4
+
+# Files are compacted once they are both many and small. Compacting many large ones would only make them anew.
 MOST_FILES_PER_BUCKET = 16
+FEWEST_ROWS_PER_FILE = 50_000
+
+# A task sorts the rows that it copies by bucket, at ten times their size on disk. More than this would spill.
+_SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 # Rows without a number are never replaced, so they lie in a bucket of their own.
 _UNNUMBERED = -1
@@ -52,7 +59,7 @@ class SummonsTable:
         The buckets are taken in groups whose part of the batch's numbers is small enough to broadcast, so that
         the stored rows are not shuffled to meet the batch, however large either is.
         """
-        with temporary_scratch(self.spark):
+        with temporary_scratch(self.spark), default_settings(self.spark, _SMALL_SCANS):
             batch = batch.withColumn("bucket", self._bucket())
             batch = materialize(batch.hint("rebalance", "bucket").sortWithinPartitions("bucket"))
             self._stored.replace_partitions(self._rewritten(batch, revise))
@@ -86,7 +93,8 @@ class SummonsTable:
         return F.broadcast(numbers) if fits_in_memory(self.spark, size) else numbers
 
     def _fragmented(self, stored: DataFrame) -> bool:
-        return len(stored.inputFiles()) > MOST_FILES_PER_BUCKET * self._n_buckets()
+        n_files = len(stored.inputFiles())
+        return n_files > MOST_FILES_PER_BUCKET * self._n_buckets() and stored.count() < n_files * FEWEST_ROWS_PER_FILE
 
     def _bucket(self) -> Column:
         hashed = F.pmod(F.xxhash64("summons_number"), F.lit(self._n_buckets())).cast("int")

@@ -1,12 +1,19 @@
 """Every version that a summons has had, and when it stood."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbstone.cleaning.versions import latest_versions, never_delivered
+from curbstone.operators.counting import count_by
 from curbstone.operators.ordered import OrderedGroups
 from curbstone.plans.buckets import SummonsTable
 from curbstone.schema import SOURCE_COLUMNS
+from curbstone.sources.scratch import materialize
+
+# A summons with more records than this is spread over several tasks.
+MOST_RECORDS_TOGETHER = 1000
+
+_ORDER = ("received_at", "delivery_id")
 
 
 class TicketHistory:
@@ -45,13 +52,35 @@ class TicketHistory:
 
 
 def _renumbered(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+    records = stored.select(*deliveries.columns).union(deliveries)
+    sizes = count_by(records, ["summons_number"])
+    crowded = materialize(sizes.where(F.col("n") > MOST_RECORDS_TOGETHER).drop("n"))
+    if crowded.isEmpty():
+        return _numbered_whole(records)
+    long, short = (records.join(F.broadcast(crowded), "summons_number", side) for side in ("semi", "anti"))
+    return _numbered_whole(short).unionByName(_numbered_in_blocks(long))
+
+
+def _numbered_whole(records: DataFrame) -> DataFrame:
+    """Each record once, with ``version`` and ``valid_to``. One shuffle brings a summons's records together."""
+    content, place, opens = F.struct(*SOURCE_COLUMNS), F.struct(*_ORDER), F.col("opens")
+    in_order = Window.partitionBy("summons_number").orderBy(*_ORDER)
+    differs, moves_on = (~value.eqNullSafe(F.lag(value).over(in_order)) for value in (content, place))
+    compared = records.withColumns({"opens": differs, "moves_on": moves_on}).where(opens | F.col("moves_on"))
+
+    among_versions = Window.partitionBy("summons_number", opens).orderBy(*_ORDER)
+    version, valid_to = (F.when(opens, value.over(among_versions)) for value in (F.row_number(), F.lead("received_at")))
+    return compared.select(*records.columns, version.alias("version"), valid_to.alias("valid_to"))
+
+
+def _numbered_in_blocks(records: DataFrame) -> DataFrame:
+    """The same for summonses with any number of records, at the cost of several shuffles."""
     received_at, content, opens = F.col("received_at"), F.struct(*SOURCE_COLUMNS), F.col("opens")
     minute = F.struct(received_at.cast("date"), F.hour(received_at), F.minute(received_at))
-    summonses = OrderedGroups("summons_number", ["received_at", "delivery_id"], minute)
+    summonses = OrderedGroups("summons_number", _ORDER, minute)
 
-    records = stored.select(*deliveries.columns).union(deliveries).distinct()
     differs = ~content.eqNullSafe(F.col("before"))
-    compared = summonses.with_previous(records, content, "before").withColumn("opens", differs)
+    compared = summonses.with_previous(records.distinct(), content, "before").withColumn("opens", differs)
     numbered = summonses.with_running_count(compared.drop("before"), opens, "version")
     numbered = numbered.withColumn("version", F.when(opens, F.col("version").cast("int")))
     versions = summonses.with_next(numbered.where(opens), received_at, "valid_to")
