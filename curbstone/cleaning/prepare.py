@@ -88,7 +88,14 @@ def preview(prepared: DataFrame, rows: int = 20) -> DataFrame:
 
 
 def raw_preview(raw: DataFrame, rows: int = 20) -> DataFrame:
-    """The raw tickets with the lowest summons numbers, whole, to see what the extracts look like."""
+    """The raw tickets with the lowest summons numbers, whole, to see what the extracts look like.
+
+    A scan of the first column finds how far they reach, so that the other tickets need not be read and compared.
+    """
+    number = F.col(raw.columns[0])
+    lowest = raw.select(number).where(number.isNotNull()).orderBy(number).take(rows)
+    if lowest and len(lowest) == rows:
+        raw = raw.where(number <= lowest[-1][0])
     return raw.orderBy(*map(F.asc_nulls_last, raw.columns)).limit(rows)
 
 

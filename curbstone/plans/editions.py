@@ -44,15 +44,16 @@ def differences(old: Edition, new: Edition) -> DataFrame:
     def compared(name: str) -> DataFrame:
         columns = [column for column in old[name].columns if not column.startswith("pct")]
         is_new, counted = F.col("edition") == "new", ticket_count_column(old[name])
-        copies = stack({"old": old[name], "new": new[name]}, "edition").groupBy(*columns).agg(
-            F.count_if(~is_new).alias("in_old"), F.count_if(is_new).alias("in_new")
+        # As one struct, a wide row is copied whole between the steps of the aggregate, rather than field by field.
+        copies = stack({"old": old[name], "new": new[name]}, "edition").groupBy(F.struct(*columns)).agg(
+            F.count_if(~is_new).alias("in_old"), F.count_if(is_new).alias("in_new"), F.max(counted).alias("tickets")
         )
-        in_old, in_new = F.col("in_old"), F.col("in_new")
+        in_old, in_new, tickets = F.col("in_old"), F.col("in_new"), F.col("tickets")
         figures = {
             "old_rows": in_old,
-            "old_total": in_old * counted,
+            "old_total": in_old * tickets,
             "new_rows": in_new,
-            "new_total": in_new * counted,
+            "new_total": in_new * tickets,
             "added": F.greatest(in_new - in_old, F.lit(0)),
             "removed": F.greatest(in_old - in_new, F.lit(0)),
         }
